@@ -9,7 +9,7 @@ from openslip.analytics.activity import opens_with_receipts, with_recipient
 from openslip.datasets import FILE_ORIGIN, OPENS, RECEIPTS, Dataset
 from openslip.functions.amounts import extract_amount, signed_amount
 from openslip.functions.columns import evaluated_once, total
-from openslip.functions.headers import header_entries, parse_headers
+from openslip.functions.headers import header_entries, header_outline
 from openslip.functions.timestamps import BAD, MISSING
 from openslip.loading.cleaning import clean_dates, rate_dates
 from openslip.loading.raw_load import latest_records
@@ -92,12 +92,12 @@ def header_key_profile(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     no_keys = F.when(F.isnull("headers"), "missing").when(F.isnull("entries"), "invalid").otherwise("empty")
     return (
-        events.select(*by, "headers", evaluated_once(parse_headers("headers")).alias("parsed"))
-        .withColumn("entries", header_entries("parsed"))
-        .select(*by, no_keys.alias("no_keys"), "entries")
-        .select(*by, "no_keys", F.inline_outer("entries"))
+        events.groupBy(*by, header_outline("headers").alias("headers"))
+        .count()
+        .withColumn("entries", evaluated_once(header_entries("headers")))
+        .select(*by, "count", no_keys.alias("no_keys"), F.inline_outer("entries"))
         .groupBy(*by, F.col("key").alias("header_key"), F.coalesce("kind", "no_keys").alias("kind"))
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("count").alias("row_count"))
     )
 
 

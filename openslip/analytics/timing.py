@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from openslip.analytics.activity import receipt_activity, with_first_response, with_recipient
 from openslip.functions.columns import evaluated_once, total
-from openslip.functions.headers import header_text, mail_client, parse_headers
+from openslip.functions.headers import header_text, mail_client
 from openslip.functions.timestamps import day_of, instant, month_of, seconds_between
 from openslip.operators.frames import union_by_name
 from openslip.operators.joins import join_groups
@@ -106,9 +106,8 @@ def opens_by_mail_client(opens: DataFrame) -> DataFrame:
     """Each mail client's opens and receipts per month, and its share of that month's opens."""
     monthly = opens.withColumn("month", month_of("date"))
     per_client = (
-        monthly.withColumn("parsed", evaluated_once(parse_headers("headers")))
-        .withColumn("client", mail_client(header_text("parsed", "user-agent")))
-        .groupBy("month", "client")
+        monthly.withColumn("agent", evaluated_once(header_text("headers", "user-agent")))
+        .groupBy("month", mail_client("agent").alias("client"))
         .agg(F.count("*").alias("opens"), F.count_distinct("receipt_id").alias("receipts"))
     )
     return (

@@ -5,13 +5,16 @@ from ``2`` and it ignores whatever follows the object. So every JSON string is g
 first, and the text is parsed in front of an end marker that it cannot imitate, being unmarked.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from openslip.functions.columns import ColumnOrName, column
+from openslip.functions.columns import ColumnOrName
 
 _STRING_MARK = "s"
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
 _ENVELOPE = "items array<map<string,string>>, unparsed string"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -20,46 +23,65 @@ _STRICT = {
 }
 
 
-def parse_headers(text: ColumnOrName) -> Column:
-    """Parse header text for ``header_entries`` and ``header_text``. Select it as a column first."""
-    marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1')
-    return F.from_json(F.concat(F.lit('{"items":['), marked, F.lit(',{"end":0}]}')), _ENVELOPE, _STRICT)
+def header_entries(text: ColumnOrName) -> Column:
+    """The top-level ``(key, kind)`` pairs, or null unless the text is one strictly valid object.
 
+    Of a repeated key only the last value counts.
+    """
 
-def header_entries(parsed: ColumnOrName) -> Column:
-    """The top-level ``(key, kind)`` pairs, or null unless the text was one strictly valid object.
+    def describe(members: Column) -> Column:
+        entries, keys = F.map_entries(members), F.map_keys(members)
+        last_of_each = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(
+            F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry.key))
+        )
+        return F.transform(
+            last_of_each, lambda entry: F.struct(_unmarked(entry.key).alias("key"), _kind(entry.value).alias("kind"))
+        )
 
-    Of a repeated key only the last value counts.
+    return _given(_members(text), describe)
+
+
+def header_text(text: ColumnOrName, name: str) -> Column:
+    """The value of the last top-level key of that name, in any case of A-Z, if it is a string.
+
+    Null unless the text is one strictly valid object. Most headers are flat objects of plain
+    strings; those are checked and read by one pattern, several times faster than by parsing.
     """
-    members = _members(column(parsed))
-    entries, keys = F.map_entries(members), F.map_keys(members)
-    last_of_each = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(
-        F.filter(entries, lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry.key))
-    )
-    return F.transform(
-        last_of_each, lambda entry: F.struct(_unmarked(entry.key).alias("key"), _kind(entry.value).alias("kind"))
-    )
+    key = rf"(?i:\Q{name}\E)"
+    member = rf'(?>"{key}": ?"({_PLAIN_TEXT})"|"{_PLAIN_TEXT}": ?"{_PLAIN_TEXT}")'
+    from_flat = F.regexp_extract(text, rf'^\{{(?:{member}(?:, ?(?=")|(?=\}})))*+\}}\z', 1)
 
+    wanted = rf"^{_STRING_MARK}{key}\z"
+    matching = F.filter(F.map_entries(_members(text)), lambda entry: entry.key.rlike(wanted))
+    values = F.transform(matching, lambda entry: F.when(entry.value.startswith(_STRING_MARK), _unmarked(entry.value)))
+    return F.coalesce(F.nullif(from_flat, F.lit("")), F.try_element_at(values, F.lit(-1)))
 
-def header_text(parsed: ColumnOrName, name: str) -> Column:
-    """The value of the last top-level key of that name, in any case of A-Z, if it is a string."""
-    wanted = rf"(?i)^{_STRING_MARK}\Q{name}\E\z"
-    matching = F.filter(F.map_entries(_members(column(parsed))), lambda entry: entry.key.rlike(wanted))
-    texts = F.transform(
-        matching, lambda entry: F.when(entry.value.startswith(_STRING_MARK), _unmarked(entry.value))
-    )
-    return F.try_element_at(texts, F.lit(-1))
+
+def header_outline(text: ColumnOrName) -> Column:
+    """The text with its plain string values emptied. It has the same entries, and far fewer variants."""
+    return F.regexp_replace(text, rf'\G((?:[^"]++|"{_PLAIN_TEXT}"\s*+:)*+"){_PLAIN_TEXT}"', '$1"')
 
 
 def mail_client(user_agent: ColumnOrName) -> Column:
     """The product that a user agent names: its text before the first ``/``. Null if that is empty."""
-    return F.regexp_substr(user_agent, F.lit("^[^/]++"))
+    return F.nullif(F.substring_index(user_agent, "/", 1), F.lit(""))
+
+
+def _members(text: ColumnOrName) -> Column:
+    """The object as a map with marked keys and strings, or null."""
+
+    def if_whole(parsed: Column) -> Column:
+        items = parsed["items"]
+        is_whole = parsed["unparsed"].isNull() & (F.size(items) == 2) & F.map_contains_key(F.get(items, 1), "end")
+        return F.when(is_whole, F.get(items, 0))
+
+    marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1')
+    return _given(F.from_json(F.concat(F.lit('{"items":['), marked, F.lit(',{"end":0}]}')), _ENVELOPE, _STRICT), if_whole)
 
 
-def _members(parsed: Column) -> Column:
-    items = parsed["items"]
-    whole = parsed["unparsed"].isNull() & (F.size(items) == 2) & F.map_contains_key(F.get(items, 1), "end")
-    return F.when(whole, F.get(items, 0))
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _unmarked(text: Column) -> Column:

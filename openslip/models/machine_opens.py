@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from openslip.analytics.activity import opens_with_receipts
 from openslip.functions.columns import evaluated_once
-from openslip.functions.headers import header_text, mail_client, parse_headers
+from openslip.functions.headers import header_text, mail_client
 from openslip.functions.timestamps import day_of, seconds_between
 from openslip.operators.joins import salted_join
 from openslip.operators.skew import find_hot_keys
@@ -35,9 +35,7 @@ _DECLARED = {
 def classify_opens(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     """Every open with its ``opener`` (human, probe, relay or scanner) and, for machines, the ``evidence``."""
     hot_receipts = find_hot_keys(opens, ["receipt_id"])
-    agents = opens.withColumn("parsed", evaluated_once(parse_headers("headers"))).select(
-        "id", "receipt_id", "date", evaluated_once(header_text("parsed", "user-agent")).alias("agent")
-    )
+    agents = opens.select("id", "receipt_id", "date", evaluated_once(header_text("headers", "user-agent")).alias("agent"))
     described = agents.withColumns({"client": mail_client("agent"), "declared": _declared_kind("agent")}).drop("agent")
     observed = Scratch(opens.sparkSession, "openers").keep(
         opens_with_receipts(receipts.select("id", "date", "brand_id"), described, "left", hot_receipts).withColumn(

@@ -26,8 +26,15 @@ class BatchLog:
         self.namespace = namespace
         self.name = name
 
+    def create(self, columns: str) -> None:
+        """Create the table, unless it exists, so that it can be read before any batch has come."""
+        table = self.namespace.identifier(self.name)
+        self.namespace.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (batch_id BIGINT)"
+        )
+
     def exists(self) -> bool:
-        """Whether any batch has begun to write."""
+        """Whether the table has been created."""
         return self.namespace.has(self.name)
 
     def last_batch(self) -> int:
@@ -57,8 +64,7 @@ class BatchLog:
         if last_batch > batch_id:
             raise PublishError(f"{table} is ahead of batch {batch_id}. Was the job's checkpoint lost?")
         if last_batch < 0:
-            columns = rows.schema.toNullable().toDDL()
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (batch_id BIGINT)")
+            self.create(rows.schema.toNullable().toDDL())
         folder = f"{self.namespace.location}/{self.name}/{unique_name(f'batch_{batch_id}')}"
         rows.write.parquet(folder)
         if last_batch == batch_id:

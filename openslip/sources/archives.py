@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from openslip.datasets import OPENS, RECEIPTS, datasets_of
 from openslip.session import task_count
 from openslip.sources.csv_blocks import BLOCK_COLUMNS, Unreadable, parse_blocks, whole_or_fault
-from openslip.sources.files import expand_rows, number_files, open_file, read_files
+from openslip.sources.files import expand_rows, number_files, open_file, read_files, watch_files
 
 NOT_ZIP = "not_zip"
 DAMAGED = "damaged"
@@ -41,6 +41,11 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     return number_files(read_files(spark, location), "archive_id")
 
 
+def watch_archives(spark: SparkSession, location: str) -> DataFrame:
+    """A stream of the archives that land in a folder."""
+    return number_files(watch_files(spark, location), "archive_id")
+
+
 def list_members(archives: DataFrame) -> DataFrame:
     """Every entry of every readable ZIP directory, and the datasets that it belongs to."""
     return (

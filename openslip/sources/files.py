@@ -5,16 +5,19 @@ A file row holds either the file's ``content`` or, if that is too large for a ro
 
 import io
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from openslip.errors import DeliveryError
 from openslip.workspace import as_uri
 
 INLINE_BYTES_SETTING = "spark.openslip.inlineFileBytes"
@@ -31,13 +34,25 @@ def read_files(spark: SparkSession, location: str) -> DataFrame:
     Subfolders are included. Like all Spark readers it passes over empty files and over names
     that begin with ``.`` or ``_``.
     """
-    return _file_rows(spark.read.format("binaryFile").load(location, recursiveFileLookup=True), location)
+    with _explaining_absence(location):
+        return _file_rows(spark.read.format("binaryFile").load(location, recursiveFileLookup=True), location)
 
 
 def watch_files(spark: SparkSession, location: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """A stream of the files that land at a location, with the columns of ``read_files``."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    return _file_rows(reader.load(location, recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes), location)
+    with _explaining_absence(location):
+        return _file_rows(reader.load(location, recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes), location)
+
+
+@contextmanager
+def _explaining_absence(location: str) -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise DeliveryError(f"The location {location} does not exist.") from error
+        raise
 
 
 def _file_rows(files: DataFrame, location: str) -> DataFrame:

@@ -73,6 +73,7 @@ def append_distinct_opens(files: DataFrame, namespace: Namespace, every: str | N
     """
     identity = ["id", "receipt_id", "date"]
     opens = BatchLog(namespace, DISTINCT_OPENS)
+    opens.create("id string, receipt_id string, date timestamp_ntz")
     quarantine = BatchLog(namespace, f"{DISTINCT_OPENS}_quarantine")
 
     def append_unseen(rated: DataFrame, batch_id: int) -> None:
