@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from openslip.analytics.activity import open_totals, opens_with_receipts, with_open_totals
 from openslip.datasets import OPENS, RECEIPTS
 from openslip.functions.addresses import domain_as_written
-from openslip.operators.frames import cached, stack
+from openslip.operators.frames import pinned, stack, union_by_name
 from openslip.operators.joins import absence_is_certain
 from openslip.operators.quantiles import mean_and_quantiles
 from openslip.sinks.store import TableStore
@@ -26,11 +26,11 @@ class Engagement:
 
     def avg_opens_all(self) -> DataFrame:
         """The mean number of opens per receipt, unopened receipts counting as 0."""
-        return self._receipts.agg(F.avg("identified_opens").alias("avg_opens"))
+        return mean_opens(self._receipts)
 
     def avg_opens_opened(self) -> DataFrame:
         """The mean number of opens per ``receipt_id`` that has any, be it known, unknown or null."""
-        return self._totals.agg(F.avg("identified_opens").alias("avg_opens"))
+        return mean_opens(self._totals)
 
     def amount_opened(self) -> DataFrame:
         """The mean and exact median amount of opened receipts, each counting once."""
@@ -55,7 +55,7 @@ class Engagement:
 
     def store_report(self, store: TableStore) -> DataFrame:
         """Replace the table of all six answers, as ``(question, item, value)``, from a single join."""
-        with cached(self._totals), cached(self._receipts):
+        with pinned(self._totals), pinned(self._receipts):
             figures = (self.avg_opens_all, self.avg_opens_opened, self.amount_opened, self.amount_unopened)
             answers = {question.__name__: question().unpivot([], None, "item", "value") for question in figures}
             for question, key in {"opens_by_brand": "brand_id", "opens_by_domain": "email_domain"}.items():
@@ -70,6 +70,11 @@ def report_on(store: TableStore) -> DataFrame:
     return Engagement(store.table(RECEIPTS.name), store.table(OPENS.name)).store_report(store)
 
 
+def mean_opens(totals: DataFrame) -> DataFrame:
+    """The mean number of distinct opens over rows with open totals. Ids are unique, so none is counted twice."""
+    return totals.agg(F.avg("identified_opens").alias("avg_opens"))
+
+
 def _mean_and_median(receipts: DataFrame) -> DataFrame:
     return mean_and_quantiles(receipts, [], "trans_amt", "trans_amt_avg", {"trans_amt_median": 0.5})
 
@@ -112,6 +117,15 @@ def orphan_opens(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     )
 
 
+def receipts_with_opens(receipts: DataFrame, opens: DataFrame) -> DataFrame:
+    """Every receipt beside each of its opens, or once beside nulls if it has none."""
+    sent, events = receipts.select("id", "date", "brand_id"), opens.select("id", "receipt_id", "date")
+    unopened = unopened_receipts(sent, events).withColumnsRenamed({"id": "receipt_id", "date": "sent_at"})
+    return union_by_name(opens_with_receipts(sent, events), unopened).select(
+        "receipt_id", "sent_at", "brand_id", "open_id", "opened_at"
+    )
+
+
 def enriched_opens(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     """Each open of a known receipt, with that receipt's date, brand, amount and e-mail domain."""
     return opens_with_receipts(with_email_domain(receipts), opens.select("id", "receipt_id", "date")).select(

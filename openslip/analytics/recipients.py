@@ -49,8 +49,9 @@ def recipient_profiles(receipts: DataFrame, opens: DataFrame) -> DataFrame:
         )
     )
     in_streak = F.isnotnull("date") & (F.isnull("streak_after") | (F.col("date") > F.col("streak_after")))
+    hot = find_hot_keys(receipts, ["recipient"], with_recipient)
     return (
-        salted_join(addressed.select("recipient", "id", "date"), profiles, ["recipient"], spread_by=["id"])
+        salted_join(addressed.select("recipient", "id", "date"), profiles, ["recipient"], spread_by=["id"], hot=hot)
         .groupBy(profiles.columns)
         .agg(F.count_if(in_streak).alias("unopened_streak"))
         .drop("streak_after")
@@ -99,7 +100,7 @@ def repeat_purchase_after_open(receipts: DataFrame, opens: DataFrame) -> DataFra
             F.min(F.when(F.col("slots_back") == 1, F.col("date"))).alias("first_in_next"),
         )
     )
-    hot = find_hot_keys(purchases(receipts), keys)
+    hot = find_hot_keys(receipts, keys, purchases)
     is_repeated = (F.col("last_in_slot") > after) | (F.col("first_in_next") <= until)
     return (
         salted_join(purchases(with_first_response(receipts, opens)), slot_edges, keys, ["id"], "left", hot)

@@ -47,7 +47,8 @@ def brand_reach(sketches: DataFrame) -> DataFrame:
 
 def dominant_items(receipts: DataFrame, opens: DataFrame, share: float = 0.01) -> DataFrame:
     """The receipts, and the recipient domains, that have about ``share`` of all opens or more."""
-    per_receipt = open_totals(opens).join(receipts.selectExpr("id AS receipt_id", "email_address"), "receipt_id", "left")
+    addresses = receipts.selectExpr("id AS receipt_id", "email_address")
+    per_receipt = open_totals(opens).join(addresses, "receipt_id", "left")
     weighted = with_recipient(per_receipt).selectExpr(
         "stack(2, 'receipt', CAST(receipt_id AS STRING), 'domain', domain) AS (kind, item)", "opens AS weight"
     )

@@ -45,7 +45,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def available_jobs() -> dict[str, Job]:
     """The public functions of ``openslip.plans``, by name."""
-    modules = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     jobs = {
         name: function
         for module in modules

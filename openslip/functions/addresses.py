@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from openslip.functions.columns import ColumnOrName
+from openslip.functions.columns import ColumnOrName, column
 
 # The address grammar of RFC 822, section 6.1, without comments. Every repetition is possessive:
 # the grammar never needs to give text back, and Java then matches without growing its stack.
@@ -44,6 +44,8 @@ _ADDRESS = (
 )
 
 _NAME_AND_MAILBOX = r"(?s)^([^<]*+)<([^>]*+)>.*+"
+_HAS_AT_SIGN = r"(?s)^[^@]*+@.*+"
+_ALREADY_NORMAL = r"^[a-z0-9._+-]*+@[a-z0-9.-]*+\z"
 
 
 def extract_address(text: ColumnOrName) -> Column:
@@ -65,7 +67,8 @@ def domain_as_written(address: ColumnOrName) -> Column:
 def recipient_of(address: ColumnOrName) -> Column:
     """Who an address reaches: its mailbox, trimmed and with A-Z lower-cased. Null without an ``@``."""
     mailbox = F.trim(F.regexp_replace(address, _NAME_AND_MAILBOX, "$2"))
-    return F.translate(F.regexp_substr(mailbox, F.lit(r"(?s)^[^@]*+@.*+")), ascii_uppercase, ascii_lowercase)
+    normalised = F.translate(F.regexp_substr(mailbox, F.lit(_HAS_AT_SIGN)), ascii_uppercase, ascii_lowercase)
+    return F.when(column(address).rlike(_ALREADY_NORMAL), column(address)).otherwise(normalised)
 
 
 def domain_of(recipient: ColumnOrName) -> Column:

@@ -76,7 +76,8 @@ def _members(text: ColumnOrName) -> Column:
         return F.when(is_whole, F.get(items, 0))
 
     marked = F.regexp_replace(text, _JSON_STRING, f'"{_STRING_MARK}$1')
-    return _given(F.from_json(F.concat(F.lit('{"items":['), marked, F.lit(',{"end":0}]}')), _ENVELOPE, _STRICT), if_whole)
+    enveloped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":0}]}'))
+    return _given(F.from_json(enveloped, _ENVELOPE, _STRICT), if_whole)
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:

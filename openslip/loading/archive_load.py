@@ -112,6 +112,6 @@ def configured_store(spark: SparkSession, namespace: str | None = None) -> Table
 
 def _ranked(delivery: Delivery, dataset: Dataset, further_types: dict[str, str]) -> DataFrame:
     further = name_columns(further_types, reserved=("index", *dataset.columns, "row_num"))
-    return rank_versions(delivery.versions(dataset), ARCHIVE_ORIGIN).select(
+    return rank_versions(delivery.versions(dataset), ARCHIVE_ORIGIN, scratch=delivery.scratch).select(
         "index", *dataset.columns, *[column.typed() for column in further], "row_num"
     )

@@ -1,13 +1,20 @@
 """The stored number of opens per brand, moved on by what each delivery changes."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from openslip.analytics.engagement import Engagement
+from openslip.datasets import FILE_ORIGIN
 from openslip.functions.columns import total
 from openslip.loading.merging import DeliveryLedger, moved_opens, winning_rows
 from openslip.loading.raw_load import latest_records
-from openslip.operators.frames import union_by_name
+from openslip.operators.frames import cached, union_by_name
+from openslip.operators.joins import rows_sharing_keys
+from openslip.session import side_by_side
 from openslip.sinks.incremental import UpsertTable
 from openslip.sinks.namespace import Namespace
 from openslip.workspace import Scratch
@@ -32,12 +39,13 @@ class BrandTotals:
 
         def apply(batch_id: int) -> None:
             with Scratch(receipts.sparkSession, "refresh") as scratch:
-                rebranded = scratch.keep(_rebranded(receipts, raw_receipts))
-                latest_opens = latest_records(raw_opens.drop("headers"))
-                winners = winning_rows(latest_opens, opens.select("id", "receipt_id", "date"))
+                rebranded, moved = side_by_side(
+                    receipts.sparkSession,
+                    partial(_rebranded, receipts, raw_receipts, scratch),
+                    partial(_moved, opens, raw_opens, scratch),
+                )
                 changes = union_by_name(
-                    _changes_by_rebranding(rebranded, opens),
-                    _changes_by_opens(moved_opens(winners), receipts, rebranded),
+                    _changes_by_rebranding(rebranded, opens), _changes_by_opens(moved, receipts, rebranded)
                 )
                 self.table.merge(_summed(changes), batch_id, _summed)
 
@@ -56,19 +64,29 @@ class BrandTotals:
         )
 
 
-def _rebranded(receipts: DataFrame, raw_receipts: DataFrame) -> DataFrame:
+def _rebranded(receipts: DataFrame, raw_receipts: DataFrame, scratch: Scratch) -> DataFrame:
     """The delivered receipts that are new, or that give a stored receipt another brand."""
-    latest = latest_records(raw_receipts.select("id", "date", "brand_id", "source_file", "index"))
-    return (
-        winning_rows(latest, receipts.select("id", "date", "brand_id"))
-        .where("replaced IS NULL OR brand_id IS DISTINCT FROM replaced.brand_id")
-        .select(F.col("id").alias("receipt_id"), F.struct("brand_id").alias("delivered"), "replaced")
-    )
+    with _winners(receipts, raw_receipts, "brand_id") as winners:
+        changed = winners.where("replaced IS NULL OR brand_id IS DISTINCT FROM replaced.brand_id")
+        return scratch.keep(changed.selectExpr("id AS receipt_id", "struct(brand_id) AS delivered", "replaced"))
+
+
+def _moved(opens: DataFrame, raw_opens: DataFrame, scratch: Scratch) -> DataFrame:
+    """How many opens each receipt gains or loses by the delivery."""
+    with _winners(opens, raw_opens, "receipt_id") as winners:
+        return scratch.keep(moved_opens(winners))
+
+
+@contextmanager
+def _winners(stored: DataFrame, raw: DataFrame, column: str) -> Iterator[DataFrame]:
+    with cached(latest_records(raw.select("id", "date", column, *FILE_ORIGIN)).drop(*FILE_ORIGIN)) as latest:
+        yield winning_rows(latest, rows_sharing_keys(stored.select("id", "date", column), latest, ["id"]))
 
 
 def _changes_by_rebranding(rebranded: DataFrame, opens: DataFrame) -> DataFrame:
     """The stored opens of such receipts leave the old brand, if there was one, for the new."""
-    moves = rebranded.join(opens.groupBy("receipt_id").count(), "receipt_id").selectExpr(
+    counts = rows_sharing_keys(opens.groupBy("receipt_id").count(), rebranded, ["receipt_id"])
+    moves = rebranded.join(counts, "receipt_id").selectExpr(
         "stack(2, delivered.brand_id, count, replaced.brand_id, if(replaced IS NULL, 0, -count))"
         " AS (brand_id, open_count)"
     )
@@ -80,7 +98,7 @@ def _changes_by_opens(moved: DataFrame, receipts: DataFrame, rebranded: DataFram
     stored = receipts.select(F.col("id").alias("receipt_id"), F.struct("brand_id").alias("stored"))
     receipt = F.coalesce("delivered", "stored")
     return (
-        moved.join(stored, "receipt_id", "left")
+        moved.join(rows_sharing_keys(stored, moved, ["receipt_id"]), "receipt_id", "left")
         .join(rebranded, "receipt_id", "left")
         .where(receipt.isNotNull())
         .select(receipt["brand_id"].alias("brand_id"), F.col("change").alias("open_count"))

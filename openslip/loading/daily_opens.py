@@ -10,16 +10,14 @@ from openslip.functions.columns import total
 from openslip.functions.timestamps import day_of
 from openslip.loading.cleaning import bad_dates, rate_dates, usable_dates
 from openslip.loading.merging import DeliveryLedger, winning_rows
-from openslip.operators.frames import union_by_name
-from openslip.operators.joins import join_groups
+from openslip.operators.frames import cached, union_by_name
+from openslip.operators.joins import join_groups, rows_sharing_keys
 from openslip.operators.versions import latest_versions
 from openslip.session import side_by_side
 from openslip.sinks.incremental import BatchLog
 from openslip.sinks.namespace import Namespace
 from openslip.workspace import Scratch
 
-_COUNTS = ("rows_before", "rows_removed", "rows_added", "rows_after", "receipts_after")
-
 
 class DailyOpens:
     """The table ``open_events`` of a namespace, partitioned by ``day``. Null dates form one day.
@@ -59,37 +57,41 @@ class DailyOpens:
 
     def day_report(self, before: DataFrame, batch_id: int) -> DataFrame:
         """Per day: the opens that there were ``before`` a merge, what it moved, and what is stored now."""
-        counts = union_by_name(
-            before.groupBy(day_of("date").alias("day")).agg(F.count("*").alias("rows_before")),
-            self._entry(batch_id),
-            self.read()
-            .groupBy("day")
-            .agg(F.count("*").alias("rows_after"), F.count_distinct("receipt_id").alias("receipts_after")),
+        earlier = before.groupBy(day_of("date").alias("day")).agg(F.count("*").alias("rows_before"))
+        now = self.read().groupBy("day").agg(
+            F.count("*").alias("rows_after"), F.count_distinct("receipt_id").alias("receipts_after")
         )
-        return counts.groupBy("day").agg(*[total(name).alias(name) for name in _COUNTS])
+        counts = ("rows_before", "rows_removed", "rows_added", "rows_after", "receipts_after")
+        return _totals_by_day([earlier, self._entry(batch_id), now], *counts)
 
     def _upsert(self, latest: DataFrame, batch_id: int) -> None:
-        with Scratch(self.namespace.spark, "merge") as scratch:
-            moves = []
-            if self.journal.last_batch() == batch_id:
-                self._overwrite_days(self._entry(batch_id))
-                moves.append(scratch.keep(self._entry(batch_id)))
-                self.journal.withdraw(batch_id)
-
+        with Scratch(self.namespace.spark, "merge") as scratch, cached(latest) as latest:
+            moves = self._finish_interrupted(batch_id, scratch)
             stored = self.read()
-            winners = winning_rows(latest, stored.select("id", "date", "day")).withColumn("day", day_of("date"))
-            winners = scratch.keep(winners)
+            rivals = rows_sharing_keys(stored.select("id", "date", "day"), latest, ["id"])
+            winners = scratch.keep(winning_rows(latest, rivals).withColumn("day", day_of("date")))
             moves.append(winners.selectExpr("day", "1 AS rows_added"))
             moves.append(winners.where(F.isnotnull("replaced")).selectExpr("replaced.day", "1 AS rows_removed"))
-            entry = union_by_name(*moves).groupBy("day").agg(*[total(name).alias(name) for name in _COUNTS[1:3]])
+            entry = _totals_by_day(moves, "rows_removed", "rows_added")
 
             days = _days(entry)
             in_changed_day = F.col("day").isin(*days - {None}) | (F.isnull("day") & F.lit(None in days))
-            staying = join_groups(stored.where(in_changed_day), winners.select("id"), ["id"], "anti")
+            losers = winners.where(F.isnotnull("replaced")).select("id")
+            staying = join_groups(stored.where(in_changed_day), losers, ["id"], "anti")
             self.namespace.replace(self._staging, staying.unionByName(winners.select(stored.columns)))
             self.journal.write(entry, batch_id)
         self._overwrite_days(self._entry(batch_id))
 
+    def _finish_interrupted(self, batch_id: int, scratch: Scratch) -> list[DataFrame]:
+        """Repeat the overwrite of an earlier attempt at this batch, if it got that far, and return its entry."""
+        if self.journal.last_batch() < batch_id or self._entry(batch_id).isEmpty():
+            return []
+        entry = scratch.keep(self._entry(batch_id))
+        self._overwrite_days(entry)
+        # The staging table is about to be reused, so the journal must stop vouching for it.
+        self.journal.write(entry.limit(0), batch_id)
+        return [entry]
+
     def _overwrite_days(self, entry: DataFrame) -> None:
         table, staged = self.namespace.identifier(OPENS.name), self.namespace.table(self._staging)
         staged.hint("rebalance", "day").write.insertInto(table, overwrite=True)
@@ -101,6 +103,10 @@ class DailyOpens:
         return self.journal.read().where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
+def _totals_by_day(frames: list[DataFrame], *counts: str) -> DataFrame:
+    return union_by_name(*frames).groupBy("day").agg(*[total(name).alias(name) for name in counts])
+
+
 def _days(rows: DataFrame) -> set[str | None]:
     """The days that occur: no more values than the catalog has partitions to keep track of."""
     return {row.day for row in rows.select("day").distinct().select(F.col("day").cast("string")).collect()}

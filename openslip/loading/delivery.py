@@ -28,6 +28,7 @@ class Delivery:
 
     records: DataFrame
     refused: DataFrame
+    scratch: Scratch
 
     def accepted(self) -> DataFrame:
         """The rows of the accepted archives, header-only members' rows included."""
@@ -44,7 +45,7 @@ def unpacked(archives: DataFrame) -> Iterator[Delivery]:
     """Unpack archives once, into the shared folder, for as long as the block runs."""
     with Scratch(archives.sparkSession, "delivery") as scratch:
         records = scratch.keep(_dated_records(archives))
-        yield Delivery(records, scratch.keep(_refusals(_verdicts(records))))
+        yield Delivery(records, scratch.keep(_refusals(_verdicts(records))), scratch)
 
 
 def validate_archives(archives: DataFrame, store: TableStore) -> DataFrame:
@@ -74,6 +75,7 @@ def _verdicts(records: DataFrame) -> DataFrame:
     # A sum is null for an archive with no member of the dataset, and 0 if its members are empty.
     is_record = F.isnotnull("index").cast("int")
     findings = records.groupBy("archive_id").agg(
+        F.max("path").alias("path"),
         F.some(F.col("fault") == NOT_ZIP).alias("not_zip"),
         F.sum(F.when(F.col("dataset") == RECEIPTS.name, is_record)).alias("receipt_rows"),
         F.sum(F.when(F.col("dataset") == OPENS.name, is_record)).alias("open_rows"),
@@ -92,8 +94,9 @@ def _verdicts(records: DataFrame) -> DataFrame:
         status.alias("status"),
         *[F.when(status.isin(OK, BAD_DATE), F.col(count)).alias(count) for count in ("receipt_rows", "open_rows")],
         F.coalesce("member_fault", "date_fault").alias("detail"),
+        "path",
     )
 
 
 def _refusals(verdicts: DataFrame) -> DataFrame:
-    return verdicts.where(F.col("status") != OK).select("archive_id", "status", "detail")
+    return verdicts.where(F.col("status") != OK).select("archive_id", "status", "detail", "path")

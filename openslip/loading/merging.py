@@ -18,6 +18,7 @@ from openslip.operators.versions import precedence, rank_versions
 from openslip.session import side_by_side
 from openslip.sinks.incremental import BatchLog, UpsertTable
 from openslip.sinks.namespace import Namespace
+from openslip.workspace import Scratch
 
 
 class DeliveryLedger:
@@ -62,14 +63,15 @@ class VersionedTable:
 
         ``tie_break`` may name ``_arrived``, which is false for stored rows, to let those win ties.
         """
-        with cached(versions):
+        with cached(versions) as versions, Scratch(versions.sparkSession, "merge") as scratch:
             stored = self.current.stored_for(versions, batch_id)
             contenders = union_by_name(
                 stored.withColumn("_arrived", F.lit(False)), versions.withColumn("_arrived", F.lit(True))
             )
-            with cached(rank_versions(contenders, tie_break, find_hot_keys(versions, ["id"]))) as ranked:
-                self.current.upsert(ranked.where("row_num = 0 AND _arrived").drop("row_num", "_arrived"), batch_id)
+            with cached(rank_versions(contenders, tie_break, find_hot_keys(versions, ["id"]), scratch)) as ranked:
+                # The current table comes last, because changing it drops the cached ranking.
                 self.history.write(ranked.where("row_num > 0").drop("row_num", "_arrived"), batch_id)
+                self.current.upsert(ranked.where("row_num = 0 AND _arrived").drop("row_num", "_arrived"), batch_id)
 
     def numbered_history(self, tie_break: Sequence[str]) -> DataFrame:
         """The history with ``row_num`` from 1. Numbers shift as versions arrive, so they are not stored."""
@@ -111,12 +113,12 @@ class MergeTarget:
 
     def outcome(self, batch_id: int) -> DataFrame:
         """The table after a merge, with what the merge did to each id and the size of its history."""
-        before = self.versions.current.as_of(batch_id - 1).select("id", F.lit(True).alias("_was_stored"))
-        action = (
-            F.when(F.isnull("_was_stored"), "inserted").when(F.col("batch_id") == batch_id, "updated").otherwise("kept")
-        )
-        merged = join_groups(self.versions.current.as_of(batch_id), before, ["id"], "left")
-        return self.versions.with_superseded(merged.withColumn("action", action).drop("_was_stored", "batch_id"))
+        current = self.versions.current
+        written = current.changes.read().where(F.col("batch_id") == batch_id).select("id")
+        updated = join_groups(current.as_of(batch_id - 1).select("id"), written, ["id"], "semi")
+        merged = join_groups(current.as_of(batch_id), updated.withColumn("action", F.lit("updated")), ["id"], "left")
+        action = F.when(F.col("batch_id") < batch_id, "kept").otherwise(F.coalesce("action", F.lit("inserted")))
+        return self.versions.with_superseded(merged.withColumn("action", action).drop("batch_id"))
 
 
 def winning_rows(latest: DataFrame, stored: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:

@@ -6,22 +6,29 @@ that for each of its layouts. The order wins that reads the most values as real
 closest to the file's unambiguous days, since one file covers a short period.
 """
 
-from calendar import day_name, month_name
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from openslip.functions.columns import evaluated_once
-from openslip.functions.timestamps import hours, month_number, since_epoch, timestamp_status, utc_offset
+from openslip.functions.timestamps import (
+    MONTHS,
+    WEEKDAYS,
+    hours,
+    month_number,
+    since_epoch,
+    timestamp_status,
+    utc_offset,
+)
 from openslip.operators.joins import salted_join
 from openslip.workspace import Scratch
 
 # The orders of year, month and day, in order of preference where a file gives no evidence.
 _ORDERS = ("Mdy", "dMy", "yMd")
 
-_MONTH_NAME = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in month_name[1:])
-_WEEKDAY_NAME = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in day_name)
+_MONTH_NAME = f"(?:{'|'.join(MONTHS)})(?:r?uary|ch|il|e|y|ust|t?ember|t|ober)?"
+_WEEKDAY_NAME = f"(?:{'|'.join(WEEKDAYS)})(?:[a-z]{{0,3}}day)?"
 _FIELDS = {"y": r"\d{4}|\d\d", "M": rf"\d\d?|{_MONTH_NAME}", "d": r"\d\d?"}
 _THREE_FIELDS = r"^(?:\d{8}|(?:(?:\d++|[A-Za-z]++)[\W_]{0,3}){3})\z"
 _PACKED_CLOCK = r"^(\d{8})[T_ ]?(\d\d)(\d\d)(\d\d)"
@@ -29,6 +36,7 @@ _CLOCK = (
     r"(?i)(?:T|\b)(\d\d?):(\d\d(?::\d\d(?:[.,]\d{1,9})?)?) ?([AP]M)? ?(?:Z|UTC|GMT)?"
     r"([+-](?:[01]\d|2[0-3]):?[0-5]\d)?"
 )
+_PLAIN_CLOCK = r"^T?[\d:.]++Z?\z"
 _FILLER = rf"(?i)\b(?:{_WEEKDAY_NAME}|at|of)\b|(?<=\d)(?:st|nd|rd|th)\b"
 _EPOCH = r"^\d{10}(?:\d{3})?\z"
 
@@ -43,7 +51,7 @@ def parse_by_file(raw: DataFrame, file_keys: Sequence[str] = ("source_file",)) -
     A value that does not fit its file's order is ``bad``, even if another order could read it.
     """
     values = Scratch(raw.sparkSession, "date_parts").keep(_split(raw.select(*file_keys, "index", "date")))
-    days = _read_days(values.where("day_text != ''").groupBy(*file_keys, "day_text").count(), file_keys)
+    days = _read_days(values.groupBy(*file_keys, "day_text").count(), file_keys)
     text = F.trim("date_text")
     millis = F.when(text.rlike(_EPOCH), F.rpad(text, 13, "0").try_cast("decimal(13,0)"))
     from_epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(secs=millis / 1000)
@@ -61,23 +69,32 @@ def parse_by_file(raw: DataFrame, file_keys: Sequence[str] = ("source_file",)) -
 
 
 def _split(raw: DataFrame) -> DataFrame:
-    """Each value as ``day_text``, empty if it cannot be a day, and the UTC ``time`` since that day began."""
-    text = F.regexp_replace(F.trim("date"), _PACKED_CLOCK, "$1 $2:$3:$4")
-    remainder = F.btrim(F.regexp_replace(text, f"{_CLOCK}|{_FILLER}", ""), F.lit(" ,.:-_"))
-    return raw.withColumn("clock", evaluated_once(F.regexp_extract(text, _CLOCK, 0))).select(
-        *raw.drop("date").columns,
-        F.col("date").alias("date_text"),
-        F.regexp_extract(remainder, _THREE_FIELDS, 0).alias("day_text"),
-        F.when(F.col("clock") == "", hours(0)).otherwise(_time_in_utc("clock")).alias("time"),
+    """Each value as its ``day_text`` and the UTC ``time`` since that day began."""
+    clock = F.col("clock")
+    time = (
+        F.when(clock == "", hours(0))
+        .when(clock.rlike(_PLAIN_CLOCK), _since_midnight(F.btrim(clock, F.lit("TZ"))))
+        .otherwise(_time_in_utc("clock"))
+    )
+    return (
+        raw.withColumn("text", evaluated_once(F.regexp_replace(F.trim("date"), _PACKED_CLOCK, "$1 $2:$3:$4")))
+        .withColumn("clock", evaluated_once(F.regexp_extract("text", _CLOCK, 0)))
+        .withColumns({"day_text": F.replace("text", "clock"), "time": time})
+        .withColumnRenamed("date", "date_text")
+        .drop("text", "clock")
     )
 
 
+def _since_midnight(clock: Column) -> Column:
+    return since_epoch(F.concat(F.lit("1970-01-01 "), clock).try_cast("timestamp_ntz"))
+
+
 def _time_in_utc(clock: str) -> Column:
     hour, rest, half, offset = (F.regexp_extract(clock, _CLOCK, group) for group in range(1, 5))
     hour = hour.try_cast("int")
     hour_of_day = F.when(half == "", hour).when(hour.between(1, 12), hour % 12 + 12 * half.rlike("[Pp]").cast("int"))
-    local = F.concat(F.lit("1970-01-01 "), hour_of_day, F.lit(":"), F.replace(rest, F.lit(","), F.lit(".")))
-    return since_epoch(local.try_cast("timestamp_ntz")) - F.when(offset == "", hours(0)).otherwise(utc_offset(offset))
+    local = _since_midnight(F.concat(hour_of_day, F.lit(":"), F.replace(rest, F.lit(","), F.lit("."))))
+    return local - F.when(offset == "", hours(0)).otherwise(utc_offset(offset))
 
 
 def _read_days(counts: DataFrame, file_keys: Sequence[str]) -> DataFrame:
@@ -85,9 +102,12 @@ def _read_days(counts: DataFrame, file_keys: Sequence[str]) -> DataFrame:
 
     The windows hold a file's distinct days, not its records, so a huge file is no burden on them.
     """
-    layout = F.regexp_replace(F.regexp_replace("day_text", "[A-Za-z]+", "a"), r"\d\d?", "0")
+    bare = F.btrim(F.regexp_replace("day_text", _FILLER, ""), F.lit(" ,.:-_"))
+    layout = F.regexp_replace(F.regexp_replace("fields", "[A-Za-z]+", "a"), r"\d\d?", "0")
     readings = (
-        counts.withColumn("layout", layout)
+        counts.withColumn("fields", evaluated_once(F.regexp_extract(bare, _THREE_FIELDS, 0)))
+        .where("fields != ''")
+        .withColumn("layout", layout)
         .withColumn("readings", evaluated_once(F.array(*map(_reading, _ORDERS))))
         .withColumn("is_sure", F.size(F.array_distinct(F.array_compact("readings.day"))) == 1)
         .select("*", F.posexplode("readings").alias("order", "reading"))
@@ -111,9 +131,9 @@ def _read_days(counts: DataFrame, file_keys: Sequence[str]) -> DataFrame:
 
 
 def _reading(order: str) -> Column:
-    """The ``day`` that ``day_text`` names if its fields are in this order, and that ``date_format``."""
+    """The ``day`` that the ``fields`` name if they are in this order, and that ``date_format``."""
     pattern = "(?i)^" + r"([\W_]*)".join(f"({_FIELDS[field]})" for field in order) + r"\z"
-    first, gap, second, next_gap, third = (F.regexp_extract("day_text", pattern, group) for group in range(1, 6))
+    first, gap, second, next_gap, third = (F.regexp_extract("fields", pattern, group) for group in range(1, 6))
     text = dict(zip(order, (first, second, third), strict=True))
 
     written_year, is_short_year = text["y"].try_cast("int"), F.length(text["y"]) == 2

@@ -35,8 +35,9 @@ _DECLARED = {
 def classify_opens(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     """Every open with its ``opener`` (human, probe, relay or scanner) and, for machines, the ``evidence``."""
     hot_receipts = find_hot_keys(opens, ["receipt_id"])
-    agents = opens.select("id", "receipt_id", "date", evaluated_once(header_text("headers", "user-agent")).alias("agent"))
-    described = agents.withColumns({"client": mail_client("agent"), "declared": _declared_kind("agent")}).drop("agent")
+    described = opens.withColumn("agent", evaluated_once(header_text("headers", "user-agent"))).select(
+        "id", "receipt_id", "date", mail_client("agent").alias("client"), _declared_kind("agent").alias("declared")
+    )
     observed = Scratch(opens.sparkSession, "openers").keep(
         opens_with_receipts(receipts.select("id", "date", "brand_id"), described, "left", hot_receipts).withColumn(
             "is_instant", seconds_between("sent_at", "opened_at").between(0, INSTANT_SECONDS)

@@ -1,12 +1,14 @@
 """Stacking and reusing DataFrames."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from openslip.session import task_count
+
 
 def union_by_name(*frames: DataFrame) -> DataFrame:
     """All rows of all frames. Columns are matched by name, and absent ones are null."""
@@ -19,10 +21,18 @@ def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for a block that runs several actions on them. Lost partitions are recomputed."""
+def pinned(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame during a block, also for frames already built on it. Lost partitions are recomputed."""
     rows.persist()
     try:
         yield rows
     finally:
         rows.unpersist()
+
+
+def cached(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """A cached copy of the rows, for a block that runs several actions on them.
+
+    Spark does not merge a cached plan's small partitions, each of which would become a file, so this does.
+    """
+    return pinned(rows.coalesce(2 * task_count(rows.sparkSession)))

@@ -81,29 +81,31 @@ def in_sequence(
     order: Sequence[ColumnOrName],
     steps: dict[str, Step],
     hot: HotKeys | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Add one column per step, computed along ``order`` within each group of ``keys``.
 
-    Null keys form a group. Rows that tie in ``order`` should be copies of each other.
+    Null keys form a group. Rows that tie in ``order`` should be copies of each other. The rows
+    of hot groups are written to ``scratch``, or else to a new folder that is left in place.
     """
     hot = find_hot_keys(rows, keys) if hot is None else hot
     ordered = Window.partitionBy(*keys).orderBy(*order)
     windowed = {name: step.within(ordered) for name, step in steps.items()}
     if not hot:
         return rows.withColumns(windowed)
+    scratch = scratch or Scratch(rows.sparkSession, "hot_groups")
     ordinary = rows.where(~hot.include(keys)).withColumns(windowed)
-    return ordinary.unionByName(_range_by_range(rows.where(hot.include(keys)), keys, order, steps))
+    return ordinary.unionByName(_range_by_range(rows.where(hot.include(keys)), keys, order, steps, scratch))
 
 
 def _range_by_range(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], steps: dict[str, Step]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], steps: dict[str, Step], scratch: Scratch
 ) -> DataFrame:
-    spark = rows.sparkSession
     # The input partition ends the sort key so that even a mass of exact copies is cut up. Range
     # bounds are sampled anew in each run of a plan, so the cut is written down before it is used.
-    ranged = Scratch(spark, "hot_groups").keep(
+    ranged = scratch.keep(
         rows.withColumn("_input", F.spark_partition_id())
-        .repartitionByRange(4 * task_count(spark), *keys, *order, "_input")
+        .repartitionByRange(4 * task_count(rows.sparkSession), *keys, *order, "_input")
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         .drop("_input")

@@ -1,6 +1,6 @@
 """Finding the keys that hold too many rows for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,18 +37,23 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> HotKeys:
+def find_hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    derive: Callable[[DataFrame], DataFrame] = lambda sample: sample,
+    at_most: int | None = None,
+) -> HotKeys:
     """Estimate the hot keys, null included, from a thin sample of the key columns.
 
-    A caller that knows there are ``at_most`` so many rows may spare the job by saying so.
+    Keys that are costly to compute can be left to ``derive``, which sees only the sample. A caller
+    that knows there are ``at_most`` so many rows may spare the job by saying so.
     """
     threshold = hot_key_rows(rows.sparkSession)
     if at_most is not None and at_most < threshold:
         return HotKeys()
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     heaviest = (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
+        derive(rows.sample(fraction, seed=0))
         .groupBy(F.xxhash64(*keys).alias("hash"))
         .count()
         .where(F.col("count") >= threshold * fraction)

@@ -13,6 +13,7 @@ from openslip.functions.columns import quoted
 from openslip.functions.timestamps import since_epoch
 from openslip.operators.sequences import Position, in_sequence
 from openslip.operators.skew import HotKeys
+from openslip.workspace import Scratch
 
 
 def precedence(tie_break: Sequence[str]) -> Column:
@@ -20,9 +21,11 @@ def precedence(tie_break: Sequence[str]) -> Column:
     return F.struct(F.isnull("date").alias("undated"), (-since_epoch("date")).alias("age"), *tie_break)
 
 
-def rank_versions(rows: DataFrame, tie_break: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
+def rank_versions(
+    rows: DataFrame, tie_break: Sequence[str], hot: HotKeys | None = None, scratch: Scratch | None = None
+) -> DataFrame:
     """Add ``row_num``: 0 for each id's current row, then 1, 2, ... for ever older ones."""
-    return in_sequence(rows, ["id"], [F.desc_nulls_last("date"), *tie_break], {"row_num": Position()}, hot)
+    return in_sequence(rows, ["id"], [F.desc_nulls_last("date"), *tie_break], {"row_num": Position()}, hot, scratch)
 
 
 def current_rows(ranked: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from openslip.analytics import engagement
+from openslip.analytics.activity import open_totals
 from openslip.analytics.engagement import Engagement
 from openslip.operators.frames import stack
 from openslip.plans.sql_fragments import ACTIVITY, EMAIL_DOMAIN
@@ -20,7 +21,7 @@ AVG_OPENS_ALL_SQL = f"SELECT avg(open_count) AS avg_opens FROM {ACTIVITY}"
 
 def avg_opens_opened(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a receipt is opened on average, once it is opened at all."""
-    return Engagement(*stored_events(spark, data_dir)).avg_opens_opened()
+    return engagement.mean_opens(open_totals(read_table(spark, data_dir, "open_events")))
 
 
 AVG_OPENS_OPENED_SQL = """
@@ -132,6 +133,16 @@ ORPHAN_OPENS_SQL = """
     FROM open_events o WHERE NOT EXISTS (SELECT 1 FROM receipt_events r WHERE r.id = o.receipt_id) GROUP BY ALL"""
 
 
+def receipts_with_opens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every receipt with each of its opens, if it has any: the rows behind the mean opens per receipt."""
+    return engagement.receipts_with_opens(*stored_events(spark, data_dir))
+
+
+RECEIPTS_WITH_OPENS_SQL = """
+    SELECT r.id AS receipt_id, r.date AS sent_at, brand_id, o.id AS open_id, o.date AS opened_at
+    FROM receipt_events r LEFT JOIN open_events o ON r.id = o.receipt_id"""
+
+
 def enriched_opens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store opens with their receipt's brand, amount and domain, so that later questions need no join."""
     enriched = engagement.enriched_opens(*stored_events(spark, data_dir))

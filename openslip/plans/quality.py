@@ -82,8 +82,8 @@ HEADER_KEY_PROFILE_SQL = """
            count(*) AS row_count
     FROM keyed GROUP BY ALL
     UNION ALL
-    SELECT table_name, NULL, CASE WHEN headers IS NULL THEN 'missing' WHEN object IS NULL THEN 'invalid' ELSE 'empty' END,
-           count(*)
+    SELECT table_name, NULL,
+           CASE WHEN headers IS NULL THEN 'missing' WHEN object IS NULL THEN 'invalid' ELSE 'empty' END, count(*)
     FROM objects WHERE object IS NULL OR len(json_keys(object)) = 0 GROUP BY ALL"""
 
 

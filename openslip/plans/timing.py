@@ -81,9 +81,8 @@ def opens_by_mail_client(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OPENS_BY_MAIL_CLIENT_SQL = """
     WITH objects AS (SELECT *, CASE WHEN json_valid(headers) THEN headers END AS object FROM open_events),
-         agents AS (SELECT *, json_extract(object, '/' || list_filter(json_keys(object),
-                                                                      lambda key: lower(key) = 'user-agent')[-1]) AS agent
-                    FROM objects)
+         keyed AS (SELECT *, list_filter(json_keys(object), lambda k: lower(k) = 'user-agent')[-1] AS key FROM objects),
+         agents AS (SELECT *, json_extract(object, '/' || key) AS agent FROM keyed)
     SELECT *, opens / sum(opens) OVER (PARTITION BY month) AS share
     FROM (SELECT date_trunc('month', date)::DATE AS month,
                  CASE json_type(agent) WHEN 'VARCHAR' THEN nullif(split_part(agent ->> '$', '/', 1), '') END AS client,

@@ -7,21 +7,35 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.session.timeZone": "UTC",
+_STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# These yield to the cluster's configuration.
+_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+# A local disk opens and lists files far faster than the object stores that Spark's defaults assume.
+_LOCAL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
+}
 
 
 def start_session(master: str | None = None, settings: Mapping[str, Any] | None = None) -> SparkSession:
     """A session that suits these jobs. Their results do not depend on any of its settings."""
-    builder = SparkSession.builder.appName("openslip").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("openslip").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in (_DEFAULTS | _LOCAL_DEFAULTS if runs_in_one_process(spark) else _DEFAULTS).items():
+        if not configured.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -31,7 +45,9 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost Spark cannot tell from the size of its input."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may still grow, and its number of shuffle partitions says how far.
+    return cores if runs_in_one_process(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:

@@ -10,10 +10,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openslip.errors import PublishError
+from openslip.errors import PublishError, SettingsError
 from openslip.operators.frames import cached, union_by_name
 from openslip.operators.joins import join_groups, rows_sharing_keys
 from openslip.sinks.namespace import Namespace, sql_text
+from openslip.sinks.store import plain_name
 from openslip.workspace import unique_name
 
 DELETED = "_deleted"
@@ -67,14 +68,9 @@ class BatchLog:
             self.create(rows.schema.toNullable().toDDL())
         folder = f"{self.namespace.location}/{self.name}/{unique_name(f'batch_{batch_id}')}"
         rows.write.parquet(folder)
-        if last_batch == batch_id:
-            self.withdraw(batch_id)
-        spark.sql(f"ALTER TABLE {table} ADD PARTITION (batch_id = {batch_id:d}) LOCATION {sql_text(folder)}")
-
-    def withdraw(self, batch_id: int) -> None:
-        """Take a batch out of the table again."""
-        table = self.namespace.identifier(self.name)
-        self.namespace.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (batch_id = {batch_id:d})")
+        partition = f"PARTITION (batch_id = {batch_id:d})"
+        change = f"{partition} SET" if last_batch == batch_id else f"ADD {partition}"
+        spark.sql(f"ALTER TABLE {table} {change} LOCATION {sql_text(folder)}")
 
 
 class UpsertTable:
@@ -87,9 +83,13 @@ class UpsertTable:
     def __init__(self, namespace: Namespace, name: str, keys: Sequence[str], snapshot_every: int = 32):
         self.namespace = namespace
         self.name = name
-        self.keys = list(keys)
+        self.keys = [plain_name(key) for key in keys]
         self.changes = BatchLog(namespace, f"{name}_changes")
         self._snapshot_every = snapshot_every
+        if namespace.has(name) and not self.changes.exists():
+            raise SettingsError(
+                f"{namespace.name}.{name} comes from a full load and cannot take upserts. Use another namespace."
+            )
 
     def read(self) -> DataFrame:
         """The table as it stands."""
@@ -97,12 +97,16 @@ class UpsertTable:
 
     def as_of(self, batch_id: int) -> DataFrame:
         """The table as it stood after a batch, with the ``batch_id`` that last wrote each row."""
-        return self._resolve(self.changes.read(), batch_id)
+        return self.namespace.spark.sql(self._contents(self._last_snapshot(batch_id), f"batch_id <= {batch_id:d}"))
 
     def stored_for(self, arrivals: DataFrame, batch_id: int, keys: Sequence[str] | None = None) -> DataFrame:
         """The rows, as they stood before a batch, that share all keys, or the given ones, with an arrival."""
         earlier = self.changes.earlier_rows(arrivals.withColumn(DELETED, F.lit(False)), keys or self.keys, batch_id)
-        return self._resolve(earlier, batch_id - 1).drop("batch_id")
+        snapshot = self._last_snapshot(batch_id - 1)
+        rows = earlier.where(F.col("batch_id") >= snapshot)
+        if batch_id - 1 > snapshot:
+            rows = rows.withColumn("_age", F.expr(self._age)).where("_age = 1")
+        return rows.where(~F.col(DELETED)).drop("_age", DELETED, "batch_id")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace one row per key. A row whose ``_deleted`` column is true removes its key."""
@@ -114,17 +118,12 @@ class UpsertTable:
             rows = untouched.drop("batch_id").withColumn(DELETED, F.lit(False)).unionByName(rows)
         self.changes.write(rows.sortWithinPartitions(self.keys), batch_id)
         if is_snapshot or not self.namespace.has(self.name):
-            self.namespace.spark.sql(f"""
-                CREATE OR REPLACE VIEW {self.namespace.identifier(self.name)} AS
-                SELECT * EXCEPT (batch_id, {DELETED}, _age)
-                FROM (SELECT *, {self._age} AS _age
-                      FROM {self.namespace.identifier(self.changes.name)}
-                      WHERE batch_id >= {self._last_snapshot(batch_id)})
-                WHERE _age = 1 AND NOT {DELETED}""")
+            view, contents = self.namespace.identifier(self.name), self._contents(self._last_snapshot(batch_id))
+            self.namespace.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * EXCEPT (batch_id) FROM ({contents})")
 
     def merge(self, arrivals: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold arrivals into the table. ``combine`` reduces stored and arrived rows to one per key."""
-        with cached(arrivals):
+        with cached(arrivals) as arrivals:
             self.upsert(combine(union_by_name(self.stored_for(arrivals, batch_id), arrivals)), batch_id)
 
     @property
@@ -134,9 +133,15 @@ class UpsertTable:
     def _last_snapshot(self, batch_id: int) -> int:
         return batch_id - batch_id % self._snapshot_every
 
-    def _resolve(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        snapshot = self._last_snapshot(batch_id)
-        rows = changes.where(F.col("batch_id").between(snapshot, batch_id))
-        if batch_id > snapshot:
-            rows = rows.withColumn("_age", F.expr(self._age)).where("_age = 1")
-        return rows.where(~F.col(DELETED)).drop("_age", DELETED)
+    def _contents(self, snapshot: int, is_wanted: str = "true") -> str:
+        """SQL for a snapshot overlaid with later changes. While those are few, Spark need not shuffle the snapshot."""
+        log = self.namespace.identifier(self.changes.name)
+        later = f"FROM {log} WHERE batch_id > {snapshot} AND {is_wanted}"
+        same_key = " AND ".join(f"base.{key} <=> changed.{key}" for key in self.keys)
+        return f"""
+            SELECT * EXCEPT ({DELETED})
+            FROM {log} base ANTI JOIN (SELECT {", ".join(self.keys)} {later}) changed ON {same_key}
+            WHERE batch_id = {snapshot} AND NOT {DELETED}
+            UNION ALL
+            SELECT * EXCEPT ({DELETED}, _age) FROM (SELECT *, {self._age} AS _age {later})
+            WHERE _age = 1 AND NOT {DELETED}"""

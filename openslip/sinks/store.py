@@ -30,7 +30,7 @@ class TableStore(Protocol):
 def plain_name(name: str) -> str:
     """The name, once it is known to be safe inside an SQL statement."""
     if not re.fullmatch(r"\w+", name, re.ASCII):
-        raise SettingsError(f"{name!r} cannot name a namespace or a table: use letters, digits and underscores.")
+        raise SettingsError(f"{name!r} cannot be used as a name: use letters, digits and underscores.")
     return name
 
 
@@ -39,7 +39,7 @@ def publish_versions(ranked: DataFrame, dataset: Dataset, store: TableStore) ->
 
     The history is replaced even when it is empty, so that an earlier load's cannot linger.
     """
-    with cached(ranked):
+    with cached(ranked) as ranked:
         store.replace(dataset.name, current_rows(ranked))
         store.replace(dataset.history_name, history_rows(ranked))
 

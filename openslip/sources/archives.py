@@ -2,7 +2,8 @@
 
 ``archives`` is a frame with a unique ``archive_id`` and the ``content`` or ``uri`` of a file row. One
 pass reads the directories. The members are then shuffled, still compressed, so that those of one
-bulk export are unpacked by many tasks.
+bulk export are unpacked by many tasks. A single member can only be unpacked from its start, by one
+task; if it is large, its records are shared out again as soon as they have been told apart.
 """
 
 import hashlib
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from openslip.datasets import OPENS, RECEIPTS, datasets_of
 from openslip.session import task_count
-from openslip.sources.csv_blocks import BLOCK_COLUMNS, Unreadable, parse_blocks, whole_or_fault
+from openslip.sources.csv_blocks import BLOCK_COLUMNS, Unreadable, large_csv_bytes, parse_blocks, whole_or_fault
 from openslip.sources.files import expand_rows, number_files, open_file, read_files, watch_files
 
 NOT_ZIP = "not_zip"
@@ -60,10 +61,14 @@ def read_member_blocks(archives: DataFrame) -> DataFrame:
     """The record blocks of all dataset members, once for each ``dataset`` that a member is in.
 
     An unreadable member has a single row, with its ``fault``. Every archive also has one row with
-    a null ``member_no``, whose fault is ``not_zip`` if its directory cannot be read.
+    a null ``member_no``, which holds its ``path``, and the fault ``not_zip`` if it has no directory.
     """
-    schema = StructType.fromDDL(f"{_MEMBER_COLUMNS}, {BLOCK_COLUMNS}")
-    blocks = expand_rows(_spread_members(archives), _member_blocks, schema)
+    schema = StructType.fromDDL(f"{_MEMBER_COLUMNS}, path string, {BLOCK_COLUMNS}")
+    members = _spread_members(archives)
+    # The tasks pick their members by size, not a filter, so that both branches share one shuffle.
+    read = partial(_member_blocks, large_from=large_csv_bytes(archives.sparkSession))
+    small, large = (expand_rows(members, partial(read, large=large), schema) for large in (False, True))
+    blocks = small.union(large.repartition("archive_id", "member_no", "first_index"))
     return blocks.drop("size_bytes").withColumn("dataset", F.explode_outer(datasets_of("member")))
 
 
@@ -74,8 +79,8 @@ def read_member_digests(archives: DataFrame) -> DataFrame:
 
 
 def _directories(archives: DataFrame, with_content: bool) -> DataFrame:
-    needed = archives.select([name for name in ("archive_id", "content", "uri") if name in archives.columns])
-    schema = StructType.fromDDL(f"{_MEMBER_COLUMNS}, {_ENTRY_COLUMNS}")
+    needed = archives.select([name for name in ("archive_id", "path", "content", "uri") if name in archives.columns])
+    schema = StructType.fromDDL(f"{_MEMBER_COLUMNS}, path string, {_ENTRY_COLUMNS}")
     return expand_rows(needed, partial(_directory, with_content=with_content), schema)
 
 
@@ -90,7 +95,7 @@ def _spread_members(archives: DataFrame) -> DataFrame:
 def _directory(archive: dict, with_content: bool) -> Iterator[dict]:
     archive_id, content, uri = archive["archive_id"], archive.get("content"), archive.get("uri")
     entries = _entries(content, uri)
-    yield {"archive_id": archive_id, "fault": NOT_ZIP if entries is None else None}
+    yield {"archive_id": archive_id, "path": archive.get("path"), "fault": NOT_ZIP if entries is None else None}
     ends = dict(pairwise(sorted({entry.header_offset for entry in entries or ()})))
     for member_no, entry in enumerate(entries or ()):
         start = entry.header_offset
@@ -139,7 +144,7 @@ def _unpacked(member: dict) -> Iterator[BinaryIO]:
             raise Unreadable(DAMAGED) from error
 
 
-def _member_blocks(member: dict) -> Iterator[dict]:
+def _member_blocks(member: dict, large: bool, large_from: int) -> Iterator[dict]:
     def read() -> Iterator[dict]:
         with _unpacked(member) as stream:
             for block in parse_blocks(stream):
@@ -148,8 +153,9 @@ def _member_blocks(member: dict) -> Iterator[dict]:
                 yield block
 
     if member["member_no"] is None:
-        return iter([member])
-    return (member | block for block in whole_or_fault(read, member["size_bytes"]))
+        yield from () if large else [member]
+    elif large == (member["size_bytes"] > large_from):
+        yield from (member | block for block in whole_or_fault(read, large))
 
 
 def _member_digest(member: dict) -> list[dict]:

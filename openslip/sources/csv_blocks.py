@@ -10,11 +10,14 @@ from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_COLUMNS = "fault string, header array<string>, first_index long, records array<array<string>>"
 
+LARGE_CSV_SETTING = "spark.openslip.largeCsvBytes"
+DEFAULT_LARGE_CSV_BYTES = 16 * 1024**2
+
 INVALID_UTF8 = "invalid_utf8"
 NO_HEADER = "no_header"
 SURPLUS_FIELDS = "surplus_fields"
@@ -24,7 +27,6 @@ UNCLOSED_QUOTE = "unclosed_quote"
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "#N/A")
 
 _BLOCK_RECORDS = 1000
-_BUFFERED_BYTES = 16 * 1024 * 1024
 _MAX_FIELD_CHARACTERS = 2**30
 
 
@@ -32,6 +34,11 @@ class Unreadable(Exception):
     """A file of which no record may be used. The message is the name of its fault."""
 
 
+def large_csv_bytes(spark: SparkSession) -> int:
+    """The size above which a file is not held in memory, and its blocks are shared out among tasks."""
+    return int(spark.conf.get(LARGE_CSV_SETTING, str(DEFAULT_LARGE_CSV_BYTES)))
+
+
 def parse_blocks(stream: BinaryIO) -> Iterator[dict]:
     """Cut one UTF-8 file into blocks. A malformed record is a block of its own, with its fault."""
     rows = _rows(stream)
@@ -73,13 +80,13 @@ def _rows(stream: BinaryIO) -> Iterator[tuple[list[str], bool]]:
         raise Unreadable(UNCLOSED_QUOTE) from error
 
 
-def whole_or_fault(read: Callable[[], Iterator[dict]], size_bytes: int) -> Iterator[dict]:
+def whole_or_fault(read: Callable[[], Iterator[dict]], is_large: bool) -> Iterator[dict]:
     """All blocks of a file or, if it proves unreadable, only its fault.
 
     A large file is read twice, first to check it, so that memory does not grow with its size.
     """
     try:
-        if size_bytes <= _BUFFERED_BYTES:
+        if not is_large:
             return iter(list(read()))
         deque(read(), maxlen=0)
         return read()

@@ -1,13 +1,21 @@
 """Reading loose CSV files by column name. A malformed record is set aside; the rest of its file is kept."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from openslip.datasets import datasets_of
-from openslip.sources.csv_blocks import BLOCK_COLUMNS, NO_HEADER, bind_records, parse_blocks, whole_or_fault
+from openslip.sources.csv_blocks import (
+    BLOCK_COLUMNS,
+    NO_HEADER,
+    bind_records,
+    large_csv_bytes,
+    parse_blocks,
+    whole_or_fault,
+)
 from openslip.sources.files import expand_rows, number_files, open_file, read_files
 
 
@@ -25,13 +33,16 @@ def bodies_as_files(deliveries: DataFrame) -> DataFrame:
 def read_file_blocks(files: DataFrame) -> DataFrame:
     """The record blocks of file rows, once for each ``dataset`` that a file's ``path`` names.
 
-    The files' other columns are carried along. Works on streams too.
+    The files' other columns are carried along. Works on streams too. Quoted line breaks mean that one
+    task must split a file into records, but the blocks of a large file are then shared out.
     """
     carried = files.drop("content", "uri", "size_bytes").schema
     schema = StructType([*carried, *StructType.fromDDL(BLOCK_COLUMNS)])
     datasets = datasets_of("path")
-    blocks = expand_rows(files.where(F.size(datasets) > 0), _file_blocks, schema)
-    return blocks.withColumn("dataset", F.explode(datasets))
+    claimed, is_large = files.where(F.size(datasets) > 0), F.col("size_bytes") > large_csv_bytes(files.sparkSession)
+    small = expand_rows(claimed.where(~is_large), partial(_file_blocks, large=False), schema)
+    large = expand_rows(claimed.where(is_large), partial(_file_blocks, large=True), schema)
+    return small.union(large.repartition("path", "first_index")).withColumn("dataset", F.explode(datasets))
 
 
 def well_formed_records(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -52,9 +63,9 @@ def malformed_records(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _file_blocks(file: dict) -> Iterator[dict]:
+def _file_blocks(file: dict, large: bool) -> Iterator[dict]:
     def read() -> Iterator[dict]:
         with open_file(file["content"], file.get("uri")) as stream:
             yield from parse_blocks(stream)
 
-    return (file | block for block in whole_or_fault(read, file["size_bytes"]))
+    return (file | block for block in whole_or_fault(read, large))

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from openslip.errors import DeliveryError
+from openslip.session import task_count
 from openslip.workspace import as_uri
 
 INLINE_BYTES_SETTING = "spark.openslip.inlineFileBytes"
@@ -62,8 +63,8 @@ def _file_rows(files: DataFrame, location: str) -> DataFrame:
         F.substring_index("path", as_uri(spark, location) + "/", -1).alias("path"),
         F.col("length").alias("size_bytes"),
     ]
-    small = files.where(is_small).select(*described, "content")
-    large = files.where(~is_small).select(*described, F.col("path").alias("uri"))
+    small = files.where(is_small).select(*described, "content").coalesce(4 * task_count(spark))
+    large = files.where(~is_small).select(*described, F.col("path").alias("uri")).repartition(task_count(spark), "uri")
     return small.unionByName(large, allowMissingColumns=True)
 
 

@@ -33,10 +33,11 @@ def load_archives(archives: DataFrame, namespace: Namespace, every: str | None =
     A faulty archive is listed in ``refused_archives`` and does not stop the stream. Undeclared CSV
     columns, which may change from batch to batch, are kept as text in the map ``further``.
     """
+    tables = {dataset: VersionedTable(namespace, dataset) for dataset in DATASETS}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         def merge(dataset: Dataset) -> None:
-            VersionedTable(namespace, dataset).merge(delivery.versions(dataset), batch_id, ARCHIVE_ORIGIN)
+            tables[dataset].merge(delivery.versions(dataset), batch_id, ARCHIVE_ORIGIN)
 
         with unpacked(batch) as delivery:
             quarantine = partial(BatchLog(namespace, REFUSED).write, delivery.refused, batch_id)
@@ -55,7 +56,7 @@ def upsert_receipts(raw_receipts: DataFrame, namespace: Namespace, every: str |
     combine = partial(latest_versions, tie_break=FILE_ORIGIN, versions=F.sum("versions"))
 
     def apply(rated: DataFrame, batch_id: int) -> None:
-        with cached(rated):
+        with cached(rated) as rated:
             newest = RECEIPTS.clean_values(latest_versions(usable_dates(rated), FILE_ORIGIN, versions=F.count("*")))
             side_by_side(
                 rated.sparkSession,
@@ -82,7 +83,7 @@ def append_distinct_opens(files: DataFrame, namespace: Namespace, every: str | N
             opens.write(join_groups(arrived, seen, identity, "anti"), batch_id)
 
     def apply(blocks: DataFrame, batch_id: int) -> None:
-        with cached(blocks):
+        with cached(blocks) as blocks:
             rated = rate_dates(well_formed_records(blocks, identity))
             side_by_side(
                 blocks.sparkSession,
@@ -112,7 +113,7 @@ def monitor_lateness(csv_files: DataFrame, namespace: Namespace, every: str | No
         )
 
     def apply(records: DataFrame, batch_id: int) -> None:
-        with cached(records):
+        with cached(records) as records:
             figures = records.groupBy("dataset", day_of("date").alias("day")).agg(
                 F.count_if(~is_late).alias("on_time"),
                 F.count_if(is_late).alias("late"),

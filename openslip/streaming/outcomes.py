@@ -34,7 +34,7 @@ def track_receipt_outcomes(
     early = BatchLog(namespace, EARLY_OPENS)
 
     def apply(events: DataFrame, batch_id: int) -> None:
-        with cached(events):
+        with cached(events) as events:
             new_receipts, new_opens = events.where("event = 'receipt'"), events.where("event = 'open'")
             stored, waited = side_by_side(
                 events.sparkSession,

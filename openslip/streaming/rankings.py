@@ -39,7 +39,7 @@ def count_hourly_brand_opens(
         per_receipt = batch.groupBy(F.col("receipt_id").alias("id"), start_of_hour("date").alias("hour_start")).agg(
             F.count("*").alias("open_count"), F.max("date").alias("last_opened_at")
         )
-        with cached(per_receipt):
+        with cached(per_receipt) as per_receipt:
             brands = rows_sharing_keys(receipts.select("id", "brand_id"), per_receipt, ["id"])
             hourly.merge(combine(per_receipt.join(brands, "id")), batch_id, combine)
 

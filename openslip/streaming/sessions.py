@@ -27,7 +27,8 @@ def track_open_sessions(opens: DataFrame, namespace: Namespace, every: str | Non
             F.min("date").alias("session_start"), F.max("date").alias("session_end"), F.count("*").alias("open_count")
         )
         with cached(bursts.drop("slot")) as arrived:
-            sessions.upsert(_changed_sessions(sessions.stored_for(arrived, batch_id, ["receipt_id"]), arrived), batch_id)
+            stored = sessions.stored_for(arrived, batch_id, ["receipt_id"])
+            sessions.upsert(_changed_sessions(stored, arrived), batch_id)
 
     return start_job(opens.select("receipt_id", "date").dropna(), namespace, "open_sessions", apply, every)
 

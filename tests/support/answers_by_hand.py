@@ -107,8 +107,8 @@ def ingest_receipts(data_dir):
 def load_from_location(data_dir):
     for source in ("path", "uri"):
         for name, rows in _tables(data_dir).items():
-            dates = _known(rows, "date")
-            yield source, name, len(rows), len(set(_known(rows, "id"))), min(dates, default=None), max(dates, default=None)
+            dates, ids = _known(rows, "date"), set(_known(rows, "id"))
+            yield source, name, len(rows), len(ids), min(dates, default=None), max(dates, default=None)
 
 
 def load_restart(data_dir):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 STRAINED = {
     "spark.openslip.hotKeyRows": "20",
+    "spark.openslip.largeCsvBytes": "150",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "16",

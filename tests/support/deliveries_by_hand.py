@@ -69,7 +69,8 @@ def _members(row: dict) -> list[Member] | None:
         return None
     members = []
     for number, entry in enumerate(archive.infolist()):
-        members.append(member := Member(row["archive_id"], row["delivered_at"], number, entry.filename, entry.file_size))
+        member = Member(row["archive_id"], row["delivered_at"], number, entry.filename, entry.file_size)
+        members.append(member)
         try:
             member.unpacked = archive.read(entry)
             rows, unclosed = split_csv(member.unpacked.decode())

@@ -47,7 +47,8 @@ SMALL_DELIVERY = {
 
 AWKWARD_RECEIPTS = (
     '\ufeff\r\n"id",memo,date,Memo,id,index,a.b `c`,,trans_amt,email_address,flag,big,rate\r\n'
-    'r1,"two\r\nlines, ""quoted""",3/3/2021 9:00,x,other,1,back\\slash,u,1.5, Zoë <Z@é.example>,TRUE,9223372036854775807,1\r\n'
+    'r1,"two\r\nlines, ""quoted""",3/3/2021 9:00,x,other,1,back\\slash,u,'
+    "1.5, Zoë <Z@é.example>,TRUE,9223372036854775807,1\r\n"
     "\r\n"
     'NA,"NA",,n/a,,2, ,,2.5,"a@x.example, b@y.example",false,9223372036854775808,-.5e3\r\n'
     ",none,2024-03-10 02:30:00\r\n"
@@ -149,7 +150,9 @@ def odd_csv_files() -> dict[str, str]:
     return {
         "feed/receipt_events_1.csv": AWKWARD_RECEIPTS,
         "../_feed: é/open_events_1.csv": SMALL_DELIVERY["open_events_1.csv"],
-        "open_events_2.csv.bak": "date,id,receipt_id\n2021-03-04T09:00+01:00,o1,r1\n3/4/2021 8:00,o1,r2\n,o1,r1\nNA,,\n",
+        "open_events_2.csv.bak": (
+            "date,id,receipt_id\n2021-03-04T09:00+01:00,o1,r1\n3/4/2021 8:00,o1,r2\n,o1,r1\nNA,,\n"
+        ),
         "open_events_3.csv": 'id,receipt_id,date\no1,r1,\no2,r1,junk\no3,r1,2021-03-01,surplus\n,,\no4,"cut\noff',
         "open_events_4.csv": "",
         "open_events_5.csv": "id,receipt_id,date\n",
@@ -178,10 +181,10 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return dice.choice([*forms, f"{time.month}/{time.day}/{time.year} {time.hour}:{time:%M}"])
 
     brands, amounts = (None, 1, 1, 1, 2, 3, 4, 5, 6, 7, 8), (None, 0.0, 5.5, 5.5, 12.3, 12.301, 99.99, 1e7)
-    receipts = [
-        (key, later(dice.choice(_ANCHORS)), dice.choice(brands), dice.choice(amounts), address(), dice.choice(HEADERS), 0)
-        for key in [None, *range(1, 300)]
-    ]
+    receipts = []
+    for key in [None, *range(1, 300)]:
+        time = later(dice.choice(_ANCHORS))
+        receipts.append((key, time, dice.choice(brands), dice.choice(amounts), address(), dice.choice(HEADERS), 0))
     receipts += [(300 + n, None, 1, None, f"x@{typo}.example", None, 0) for n, typo in enumerate(["mial", "pst", "z"])]
     sent = {receipt[0]: receipt[1] for receipt in receipts}
 
@@ -218,7 +221,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "raw_receipts": raw_receipts + raw_receipts[:20] + [(7, "2023-05-01", 1, "1.00", None, None, "c.csv", 0)] * 150,
         "raw_opens": raw_opens + raw_opens[:20] + [(None, 1, None, None, "c.csv", 0)] * 200,
         "event_archives": [
-            (n - 1, f"drop/{n}.zip", landed - timedelta(days=n % 3), content) for n, content in enumerate(odd_archives())
+            (n - 1, f"drop/{n}.zip", landed - timedelta(days=n % 3), content)
+            for n, content in enumerate(odd_archives())
         ],
         "csv_files": [(n - 1, path, landed, body) for n, (path, body) in enumerate(odd_csv_files().items())],
     }

@@ -29,7 +29,8 @@ def activity(data_dir: str) -> list[dict]:
     receipts = made_up.read_rows(data_dir, "receipt_events")
     for receipt in receipts:
         recipient = text_by_hand.recipient(receipt["email_address"])
-        receipt |= {"recipient": recipient, "domain": recipient and recipient.split("@")[-1], "opens": opens[receipt["id"]]}
+        domain = recipient and recipient.split("@")[-1]
+        receipt |= {"recipient": recipient, "domain": domain, "opens": opens[receipt["id"]]}
     return receipts
 
 
@@ -216,7 +217,11 @@ def test_each_file_is_read_in_the_format_that_its_values_reveal(spark, strained)
         "%Y年%m月%d %H:%M": "yyyy年M月d",
     }
     times = [datetime(2024, 3, 9) + timedelta(minutes=dice.randrange(6 * 1440)) for _ in range(40)]
-    written = [(form, n, f"{time:{form}}", found, time, "ok") for form, found in formats.items() for n, time in enumerate(times)]
+    written = [
+        (form, n, time.strftime(form), found, time, "ok")
+        for form, found in formats.items()
+        for n, time in enumerate(times)
+    ]
     written += [("close days", n, f"0{n}/05/2024", "d/M/yyyy", datetime(2024, 5, n), "ok") for n in range(1, 5)]
     written += [("stray", n, "1/5/2024", "M/d/yyyy", datetime(2024, 1, 5), "ok") for n in range(30)]
     written += [

@@ -12,11 +12,11 @@ from openslip.loading import inspection
 from openslip.loading.archive_load import PROGRESS, load_archives, load_from_location
 from openslip.loading.delivery import REFUSED, validate_archives
 from openslip.loading.raw_load import load_records, load_with_rejects
+from openslip.plans import scans
 from openslip.sinks.database import Database
 from openslip.sinks.files import export_archives
 from openslip.sinks.namespace import Namespace
 from openslip.sinks.store import event_tables
-from openslip.sources import csv_blocks
 from openslip.sources.archives import read_archives
 from openslip.sources.tables import SCHEMAS, read_table
 from tests.support import answers_by_hand
@@ -94,6 +94,7 @@ def test_further_columns_of_any_name_are_carried_in_their_types(spark, namespace
 
 def test_refused_archives_are_listed_with_their_faults(spark, odd_dir, namespace):
     validate_archives(read_table(spark, odd_dir, "event_archives"), namespace)
+    assert namespace.table(REFUSED).where("archive_id = 2").first().path == "drop/3.zip"
     assert_same_rows(
         namespace.table(REFUSED).select("archive_id", "status", "detail"),
         [
@@ -155,11 +156,9 @@ def test_location_and_namespace_come_from_the_settings(spark, configure, monkeyp
     assert spark.table("configured.open_events").count() == 7
 
 
-def test_archives_and_members_too_large_for_memory_are_read_in_place(
-    spark, odd_dir, namespace, configure, monkeypatch, tmp_path
-):
-    configure({"spark.openslip.inlineFileBytes": 0})
-    monkeypatch.setattr(csv_blocks, "_BUFFERED_BYTES", 0)
+def test_files_too_large_for_memory_are_read_in_place(spark, odd_dir, namespace, configure, tmp_path):
+    configure({"spark.openslip.inlineFileBytes": 0, "spark.openslip.largeCsvBytes": 0})
+    assert_same_rows(scans.scan_csv_folder(spark, odd_dir), answers_by_hand.scan_csv_folder(odd_dir))
     folder = str(tmp_path / "drop zone 100%")
     export_archives(read_table(spark, odd_dir, "event_archives"), folder)
     archives = read_archives(spark, folder)
@@ -191,9 +190,8 @@ def test_malformed_loose_records_are_quarantined_with_their_file(spark, namespac
 
 
 def test_rejects_keep_their_raw_values_and_displace_nothing(spark, namespace):
-    rows = [(1, date, 5, amount, None, None, "a.csv", n) for n, (date, amount) in enumerate(
-        [("1/1/2024", "$1.50"), ("1/2/2024", "free"), ("junk", "free")]
-    )]
+    versions = [("1/1/2024", "$1.50"), ("1/2/2024", "free"), ("junk", "free")]
+    rows = [(1, date, 5, amount, None, None, "a.csv", n) for n, (date, amount) in enumerate(versions)]
     raw = spark.createDataFrame(rows, SCHEMAS["raw_receipts"])
     load_with_rejects({RECEIPTS: raw}, namespace)
     assert_same_rows(namespace.table("receipt_events_rejects"), [(*rows[1], "bad_amount"), (*rows[2], "bad_date")])

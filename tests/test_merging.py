@@ -29,7 +29,8 @@ def receipts(spark):
 def raw_receipts(spark):
     """Receipt 1 is corrected, 2 comes again equally dated, 3 has a bad date, and 4 is new and comes twice."""
     dates = [(1, "2024-01-03"), (2, "1/2/2024"), (3, "junk"), (4, None), (4, None)]
-    return spark.createDataFrame([(k, d, 20, "$2.00", None, None, "a.csv", k) for k, d in dates], SCHEMAS["raw_receipts"])
+    rows = [(key, text, 20, "$2.00", None, None, "a.csv", key) for key, text in dates]
+    return spark.createDataFrame(rows, SCHEMAS["raw_receipts"])
 
 
 @pytest.fixture
@@ -55,7 +56,8 @@ def test_upserts_and_deletes_across_snapshots_and_repeated_batches(spark, namesp
             table.upsert(rows.selectExpr("*", "value IS NULL AS _deleted"), batch_id)
         expected = {key: value for key, value in (expected | batch).items() if value}
         assert_same_rows(table.read(), expected.items())
-    assert all("batch_4" in path for path in table.as_of(4).selectExpr("input_file_name()").toPandas().iloc[:, 0])
+    assert_same_rows(table.changes.read().where("batch_id = 4").select("key", "value"), expected.items())
+    assert_same_rows(table.as_of(1), [(None, "d", 1), (2, "c", 0)])
 
 
 def test_a_log_refuses_to_go_back_in_time(spark, namespace):

@@ -61,13 +61,9 @@ def test_as_of_join(spark, strained):
         known = [(since, price) for (k, since), price in prices.items() if None not in (key, time, since) and k == key]
         return max((version for version in known if version[0] <= time), default=(None, None))
 
-    joined = as_of_join(
-        spark.createDataFrame(events, "number int, key int, time int"),
-        spark.createDataFrame([(*version, price) for version, price in prices.items()], "key int, since int, price int"),
-        "key",
-        "time",
-        "since",
-    )
+    event_rows = spark.createDataFrame(events, "number int, key int, time int")
+    versions = spark.createDataFrame([(*at, price) for at, price in prices.items()], "key int, since int, price int")
+    joined = as_of_join(event_rows, versions, "key", "time", "since")
     assert_same_rows(joined, [(*event, *in_force(*event[1:])) for event in events])
 
 
@@ -113,7 +109,8 @@ def test_quantiles_are_exact(spark):
     }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("none", None)]
     shares = {"low": 0, "median": 0.5, "p90": 0.9, "high": 1}
-    found = mean_and_quantiles(spark.createDataFrame(rows, "key string, value double"), ["key"], "value", "mean", shares)
+    frame = spark.createDataFrame(rows, "key string, value double")
+    found = mean_and_quantiles(frame, ["key"], "value", "mean", shares)
     assert_same_rows(found, [(key, np.mean(v), *np.quantile(v, list(shares.values()))) for key, v in groups.items()])
 
 
@@ -134,7 +131,7 @@ def test_components_of_a_long_chain_and_a_hub(spark, strained):
 def test_cooccurrence_over_several_tiles(spark, strained, monkeypatch):
     monkeypatch.setattr(cooccurrence_module, "_TILE_ITEMS", 7)
     dice, items = random.Random(5), [f"{letter}{n}" for letter in "aZé" for n in range(7)]
-    baskets = [{item: dice.randrange(1, 5) / 2 for item in dice.sample(items, dice.choice([0, 1, 3, 21]))} for _ in range(99)]
+    baskets = [{item: dice.randrange(1, 5) / 2 for item in dice.sample(items, size)} for size in [0, 1, 3, 21] * 25]
     expected = defaultdict(float)
     for basket in baskets:
         for a, b in combinations_with_replacement(sorted(basket), 2):
@@ -161,9 +158,9 @@ def test_no_pair_within_two_edits_is_missed_at_any_length(spark):
 
 
 def test_heavy_hitters_keep_their_error_bound_when_counters_overflow(spark):
-    item = "CASE WHEN id % 5 = 0 THEN 'top' WHEN id % 10 = 1 THEN 'edge' WHEN id % 20 = 2 THEN 'low' ELSE string(id) END"
+    item = "CASE WHEN id % 5 = 0 THEN 'top' WHEN id % 10 = 1 THEN 'edge' WHEN id % 20 = 2 THEN 'low' ELSE hex(id) END"
     weighted = spark.range(60_000).selectExpr("'many' AS kind", f"{item} AS item", "2L AS weight")
-    others = spark.createDataFrame([("single", "only", 3), ("single", None, 9), ("void", None, 1)], "kind string, item string, weight long")
+    others = spark.createDataFrame([("single", "only", 3), ("single", None, 9), ("void", None, 1)], weighted.columns)
     found = {(kind, item): rest for kind, item, *rest in rows_of(heavy_hitters(weighted.union(others), share=0.1))}
     assert set(found) == {("many", "top"), ("many", "edge"), ("single", "only")}
     assert found["single", "only"] == [3, 3]

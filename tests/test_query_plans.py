@@ -1,10 +1,15 @@
 """Properties of the physical plans that the jobs need in order to scale."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
 from openslip.cli import available_jobs
+from openslip.datasets import OPENS
+from openslip.sinks.store import publish_versions
+from openslip.sources.archives import read_member_blocks
+from openslip.sources.tables import read_table
 from tests.support.compare import physical_plan
 
 JOBS = available_jobs()
@@ -57,5 +62,18 @@ def test_keeping_the_latest_row_reduces_before_it_shuffles(spark, odd_dir):
     assert "partial_min_by" in plan and "Window" not in plan
 
 
+def test_current_and_history_are_written_from_one_ranking(spark):
+    plans = []
+    store = SimpleNamespace(replace=lambda name, rows: plans.append(physical_plan(rows)))
+    publish_versions(spark.range(5).selectExpr("id", "id % 2 AS row_num"), OPENS, store)
+    assert ["InMemoryTableScan" in plan for plan in plans] == [True, True]
+
+
+def test_archives_are_scanned_once_for_small_and_large_members(spark, strained, odd_dir):
+    blocks = read_member_blocks(read_table(spark, odd_dir, "event_archives"))
+    blocks.collect()
+    assert "ReusedExchange" in physical_plan(blocks)
+
+
 def test_top_domains_are_trimmed_before_they_are_shuffled_by_brand(spark, odd_dir):
     assert re.search(r"row_number\(\), 5, Partial", physical_plan(JOBS["top_domains_per_brand"](spark, odd_dir)))

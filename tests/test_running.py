@@ -24,6 +24,8 @@ def test_load_and_report(spark, drop_folder, capsys):
     assert main(["report", "--namespace", "loaded"], spark) == 0
     printed = capsys.readouterr().out
     assert "receipt_events: 6 rows" in printed and "refused_archives: 1 rows" in printed and "a.example" in printed
+    assert main(["watch", "--location", drop_folder, "--namespace", "loaded"], spark) == 1
+    assert "Use another namespace" in capsys.readouterr().err
 
 
 def test_watch_validate_and_report(spark, drop_folder, capsys):
