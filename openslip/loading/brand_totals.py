@@ -85,6 +85,7 @@ def _winners(stored: DataFrame, raw: DataFrame, column: str) -> Iterator[DataFra
 
 def _changes_by_rebranding(rebranded: DataFrame, opens: DataFrame) -> DataFrame:
     """The stored opens of such receipts leave the old brand, if there was one, for the new."""
+    # Spark moves a broadcast semi join below the count; any other stays above it, safe from hot receipts.
     counts = rows_sharing_keys(opens.groupBy("receipt_id").count(), rebranded, ["receipt_id"])
     moves = rebranded.join(counts, "receipt_id").selectExpr(
         "stack(2, delivered.brand_id, count, replaced.brand_id, if(replaced IS NULL, 0, -count))"

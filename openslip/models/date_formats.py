@@ -12,23 +12,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from openslip.functions.columns import evaluated_once
-from openslip.functions.timestamps import (
-    MONTHS,
-    WEEKDAYS,
-    hours,
-    month_number,
-    since_epoch,
-    timestamp_status,
-    utc_offset,
-)
+from openslip.functions.timestamps import hours, month_number, since_epoch, timestamp_status, utc_offset
 from openslip.operators.joins import salted_join
 from openslip.workspace import Scratch
 
 # The orders of year, month and day, in order of preference where a file gives no evidence.
 _ORDERS = ("Mdy", "dMy", "yMd")
 
-_MONTH_NAME = f"(?:{'|'.join(MONTHS)})(?:r?uary|ch|il|e|y|ust|t?ember|t|ober)?"
-_WEEKDAY_NAME = f"(?:{'|'.join(WEEKDAYS)})(?:[a-z]{{0,3}}day)?"
+# English names, each of which may be cut down to its first three letters.
+_MONTHS = "January February March April May June July August September October November December".split()
+_WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+
+_MONTH_NAME = "|".join(f"{name}|{name[:3]}" for name in _MONTHS)
+_WEEKDAY_NAME = "|".join(f"{name}|{name[:3]}" for name in _WEEKDAYS)
 _FIELDS = {"y": r"\d{4}|\d\d", "M": rf"\d\d?|{_MONTH_NAME}", "d": r"\d\d?"}
 _THREE_FIELDS = r"^(?:\d{8}|(?:(?:\d++|[A-Za-z]++)[\W_]{0,3}){3})\z"
 _PACKED_CLOCK = r"^(\d{8})[T_ ]?(\d\d)(\d\d)(\d\d)"

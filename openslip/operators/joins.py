@@ -49,7 +49,7 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 def rows_sharing_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table whose keys, null included, occur in a batch, which should be cached.
 
-    Files outside the batch's range of the first key are skipped. If the batch's keys are measured
+    The batch's range of the first key is pushed into the scan. If the batch's keys are measured
     to be small, they are broadcast and the table is not shuffled; otherwise both sides are.
     """
     lead = F.col(keys[0])
