@@ -7,7 +7,7 @@ per receipt before they are joined or, where each needs its receipt's date, join
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from openslip.functions.addresses import domain_of, recipient_of
+from openslip.functions.addresses import as_recipient, domain_of, mailbox_of
 from openslip.functions.columns import evaluated_once
 from openslip.functions.timestamps import hours
 from openslip.operators.joins import salted_join
@@ -26,8 +26,9 @@ def open_totals(opens: DataFrame) -> DataFrame:
     )
 
 
-def with_open_totals(receipts: DataFrame, totals: DataFrame) -> DataFrame:
+def receipt_activity(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     """Every receipt with its ``open_totals``, counts being 0 without opens, and the flag ``opened``."""
+    totals = open_totals(opens)
     return (
         receipts.drop(*totals.columns)
         .join(totals.withColumnRenamed("receipt_id", "id"), "id", "left")
@@ -36,11 +37,6 @@ def with_open_totals(receipts: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def receipt_activity(receipts: DataFrame, opens: DataFrame) -> DataFrame:
-    """Every receipt with the totals of its opens."""
-    return with_open_totals(receipts, open_totals(opens))
-
-
 def opens_with_receipts(
     receipts: DataFrame, opens: DataFrame, how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
@@ -76,6 +72,8 @@ def with_first_response(receipts: DataFrame, opens: DataFrame) -> DataFrame:
 
 def with_recipient(receipts: DataFrame) -> DataFrame:
     """Add the normalised ``recipient`` and its ``domain``, both null without a usable address."""
-    return receipts.withColumn("recipient", evaluated_once(recipient_of("email_address"))).withColumn(
-        "domain", domain_of("recipient")
+    return (
+        receipts.withColumn("recipient", mailbox_of("email_address"))
+        .withColumn("recipient", evaluated_once(as_recipient("recipient")))
+        .withColumn("domain", domain_of("recipient"))
     )

@@ -12,22 +12,32 @@ from openslip.operators.joins import join_groups
 from openslip.operators.quantiles import mean_and_quantiles, with_rows_below
 from openslip.workspace import Scratch
 
+_TOTALS = ("receipts", "opened", "opens")
+
 
 def _activity_totals() -> list[Column]:
     return [F.count("*").alias("receipts"), F.count_if("opened").alias("opened"), F.sum("opens").alias("opens")]
 
 
+def _summed_totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _TOTALS]
+
+
 def brand_scorecard(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     """Per brand: open rate, opens per receipt, and the mean and median amounts of opened and unopened receipts."""
-    activity = receipt_activity(receipts, opens)
-    rates = (
-        activity.groupBy("brand_id")
+    per_amount = Scratch(receipts.sparkSession, "scorecard").keep(
+        receipt_activity(receipts, opens)
+        .groupBy("brand_id", "trans_amt", F.col("opened").alias("is_opened"))
         .agg(*_activity_totals())
+    )
+    rates = (
+        per_amount.groupBy("brand_id")
+        .agg(*_summed_totals())
         .selectExpr("*", "opened / receipts AS open_rate", "opens / receipts AS opens_per_receipt")
     )
-    sides = {"opened": F.col("opened"), "unopened": ~F.col("opened")}
+    sides = {"opened": F.col("is_opened"), "unopened": ~F.col("is_opened")}
     amounts = (
-        mean_and_quantiles(activity, ["brand_id", "opened"], "trans_amt", "avg", {"median": 0.5})
+        mean_and_quantiles(per_amount, ["brand_id", "is_opened"], "trans_amt", "avg", {"median": 0.5}, "receipts")
         .groupBy("brand_id")
         .agg(
             *[
@@ -59,7 +69,6 @@ def top_domains_per_brand(receipts: DataFrame, opens: DataFrame, places: int = 5
 
 def engagement_cube(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     """Receipts, opens, exact distinct recipients and amounts by brand, domain and month, with all subtotals."""
-    sums = {name: F.sum(name).alias(name) for name in ("receipts", "opened", "opens")}
     activity = with_recipient(receipt_activity(receipts, opens)).withColumn("month", month_of("date"))
     person = ["domain", "recipient"]
     per_recipient = activity.groupingSets(
@@ -80,11 +89,11 @@ def engagement_cube(receipts: DataFrame, opens: DataFrame) -> DataFrame:
         per_recipient.groupingSets([[*cell, "domain"], cell], *cell, "domain")
         .agg(
             (F.grouping("domain") == 0).alias("by_domain"),
-            *sums.values(),
+            *_summed_totals(),
             F.count("recipient").alias("recipients"),
             total("amount").alias("amount"),
         )
-        .select("by_brand", "by_domain", "by_month", "brand_id", "domain", "month", *sums, "recipients", "amount")
+        .select("by_brand", "by_domain", "by_month", "brand_id", "domain", "month", *_TOTALS, "recipients", "amount")
     )
 
 

@@ -1,45 +1,57 @@
 """The six engagement questions, and the lists of receipts and opens behind their answers."""
 
+from copy import copy
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openslip.analytics.activity import open_totals, opens_with_receipts, with_open_totals
+from openslip.analytics.activity import open_totals, opens_with_receipts, receipt_activity
 from openslip.datasets import OPENS, RECEIPTS
 from openslip.functions.addresses import domain_as_written
-from openslip.operators.frames import pinned, stack, union_by_name
+from openslip.functions.columns import total
+from openslip.operators.frames import stack, union_by_name
 from openslip.operators.joins import absence_is_certain
 from openslip.operators.quantiles import mean_and_quantiles
 from openslip.sinks.store import TableStore
+from openslip.workspace import Scratch
 
 REPORT = "engagement_report"
 
+# The columns of a receipt that the questions are about.
+_SUBJECTS = ("brand_id", "trans_amt", "email_domain")
+
 
 class Engagement:
-    """The answers for one pair of current tables. Each method is a lazy query of its own."""
+    """The answers for one pair of current tables. Each method is a lazy query of its own.
+
+    All start from one row per receipt, be it stored or only named by opens; ``has_id`` is null for
+    the latter. Spark narrows that join, and its columns, to what a question needs.
+    """
 
     def __init__(self, receipts: DataFrame, opens: DataFrame):
+        stored = with_email_domain(receipts).select("id", *_SUBJECTS, F.isnotnull("id").alias("has_id"))
+        described = {"opened": F.isnotnull("opens"), "receipts": F.lit(1)}
         self._opens = opens
-        self._totals = open_totals(opens).select("receipt_id", "opens", "identified_opens")
-        self._receipts = with_open_totals(
-            with_email_domain(receipts).select("id", "brand_id", "trans_amt", "email_domain"), self._totals
+        self._facts = stored.join(open_totals(opens), F.col("id") == F.col("receipt_id"), "full").withColumns(
+            described | {f"by_{subject}": F.lit(True) for subject in _SUBJECTS}
         )
 
     def avg_opens_all(self) -> DataFrame:
         """The mean number of opens per receipt, unopened receipts counting as 0."""
-        return mean_opens(self._receipts)
+        return _mean_opens(self._stored_by("brand_id"))
 
     def avg_opens_opened(self) -> DataFrame:
         """The mean number of opens per ``receipt_id`` that has any, be it known, unknown or null."""
-        return mean_opens(self._totals)
+        return _mean_opens(self._facts.where("by_brand_id AND opened"))
 
     def amount_opened(self) -> DataFrame:
         """The mean and exact median amount of opened receipts, each counting once."""
-        return _mean_and_median(self._receipts.where("opened"))
+        return _mean_and_median(self._stored_by("trans_amt").where("opened"))
 
     def amount_unopened(self) -> DataFrame:
         """The same for unopened receipts. As with ``NOT IN``, one open of a null receipt leaves none."""
-        is_unopened = ~F.col("opened") & absence_is_certain("id", self._opens, "receipt_id")
-        return _mean_and_median(self._receipts.where(is_unopened))
+        is_certain = absence_is_certain(F.when(F.col("has_id"), True), self._opens, "receipt_id")
+        return _mean_and_median(self._stored_by("trans_amt").where(~F.col("opened") & is_certain))
 
     def opens_by_brand(self) -> DataFrame:
         """All brands with opens, most opened first."""
@@ -51,18 +63,34 @@ class Engagement:
 
     def open_counts_by(self, key: str) -> DataFrame:
         """The opens per ``brand_id`` or ``email_domain``, in no order. Nulls form a group."""
-        return self._receipts.where("opened").groupBy(key).agg(F.sum("opens").alias("open_count"))
+        return self._stored_by(key).where("opened").groupBy(key).agg(F.sum("opens").alias("open_count"))
 
     def store_report(self, store: TableStore) -> DataFrame:
-        """Replace the table of all six answers, as ``(question, item, value)``, from a single join."""
-        with pinned(self._totals), pinned(self._receipts):
-            figures = (self.avg_opens_all, self.avg_opens_opened, self.amount_opened, self.amount_unopened)
-            answers = {question.__name__: question().unpivot([], None, "item", "value") for question in figures}
-            for question, key in {"opens_by_brand": "brand_id", "opens_by_domain": "email_domain"}.items():
-                answers[question] = self.open_counts_by(key).select(
-                    F.col(key).cast("string").alias("item"), F.col("open_count").cast("double").alias("value")
-                )
-            return store.replace(REPORT, stack("question", answers))
+        """Replace the table of all six answers, as ``(question, item, value)``.
+
+        The tables are joined once, into totals per brand, amount and domain, and the answers come from those.
+        """
+        status = ("has_id", "opened")
+        totals = self._facts.groupingSets([[*status, subject] for subject in _SUBJECTS], *status, *_SUBJECTS).agg(
+            *[(F.grouping(subject) == 0).alias(f"by_{subject}") for subject in _SUBJECTS],
+            *[F.sum(count).alias(count) for count in ("receipts", "opens", "identified_opens")],
+        )
+        with Scratch(store.spark, "report") as scratch:
+            summarised = copy(self)
+            summarised._facts = scratch.keep(totals)
+            return store.replace(REPORT, summarised._answers())
+
+    def _answers(self) -> DataFrame:
+        figures = (self.avg_opens_all, self.avg_opens_opened, self.amount_opened, self.amount_unopened)
+        answers = {question.__name__: question().unpivot([], None, "item", "value") for question in figures}
+        for question, key in {"opens_by_brand": "brand_id", "opens_by_domain": "email_domain"}.items():
+            answers[question] = self.open_counts_by(key).select(
+                F.col(key).cast("string").alias("item"), F.col("open_count").cast("double").alias("value")
+            )
+        return stack("question", answers)
+
+    def _stored_by(self, subject: str) -> DataFrame:
+        return self._facts.where(F.col(f"by_{subject}") & F.isnotnull("has_id"))
 
 
 def report_on(store: TableStore) -> DataFrame:
@@ -70,13 +98,18 @@ def report_on(store: TableStore) -> DataFrame:
     return Engagement(store.table(RECEIPTS.name), store.table(OPENS.name)).store_report(store)
 
 
-def mean_opens(totals: DataFrame) -> DataFrame:
-    """The mean number of distinct opens over rows with open totals. Ids are unique, so none is counted twice."""
-    return totals.agg(F.avg("identified_opens").alias("avg_opens"))
+def mean_opens_of_opened(opens: DataFrame) -> DataFrame:
+    """``Engagement.avg_opens_opened`` from the opens alone, which is all that it depends on."""
+    return _mean_opens(open_totals(opens).withColumn("receipts", F.lit(1)))
+
+
+def _mean_opens(facts: DataFrame) -> DataFrame:
+    # Current ids are unique, so counting the opens that have one counts distinct ids.
+    return facts.agg((total("identified_opens") / F.sum("receipts")).alias("avg_opens"))
 
 
-def _mean_and_median(receipts: DataFrame) -> DataFrame:
-    return mean_and_quantiles(receipts, [], "trans_amt", "trans_amt_avg", {"trans_amt_median": 0.5})
+def _mean_and_median(facts: DataFrame) -> DataFrame:
+    return mean_and_quantiles(facts, [], "trans_amt", "trans_amt_avg", {"trans_amt_median": 0.5}, weight="receipts")
 
 
 def with_email_domain(receipts: DataFrame) -> DataFrame:
@@ -86,7 +119,7 @@ def with_email_domain(receipts: DataFrame) -> DataFrame:
 
 def open_counts(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     """Every receipt's number of opens with an id, and its first and last open."""
-    return with_open_totals(receipts, open_totals(opens)).selectExpr(
+    return receipt_activity(receipts, opens).selectExpr(
         "id AS receipt_id", "brand_id", "identified_opens AS open_count", "first_opened_at", "last_opened_at"
     )
 
@@ -98,7 +131,7 @@ def opened_receipt_ids(opens: DataFrame) -> DataFrame:
 
 def opened_receipts(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     """The receipts that have at least one open."""
-    return receipts.join(opened_receipt_ids(opens).toDF("id"), "id")
+    return receipts.join(opened_receipt_ids(opens).toDF("id"), "id", "semi")
 
 
 def unopened_receipts(receipts: DataFrame, opens: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from openslip.functions.timestamps import day_of, instant, month_of, seconds_bet
 from openslip.operators.frames import union_by_name
 from openslip.operators.joins import join_groups
 from openslip.operators.quantiles import mean_and_quantiles
+from openslip.workspace import Scratch
 
 # A week is compared with this many weeks before it, if both have at least this many receipts.
 BASE_WEEKS = 8
@@ -49,17 +50,20 @@ def daily_brand_trend(receipts: DataFrame, opens: DataFrame) -> DataFrame:
 
 def time_to_first_open(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     """Per brand, how many seconds pass until a receipt is first opened: mean, exact median and 90th percentile."""
-    delays = with_first_response(receipts, opens).select(
-        "brand_id", seconds_between("date", "responded_at").cast("double").alias("delay")
+    delay, count = F.col("delay"), F.col("count")
+    per_delay = Scratch(receipts.sparkSession, "delays").keep(
+        with_first_response(receipts, opens)
+        .groupBy("brand_id", seconds_between("date", "responded_at").cast("double").alias("delay"))
+        .count()
     )
-    counts = delays.groupBy("brand_id").agg(
-        F.count("*").alias("receipts"),
-        F.count("delay").alias("opened"),
-        F.count_if(F.col("delay") <= 3600).alias("within_hour"),
-        F.count_if(F.col("delay") <= 86400).alias("within_day"),
+    counts = per_delay.groupBy("brand_id").agg(
+        total(count).alias("receipts"),
+        total(F.when(delay.isNotNull(), count)).alias("opened"),
+        total(F.when(delay <= 3600, count)).alias("within_hour"),
+        total(F.when(delay <= 86400, count)).alias("within_day"),
     )
     quantiles = {"median_seconds": 0.5, "p90_seconds": 0.9}
-    figures = mean_and_quantiles(delays, ["brand_id"], "delay", "mean_seconds", quantiles)
+    figures = mean_and_quantiles(per_delay, ["brand_id"], "delay", "mean_seconds", quantiles, weight="count")
     return join_groups(counts, figures, ["brand_id"], "left")
 
 

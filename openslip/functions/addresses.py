@@ -1,11 +1,12 @@
 """Finding e-mail addresses in free text, and taking them apart."""
 
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from openslip.functions.columns import ColumnOrName, column
+from openslip.functions.patterns import one_of
 
 # The address grammar of RFC 822, section 6.1, without comments. Every repetition is possessive:
 # the grammar never needs to give text back, and Java then matches without growing its stack.
@@ -43,14 +44,19 @@ _ADDRESS = (
     rf"|{_NOT_AFTER_ATOM}{_BLANKS}{_PHRASE}(?:{_ROUTE_ADDR}|{_GROUP_MEMBERS}))"
 )
 
-_NAME_AND_MAILBOX = r"(?s)^([^<]*+)<([^>]*+)>.*+"
-_HAS_AT_SIGN = r"(?s)^[^@]*+@.*+"
-_ALREADY_NORMAL = r"^[a-z0-9._+-]*+@[a-z0-9.-]*+\z"
+# Most texts are one plain address from end to end, which is far quicker to recognise than to search for.
+_PLAIN = ascii_letters + digits + "_+-'"
+_PLAIN_DOTTED = rf"{one_of(_PLAIN)}+(?:\.{one_of(_PLAIN)}+)*+"
+_PLAIN_ADDR_SPEC = f"{_PLAIN_DOTTED}@{_PLAIN_DOTTED}"
+_PLAIN_NAME = f'(?:"{one_of(_PLAIN + " ,.")}*" ?|{one_of(_PLAIN + " ")}*)'
+_PLAIN_ADDRESS = rf"^(?:{_PLAIN_ADDR_SPEC}|{_PLAIN_NAME}<{_PLAIN_ADDR_SPEC}>)\z"
+_NOTHING_TO_LOWER = rf"^{one_of(ascii_lowercase + digits + '_+-.@')}*\z"
 
 
 def extract_address(text: ColumnOrName) -> Column:
     """The first RFC 822 address in the text, with its display name, brackets and blanks, else null."""
-    return F.regexp_substr(text, F.lit(_ADDRESS))
+    text = column(text)
+    return F.when(text.rlike(_PLAIN_ADDRESS), text).otherwise(F.regexp_substr(text, F.lit(_ADDRESS)))
 
 
 def domain_as_written(address: ColumnOrName) -> Column:
@@ -64,11 +70,25 @@ def domain_as_written(address: ColumnOrName) -> Column:
     return F.when(at <= F.length(before_bracket), F.substr(before_bracket, at + 1))
 
 
+def mailbox_of(address: ColumnOrName) -> Column:
+    """The text between the first ``<`` and the next ``>``, or else all of it, without spaces at its ends."""
+    inside = F.substring_index(_after_bracket(address), ">", 1)
+    return F.trim(F.when(_has_brackets(address), inside).otherwise(column(address)))
+
+
+def as_recipient(mailbox: ColumnOrName) -> Column:
+    """A mailbox with A-Z lower-cased, so that its spellings are one recipient. Null without an ``@``."""
+    mailbox = column(mailbox)
+    return (
+        F.when(~mailbox.contains("@"), None)
+        .when(mailbox.rlike(_NOTHING_TO_LOWER), mailbox)
+        .otherwise(F.translate(mailbox, ascii_uppercase, ascii_lowercase))
+    )
+
+
 def recipient_of(address: ColumnOrName) -> Column:
-    """Who an address reaches: its mailbox, trimmed and with A-Z lower-cased. Null without an ``@``."""
-    mailbox = F.trim(F.regexp_replace(address, _NAME_AND_MAILBOX, "$2"))
-    normalised = F.translate(F.regexp_substr(mailbox, F.lit(_HAS_AT_SIGN)), ascii_uppercase, ascii_lowercase)
-    return F.when(column(address).rlike(_ALREADY_NORMAL), column(address)).otherwise(normalised)
+    """Who an address reaches: its mailbox as a recipient."""
+    return as_recipient(mailbox_of(address))
 
 
 def domain_of(recipient: ColumnOrName) -> Column:
@@ -78,10 +98,18 @@ def domain_of(recipient: ColumnOrName) -> Column:
 
 def local_part_of(recipient: ColumnOrName) -> Column:
     """The part of a recipient before its last ``@``."""
-    return F.regexp_extract(recipient, r"(?s)^(.*)@", 1)
+    return F.left(recipient, F.length(recipient) - F.length(domain_of(recipient)) - 1)
 
 
 def display_name_of(address: ColumnOrName) -> Column:
     """The name before ``<mailbox>``, without white space and quotes at its ends. Null if empty."""
-    name = F.btrim(F.regexp_extract(address, _NAME_AND_MAILBOX, 1), F.lit(" \t\r\n"))
-    return F.nullif(F.regexp_replace(name, r'(?s)^"(.*)"\z', "$1"), F.lit(""))
+    name = F.btrim(F.substring_index(address, "<", 1), F.lit(" \t\r\n"))
+    return F.when(_has_brackets(address) & ~name.isin("", '""'), F.regexp_replace(name, r'(?s)^"(.*)"\z', "$1"))
+
+
+def _after_bracket(address: ColumnOrName) -> Column:
+    return F.substr(address, F.instr(address, "<") + 1)
+
+
+def _has_brackets(address: ColumnOrName) -> Column:
+    return column(address).contains("<") & _after_bracket(address).contains(">")

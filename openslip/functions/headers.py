@@ -6,15 +6,17 @@ first, and the text is parsed in front of an end marker that it cannot imitate,
 """
 
 from collections.abc import Callable
+from string import ascii_letters, digits, punctuation
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from openslip.functions.columns import ColumnOrName
+from openslip.functions.patterns import one_of
 
 _STRING_MARK = "s"
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+_PLAIN_TEXT = one_of(ascii_letters + digits + " " + punctuation.replace('"', "").replace("\\", "")) + "*"
 _ENVELOPE = "items array<map<string,string>>, unparsed string"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -54,7 +56,7 @@ def header_text(text: ColumnOrName, name: str) -> Column:
     wanted = rf"^{_STRING_MARK}{key}\z"
     matching = F.filter(F.map_entries(_members(text)), lambda entry: entry.key.rlike(wanted))
     values = F.transform(matching, lambda entry: F.when(entry.value.startswith(_STRING_MARK), _unmarked(entry.value)))
-    return F.coalesce(F.nullif(from_flat, F.lit("")), F.try_element_at(values, F.lit(-1)))
+    return F.coalesce(_given(from_flat, lambda found: F.when(found != "", found)), F.try_element_at(values, F.lit(-1)))
 
 
 def header_outline(text: ColumnOrName) -> Column:

@@ -15,14 +15,12 @@ WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 _YEAR = r"(?!0000)\d{4}"
 _OFFSET_HOURS = r"[+-](?:[01]\d|2[0-3])"
-_ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 _ISO_TIME = r"[ T]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?"
-_ISO_IN_UTC = rf"^{_ISO_DAY}(?:{_ISO_TIME}Z?)?\z"
-_ISO_WITH_OFFSET = rf"^{_ISO_DAY}{_ISO_TIME}{_OFFSET_HOURS}:[0-5]\d\z"
-_MONTH_FIRST = rf"^(\d\d?)/(\d\d?)/({_YEAR})( \d\d?:\d\d(?::\d\d)?)?\z"
+_ISO = rf"^{_YEAR}-\d\d-\d\d(?:{_ISO_TIME}(?:Z|{_OFFSET_HOURS}:[0-5]\d)?)?\z"
+_MONTH_FIRST = rf"^\d\d?/\d\d?/{_YEAR}(?: \d\d?:\d\d(?::\d\d)?)?\z"
 _MAIL = (
-    rf"^(?:(?:{'|'.join(WEEKDAYS)}), )?(\d\d?) ({'|'.join(MONTHS)}) ({_YEAR})"
-    rf" (\d\d:\d\d:\d\d) {_OFFSET_HOURS}[0-5]\d\z"
+    rf"^(?:(?:{'|'.join(WEEKDAYS)}), )?\d\d? (?:{'|'.join(MONTHS)}) {_YEAR}"
+    rf" \d\d:\d\d:\d\d {_OFFSET_HOURS}[0-5]\d\z"
 )
 
 
@@ -34,31 +32,40 @@ def parse_timestamp(date_text: ColumnOrName) -> Column:
     other times are kept as written, and a day alone means midnight.
     """
     text = F.trim(date_text)
-    mail_month = F.regexp_extract(text, _MAIL, 2)
-    mail_as_iso = F.replace(
-        F.regexp_replace(text, _MAIL, "$3-$2-$1 $4"), mail_month, month_number(mail_month).cast("string")
-    )
     return (
-        F.when(text.rlike(_ISO_IN_UTC), _clock_time(F.rtrim(text, F.lit("Z"))))
-        .when(text.rlike(_MONTH_FIRST), _clock_time(F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2$4")))
-        .when(
-            text.rlike(_ISO_WITH_OFFSET),
-            _clock_time(F.left(text, F.length(text) - 6)) - utc_offset(F.substring(text, -6, 6)),
-        )
-        .when(text.rlike(_MAIL), _clock_time(mail_as_iso) - utc_offset(F.substring(text, -5, 5)))
+        F.when(text.rlike(_ISO), _from_iso(text))
+        .when(text.rlike(_MONTH_FIRST), _from_month_first(text))
+        .when(text.rlike(_MAIL), _from_mail(text))
+    )
+
+
+def _from_iso(text: Column) -> Column:
+    has_offset = (F.octet_length(text) > len("yyyy-mm-dd")) & F.substring(text, -6, 1).isin("+", "-")
+    local_time = _clock_time(F.substring(text, 1, F.octet_length(text) - len("+hh:mm")))
+    return F.when(has_offset, local_time - utc_offset(F.substring(text, -6, 6))).otherwise(
+        _clock_time(F.substring_index(text, "Z", 1))
     )
 
 
+def _from_month_first(text: Column) -> Column:
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_and_time = F.substring_index(text, "/", -1)
+    return _clock_time(F.overlay(year_and_time, F.concat(F.lit("-"), month_and_day), len("yyyy") + 1, 0))
+
+
+def _from_mail(text: Column) -> Column:
+    # Only the day varies in width, so the other fields are found by counting from the end.
+    day = F.substring_index(F.substring_index(text, " ", -5), " ", 1)
+    month = F.find_in_set(F.substring(text, -23, 3), F.lit(",".join(MONTHS)))
+    year, time, dash = F.substring(text, -19, 4), F.substring(text, -15, 9), F.lit("-")
+    return _clock_time(F.concat(year, dash, month, dash, day, time)) - utc_offset(F.substring(text, -5, 5))
+
+
 def timestamp_status(date_text: ColumnOrName, parsed: ColumnOrName) -> Column:
     """``ok`` if the text was parsed, ``missing`` if it is null or blank, else ``bad``."""
     return F.when(column(parsed).isNotNull(), OK).when(F.trim(date_text) != "", BAD).otherwise(MISSING)
 
 
-def month_number(abbreviation: Column) -> Column:
-    """1 for ``Jan`` up to 12 for ``Dec``, and 0 for any other text."""
-    return F.find_in_set(abbreviation, F.lit(",".join(MONTHS)))
-
-
 def utc_offset(offset_text: Column) -> Column:
     """An offset written ``+hh:mm`` or ``+hhmm`` as an interval."""
     hhmm = F.replace(offset_text, F.lit(":")).try_cast("int")
@@ -79,6 +86,11 @@ def hours(count: int) -> Column:
     return F.expr(f"INTERVAL {count:d} HOURS")
 
 
+def seconds(count: int) -> Column:
+    """An interval of so many seconds."""
+    return F.expr(f"INTERVAL {count:d} SECONDS")
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The exact, signed number of seconds from one timestamp to another, as a decimal."""
     return (column(end) - column(start)).cast("decimal(18,6)")
@@ -91,7 +103,8 @@ def since_epoch(time: ColumnOrName) -> Column:
 
 def time_slot(time: ColumnOrName, slot_seconds: int) -> Column:
     """The number of the slot that a timestamp lies in, when time is cut into equal slots."""
-    return F.floor(since_epoch(time).cast("decimal(18,6)") / slot_seconds).cast("long")
+    # Whole-number division rounds towards zero, so slots are counted from long before any date.
+    return F.call_function("div", since_epoch(time) + F.expr("INTERVAL 4000000 DAYS"), seconds(slot_seconds))
 
 
 def start_of_hour(time: ColumnOrName) -> Column:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from openslip.datasets import ARCHIVE_ORIGIN, DATASETS, Dataset
 from openslip.errors import DeliveryError
 from openslip.loading.delivery import REFUSED, Delivery, unpacked
+from openslip.operators.skew import HotKeys, find_hot_keys
 from openslip.operators.versions import rank_versions
 from openslip.session import side_by_side
 from openslip.settings import required_setting, setting
 from openslip.sinks.database import Database
 from openslip.sinks.namespace import Namespace
-from openslip.sinks.store import TableStore, publish_versions
+from openslip.sinks.store import TableStore
 from openslip.sources.archives import read_archives
 from openslip.sources.inference import infer_columns, name_columns
 from openslip.workspace import unique_name
@@ -74,19 +75,22 @@ def load_archives(
     if not pending:
         return progress
 
-    def ingest(dataset: Dataset) -> None:
-        publish_versions(_ranked(delivery, dataset, further_types[dataset.name]), dataset, store)
+    def ingest(dataset: Dataset, hot: HotKeys) -> None:
+        store.replace_versions(dataset, _ranked(delivery, dataset, further_types[dataset.name], hot))
         progress.finish(dataset)
         _log.info("Replaced %s and %s.", dataset.name, dataset.history_name)
 
     with unpacked(archives) as delivery:
-        further_types, _ = side_by_side(
-            store.spark, partial(infer_columns, delivery.accepted()), partial(store.replace, REFUSED, delivery.refused)
+        _, further_types, *hot_ids = side_by_side(
+            store.spark,
+            partial(store.replace, REFUSED, delivery.refused),
+            partial(infer_columns, delivery.further_fields()),
+            *[partial(find_hot_keys, delivery.ids(dataset), ["id"]) for dataset in pending],
         )
         if not further_types:
             raise DeliveryError(f"No archive can be loaded, so nothing was replaced. See the table {REFUSED}.")
         progress.begin()
-        side_by_side(store.spark, *[partial(ingest, dataset) for dataset in pending])
+        side_by_side(store.spark, *[partial(ingest, *work) for work in zip(pending, hot_ids, strict=True)])
     return progress
 
 
@@ -110,8 +114,10 @@ def configured_store(spark: SparkSession, namespace: str | None = None) -> Table
     return Namespace(spark, namespace or required_setting(spark, "namespace"))
 
 
-def _ranked(delivery: Delivery, dataset: Dataset, further_types: dict[str, str]) -> DataFrame:
-    further = name_columns(further_types, reserved=("index", *dataset.columns, "row_num"))
-    return rank_versions(delivery.versions(dataset), ARCHIVE_ORIGIN, scratch=delivery.scratch).select(
-        "index", *dataset.columns, *[column.typed() for column in further], "row_num"
-    )
+def _ranked(delivery: Delivery, dataset: Dataset, further_types: dict[str, str], hot: HotKeys) -> DataFrame:
+    further = [
+        column.typed(F.try_element_at("further", F.lit(column.header_name)))
+        for column in name_columns(further_types, reserved=("index", *dataset.columns, "row_num"))
+    ]
+    ranked = rank_versions(delivery.versions(dataset), ARCHIVE_ORIGIN, hot, delivery.scratch)
+    return ranked.select("index", *dataset.columns, *further, "row_num")

@@ -1,7 +1,5 @@
 """The stored number of opens per brand, moved on by what each delivery changes."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,12 +8,12 @@ from pyspark.sql import functions as F
 from openslip.analytics.engagement import Engagement
 from openslip.datasets import FILE_ORIGIN
 from openslip.functions.columns import total
-from openslip.loading.merging import DeliveryLedger, moved_opens, winning_rows
-from openslip.loading.raw_load import latest_records
-from openslip.operators.frames import cached, union_by_name
-from openslip.operators.joins import rows_sharing_keys
+from openslip.loading.cleaning import clean_dates
+from openslip.loading.merging import STORED_FIRST, DeliveryLedger, net_moves, open_moves, winning_rows
+from openslip.operators.frames import union_by_name
+from openslip.operators.joins import narrow_to_batch
 from openslip.session import side_by_side
-from openslip.sinks.incremental import UpsertTable
+from openslip.sinks.incremental import RunningTotals
 from openslip.sinks.namespace import Namespace
 from openslip.workspace import Scratch
 
@@ -24,12 +22,12 @@ class BrandTotals:
     """The table ``brand_opens`` of a namespace."""
 
     def __init__(self, namespace: Namespace):
-        self.table = UpsertTable(namespace, "brand_opens", ["brand_id"])
+        self.table = RunningTotals(namespace, "brand_opens")
         self._ledger = DeliveryLedger(namespace, self.table.name)
 
     def start_from(self, receipts: DataFrame, opens: DataFrame) -> None:
         """Count the opens of the stored tables in full."""
-        self.table.upsert(Engagement(receipts, opens).open_counts_by("brand_id"), 0)
+        self.table.add(Engagement(receipts, opens).open_counts_by("brand_id"), 0, _summed)
 
     def refresh(self, receipts: DataFrame, opens: DataFrame, raw_receipts: DataFrame, raw_opens: DataFrame) -> int:
         """Apply a delivery, given the event tables as they were before it, and return its batch number.
@@ -47,12 +45,12 @@ class BrandTotals:
                 changes = union_by_name(
                     _changes_by_rebranding(rebranded, opens), _changes_by_opens(moved, receipts, rebranded)
                 )
-                self.table.merge(_summed(changes), batch_id, _summed)
+                self.table.add(changes, batch_id, _summed)
 
         return self._ledger.apply_once([raw_receipts, raw_opens], apply)
 
     def comparison(self, batch_id: int) -> DataFrame:
-        """The total of each brand that had opens before or after a delivery."""
+        """The total of each brand that had opens before or after the latest delivery."""
         both = union_by_name(
             self.table.as_of(batch_id - 1).withColumnRenamed("open_count", "before"), self.table.as_of(batch_id)
         )
@@ -66,27 +64,24 @@ class BrandTotals:
 
 def _rebranded(receipts: DataFrame, raw_receipts: DataFrame, scratch: Scratch) -> DataFrame:
     """The delivered receipts that are new, or that give a stored receipt another brand."""
-    with _winners(receipts, raw_receipts, "brand_id") as winners:
-        changed = winners.where("replaced IS NULL OR brand_id IS DISTINCT FROM replaced.brand_id")
-        return scratch.keep(changed.selectExpr("id AS receipt_id", "struct(brand_id) AS delivered", "replaced"))
+    winners = _winners(receipts, raw_receipts, "brand_id")
+    changed = winners.where("replaced IS NULL OR brand_id IS DISTINCT FROM replaced.brand_id")
+    return scratch.keep(changed.selectExpr("id AS receipt_id", "struct(brand_id) AS delivered", "replaced"))
 
 
 def _moved(opens: DataFrame, raw_opens: DataFrame, scratch: Scratch) -> DataFrame:
     """How many opens each receipt gains or loses by the delivery."""
-    with _winners(opens, raw_opens, "receipt_id") as winners:
-        return scratch.keep(moved_opens(winners))
+    return scratch.keep(net_moves(open_moves(_winners(opens, raw_opens, "receipt_id"))))
 
 
-@contextmanager
-def _winners(stored: DataFrame, raw: DataFrame, column: str) -> Iterator[DataFrame]:
-    with cached(latest_records(raw.select("id", "date", column, *FILE_ORIGIN)).drop(*FILE_ORIGIN)) as latest:
-        yield winning_rows(latest, rows_sharing_keys(stored.select("id", "date", column), latest, ["id"]))
+def _winners(stored: DataFrame, raw: DataFrame, column: str) -> DataFrame:
+    rivals = narrow_to_batch(stored.select("id", "date", column), raw, "id")
+    return winning_rows(clean_dates(raw.select("id", "date", column, *FILE_ORIGIN)), rivals, STORED_FIRST, column)
 
 
 def _changes_by_rebranding(rebranded: DataFrame, opens: DataFrame) -> DataFrame:
     """The stored opens of such receipts leave the old brand, if there was one, for the new."""
-    # Spark moves a broadcast semi join below the count; any other stays above it, safe from hot receipts.
-    counts = rows_sharing_keys(opens.groupBy("receipt_id").count(), rebranded, ["receipt_id"])
+    counts = narrow_to_batch(opens, rebranded, "receipt_id").groupBy("receipt_id").count()
     moves = rebranded.join(counts, "receipt_id").selectExpr(
         "stack(2, delivered.brand_id, count, replaced.brand_id, if(replaced IS NULL, 0, -count))"
         " AS (brand_id, open_count)"
@@ -99,7 +94,7 @@ def _changes_by_opens(moved: DataFrame, receipts: DataFrame, rebranded: DataFram
     stored = receipts.select(F.col("id").alias("receipt_id"), F.struct("brand_id").alias("stored"))
     receipt = F.coalesce("delivered", "stored")
     return (
-        moved.join(rows_sharing_keys(stored, moved, ["receipt_id"]), "receipt_id", "left")
+        moved.join(narrow_to_batch(stored, moved, "receipt_id"), "receipt_id", "left")
         .join(rebranded, "receipt_id", "left")
         .where(receipt.isNotNull())
         .select(receipt["brand_id"].alias("brand_id"), F.col("change").alias("open_count"))

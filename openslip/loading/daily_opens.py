@@ -5,55 +5,58 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openslip.datasets import FILE_ORIGIN, OPENS
+from openslip.datasets import OPENS
 from openslip.functions.columns import total
 from openslip.functions.timestamps import day_of
 from openslip.loading.cleaning import bad_dates, rate_dates, usable_dates
-from openslip.loading.merging import DeliveryLedger, winning_rows
-from openslip.operators.frames import cached, union_by_name
-from openslip.operators.joins import join_groups, rows_sharing_keys
-from openslip.operators.versions import latest_versions
-from openslip.session import side_by_side
+from openslip.loading.merging import STORED_FIRST, DeliveryLedger, winning_rows
+from openslip.operators.frames import union_by_name
+from openslip.operators.joins import join_groups, narrow_to_batch
+from openslip.session import few_listing_tasks, preferring, side_by_side
 from openslip.sinks.incremental import BatchLog
 from openslip.sinks.namespace import Namespace
+from openslip.sinks.partitioned import PartitionedTable
 from openslip.workspace import Scratch
 
 
 class DailyOpens:
     """The table ``open_events`` of a namespace, partitioned by ``day``. Null dates form one day.
 
-    Overwriting partitions is not atomic. So a merge first writes the new contents of the days that
-    change to a staging table, and then notes those days in a journal. A merge that finds the
-    journal entry of an interrupted one repeats that overwrite before it does anything else.
+    Swapping partitions is not atomic. So a merge first stages the new contents of the days that
+    change, and notes those days and their folder in a journal. A merge that finds the journal
+    entry of an interrupted one repeats that swap before it does anything else.
     """
 
     def __init__(self, namespace: Namespace):
-        self.namespace = namespace
+        self._spark = namespace.spark
+        self._table = PartitionedTable(namespace, OPENS.name, "day", "date")
+        self._ledger = DeliveryLedger(namespace, OPENS.name)
         self.quarantine = BatchLog(namespace, f"{OPENS.name}_quarantine")
         self.journal = BatchLog(namespace, f"{OPENS.name}_journal")
-        self._staging = f"{OPENS.name}_staging"
-        self._ledger = DeliveryLedger(namespace, OPENS.name)
 
     def start_from(self, opens: DataFrame) -> None:
         """Fill the table with the result of an earlier load."""
-        self.namespace.replace(OPENS.name, opens.withColumn("day", day_of("date")), partition_by=["day"])
+        staged = self._table.stage(opens.withColumn("day", day_of("date")))
+        self._table.create(opens)
+        self._table.swap(self._table.partitions(), staged)
 
     def read(self) -> DataFrame:
         """The current opens."""
-        return self.namespace.table(OPENS.name)
+        return self._table.read()
 
     def merge(self, raw_opens: DataFrame) -> int:
         """Merge a delivery and return its batch number. Merging the same rows again changes nothing."""
+        rated = rate_dates(raw_opens)
 
         def apply(batch_id: int) -> None:
-            rated = rate_dates(raw_opens)
             side_by_side(
-                self.namespace.spark,
+                self._spark,
                 partial(self.quarantine.write, bad_dates(rated), batch_id),
-                partial(self._upsert, latest_versions(usable_dates(rated), FILE_ORIGIN), batch_id),
+                partial(self._upsert, usable_dates(rated), raw_opens, batch_id),
             )
 
-        return self._ledger.apply_once([raw_opens], apply)
+        with preferring(self._spark, few_listing_tasks(self._spark)):
+            return self._ledger.apply_once([raw_opens], apply)
 
     def day_report(self, before: DataFrame, batch_id: int) -> DataFrame:
         """Per day: the opens that there were ``before`` a merge, what it moved, and what is stored now."""
@@ -62,51 +65,39 @@ class DailyOpens:
             F.count("*").alias("rows_after"), F.count_distinct("receipt_id").alias("receipts_after")
         )
         counts = ("rows_before", "rows_removed", "rows_added", "rows_after", "receipts_after")
-        return _totals_by_day([earlier, self._entry(batch_id), now], *counts)
-
-    def _upsert(self, latest: DataFrame, batch_id: int) -> None:
-        with Scratch(self.namespace.spark, "merge") as scratch, cached(latest) as latest:
-            moves = self._finish_interrupted(batch_id, scratch)
-            stored = self.read()
-            rivals = rows_sharing_keys(stored.select("id", "date", "day"), latest, ["id"])
-            winners = scratch.keep(winning_rows(latest, rivals).withColumn("day", day_of("date")))
-            moves.append(winners.selectExpr("day", "1 AS rows_added"))
-            moves.append(winners.where(F.isnotnull("replaced")).selectExpr("replaced.day", "1 AS rows_removed"))
-            entry = _totals_by_day(moves, "rows_removed", "rows_added")
+        return _totals_by_day([earlier, self.journal.batch(batch_id), now], *counts)
+
+    def _upsert(self, versions: DataFrame, ids: DataFrame, batch_id: int) -> None:
+        moves = self._finish_interrupted(batch_id)
+        stored = self.read()
+        with Scratch(self._spark, "merge") as scratch:
+            rivals = narrow_to_batch(stored.select("id", "date", "day"), ids, "id")
+            winners = scratch.keep(winning_rows(versions.withColumn("day", day_of("date")), rivals, STORED_FIRST, "day"))
+            losers = winners.where(F.isnotnull("replaced")).select("id", "replaced.day")
+            moves += [winners.selectExpr("day", "1 AS rows_added"), losers.selectExpr("day", "1 AS rows_removed")]
+            entry = scratch.keep(_totals_by_day(moves, "rows_removed", "rows_added"))
 
             days = _days(entry)
             in_changed_day = F.col("day").isin(*days - {None}) | (F.isnull("day") & F.lit(None in days))
-            losers = winners.where(F.isnotnull("replaced")).select("id")
-            staying = join_groups(stored.where(in_changed_day), losers, ["id"], "anti")
-            self.namespace.replace(self._staging, staying.unionByName(winners.select(stored.columns)))
-            self.journal.write(entry, batch_id)
-        self._overwrite_days(self._entry(batch_id))
-
-    def _finish_interrupted(self, batch_id: int, scratch: Scratch) -> list[DataFrame]:
-        """Repeat the overwrite of an earlier attempt at this batch, if it got that far, and return its entry."""
-        if self.journal.last_batch() < batch_id or self._entry(batch_id).isEmpty():
+            staying = join_groups(stored.where(in_changed_day), losers.select("id"), ["id"], "anti")
+            staged = self._table.stage(staying.unionByName(winners.select(stored.columns)))
+            self.journal.write(entry.withColumn("folder", F.lit(staged)), batch_id)
+        self._table.swap(days, staged)
+
+    def _finish_interrupted(self, batch_id: int) -> list[DataFrame]:
+        """Repeat the swap of an earlier attempt at this batch, if it got that far, and return its entry."""
+        if self.journal.last_batch() < batch_id:
             return []
-        entry = scratch.keep(self._entry(batch_id))
-        self._overwrite_days(entry)
-        # The staging table is about to be reused, so the journal must stop vouching for it.
-        self.journal.write(entry.limit(0), batch_id)
+        entry = self.journal.batch(batch_id)
+        if days := _days(entry):
+            self._table.swap(days, entry.first().folder)
         return [entry]
 
-    def _overwrite_days(self, entry: DataFrame) -> None:
-        table, staged = self.namespace.identifier(OPENS.name), self.namespace.table(self._staging)
-        staged.hint("rebalance", "day").write.insertInto(table, overwrite=True)
-        for day in _days(entry.select("day").subtract(staged.select("day"))):
-            value = "NULL" if day is None else f"'{day}'"
-            self.namespace.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (day = {value})")
-
-    def _entry(self, batch_id: int) -> DataFrame:
-        return self.journal.read().where(F.col("batch_id") == batch_id).drop("batch_id")
-
 
 def _totals_by_day(frames: list[DataFrame], *counts: str) -> DataFrame:
     return union_by_name(*frames).groupBy("day").agg(*[total(name).alias(name) for name in counts])
 
 
-def _days(rows: DataFrame) -> set[str | None]:
-    """The days that occur: no more values than the catalog has partitions to keep track of."""
-    return {row.day for row in rows.select("day").distinct().select(F.col("day").cast("string")).collect()}
+def _days(entry: DataFrame) -> set[str | None]:
+    """The days of a journal entry: no more values than the catalog has partitions to keep track of."""
+    return {row.day for row in entry.select(F.col("day").cast("string")).collect()}

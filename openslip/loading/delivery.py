@@ -39,6 +39,15 @@ class Delivery:
         records = self.accepted().where((F.col("dataset") == dataset.name) & F.isnotnull("index"))
         return dataset.clean_values(records.select(*ARCHIVE_ORIGIN, *dataset.columns, "further"))
 
+    def further_fields(self) -> DataFrame:
+        """The accepted fields of undeclared columns, as ``dataset``, ``name`` and ``value``."""
+        members = self.accepted().where(F.isnotnull("dataset"))
+        return members.select("dataset", F.explode_outer("further").alias("name", "value"))
+
+    def ids(self, dataset: Dataset) -> DataFrame:
+        """The ``id`` of each of a dataset's records, accepted or not. These are cheap to read."""
+        return self.records.where((F.col("dataset") == dataset.name) & F.isnotnull("index")).select("id")
+
 
 @contextmanager
 def unpacked(archives: DataFrame) -> Iterator[Delivery]:
@@ -60,27 +69,34 @@ def validate_archives(archives: DataFrame, store: TableStore) -> DataFrame:
 
 
 def _dated_records(archives: DataFrame) -> DataFrame:
+    """The archives' records with parsed dates. The first row of each block says how many records that has."""
     declared = F.when(F.col("dataset") == OPENS.name, F.lit(list(OPENS.columns))).otherwise(
         F.lit(list(RECEIPTS.columns))
     )
-    records = bind_records(read_member_blocks(archives), KNOWN_COLUMNS, F.array_except("header", declared))
-    return (
-        rate_dates(records)
-        .withColumns({"date": F.col("parsed_date"), "bad_date": F.when(F.col("date_status") == BAD, F.col("date"))})
-        .drop("parsed_date", "date_status")
+    blocks = read_member_blocks(archives, whole=False).withColumns(
+        {"block_start": F.col("first_index"), "block_records": F.zeroifnull(F.array_size("records"))}
     )
+    is_bad = F.col("date_status") == BAD
+    findings = {
+        "date": F.col("parsed_date"),
+        "member_fault": F.when(F.isnotnull("fault"), F.concat("member", F.lit(": "), "fault")),
+        "date_fault": F.when(is_bad, F.concat("member", F.lit(": "), "date")),
+        "block_records": F.when(F.col("index") > F.col("block_start"), None).otherwise(F.col("block_records")),
+    }
+    records = bind_records(blocks, KNOWN_COLUMNS, F.array_except("header", declared))
+    return rate_dates(records).withColumns(findings).drop("parsed_date", "date_status", "member", "block_start")
 
 
 def _verdicts(records: DataFrame) -> DataFrame:
+    telling = records.where(F.isnotnull("block_records") | F.isnotnull("date_fault"))
     # A sum is null for an archive with no member of the dataset, and 0 if its members are empty.
-    is_record = F.isnotnull("index").cast("int")
-    findings = records.groupBy("archive_id").agg(
+    findings = telling.groupBy("archive_id").agg(
         F.max("path").alias("path"),
         F.some(F.col("fault") == NOT_ZIP).alias("not_zip"),
-        F.sum(F.when(F.col("dataset") == RECEIPTS.name, is_record)).alias("receipt_rows"),
-        F.sum(F.when(F.col("dataset") == OPENS.name, is_record)).alias("open_rows"),
-        F.min(F.concat("member", F.lit(": "), "fault")).alias("member_fault"),
-        F.min(F.concat("member", F.lit(": "), "bad_date")).alias("date_fault"),
+        F.sum(F.when(F.col("dataset") == RECEIPTS.name, F.col("block_records"))).alias("receipt_rows"),
+        F.sum(F.when(F.col("dataset") == OPENS.name, F.col("block_records"))).alias("open_rows"),
+        F.min("member_fault").alias("member_fault"),
+        F.min("date_fault").alias("date_fault"),
     )
     status = (
         F.when(F.col("not_zip"), NOT_ZIP)

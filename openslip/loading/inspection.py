@@ -16,8 +16,8 @@ from openslip.operators.joins import salted_join
 from openslip.session import side_by_side
 from openslip.sinks.store import TableStore
 from openslip.sources.archives import read_member_blocks, read_member_digests
-from openslip.sources.csv_blocks import bind_records
-from openslip.sources.csv_files import malformed_records, read_csv_folder, well_formed_records
+from openslip.sources.csv_blocks import field_values, malformed_records, well_formed_records
+from openslip.sources.csv_files import read_csv_folder
 from openslip.sources.inference import InferredColumn, infer_columns, name_columns
 from openslip.workspace import Scratch
 
@@ -33,15 +33,15 @@ def scan_records(archives: DataFrame, store: TableStore) -> DataFrame:
     Unreadable archives and members are listed in ``unreadable_members``. It is an error if no
     member at all belongs to one of the datasets.
     """
-    rows = Scratch(store.spark, "records").keep(bind_records(read_member_blocks(archives), KNOWN_COLUMNS))
-    faults = rows.where(F.isnotnull("fault")).select("archive_id", "member_no", "member", "fault")
+    blocks = Scratch(store.spark, "blocks").keep(read_member_blocks(archives))
+    faults = blocks.where(F.isnotnull("fault")).select("archive_id", "member_no", "member", "fault")
     matched, _ = side_by_side(
-        store.spark, rows.select("dataset").distinct().collect, partial(store.replace, UNREADABLE, faults)
+        store.spark, blocks.select("dataset").distinct().collect, partial(store.replace, UNREADABLE, faults)
     )
     for dataset in DATASETS:
         if dataset.name not in {row.dataset for row in matched}:
             raise DeliveryError(f"No archive has a member whose path contains both '{dataset.name}' and '.csv'.")
-    return rows.where(F.isnotnull("index")).select("dataset", *ARCHIVE_ORIGIN, *KNOWN_COLUMNS)
+    return well_formed_records(blocks, KNOWN_COLUMNS).select("dataset", *ARCHIVE_ORIGIN, *KNOWN_COLUMNS)
 
 
 def scan_folder(location: str, columns: Sequence[str], store: TableStore) -> DataFrame:
@@ -57,14 +57,16 @@ def store_typed_datasets(archives: DataFrame, store: TableStore) -> dict[str, li
 
     Amounts stay text, since their decoration matters. Returns the columns of each dataset.
     """
-    with Scratch(store.spark, "records") as scratch:
-        records = scratch.keep(bind_records(read_member_blocks(archives), [], F.array_distinct("header")))
-        types = infer_columns(records, text_columns=["trans_amt"])
+    with Scratch(store.spark, "blocks") as scratch:
+        blocks = scratch.keep(read_member_blocks(archives))
+        types = infer_columns(field_values(blocks), text_columns=["trans_amt"])
         columns = {dataset.name: name_columns(types.get(dataset.name, {}), ARCHIVE_ORIGIN) for dataset in DATASETS}
 
         def store_typed(name: str) -> None:
-            own = records.where((F.col("dataset") == name) & F.isnotnull("index"))
-            store.replace(f"typed_{name}", own.select(*ARCHIVE_ORIGIN, *[column.typed() for column in columns[name]]))
+            own = blocks.where(F.col("dataset") == name).drop("dataset", "member", "path")
+            records = well_formed_records(own, {column.stored_name: column.header_name for column in columns[name]})
+            typed = [column.typed(column.stored()) for column in columns[name]]
+            store.replace(f"typed_{name}", records.select(*ARCHIVE_ORIGIN, *typed))
 
         side_by_side(store.spark, *[partial(store_typed, name) for name in columns])
     return columns

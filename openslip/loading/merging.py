@@ -10,16 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from openslip.datasets import FILE_ORIGIN, Dataset
+from openslip.functions.columns import quoted
 from openslip.loading.cleaning import bad_dates, rate_dates, usable_dates
 from openslip.operators.frames import cached, union_by_name
 from openslip.operators.joins import join_groups
 from openslip.operators.skew import find_hot_keys
-from openslip.operators.versions import precedence, rank_versions
+from openslip.operators.versions import current_rows, history_rows, latest_versions, rank_versions
 from openslip.session import side_by_side
 from openslip.sinks.incremental import BatchLog, UpsertTable
 from openslip.sinks.namespace import Namespace
 from openslip.workspace import Scratch
 
+# True for delivered rows and false for stored ones, while the two compete.
+ARRIVED = "_arrived"
+STORED_FIRST = (ARRIVED, *FILE_ORIGIN)
+
 
 class DeliveryLedger:
     """Which deliveries a table has taken in, known by their content, and under which batch numbers."""
@@ -46,42 +51,57 @@ class DeliveryLedger:
 
 def _fingerprint(rows: DataFrame) -> str:
     """A digest of a multiset of rows. It does not depend on their order or partitioning."""
-    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+    columns = [F.col(quoted(name)) for name in rows.columns]
+    # Hashing skips nulls, so it must be told where they are.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38,0)")
     count, hash_sum = rows.agg(F.count("*"), F.sum(row_hash)).first()
     return f"{count}:{hash_sum}"
 
 
 class VersionedTable:
-    """A dataset's current table, kept up to date by upserts, and the log of its superseded rows."""
+    """A dataset's current table, kept up to date by upserts, and the log of its superseded rows.
+
+    ``was_current`` tells the history rows that were displaced from those that lost on arrival.
+    """
 
     def __init__(self, namespace: Namespace, dataset: Dataset):
         self.current = UpsertTable(namespace, dataset.name, ["id"])
         self.history = BatchLog(namespace, dataset.history_name)
 
-    def merge(self, versions: DataFrame, batch_id: int, tie_break: Sequence[str]) -> None:
+    def merge(self, versions: DataFrame, ids: DataFrame, batch_id: int, tie_break: Sequence[str]) -> None:
         """Let cleaned versions compete with the stored rows of their ids. All losers become history.
 
-        ``tie_break`` may name ``_arrived``, which is false for stored rows, to let those win ties.
+        ``ids`` is a frame that is cheap to read and has a row for each version, such as the raw records.
+        ``tie_break`` may name ``ARRIVED``, which is false for stored rows, to let those win ties.
         """
-        with cached(versions) as versions, Scratch(versions.sparkSession, "merge") as scratch:
-            stored = self.current.stored_for(versions, batch_id)
-            contenders = union_by_name(
-                stored.withColumn("_arrived", F.lit(False)), versions.withColumn("_arrived", F.lit(True))
-            )
-            with cached(rank_versions(contenders, tie_break, find_hot_keys(versions, ["id"]), scratch)) as ranked:
-                # The current table comes last, because changing it drops the cached ranking.
-                self.history.write(ranked.where("row_num > 0").drop("row_num", "_arrived"), batch_id)
-                self.current.upsert(ranked.where("row_num = 0 AND _arrived").drop("row_num", "_arrived"), batch_id)
+        contenders = _contenders(versions, self.current.stored_for(ids, batch_id))
+        with (
+            Scratch(versions.sparkSession, "merge") as scratch,
+            cached(rank_versions(contenders, tie_break, find_hot_keys(ids, ["id"]), scratch)) as ranked,
+        ):
+            losers = history_rows(ranked).withColumn("was_current", ~F.col(ARRIVED))
+            self.history.write(losers.drop("row_num", ARRIVED), batch_id)
+            # The current table comes last, because changing it drops the cached ranking.
+            self.current.upsert(current_rows(ranked).where(ARRIVED).drop(ARRIVED), batch_id)
 
     def numbered_history(self, tie_break: Sequence[str]) -> DataFrame:
         """The history with ``row_num`` from 1. Numbers shift as versions arrive, so they are not stored."""
-        ranked = rank_versions(self.history.read().drop("batch_id"), tie_break)
+        ranked = rank_versions(self.history.read().drop("batch_id", "was_current"), tie_break)
         return ranked.withColumn("row_num", F.col("row_num") + 1)
 
-    def with_superseded(self, current: DataFrame) -> DataFrame:
-        """Add to current rows the number of history rows of their id."""
-        counts = self.history.read().groupBy("id").agg(F.count("*").alias("superseded"))
-        return join_groups(current, counts, ["id"], "left").fillna({"superseded": 0})
+    def outcome(self, batch_id: int) -> DataFrame:
+        """The table after a recent batch, with that batch's ``action`` on each id and its ``superseded`` rows."""
+        per_id = (
+            self.history.before(batch_id + 1)
+            .groupBy("id")
+            .agg(F.count("*").alias("superseded"), F.some("was_current").alias("was_stored"))
+        )
+        action = F.when(F.col("changed_in") < batch_id, "kept").when(F.col("was_stored"), "updated")
+        return (
+            join_groups(self.current.as_of(batch_id), per_id, ["id"], "left")
+            .withColumns({"action": action.otherwise("inserted"), "superseded": F.zeroifnull("superseded")})
+            .drop("changed_in", "was_stored")
+        )
 
 
 class MergeTarget:
@@ -94,41 +114,48 @@ class MergeTarget:
         self._ledger = DeliveryLedger(namespace, dataset.name)
 
     def start_from(self, stored: DataFrame) -> None:
-        """Fill the current table with the result of an earlier load."""
+        """Fill the current table with the result of an earlier load. Otherwise it starts empty."""
         self.versions.current.upsert(stored.withColumn("source_file", F.lit(None).cast("string")), 0)
 
     def merge(self, raw: DataFrame) -> int:
         """Merge a delivery and return its batch number. Merging the same rows again changes nothing."""
+        rated = rate_dates(raw)
+        cleaned = self.dataset.clean_values(usable_dates(rated))
+        if not self.quarantine.namespace.has(self.dataset.name):
+            self.start_from(cleaned.limit(0))
 
         def apply(batch_id: int) -> None:
-            rated = rate_dates(raw)
-            cleaned = self.dataset.clean_values(usable_dates(rated))
             side_by_side(
                 raw.sparkSession,
                 partial(self.quarantine.write, bad_dates(rated), batch_id),
-                partial(self.versions.merge, cleaned, batch_id, ("_arrived", *FILE_ORIGIN)),
+                partial(self.versions.merge, cleaned, raw, batch_id, STORED_FIRST),
             )
 
         return self._ledger.apply_once([raw], apply)
 
     def outcome(self, batch_id: int) -> DataFrame:
         """The table after a merge, with what the merge did to each id and the size of its history."""
-        current = self.versions.current
-        written = current.changes.read().where(F.col("batch_id") == batch_id).select("id")
-        updated = join_groups(current.as_of(batch_id - 1).select("id"), written, ["id"], "semi")
-        merged = join_groups(current.as_of(batch_id), updated.withColumn("action", F.lit("updated")), ["id"], "left")
-        action = F.when(F.col("batch_id") < batch_id, "kept").otherwise(F.coalesce("action", F.lit("inserted")))
-        return self.versions.with_superseded(merged.withColumn("action", action).drop("batch_id"))
+        return self.versions.outcome(batch_id)
+
+
+def winning_rows(versions: DataFrame, stored: DataFrame, tie_break: Sequence[str], *noted: str) -> DataFrame:
+    """Each id's newest delivered version, if the id is new or that version beats the stored row.
+
+    The struct ``replaced`` holds the ``noted`` columns of the beaten row, and is null for a new id.
+    """
+    replaced = F.first(F.when(~F.col(ARRIVED), F.struct(*noted)), ignorenulls=True)
+    return latest_versions(_contenders(versions, stored), tie_break, replaced=replaced).where(ARRIVED).drop(ARRIVED)
+
+
+def open_moves(winners: DataFrame) -> DataFrame:
+    """A ``change`` of 1 for the receipt of each winning open, and of -1 for that of the open it ``replaced``."""
+    return winners.selectExpr("stack(2, receipt_id, 1, replaced.receipt_id, -1) AS (receipt_id, change)").dropna()
 
 
-def winning_rows(latest: DataFrame, stored: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame:
-    """Those of a delivery's latest rows that are new or beat the stored row, which is in ``replaced``."""
-    holders = stored.select("id", F.struct("*").alias("replaced"), precedence(tie_break).alias("_to_beat"))
-    wins = F.isnull("replaced") | (precedence(tie_break) < F.col("_to_beat"))
-    return join_groups(latest, holders, ["id"], "left").where(wins).drop("_to_beat")
+def net_moves(moves: DataFrame) -> DataFrame:
+    """The ``change`` in each receipt's opens, where its moves do not cancel out."""
+    return moves.groupBy("receipt_id").agg(F.sum("change").alias("change")).where("change != 0")
 
 
-def moved_opens(winners: DataFrame) -> DataFrame:
-    """The net ``change`` in each receipt's opens: up for a winning open, down for the one ``replaced``."""
-    moves = winners.selectExpr("stack(2, receipt_id, 1, replaced.receipt_id, -1) AS (receipt_id, change)")
-    return moves.dropna().groupBy("receipt_id").agg(F.sum("change").alias("change")).where("change != 0")
+def _contenders(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    return union_by_name(versions.withColumn(ARRIVED, F.lit(True)), stored.withColumn(ARRIVED, F.lit(False)))

@@ -7,13 +7,15 @@ closest to the file's unambiguous days, since one file covers a short period.
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from openslip.functions.columns import evaluated_once
-from openslip.functions.timestamps import hours, month_number, since_epoch, timestamp_status, utc_offset
+from openslip.functions.timestamps import hours, since_epoch, timestamp_status, utc_offset
 from openslip.operators.joins import salted_join
+from openslip.session import task_count
 from openslip.workspace import Scratch
 
 # The orders of year, month and day, in order of preference where a file gives no evidence.
@@ -47,7 +49,8 @@ def parse_by_file(raw: DataFrame, file_keys: Sequence[str] = ("source_file",)) -
     A value that does not fit its file's order is ``bad``, even if another order could read it.
     """
     values = Scratch(raw.sparkSession, "date_parts").keep(_split(raw.select(*file_keys, "index", "date")))
-    days = _read_days(values.groupBy(*file_keys, "day_text").count(), file_keys)
+    counts = values.where(~F.col("day_text").rlike(_EPOCH)).groupBy(*file_keys, "day_text").count()
+    days = _read_days(counts, file_keys)
     text = F.trim("date_text")
     millis = F.when(text.rlike(_EPOCH), F.rpad(text, 13, "0").try_cast("decimal(13,0)"))
     from_epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(secs=millis / 1000)
@@ -103,6 +106,7 @@ def _read_days(counts: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     readings = (
         counts.withColumn("fields", evaluated_once(F.regexp_extract(bare, _THREE_FIELDS, 0)))
         .where("fields != ''")
+        .repartition(task_count(counts.sparkSession), *file_keys)
         .withColumn("layout", layout)
         .withColumn("readings", evaluated_once(F.array(*map(_reading, _ORDERS))))
         .withColumn("is_sure", F.size(F.array_distinct(F.array_compact("readings.day"))) == 1)
@@ -135,7 +139,7 @@ def _reading(order: str) -> Column:
     written_year, is_short_year = text["y"].try_cast("int"), F.length(text["y"]) == 2
     recent_year = _FIRST_TWO_DIGIT_YEAR + F.pmod(written_year - _FIRST_TWO_DIGIT_YEAR, 100)
     year = F.when(is_short_year, recent_year).otherwise(written_year)
-    month = F.coalesce(text["M"].try_cast("int"), month_number(F.initcap(F.substring(text["M"], 1, 3))))
+    month = F.coalesce(text["M"].try_cast("int"), _named_month(text["M"]))
     symbols = {
         "y": F.when(is_short_year, "yy").otherwise("yyyy"),
         "M": F.when(F.length(text["M"]) < 3, "M").otherwise("MMM"),
@@ -146,3 +150,8 @@ def _reading(order: str) -> Column:
         F.concat(year, F.lit("-"), month, F.lit("-"), text["d"]).try_cast("date").alias("day"),
         F.when(first != "", date_format).alias("date_format"),
     )
+
+
+def _named_month(name: Column) -> Column:
+    abbreviation = F.translate(F.substring(name, 1, 3), ascii_uppercase, ascii_lowercase)
+    return F.find_in_set(abbreviation, F.lit(",".join(month[:3].lower() for month in _MONTHS)))

@@ -1,7 +1,7 @@
 """Stacking and reusing DataFrames."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,18 +21,13 @@ def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 
 
 @contextmanager
-def pinned(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame during a block, also for frames already built on it. Lost partitions are recomputed."""
-    rows.persist()
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """A cached copy of the rows, for a block that runs several actions on them. Lost partitions are recomputed.
+
+    Spark does not merge a cached plan's small partitions, each of which would become a file, so this does.
+    """
+    rows = rows.coalesce(2 * task_count(rows.sparkSession)).persist()
     try:
         yield rows
     finally:
         rows.unpersist()
-
-
-def cached(rows: DataFrame) -> AbstractContextManager[DataFrame]:
-    """A cached copy of the rows, for a block that runs several actions on them.
-
-    Spark does not merge a cached plan's small partitions, each of which would become a file, so this does.
-    """
-    return pinned(rows.coalesce(2 * task_count(rows.sparkSession)))

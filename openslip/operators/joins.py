@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from openslip.functions.columns import ColumnOrName
 from openslip.operators.skew import HotKeys, find_hot_keys
 from openslip.session import task_count
 
 _MAX_SALTS = 4096
-_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-_BYTES_PER_BROADCAST_ROW = 48
+# So many 64-bit hashes make a broadcast table of about 64 MiB.
+_MAX_BROADCAST_KEYS = 2**20
 
 
 def salted_join(
@@ -46,26 +47,25 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def rows_sharing_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose keys, null included, occur in a batch, which should be cached.
+def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A large table without rows that cannot match a batch on ``key``, so that a join shuffles less of it.
 
-    The batch's range of the first key is pushed into the scan. If the batch's keys are measured
-    to be small, they are broadcast and the table is not shuffled; otherwise both sides are.
+    Every row that matches is kept, null keys included, and some that do not may be. The batch's range
+    of keys is pushed into the scan. If the batch is counted to be small, its keys' hashes are broadcast too.
     """
-    lead = F.col(keys[0])
-    key_bytes = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_BROADCAST_ROW
-    low, high, size = batch.agg(F.min(lead).cast("string"), F.max(lead).cast("string"), F.sum(key_bytes)).first()
-    lead_type = table.schema[keys[0]].dataType
-    in_range = lead.isNull() | lead.between(F.lit(low).cast(lead_type), F.lit(high).cast(lead_type))
-    wanted = batch.select(*keys)
-    wanted = F.broadcast(wanted) if (size or 0) <= _MAX_BROADCAST_BYTES else wanted.distinct()
-    return join_groups(table.where(in_range), wanted, keys, "semi")
+    low, high, size = batch.agg(F.min(key).cast("string"), F.max(key).cast("string"), F.count("*")).first()
+    key_type = table.schema[key].dataType
+    in_range = table.where(F.isnull(key) | F.col(key).between(F.lit(low).cast(key_type), F.lit(high).cast(key_type)))
+    if size > _MAX_BROADCAST_KEYS:
+        return in_range
+    hashes = batch.select(F.xxhash64(F.col(key).cast(key_type)).alias("_hash"))
+    return in_range.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "semi")
 
 
-def absence_is_certain(key: str, others: DataFrame, other_key: str) -> Column:
+def absence_is_certain(key: ColumnOrName, others: DataFrame, other_key: str) -> Column:
     """For a row that survived an anti join with ``others``: would SQL's ``NOT IN`` keep it too?
 
     It would if there are no others, or if neither side has a null key. Spark's own ``NOT IN``
     broadcasts the whole list whatever its size; an anti join and this test do not.
     """
-    return ~others.exists() | (F.col(key).isNotNull() & ~others.where(F.isnull(other_key)).exists())
+    return ~others.exists() | (F.isnotnull(key) & ~others.where(F.isnull(other_key)).exists())

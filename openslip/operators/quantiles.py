@@ -28,9 +28,14 @@ def with_rows_below(counts: DataFrame, keys: Sequence[str], value: str, weight:
 
 
 def mean_and_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, mean: str, quantiles: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    mean: str,
+    quantiles: Mapping[str, float],
+    weight: str | None = None,
 ) -> DataFrame:
-    """Per group, the mean and the named quantiles of the non-null values.
+    """Per group, the mean and the named quantiles of the non-null values. A row may stand for ``weight`` rows.
 
     Quantile ``p`` is interpolated at position ``p * (n - 1)``, like SQL's ``percentile_cont``.
     A group without values is absent. With no keys there is always exactly one row.
@@ -38,7 +43,7 @@ def mean_and_quantiles(
     banded = (
         rows.where(F.isnotnull(value))
         .groupBy(*keys, value)
-        .agg(F.count("*").alias("_rows"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
         .withColumn("_band", _band(value))
     )
     positions = {name: (F.col("group_rows") - 1) * float(p) for name, p in quantiles.items()}

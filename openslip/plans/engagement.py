@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from openslip.analytics import engagement
-from openslip.analytics.activity import open_totals
 from openslip.analytics.engagement import Engagement
 from openslip.operators.frames import stack
 from openslip.plans.sql_fragments import ACTIVITY, EMAIL_DOMAIN
+from openslip.settings import setting
 from openslip.sinks.namespace import Namespace
 from openslip.sources.tables import read_table, stored_events
 
@@ -21,7 +21,7 @@ AVG_OPENS_ALL_SQL = f"SELECT avg(open_count) AS avg_opens FROM {ACTIVITY}"
 
 def avg_opens_opened(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a receipt is opened on average, once it is opened at all."""
-    return engagement.mean_opens(open_totals(read_table(spark, data_dir, "open_events")))
+    return engagement.mean_opens_of_opened(read_table(spark, data_dir, "open_events"))
 
 
 AVG_OPENS_OPENED_SQL = """
@@ -64,8 +64,17 @@ OPENS_BY_DOMAIN_SQL = f"""
 
 
 def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All six answers from one run, stored as one table of question, item and value."""
-    return Engagement(*stored_events(spark, data_dir)).store_report(Namespace.fresh(spark, "report"))
+    """All six answers from one run, stored as one table of question, item and value.
+
+    The settings ``report.receipts`` and ``report.opens`` may name catalog tables to analyse instead of the folder's.
+    """
+
+    def chosen(role: str, default: str) -> DataFrame:
+        name = setting(spark, f"report.{role}")
+        return spark.table(name) if name else read_table(spark, data_dir, default)
+
+    answers = Engagement(chosen("receipts", "receipt_events"), chosen("opens", "open_events"))
+    return answers.store_report(Namespace.fresh(spark, "report"))
 
 
 ENGAGEMENT_REPORT_SQL = f"""

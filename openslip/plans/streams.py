@@ -11,7 +11,7 @@ from openslip.plans.sql_fragments import ADDRESS, AMOUNT, EMAIL_DOMAIN, RANKED_O
 from openslip.sinks.namespace import Namespace
 from openslip.sources.tables import raw_events, read_table, stored_events
 from openslip.streaming import ingest, outcomes, rankings, sessions
-from openslip.streaming.runner import replay, replay_as_files
+from openslip.streaming.replay import replay, replay_as_files
 
 
 def stream_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def stream_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     namespace = Namespace.fresh(spark, "stream")
     replay(partial(ingest.load_archives, namespace=namespace), read_table(spark, data_dir, "event_archives"))
     tables = {dataset.name: VersionedTable(namespace, dataset) for dataset in DATASETS}
-    current = stack("dataset", {name: table.with_superseded(table.current.read()) for name, table in tables.items()})
+    current = stack("dataset", {name: table.outcome(table.history.last_batch()) for name, table in tables.items()})
     return current.select(
         "dataset", "id", "archive_id", "date", "receipt_id", "brand_id", "trans_amt", "email_address", "superseded"
     )

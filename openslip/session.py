@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,7 @@ _STARTUP_SETTINGS = {
 # These yield to the cluster's configuration.
 _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
 }
@@ -50,6 +52,24 @@ def task_count(spark: SparkSession) -> int:
     return cores if runs_in_one_process(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that nobody has given a value."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, str(settings[name]))
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def few_listing_tasks(spark: SparkSession) -> dict[str, int]:
+    """The setting for reads of many files or partitions, each of which Spark would list in a task of its own."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run steps that do not depend on each other at once, so that one fills the other's idle cores.
 

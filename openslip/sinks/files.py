@@ -1,5 +1,6 @@
 """Writing deliveries that are held in a table back out as the files that they once were."""
 
+import posixpath
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from openslip.datasets import DATASETS
 from openslip.sources.files import file_system_of
-from openslip.workspace import as_uri, unique_name
+from openslip.workspace import as_uri, make_folder, unique_name
 
 
 def export_archives(archives: DataFrame, folder: str) -> None:
@@ -16,23 +17,26 @@ def export_archives(archives: DataFrame, folder: str) -> None:
     _write_files(archives, F.format_string("%d.zip", "archive_id"), F.col("content"), folder)
 
 
-def export_csv_files(deliveries: DataFrame, folder: str) -> None:
-    """Store each ``body`` under a name like ``12_open_events.csv``.
+def export_csv_files(deliveries: DataFrame, folder: str, subfolder: Column | None = None) -> None:
+    """Store each ``body`` under a name like ``12_open_events.csv``, in its ``subfolder`` if one is given.
 
     Of the delivered path, which may be unsafe as a file name, the name keeps only the parts that
     decide the file's dataset.
     """
     marks = "|".join([*(dataset.name for dataset in DATASETS), r"\.csv"])
     kept = F.array_join(F.array_distinct(F.regexp_extract_all("path", F.lit(marks), 0)), "")
-    _write_files(deliveries, F.format_string("%d_%s", "file_id", kept), F.col("body").cast("binary"), folder)
+    name = F.concat_ws("/", F.lit(subfolder), F.format_string("%d_%s", "file_id", kept))
+    _write_files(deliveries, name, F.col("body").cast("binary"), folder)
 
 
 def _write_files(rows: DataFrame, name: Column, content: Column, folder: str) -> None:
-    folder_uri = as_uri(rows.sparkSession, folder)
+    folder_uri = as_uri(rows.sparkSession, make_folder(rows.sparkSession, folder))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, path = file_system_of(folder_uri)
         for batch in batches:
+            for parent in {posixpath.dirname(f"{path}/{name}") for name in batch["name"].to_pylist()}:
+                file_system.create_dir(parent)
             for file in batch.to_pylist():
                 # Readers skip hidden names, so none sees a file that a lost task left half written.
                 hidden = f"{path}/.{unique_name('partial')}"
@@ -41,7 +45,5 @@ def _write_files(rows: DataFrame, name: Column, content: Column, folder: str) ->
                 file_system.move(hidden, f"{path}/{file['name']}")
             yield batch.select(["name"])
 
-    target, target_path = file_system_of(folder_uri)
-    target.create_dir(target_path)
     written = rows.select(name.alias("name"), content.alias("content")).mapInArrow(write, "name string")
     written.write.save(format="noop", mode="append")

@@ -2,90 +2,127 @@
 
 A batch writes one partition, which is added to the catalog only when it is complete, and reads only
 the partitions of earlier batches. So a batch that is run again after a crash sees the same input and
-replaces its own output. What a batch writes grows with the batch, not with the table.
+replaces its own output.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from openslip.errors import PublishError, SettingsError
-from openslip.operators.frames import cached, union_by_name
-from openslip.operators.joins import join_groups, rows_sharing_keys
+from openslip.operators.frames import union_by_name
+from openslip.session import task_count
 from openslip.sinks.namespace import Namespace, sql_text
+from openslip.sinks.partitioned import PartitionedTable
 from openslip.sinks.store import plain_name
 from openslip.workspace import unique_name
 
-DELETED = "_deleted"
+BUCKETS_SETTING = "spark.openslip.buckets"
 
+# The key columns as one struct. Unlike them it is never null, so plain equality joins can use the buckets.
+_KEY = "_key"
 
-class BatchLog:
-    """An append-only table, partitioned by ``batch_id``. It takes its columns from the first batch."""
+Combine = Callable[[DataFrame], DataFrame]
 
-    def __init__(self, namespace: Namespace, name: str):
-        self.namespace = namespace
-        self.name = name
 
-    def create(self, columns: str) -> None:
-        """Create the table, unless it exists, so that it can be read before any batch has come."""
-        table = self.namespace.identifier(self.name)
-        self.namespace.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (batch_id BIGINT)"
-        )
+class BatchLog(PartitionedTable):
+    """An append-only table, partitioned by ``batch_id``. It takes its columns from the first batch."""
 
-    def exists(self) -> bool:
-        """Whether the table has been created."""
-        return self.namespace.has(self.name)
+    def __init__(self, namespace: Namespace, name: str):
+        super().__init__(namespace, name, "batch_id", "bigint")
 
     def last_batch(self) -> int:
         """The highest batch written, or -1."""
-        if not self.exists():
-            return -1
-        partitions = self.namespace.spark.sql(f"SHOW PARTITIONS {self.namespace.identifier(self.name)}").collect()
-        return max((int(row.partition.removeprefix("batch_id=")) for row in partitions), default=-1)
-
-    def read(self) -> DataFrame:
-        """All rows, with their ``batch_id``."""
-        return self.namespace.table(self.name)
+        return max(map(int, self.partitions()), default=-1)
 
-    def earlier_rows(self, arrivals: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-        """The rows of earlier batches that share their keys with some arrival, nulls being equal.
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self.read().where(F.col("batch_id") == batch_id).drop("batch_id")
 
-        ``arrivals`` should be cached. Before the first batch the result has their columns.
-        """
-        if batch_id == 0 or not self.exists():
-            return arrivals.limit(0).withColumn("batch_id", F.lit(0))
-        return rows_sharing_keys(self.read().where(F.col("batch_id") < batch_id), arrivals, keys)
+    def before(self, batch_id: int) -> DataFrame:
+        """The rows of all earlier batches."""
+        return self.read().where(F.col("batch_id") < batch_id)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch, in place of any that an earlier attempt at it left."""
-        spark, table = self.namespace.spark, self.namespace.identifier(self.name)
         last_batch = self.last_batch()
         if last_batch > batch_id:
-            raise PublishError(f"{table} is ahead of batch {batch_id}. Was the job's checkpoint lost?")
+            raise PublishError(f"{self.identifier} is ahead of batch {batch_id}. Was the job's checkpoint lost?")
+        folder = self.namespace.new_folder(self.name)
+        self._write_files(rows, folder)
         if last_batch < 0:
-            self.create(rows.schema.toNullable().toDDL())
-        folder = f"{self.namespace.location}/{self.name}/{unique_name(f'batch_{batch_id}')}"
-        rows.write.parquet(folder)
-        partition = f"PARTITION (batch_id = {batch_id:d})"
+            self.create(rows)
+        partition = self._partition(str(batch_id))
         change = f"{partition} SET" if last_batch == batch_id else f"ADD {partition}"
-        spark.sql(f"ALTER TABLE {table} {change} LOCATION {sql_text(folder)}")
+        self._alter(f"{change} LOCATION {sql_text(folder)}")
+
+    def forget_before(self, batch_id: int) -> None:
+        """Take the earlier batches out of the table."""
+        if batch_id > 0:
+            self.drop([partition for partition in self.partitions() if int(partition) < batch_id])
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
+
+class KeyedLog(BatchLog):
+    """A log in buckets by ``keys``. Looking up a batch of any size shuffles that batch, and never the log."""
+
+    def __init__(self, namespace: Namespace, name: str, keys: Sequence[str]):
+        super().__init__(namespace, name)
+        self.keys = [plain_name(key) for key in keys]
+
+    @cached_property
+    def buckets(self) -> int:
+        """The number of buckets. It is taken from the settings when the table is created, and then stays."""
+        spark = self.namespace.spark
+        if not self.exists():
+            return int(spark.conf.get(BUCKETS_SETTING, str(task_count(spark))))
+        described = spark.sql(f"DESCRIBE EXTENDED {self.identifier}").collect()
+        return next(int(row.data_type) for row in described if row.col_name == "Num Buckets")
+
+    def in_buckets(self, rows: DataFrame) -> DataFrame:
+        """The rows as ``write`` and ``create`` need them: with their key, and one task for each bucket."""
+        return rows.withColumn(_KEY, F.struct(*self.keys)).repartition(self.buckets, _KEY)
+
+    def earlier_rows(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of earlier batches that share their keys with some arrival, nulls being equal."""
+        return self.before(batch_id).join(self._distinct_keys(arrivals), _KEY, "semi")
+
+    def append_new_keys(self, arrivals: DataFrame, batch_id: int) -> None:
+        """To a log that holds nothing but keys, add those of the arrivals that it does not have yet."""
+        arrived = self._distinct_keys(arrivals)
+        new = arrived.join(self.earlier_rows(arrivals, batch_id), _KEY, "anti") if batch_id else arrived
+        self.write(self.in_buckets(new.select(f"{_KEY}.*")), batch_id)
+
+    def _distinct_keys(self, rows: DataFrame) -> DataFrame:
+        return rows.select(F.struct(*self.keys).alias(_KEY)).distinct().repartition(self.buckets, _KEY)
+
+    def _layout(self) -> str:
+        return f"{super()._layout()} CLUSTERED BY ({_KEY}) INTO {self.buckets} BUCKETS"
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        # Spark writes buckets only for a table. This one is external, so its files outlive it.
+        staging = self.namespace.identifier(unique_name("staging"))
+        rows.write.bucketBy(self.buckets, _KEY).saveAsTable(staging, format="parquet", path=folder)
+        self.namespace.spark.sql(f"DROP TABLE {staging}")
 
 
 class UpsertTable:
-    """A table with one row per key: a view called ``name`` over the log ``<name>_changes``.
+    """A table in which a batch replaces the rows of its keys: a view ``name`` over the log ``<name>_changes``.
 
-    Batches are numbered from 0 without gaps. Every ``snapshot_every``-th batch writes the whole
-    table, so readers never merge more than that many partitions, and older ones may be dropped.
+    Batches are numbered from 0 without gaps, and write only their own keys. Every ``snapshot_every``-th
+    one writes the whole table, so readers never have to merge more than that many partitions.
     """
 
     def __init__(self, namespace: Namespace, name: str, keys: Sequence[str], snapshot_every: int = 32):
         self.namespace = namespace
         self.name = name
-        self.keys = [plain_name(key) for key in keys]
-        self.changes = BatchLog(namespace, f"{name}_changes")
+        self.changes = KeyedLog(namespace, f"{name}_changes", keys)
         self._snapshot_every = snapshot_every
+        self._age = f"rank() OVER (PARTITION BY {', '.join(self.changes.keys)}, {_KEY} ORDER BY batch_id DESC)"
         if namespace.has(name) and not self.changes.exists():
             raise SettingsError(
                 f"{namespace.name}.{name} comes from a full load and cannot take upserts. Use another namespace."
@@ -96,52 +133,87 @@ class UpsertTable:
         return self.namespace.table(self.name)
 
     def as_of(self, batch_id: int) -> DataFrame:
-        """The table as it stood after a batch, with the ``batch_id`` that last wrote each row."""
-        return self.namespace.spark.sql(self._contents(self._last_snapshot(batch_id), f"batch_id <= {batch_id:d}"))
-
-    def stored_for(self, arrivals: DataFrame, batch_id: int, keys: Sequence[str] | None = None) -> DataFrame:
-        """The rows, as they stood before a batch, that share all keys, or the given ones, with an arrival."""
-        earlier = self.changes.earlier_rows(arrivals.withColumn(DELETED, F.lit(False)), keys or self.keys, batch_id)
+        """The table as it stood after a recent batch. ``changed_in`` is the batch that put each row there."""
+        contents = self._contents(self._last_snapshot(batch_id), f"batch_id <= {batch_id:d}")
+        return self.namespace.spark.sql(contents).drop(_KEY)
+
+    def changed_in(self, batch_id: int) -> DataFrame:
+        """The rows that a recent batch put into the table."""
+        return self.changes.batch(batch_id).where(F.col("changed_in") == batch_id).drop(_KEY, "changed_in")
+
+    def stored_for(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of the arrivals' keys, as they stood before a batch. Before the first, only key columns exist."""
+        if batch_id == 0:
+            return arrivals.select(self.changes.keys).limit(0)
         snapshot = self._last_snapshot(batch_id - 1)
-        rows = earlier.where(F.col("batch_id") >= snapshot)
+        rows = self.changes.earlier_rows(arrivals, batch_id).where(F.col("batch_id") >= snapshot)
         if batch_id - 1 > snapshot:
             rows = rows.withColumn("_age", F.expr(self._age)).where("_age = 1")
-        return rows.where(~F.col(DELETED)).drop("_age", DELETED, "batch_id")
+        return rows.drop("_age", _KEY, "changed_in", "batch_id")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace one row per key. A row whose ``_deleted`` column is true removes its key."""
-        if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
-        is_snapshot = batch_id % self._snapshot_every == 0
-        if is_snapshot and batch_id > 0:
-            untouched = join_groups(self.as_of(batch_id - 1), rows.select(self.keys), self.keys, "anti")
-            rows = untouched.drop("batch_id").withColumn(DELETED, F.lit(False)).unionByName(rows)
-        self.changes.write(rows.sortWithinPartitions(self.keys), batch_id)
-        if is_snapshot or not self.namespace.has(self.name):
-            view, contents = self.namespace.identifier(self.name), self._contents(self._last_snapshot(batch_id))
-            self.namespace.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * EXCEPT (batch_id) FROM ({contents})")
-
-    def merge(self, arrivals: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Fold arrivals into the table. ``combine`` reduces stored and arrived rows to one per key."""
-        with cached(arrivals) as arrivals:
-            self.upsert(combine(union_by_name(self.stored_for(arrivals, batch_id), arrivals)), batch_id)
-
-    @property
-    def _age(self) -> str:
-        return f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY batch_id DESC)"
+        """Store rows in place of all those that have the same keys."""
+        rows = self.changes.in_buckets(rows.withColumn("changed_in", F.lit(batch_id).cast("long")))
+        snapshot = self._last_snapshot(batch_id)
+        if batch_id == snapshot > 0:
+            stored = self._contents(snapshot - self._snapshot_every, f"batch_id < {batch_id:d}")
+            rows = rows.unionByName(self.namespace.spark.sql(stored).join(rows, _KEY, "anti"))
+        self.changes.write(rows, batch_id)
+        if batch_id == snapshot:
+            self.namespace.spark.sql(
+                f"CREATE OR REPLACE VIEW {self.namespace.identifier(self.name)} AS"
+                f" SELECT * EXCEPT ({_KEY}, changed_in) FROM ({self._contents(snapshot)})"
+            )
+            # The snapshot before this one is still needed if this batch has to be run again.
+            self.changes.forget_before(snapshot - self._snapshot_every)
+
+    def merge(self, arrivals: DataFrame, batch_id: int, combine: Combine, keys: DataFrame | None = None) -> None:
+        """Fold arrivals into the table. ``combine`` makes each key's new rows from its stored and arrived ones.
+
+        The arrivals are read twice, unless ``keys`` is given: a cheaper frame that has all their keys.
+        """
+        stored = self.stored_for(arrivals if keys is None else keys, batch_id)
+        self.upsert(combine(union_by_name(arrivals, stored)), batch_id)
 
     def _last_snapshot(self, batch_id: int) -> int:
         return batch_id - batch_id % self._snapshot_every
 
     def _contents(self, snapshot: int, is_wanted: str = "true") -> str:
-        """SQL for a snapshot overlaid with later changes. While those are few, Spark need not shuffle the snapshot."""
-        log = self.namespace.identifier(self.changes.name)
-        later = f"FROM {log} WHERE batch_id > {snapshot} AND {is_wanted}"
-        same_key = " AND ".join(f"base.{key} <=> changed.{key}" for key in self.keys)
+        """SQL for a snapshot overlaid with later changes, bucket by bucket."""
+        later = f"FROM {self.changes.identifier} WHERE batch_id > {snapshot} AND {is_wanted}"
         return f"""
-            SELECT * EXCEPT ({DELETED})
-            FROM {log} base ANTI JOIN (SELECT {", ".join(self.keys)} {later}) changed ON {same_key}
-            WHERE batch_id = {snapshot} AND NOT {DELETED}
+            SELECT * EXCEPT (batch_id)
+            FROM {self.changes.identifier} ANTI JOIN (SELECT {_KEY} AS _changed {later}) ON {_KEY} = _changed
+            WHERE batch_id = {snapshot}
             UNION ALL
-            SELECT * EXCEPT ({DELETED}, _age) FROM (SELECT *, {self._age} AS _age {later})
-            WHERE _age = 1 AND NOT {DELETED}"""
+            SELECT * EXCEPT (batch_id, _age) FROM (SELECT *, {self._age} AS _age {later}) WHERE _age = 1"""
+
+
+class RunningTotals:
+    """Totals that are few enough to be written anew by every batch: a view ``name`` over ``<name>_snapshots``.
+
+    Batches are numbered from 0 without gaps.
+    """
+
+    def __init__(self, namespace: Namespace, name: str):
+        self.namespace = namespace
+        self.name = name
+        self._snapshots = BatchLog(namespace, f"{name}_snapshots")
+
+    def read(self) -> DataFrame:
+        """The totals as they stand."""
+        return self.namespace.table(self.name)
+
+    def as_of(self, batch_id: int) -> DataFrame:
+        """The totals after the latest batch, or after the one before it."""
+        return self._snapshots.batch(batch_id)
+
+    def add(self, arrivals: DataFrame, batch_id: int, combine: Combine) -> None:
+        """Fold arrivals into the totals. ``combine`` makes the new totals from the stored and the arrived rows."""
+        rows = union_by_name(arrivals, self.as_of(batch_id - 1)) if batch_id else arrivals
+        self._snapshots.write(combine(rows), batch_id)
+        self.namespace.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.namespace.identifier(self.name)} AS"
+            f" SELECT * EXCEPT (batch_id) FROM {self._snapshots.identifier} WHERE batch_id = {batch_id:d}"
+        )
+        self._snapshots.forget_before(batch_id - 1)

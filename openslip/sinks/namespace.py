@@ -1,13 +1,23 @@
-"""Parquet tables in a namespace of the Spark catalog."""
+"""Parquet tables in a namespace of the Spark catalog.
+
+New contents always go to a new folder, and the catalog is pointed at it only once it is complete. So a
+failed write leaves the old table as it was, and queries that are still reading the old one can finish.
+No files are ever deleted here; ``upkeep.unused_folders`` says which ones may be.
+"""
 
-from collections.abc import Sequence
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from openslip.datasets import Dataset
+from openslip.operators.versions import current_rows
 from openslip.sinks.store import plain_name
-from openslip.workspace import as_uri, shared_folder, unique_name
+from openslip.workspace import as_uri, make_folder, shared_folder, unique_name
+
+VERSION = "version"
 
 
 class Namespace:
@@ -43,19 +53,31 @@ class Namespace:
         """The table's rows."""
         return self.spark.table(self.identifier(name))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace the table's rows and columns, or create it, and return it as read back.
-
-        Later overwrites of a partitioned table touch only the partitions that they have rows for.
-        """
-        if partition_by:
-            writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        else:
-            writer = rows.write
-        writer.saveAsTable(self.identifier(name), format="parquet", mode="overwrite")
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the table's rows and columns, or create it, and return it as read back."""
+        folder = self.new_folder(name)
+        rows.write.parquet(folder)
+        self.attach(name, folder, rows.schema)
         return self.table(name)
 
+    def replace_versions(self, dataset: Dataset, ranked: DataFrame) -> None:
+        """Replace a dataset's current and history tables, which are written together in one pass."""
+        folder, is_history = self.new_folder(dataset.name), unique_name("history")
+        ranked.withColumn(is_history, F.col("row_num") > 0).write.partitionBy(is_history).parquet(folder)
+        tables = {dataset.name: ("false", current_rows(ranked).schema), dataset.history_name: ("true", ranked.schema)}
+        for name, (part, schema) in tables.items():
+            self.attach(name, make_folder(self.spark, f"{folder}/{is_history}={part}"), schema)
+
+    def attach(self, name: str, location: str, schema: StructType) -> None:
+        """Let the name stand for the Parquet files at a location, in place of any table that had it."""
+        table, columns = self.identifier(name), schema.toNullable().toDDL()
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {sql_text(location)}")
+
+    def new_folder(self, name: str) -> str:
+        """An unused path for new contents of a table."""
+        return f"{self.location}/{plain_name(name)}/{unique_name(VERSION)}"
+
 
 def sql_text(text: str) -> str:
     """Text as a Spark SQL string literal."""

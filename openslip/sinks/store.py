@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 
 from openslip.datasets import DATASETS, Dataset
 from openslip.errors import SettingsError
-from openslip.operators.frames import cached
-from openslip.operators.versions import current_rows, history_rows
 
 
 class TableStore(Protocol):
@@ -26,6 +24,12 @@ class TableStore(Protocol):
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table's rows and columns, or create it, and return it as read back."""
 
+    def replace_versions(self, dataset: Dataset, ranked: DataFrame) -> None:
+        """Replace a dataset's current table by the rows with ``row_num`` 0, and its history by the others.
+
+        Neither is touched until both are written. An empty history is stored too, so that none lingers.
+        """
+
 
 def plain_name(name: str) -> str:
     """The name, once it is known to be safe inside an SQL statement."""
@@ -34,16 +38,6 @@ def plain_name(name: str) -> str:
     return name
 
 
-def publish_versions(ranked: DataFrame, dataset: Dataset, store: TableStore) -> None:
-    """Replace a dataset's current and history tables from one ranking.
-
-    The history is replaced even when it is empty, so that an earlier load's cannot linger.
-    """
-    with cached(ranked) as ranked:
-        store.replace(dataset.name, current_rows(ranked))
-        store.replace(dataset.history_name, history_rows(ranked))
-
-
 def read_versions(dataset: Dataset, store: TableStore) -> DataFrame:
     """A dataset's current and history tables together, current rows with ``row_num`` 0."""
     current = store.table(dataset.name).withColumn("row_num", F.lit(0).cast("long"))

@@ -24,7 +24,14 @@ from pyspark.sql.types import StructType
 
 from openslip.datasets import OPENS, RECEIPTS, datasets_of
 from openslip.session import task_count
-from openslip.sources.csv_blocks import BLOCK_COLUMNS, Unreadable, large_csv_bytes, parse_blocks, whole_or_fault
+from openslip.sources.csv_blocks import (
+    BLOCK_COLUMNS,
+    Unreadable,
+    large_csv_bytes,
+    parse_blocks,
+    up_to_fault,
+    whole_or_fault,
+)
 from openslip.sources.files import expand_rows, number_files, open_file, read_files, watch_files
 
 NOT_ZIP = "not_zip"
@@ -57,16 +64,17 @@ def list_members(archives: DataFrame) -> DataFrame:
     )
 
 
-def read_member_blocks(archives: DataFrame) -> DataFrame:
+def read_member_blocks(archives: DataFrame, whole: bool = True) -> DataFrame:
     """The record blocks of all dataset members, once for each ``dataset`` that a member is in.
 
-    An unreadable member has a single row, with its ``fault``. Every archive also has one row with
-    a null ``member_no``, which holds its ``path``, and the fault ``not_zip`` if it has no directory.
+    An unreadable member has a single row, with its ``fault``. Unless ``whole``, blocks from before the
+    fault may come with it, which spares large members a second reading. Every archive also has one
+    row with a null ``member_no``, which holds its ``path``, and the fault ``not_zip`` if it has no directory.
     """
     schema = StructType.fromDDL(f"{_MEMBER_COLUMNS}, path string, {BLOCK_COLUMNS}")
     members = _spread_members(archives)
     # The tasks pick their members by size, not a filter, so that both branches share one shuffle.
-    read = partial(_member_blocks, large_from=large_csv_bytes(archives.sparkSession))
+    read = partial(_member_blocks, whole=whole, large_from=large_csv_bytes(archives.sparkSession))
     small, large = (expand_rows(members, partial(read, large=large), schema) for large in (False, True))
     blocks = small.union(large.repartition("archive_id", "member_no", "first_index"))
     return blocks.drop("size_bytes").withColumn("dataset", F.explode_outer(datasets_of("member")))
@@ -144,18 +152,19 @@ def _unpacked(member: dict) -> Iterator[BinaryIO]:
             raise Unreadable(DAMAGED) from error
 
 
-def _member_blocks(member: dict, large: bool, large_from: int) -> Iterator[dict]:
+def _member_blocks(member: dict, whole: bool, large: bool, large_from: int) -> Iterator[dict]:
     def read() -> Iterator[dict]:
         with _unpacked(member) as stream:
             for block in parse_blocks(stream):
-                if "fault" in block:
+                if block["fault"]:
                     raise Unreadable(block["fault"])
                 yield block
 
     if member["member_no"] is None:
         yield from () if large else [member]
     elif large == (member["size_bytes"] > large_from):
-        yield from (member | block for block in whole_or_fault(read, large))
+        blocks = whole_or_fault(read, large) if whole else up_to_fault(read)
+        yield from (member | block for block in blocks)
 
 
 def _member_digest(member: dict) -> list[dict]:

@@ -7,7 +7,8 @@ split the text into fields with Python's ``csv`` module, a block at a time; Spar
 import csv
 import io
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import chain, groupby, islice
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,44 +41,43 @@ def large_csv_bytes(spark: SparkSession) -> int:
 
 
 def parse_blocks(stream: BinaryIO) -> Iterator[dict]:
-    """Cut one UTF-8 file into blocks. A malformed record is a block of its own, with its fault."""
-    rows = _rows(stream)
-    header, unclosed = next(rows, (None, False))
-    if header is None or unclosed:
-        raise Unreadable(UNCLOSED_QUOTE if unclosed else NO_HEADER)
-    first_index, records = 0, []
-    for index, (fields, unclosed) in enumerate(rows):
-        if unclosed or len(fields) > len(header):
-            fault = UNCLOSED_QUOTE if unclosed else SURPLUS_FIELDS
-            yield {"fault": fault, "header": header, "first_index": index, "records": [fields]}
-        else:
-            records.append(fields)
-            if len(records) < _BLOCK_RECORDS:
-                continue
-        if records:
-            yield {"header": header, "first_index": first_index, "records": records}
-        first_index, records = index + 1, []
-    if records or first_index == 0:
-        yield {"header": header, "first_index": first_index, "records": records}
-
-
-def _rows(stream: BinaryIO) -> Iterator[tuple[list[str], bool]]:
-    """Each row's fields, and whether the text ran out in the middle of the row."""
-    ran_out = False
-
-    def lines() -> Iterator[str]:
-        nonlocal ran_out
-        yield from io.TextIOWrapper(stream, encoding="utf-8-sig", newline="")
-        ran_out = True
-
+    """Cut one UTF-8 file into blocks. Malformed records are in blocks of their own, with their fault."""
     csv.field_size_limit(_MAX_FIELD_CHARACTERS)
+    # An empty line is added after the text. It gives a last, empty row unless an open quote swallows it.
+    rows = csv.reader(chain(io.TextIOWrapper(stream, encoding="utf-8-sig", newline=""), [""]))
+    first_index = 0
     try:
-        for fields in filter(None, csv.reader(lines())):
-            yield fields, ran_out
+        header = next(filter(None, rows), None)
+        if header is None:
+            raise Unreadable(NO_HEADER)
+        for fault, records in _runs(rows, len(header)):
+            yield {"fault": fault, "header": header, "first_index": first_index, "records": records}
+            first_index += len(records)
     except UnicodeDecodeError as error:
         raise Unreadable(INVALID_UTF8) from error
     except csv.Error as error:
         raise Unreadable(UNCLOSED_QUOTE) from error
+    if first_index == 0:
+        yield {"fault": None, "header": header, "first_index": 0, "records": []}
+
+
+def _runs(rows: Iterator[list[str]], width: int) -> Iterator[tuple[str | None, list[list[str]]]]:
+    """The records after a header, in runs of bounded length that have one fault or none."""
+    some = list(islice(rows, _BLOCK_RECORDS))
+    if not some:
+        raise Unreadable(UNCLOSED_QUOTE)
+    while some:
+        following = list(islice(rows, _BLOCK_RECORDS))
+        left_open = None if following else some.pop()
+        records = list(filter(None, some))
+        if max(map(len, records), default=0) > width:
+            for is_too_wide, run in groupby(records, lambda fields: len(fields) > width):
+                yield SURPLUS_FIELDS if is_too_wide else None, list(run)
+        elif records:
+            yield None, records
+        if left_open:
+            yield UNCLOSED_QUOTE, [left_open]
+        some = following
 
 
 def whole_or_fault(read: Callable[[], Iterator[dict]], is_large: bool) -> Iterator[dict]:
@@ -94,19 +94,30 @@ def whole_or_fault(read: Callable[[], Iterator[dict]], is_large: bool) -> Iterat
         return iter([{"fault": str(fault)}])
 
 
-def bind_records(blocks: DataFrame, columns: Sequence[str], further: Column | None = None) -> DataFrame:
+def up_to_fault(read: Callable[[], Iterator[dict]]) -> Iterator[dict]:
+    """The blocks of a file as far as it can be read, and then its fault, if it has one."""
+    try:
+        yield from read()
+    except Unreadable as fault:
+        yield {"fault": str(fault)}
+
+
+def bind_records(
+    blocks: DataFrame, columns: Sequence[str] | Mapping[str, str], further: Column | None = None
+) -> DataFrame:
     """One row per record, with its zero-based ``index`` in its file and the named columns as text.
 
-    Absent fields and null tokens are null; of a repeated header name the first counts. The names
-    in the array ``further`` are gathered in a map column of that name. A block without records
-    leaves one row with a null ``index``, so that faults and header-only files stay visible.
+    ``columns`` may map the names to give them to their names in the headers. Absent fields and null
+    tokens are null; of a repeated header name the first counts. The names in the array ``further``
+    are gathered in a map column of that name. A block without records leaves one row with a null
+    ``index``, so that faults and header-only files stay visible.
     """
+    header_names = columns.values() if isinstance(columns, Mapping) else columns
     carried = [name for name in blocks.columns if name not in ("header", "first_index", "records")]
-    places = {f"_{name}_at": F.array_position("header", name) - 1 for name in columns}
-    bound = [_field(F.col(f"_{name}_at")).alias(name) for name in columns]
+    places = {f"_at_{number}": _place(name) for number, name in enumerate(header_names)}
+    bound = [_field(F.col(place)).alias(name) for place, name in zip(places, columns, strict=True)]
     if further is not None:
-        places["_further"] = further
-        places["_further_at"] = F.transform(further, lambda name: F.array_position("header", name) - 1)
+        places |= {"_further": further, "_further_at": F.transform(further, _place)}
         bound.append(F.map_from_arrays("_further", F.transform("_further_at", _field)).alias("further"))
     return (
         blocks.withColumns(places)
@@ -115,6 +126,39 @@ def bind_records(blocks: DataFrame, columns: Sequence[str], further: Column | No
     )
 
 
+def well_formed_records(blocks: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
+    """The usable records, with their ``index`` and the named columns as text."""
+    return bind_records(blocks.where(F.isnull("fault") & (F.size("records") > 0)).drop("fault"), columns)
+
+
+def malformed_records(blocks: DataFrame) -> DataFrame:
+    """The records to quarantine, with their ``reason``, ``index``, ``header`` and ``fields``.
+
+    A file that cannot be read at all has one row, without fields. An empty file has none.
+    """
+    return (
+        blocks.where(F.col("fault") != NO_HEADER)
+        .select("*", F.posexplode_outer("records").alias("_offset", "fields"))
+        .withColumn("first_index", F.col("first_index") + F.col("_offset"))
+        .drop("records", "_offset")
+        .withColumnsRenamed({"fault": "reason", "first_index": "index"})
+    )
+
+
+def field_values(blocks: DataFrame) -> DataFrame:
+    """Every field as a row: its ``dataset``, its column's ``name`` and its ``value``. No column is left out."""
+    return (
+        blocks.withColumn("name", F.explode(F.array_distinct("header")))
+        .withColumn("_at", _place(F.col("name")))
+        .withColumn("_fields", F.explode_outer("records"))
+        .select("dataset", "name", _field(F.col("_at")).alias("value"))
+    )
+
+
+def _place(header_name: Column | str) -> Column:
+    return F.array_position("header", header_name).cast("int") - 1
+
+
 def _field(place: Column) -> Column:
-    value = F.get("_fields", place.cast("int"))
+    value = F.get("_fields", place)
     return F.when(~value.isin(*NULL_TOKENS), value)

@@ -1,6 +1,6 @@
 """Reading loose CSV files by column name. A malformed record is set aside; the rest of its file is kept."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from openslip.datasets import datasets_of
-from openslip.sources.csv_blocks import (
-    BLOCK_COLUMNS,
-    NO_HEADER,
-    bind_records,
-    large_csv_bytes,
-    parse_blocks,
-    whole_or_fault,
-)
+from openslip.sources.csv_blocks import BLOCK_COLUMNS, large_csv_bytes, parse_blocks, whole_or_fault
 from openslip.sources.files import expand_rows, number_files, open_file, read_files
 
 
@@ -45,24 +38,6 @@ def read_file_blocks(files: DataFrame) -> DataFrame:
     return small.union(large.repartition("path", "first_index")).withColumn("dataset", F.explode(datasets))
 
 
-def well_formed_records(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The usable records, with their ``index`` and the named columns as text."""
-    return bind_records(blocks.where(F.isnull("fault") & (F.size("records") > 0)).drop("fault"), columns)
-
-
-def malformed_records(blocks: DataFrame) -> DataFrame:
-    """The records to quarantine, with their ``reason``, ``index``, ``header`` and ``fields``.
-
-    A file that cannot be read at all has one row, without fields. An empty file has none.
-    """
-    return (
-        blocks.where(F.col("fault") != NO_HEADER)
-        .withColumn("fields", F.get("records", 0))
-        .drop("records")
-        .withColumnsRenamed({"fault": "reason", "first_index": "index"})
-    )
-
-
 def _file_blocks(file: dict, large: bool) -> Iterator[dict]:
     def read() -> Iterator[dict]:
         with open_file(file["content"], file.get("uri")) as stream:

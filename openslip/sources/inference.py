@@ -11,10 +11,14 @@ from openslip.functions.columns import quoted
 
 MAX_COLUMNS = 4096
 
-_INTEGER = r"^[+-]?\d++\z"
+_INTEGER = r"^[+-]?\d+\z"
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _BOOLEAN = r"(?i)^(?:true|false)\z"
 
+# Each kind of value sets one bit, and the bits that a column's values set together decide its type.
+_IS_INTEGER, _IS_DECIMAL, _IS_BOOLEAN, _IS_TEXT = 1, 2, 4, 8
+_TYPES = {_IS_INTEGER: "bigint", _IS_DECIMAL: "double", _IS_INTEGER | _IS_DECIMAL: "double", _IS_BOOLEAN: "boolean"}
+
 
 @dataclass(frozen=True)
 class InferredColumn:
@@ -24,42 +28,37 @@ class InferredColumn:
     stored_name: str
     data_type: str
 
-    def typed(self) -> Column:
-        """The column, taken from the records' ``further`` map."""
-        return F.try_element_at("further", F.lit(self.header_name)).cast(self.data_type).alias(self.stored_name)
+    def typed(self, text: Column) -> Column:
+        """The column under its stored name, converted from its text."""
+        return text.cast(self.data_type).alias(self.stored_name)
 
     def stored(self) -> Column:
-        """The column in a table that was written with ``typed``."""
+        """The column in a frame that has it under its stored name."""
         return F.col(quoted(self.stored_name))
 
 
-def infer_columns(records: DataFrame, text_columns: Collection[str] = ()) -> dict[str, dict[str, str]]:
-    """For each ``dataset`` among the records, the type of each key of their ``further`` maps.
+def infer_columns(fields: DataFrame, text_columns: Collection[str] = ()) -> dict[str, dict[str, str]]:
+    """From rows of ``dataset``, column ``name`` and text ``value``: the type of each column of each dataset.
 
     It is the first of bigint, double and boolean that fits every non-null value, else string.
     """
     value = F.col("value")
-    data_type = (
-        F.when(F.col("name").isin(*text_columns), "string")
-        .when(F.every(F.when(value.isNotNull(), value.rlike(_INTEGER) & value.try_cast("long").isNotNull())), "bigint")
-        .when(F.every(value.rlike(_DECIMAL)), "double")
-        .when(F.every(value.rlike(_BOOLEAN)), "boolean")
-        .otherwise("string")
-    )
-    found = (
-        records.where(F.isnotnull("dataset"))
-        .select("dataset", F.explode_outer("further").alias("name", "value"))
-        .groupBy("dataset", "name")
-        .agg(data_type.alias("data_type"))
-        .orderBy("dataset", "name")
-        .take(MAX_COLUMNS + 1)
+    kind = (
+        F.when(value.isNull(), 0)
+        .when(F.col("name").isin(*text_columns), _IS_TEXT)
+        .when(value.rlike(_INTEGER) & value.try_cast("long").isNotNull(), _IS_INTEGER)
+        .when(value.rlike(_DECIMAL), _IS_DECIMAL)
+        .when(value.rlike(_BOOLEAN), _IS_BOOLEAN)
+        .otherwise(_IS_TEXT)
     )
+    found = fields.groupBy("dataset", "name").agg(F.bit_or(kind)).orderBy("dataset", "name").take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise DeliveryError(f"The headers name more than {MAX_COLUMNS} columns. Do some files lack a header?")
-    return {
-        dataset: {row.name: row.data_type for row in found if row.dataset == dataset and row.name is not None}
-        for dataset in {row.dataset for row in found}
-    }
+    types = {dataset: {} for dataset, _, _ in found}
+    for dataset, name, kinds in found:
+        if name is not None:
+            types[dataset][name] = _TYPES.get(kinds, "string")
+    return types
 
 
 def name_columns(types: dict[str, str], reserved: Iterable[str]) -> list[InferredColumn]:

@@ -12,12 +12,12 @@ from openslip.loading.cleaning import bad_dates, clean_dates, rate_dates, usable
 from openslip.loading.delivery import REFUSED, unpacked
 from openslip.loading.merging import VersionedTable
 from openslip.operators.frames import cached, union_by_name
-from openslip.operators.joins import join_groups
 from openslip.operators.versions import latest_versions
 from openslip.session import side_by_side
-from openslip.sinks.incremental import BatchLog, UpsertTable
+from openslip.sinks.incremental import BatchLog, KeyedLog, RunningTotals, UpsertTable
 from openslip.sinks.namespace import Namespace
-from openslip.sources.csv_files import bodies_as_files, malformed_records, read_file_blocks, well_formed_records
+from openslip.sources.csv_blocks import malformed_records, well_formed_records
+from openslip.sources.csv_files import bodies_as_files, read_file_blocks
 from openslip.streaming.runner import start_job
 
 DISTINCT_OPENS = "distinct_opens"
@@ -37,7 +37,7 @@ def load_archives(archives: DataFrame, namespace: Namespace, every: str | None =
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         def merge(dataset: Dataset) -> None:
-            tables[dataset].merge(delivery.versions(dataset), batch_id, ARCHIVE_ORIGIN)
+            tables[dataset].merge(delivery.versions(dataset), delivery.ids(dataset), batch_id, ARCHIVE_ORIGIN)
 
         with unpacked(batch) as delivery:
             quarantine = partial(BatchLog(namespace, REFUSED).write, delivery.refused, batch_id)
@@ -55,16 +55,16 @@ def upsert_receipts(raw_receipts: DataFrame, namespace: Namespace, every: str |
     quarantine = BatchLog(namespace, f"{RECEIPTS.name}_quarantine")
     combine = partial(latest_versions, tie_break=FILE_ORIGIN, versions=F.sum("versions"))
 
-    def apply(rated: DataFrame, batch_id: int) -> None:
-        with cached(rated) as rated:
-            newest = RECEIPTS.clean_values(latest_versions(usable_dates(rated), FILE_ORIGIN, versions=F.count("*")))
-            side_by_side(
-                rated.sparkSession,
-                partial(quarantine.write, bad_dates(rated), batch_id),
-                partial(current.merge, newest, batch_id, combine),
-            )
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rated = rate_dates(batch)
+        arrivals = RECEIPTS.clean_values(usable_dates(rated)).withColumn("versions", F.lit(1).cast("long"))
+        side_by_side(
+            batch.sparkSession,
+            partial(quarantine.write, bad_dates(rated), batch_id),
+            partial(current.merge, arrivals, batch_id, combine, keys=batch),
+        )
 
-    return start_job(rate_dates(raw_receipts), namespace, "upsert_receipts", apply, every)
+    return start_job(raw_receipts, namespace, "upsert_receipts", apply, every)
 
 
 def append_distinct_opens(files: DataFrame, namespace: Namespace, every: str | None = None) -> StreamingQuery:
@@ -73,22 +73,18 @@ def append_distinct_opens(files: DataFrame, namespace: Namespace, every: str | N
     Malformed records and those with a bad date go to ``distinct_opens_quarantine``.
     """
     identity = ["id", "receipt_id", "date"]
-    opens = BatchLog(namespace, DISTINCT_OPENS)
-    opens.create("id string, receipt_id string, date timestamp_ntz")
+    opens = KeyedLog(namespace, DISTINCT_OPENS, identity)
+    no_opens = namespace.spark.createDataFrame([], "id string, receipt_id string, date timestamp_ntz")
+    opens.create(opens.in_buckets(no_opens))
     quarantine = BatchLog(namespace, f"{DISTINCT_OPENS}_quarantine")
 
-    def append_unseen(rated: DataFrame, batch_id: int) -> None:
-        with cached(usable_dates(rated).select(identity).distinct()) as arrived:
-            seen = opens.earlier_rows(arrived, identity, batch_id).select(identity)
-            opens.write(join_groups(arrived, seen, identity, "anti"), batch_id)
-
     def apply(blocks: DataFrame, batch_id: int) -> None:
         with cached(blocks) as blocks:
             rated = rate_dates(well_formed_records(blocks, identity))
             side_by_side(
                 blocks.sparkSession,
                 partial(quarantine.write, union_by_name(malformed_records(blocks), bad_dates(rated)), batch_id),
-                partial(append_unseen, rated, batch_id),
+                partial(opens.append_new_keys, usable_dates(rated), batch_id),
             )
 
     open_blocks = read_file_blocks(files.where(OPENS.claims("path"))).where(F.col("dataset") == OPENS.name)
@@ -101,7 +97,7 @@ def monitor_lateness(csv_files: DataFrame, namespace: Namespace, every: str | No
     A record is late if its file was delivered more than a day after the record's date.
     """
     day = ["dataset", "day"]
-    daily = UpsertTable(namespace, DAILY_LATENESS, day)
+    daily = RunningTotals(namespace, DAILY_LATENESS)
     late = BatchLog(namespace, LATE_RECORDS)
     is_late = F.col("lag_seconds") > LATE_AFTER_SECONDS
 
@@ -113,16 +109,18 @@ def monitor_lateness(csv_files: DataFrame, namespace: Namespace, every: str | No
         )
 
     def apply(records: DataFrame, batch_id: int) -> None:
-        with cached(records) as records:
-            figures = records.groupBy("dataset", day_of("date").alias("day")).agg(
-                F.count_if(~is_late).alias("on_time"),
-                F.count_if(is_late).alias("late"),
-                F.max("lag_seconds").alias("max_lag_seconds"),
-            )
+        # Each late record is a group of its own, so one small result serves both tables.
+        late_record = F.when(is_late, F.struct(*records.columns)).alias("record")
+        tallied = records.groupBy("dataset", day_of("date").alias("day"), late_record).agg(
+            F.count_if(~is_late).alias("on_time"),
+            F.count_if(is_late).alias("late"),
+            F.max("lag_seconds").alias("max_lag_seconds"),
+        )
+        with cached(tallied) as tallied:
             side_by_side(
                 records.sparkSession,
-                partial(late.write, records.where(is_late), batch_id),
-                partial(daily.merge, figures, batch_id, combine),
+                partial(late.write, tallied.where("late > 0").select("record.*"), batch_id),
+                partial(daily.add, tallied.drop("record"), batch_id, combine),
             )
 
     lagged = (

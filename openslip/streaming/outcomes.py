@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from openslip.analytics.activity import is_timely
 from openslip.functions.columns import total
 from openslip.operators.frames import cached, stack, union_by_name
-from openslip.operators.joins import salted_join
+from openslip.operators.joins import narrow_to_batch, salted_join
 from openslip.session import side_by_side
 from openslip.sinks.incremental import BatchLog, UpsertTable
 from openslip.sinks.namespace import Namespace
@@ -34,21 +34,19 @@ def track_receipt_outcomes(
     early = BatchLog(namespace, EARLY_OPENS)
 
     def apply(events: DataFrame, batch_id: int) -> None:
-        with cached(events) as events:
-            new_receipts, new_opens = events.where("event = 'receipt'"), events.where("event = 'open'")
-            stored, waited = side_by_side(
+        new_receipts = events.where("event = 'receipt'").select(*_RECEIPT, F.lit(True).alias("receipt_is_new"))
+        candidates = events.where("event = 'open'").select(*_OPEN, F.lit(True).alias("open_is_new"))
+        if batch_id > 0:
+            waiting = narrow_to_batch(early.before(batch_id).select(_OPEN), new_receipts, "receipt_id")
+            candidates = union_by_name(candidates, waiting)
+        with cached(union_by_name(new_receipts, outcomes.stored_for(events, batch_id))) as known:
+            details = known.select(*_RECEIPT, "receipt_is_new")
+            matched = salted_join(candidates, details, ["receipt_id"], spread_by=["open_id"], how="left")
+            side_by_side(
                 events.sparkSession,
-                partial(outcomes.stored_for, events, batch_id),
-                partial(early.earlier_rows, new_receipts, ["receipt_id"], batch_id),
+                partial(early.write, matched.where("open_is_new AND sent_at IS NULL").select(_OPEN), batch_id),
+                partial(outcomes.upsert, _outcomes(known, matched.where("open_is_new OR receipt_is_new")), batch_id),
             )
-            with cached(union_by_name(stored, new_receipts.select(_RECEIPT))) as known:
-                to_match = new_opens.select(_OPEN).union(waited.select(_OPEN))
-                matched = salted_join(to_match, known.select(_RECEIPT), ["receipt_id"], ["open_id"], "left")
-                side_by_side(
-                    events.sparkSession,
-                    partial(early.write, matched.where(F.isnull("sent_at")).select(_OPEN), batch_id),
-                    partial(outcomes.upsert, _outcomes(known, matched), batch_id),
-                )
 
     sides = {
         "receipt": receipts.selectExpr("id AS receipt_id", "brand_id", "date AS sent_at"),

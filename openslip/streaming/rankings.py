@@ -1,7 +1,5 @@
 """Streaming jobs that keep counts of opens per brand and per domain, against a fixed table of receipts."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,13 +8,11 @@ from openslip.analytics.engagement import with_email_domain
 from openslip.datasets import FILE_ORIGIN, OPENS, RECEIPTS
 from openslip.functions.timestamps import start_of_hour
 from openslip.loading.cleaning import clean_dates
-from openslip.loading.merging import moved_opens, winning_rows
+from openslip.loading.merging import net_moves, open_moves, winning_rows
 from openslip.loading.raw_load import latest_records
 from openslip.operators.frames import cached
-from openslip.operators.joins import rows_sharing_keys
-from openslip.operators.versions import latest_versions
-from openslip.session import side_by_side
-from openslip.sinks.incremental import DELETED, UpsertTable
+from openslip.operators.joins import narrow_to_batch
+from openslip.sinks.incremental import RunningTotals, UpsertTable
 from openslip.sinks.namespace import Namespace
 from openslip.streaming.runner import start_job
 
@@ -36,12 +32,12 @@ def count_hourly_brand_opens(
         )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        per_receipt = batch.groupBy(F.col("receipt_id").alias("id"), start_of_hour("date").alias("hour_start")).agg(
+        per_receipt = batch.groupBy("receipt_id", start_of_hour("date").alias("hour_start")).agg(
             F.count("*").alias("open_count"), F.max("date").alias("last_opened_at")
         )
-        with cached(per_receipt) as per_receipt:
-            brands = rows_sharing_keys(receipts.select("id", "brand_id"), per_receipt, ["id"])
-            hourly.merge(combine(per_receipt.join(brands, "id")), batch_id, combine)
+        brands = narrow_to_batch(receipts.selectExpr("id AS receipt_id", "brand_id"), batch, "receipt_id")
+        with cached(combine(per_receipt.join(brands, "receipt_id"))) as counts:
+            hourly.merge(counts, batch_id, combine)
 
     return start_job(opens.select("receipt_id", "date").dropna(), namespace, "hourly_brand_opens", apply, every)
 
@@ -61,28 +57,18 @@ def rank_domains(
     one's count is taken back, from another domain if need be. A domain that falls to 0 is removed.
     """
     current = UpsertTable(namespace, OPENS.name, ["id"])
-    ranking = UpsertTable(namespace, DOMAIN_RANKING, ["email_domain"])
+    ranking = RunningTotals(namespace, DOMAIN_RANKING)
     by_receipt = domains.selectExpr("id AS receipt_id", "email_domain")
 
     def combine(counts: DataFrame) -> DataFrame:
-        open_count = F.sum("open_count")
-        return counts.groupBy("email_domain").agg(open_count.alias("open_count"), (open_count == 0).alias(DELETED))
-
-    def recount(winners: DataFrame, batch_id: int) -> None:
-        with cached(moved_opens(winners)) as moved:
-            changes = moved.join(rows_sharing_keys(by_receipt, moved, ["receipt_id"]), "receipt_id")
-            ranking.merge(combine(changes.withColumnRenamed("change", "open_count")), batch_id, combine)
+        return counts.groupBy("email_domain").agg(F.sum("open_count").alias("open_count")).where("open_count > 0")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with (
-            cached(latest_versions(batch, FILE_ORIGIN)) as latest,
-            cached(winning_rows(latest, current.stored_for(latest, batch_id), FILE_ORIGIN)) as winners,
-        ):
-            side_by_side(
-                batch.sparkSession,
-                partial(current.upsert, winners.drop("replaced"), batch_id),
-                partial(recount, winners, batch_id),
-            )
-
-    versions = clean_dates(raw_opens.select("id", "receipt_id", "date", *FILE_ORIGIN))
+        stored = current.stored_for(batch, batch_id).drop("replaced")
+        current.upsert(winning_rows(clean_dates(batch), stored, FILE_ORIGIN, "receipt_id"), batch_id)
+        moves = open_moves(current.changed_in(batch_id))
+        changes = net_moves(moves).join(narrow_to_batch(by_receipt, moves, "receipt_id"), "receipt_id")
+        ranking.add(changes.selectExpr("email_domain", "change AS open_count"), batch_id, combine)
+
+    versions = raw_opens.select("id", "receipt_id", "date", *FILE_ORIGIN)
     return start_job(versions, namespace, "rank_domains", apply, every)

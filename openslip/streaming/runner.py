@@ -1,18 +1,13 @@
-"""Starting a streaming job, and replaying stored tables through one."""
+"""Starting a streaming job, and watching a folder of Parquet files for it."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from openslip.sinks.files import export_csv_files
 from openslip.sinks.namespace import Namespace
-from openslip.sources.files import MAX_BATCH_BYTES, watch_files
-from openslip.workspace import Scratch
-
-REPLAY_DELIVERIES = 3
+from openslip.sources.files import MAX_BATCH_BYTES
 
 
 def start_job(
@@ -35,36 +30,6 @@ def start_job(
 def watch_table(
     spark: SparkSession, folder: str, schema: StructType | str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """A stream of the Parquet files that land in a folder."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(folder)
-
-
-def replay(job: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = REPLAY_DELIVERIES) -> None:
-    """Feed whole tables to a job, one stream each, in several deliveries that ignore all time order.
-
-    The job is stopped after each delivery and resumed for the next, as a scheduled job would be.
-    """
-    spark = tables[0].sparkSession
-    with Scratch(spark, "landing") as scratch:
-        landings = {scratch.new_path(): table for table in tables}
-        for number in range(deliveries):
-            for folder, table in landings.items():
-                _delivery(table, number, deliveries).write.parquet(folder, mode="append")
-            job(*[watch_table(spark, folder, table.schema) for folder, table in landings.items()]).awaitTermination()
-
-
-def replay_as_files(
-    job: Callable[[DataFrame], StreamingQuery], csv_files: DataFrame, deliveries: int = REPLAY_DELIVERIES
-) -> None:
-    """Like ``replay``, but the bodies land as CSV files, and the job gets a stream of file rows."""
-    spark = csv_files.sparkSession
-    with Scratch(spark, "landing") as scratch:
-        folder = scratch.new_path()
-        for number in range(deliveries):
-            export_csv_files(_delivery(csv_files, number, deliveries), folder)
-            job(watch_files(spark, folder)).awaitTermination()
-
-
-def _delivery(table: DataFrame, number: int, deliveries: int) -> DataFrame:
-    """One of so many parts of a table. Every row is in exactly one."""
-    return table.where(F.pmod(F.xxhash64(*table.columns), deliveries) == number)
+    """A stream of the Parquet files that land in a folder or below it."""
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=max_batch_bytes, recursiveFileLookup=True)
+    return reader.parquet(folder)

@@ -1,12 +1,11 @@
 """Reading sessions: bursts of opens of one receipt, with no pause longer than 30 minutes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from openslip.functions.timestamps import seconds_between, time_slot
-from openslip.operators.frames import cached, stack, union_by_name
-from openslip.sinks.incremental import DELETED, UpsertTable
+from openslip.functions.timestamps import seconds, time_slot
+from openslip.sinks.incremental import UpsertTable
 from openslip.sinks.namespace import Namespace
 from openslip.streaming.runner import start_job
 
@@ -20,38 +19,29 @@ def track_open_sessions(opens: DataFrame, namespace: Namespace, every: str | Non
     Opens within one half-hour slot always share a session, so they are first reduced to one row.
     That leaves at most 48 rows per receipt and day to sort, however often a probe opens it.
     """
-    sessions = UpsertTable(namespace, OPEN_SESSIONS, ["receipt_id", "session_start"])
+    sessions = UpsertTable(namespace, OPEN_SESSIONS, ["receipt_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        bursts = batch.groupBy("receipt_id", time_slot("date", MAX_PAUSE_SECONDS).alias("slot")).agg(
-            F.min("date").alias("session_start"), F.max("date").alias("session_end"), F.count("*").alias("open_count")
-        )
-        with cached(bursts.drop("slot")) as arrived:
-            stored = sessions.stored_for(arrived, batch_id, ["receipt_id"])
-            sessions.upsert(_changed_sessions(stored, arrived), batch_id)
+        single = batch.selectExpr("receipt_id", "date AS session_start", "date AS session_end", "1L AS open_count")
+        bursts = _united(single, time_slot("session_start", MAX_PAUSE_SECONDS))
+        sessions.merge(bursts, batch_id, _joined_across_pauses, keys=batch)
 
     return start_job(opens.select("receipt_id", "date").dropna(), namespace, "open_sessions", apply, every)
 
 
-def _changed_sessions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The sessions that new bursts form or alter, and the removal of stored ones that they swallow."""
-    in_order = Window.partitionBy("receipt_id").orderBy("session_start", "origin")
+def _joined_across_pauses(pieces: DataFrame) -> DataFrame:
+    """The sessions that stored sessions and new bursts make up together."""
+    in_order = Window.partitionBy("receipt_id").orderBy("session_start")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = seconds_between(reached, "session_start") <= MAX_PAUSE_SECONDS
-    pieces = (
-        stack("origin", {"stored": stored, "arrived": arrived})
-        .withColumn("fresh_start", F.when(continues, None).otherwise(F.col("session_start")))
-        .withColumn("joint_start", F.max("fresh_start").over(in_order))
-    )
-    changed = (
-        pieces.groupBy("receipt_id", "joint_start")
-        .agg(
-            F.max("session_end").alias("session_end"),
-            F.sum("open_count").alias("open_count"),
-            F.some(F.col("origin") == "arrived").alias("is_changed"),
-        )
-        .where("is_changed")
-        .selectExpr("receipt_id", "joint_start AS session_start", "session_end", "open_count", f"false AS {DELETED}")
+    continues = F.col("session_start") <= reached + seconds(MAX_PAUSE_SECONDS)
+    marked = pieces.withColumn("fresh_start", F.when(continues, None).otherwise(F.col("session_start")))
+    return _united(marked.withColumn("session", F.max("fresh_start").over(in_order)), F.col("session"))
+
+
+def _united(pieces: DataFrame, group: Column) -> DataFrame:
+    united = pieces.groupBy("receipt_id", group.alias("group")).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("open_count").alias("open_count"),
     )
-    swallowed = pieces.where("origin = 'stored' AND session_start != joint_start")
-    return union_by_name(changed, swallowed.select(*arrived.columns, F.lit(True).alias(DELETED)))
+    return united.drop("group")

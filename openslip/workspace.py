@@ -46,6 +46,19 @@ def as_plain_path(spark: SparkSession, location: str) -> str:
     return plain if as_uri(spark, plain) == as_uri(spark, location) else location
 
 
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder unless it exists, and return its location."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    return location
+
+
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    """The names of the folders directly inside a location, in order."""
+    file_system, path = _resolve(spark, location)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory())
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -72,6 +85,13 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
+    def rename(self, source: str, target: str) -> None:
+        """Give something inside the folder another path inside it."""
+        file_system, path = _resolve(self._spark, source)
+        is_own = all(location.startswith(f"{self._folder}/") for location in (source, target))
+        if not (is_own and file_system.rename(path, _resolve(self._spark, target)[1])):
+            raise OSError(f"{source} cannot be renamed to {target}.")
+
     def __enter__(self) -> Self:
         return self
 

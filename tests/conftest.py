@@ -14,10 +14,10 @@ from tests.support.compare import STRAINED
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A local session in a zone with daylight saving, on which no result may depend."""
+    """A local session that retries tasks, in a zone with daylight saving, on which no result may depend."""
     home = tmp_path_factory.mktemp("spark")
     session = start_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",

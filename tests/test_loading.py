@@ -12,11 +12,12 @@ from openslip.loading import inspection
 from openslip.loading.archive_load import PROGRESS, load_archives, load_from_location
 from openslip.loading.delivery import REFUSED, validate_archives
 from openslip.loading.raw_load import load_records, load_with_rejects
-from openslip.plans import scans
+from openslip.plans import engagement, scans
 from openslip.sinks.database import Database
 from openslip.sinks.files import export_archives
 from openslip.sinks.namespace import Namespace
-from openslip.sinks.store import event_tables
+from openslip.sinks.store import event_tables, read_versions
+from openslip.sinks.upkeep import unused_folders
 from openslip.sources.archives import read_archives
 from openslip.sources.tables import SCHEMAS, read_table
 from tests.support import answers_by_hand
@@ -75,6 +76,13 @@ def test_rankings_come_most_opened_first(spark, odd_dir):
         assert counts == sorted(counts, reverse=True)
 
 
+def test_the_report_takes_its_tables_from_the_settings(spark, configure, namespace, empty_dir):
+    load_archives(archives_of(spark, SMALL_DELIVERY), namespace)
+    tables = {"receipts": RECEIPTS.name, "opens": OPENS.name}
+    configure({f"spark.openslip.report.{role}": f"{namespace.name}.{name}" for role, name in tables.items()})
+    assert_same_rows(engagement.engagement_report(spark, empty_dir), SMALL_ANSWERS)
+
+
 def test_further_columns_of_any_name_are_carried_in_their_types(spark, namespace):
     refused = {"receipt_events.csv": "id,lost\n1,2\n"}
     load_archives(archives_of(spark, WITHOUT_REPEATS | {"receipt_events.csv": AWKWARD_RECEIPTS}, refused), namespace)
@@ -128,7 +136,7 @@ def test_a_scan_fails_if_a_dataset_has_no_member(spark, namespace):
 
 def test_a_restart_finishes_only_what_is_left(spark, namespace):
     archives = archives_of(spark, SMALL_DELIVERY)
-    with crash_before(Namespace, "replace", lambda _, name, rows: name == RECEIPTS.history_name):
+    with crash_before(Namespace, "attach", lambda _, name, *files: name == RECEIPTS.history_name):
         load_archives(archives, namespace, load_id="march")
     assert rows_of(namespace.table(PROGRESS)) == [("march", "open_events", False)]
     open_files = namespace.table(OPENS.name).inputFiles()
@@ -141,7 +149,7 @@ def test_a_restart_finishes_only_what_is_left(spark, namespace):
     assert load_archives(archives, namespace, load_id="march").complete
     assert namespace.table(RECEIPTS.name).inputFiles() == receipt_files
 
-    with crash_before(Namespace, "replace", lambda _, name, rows: name.endswith("historical")):
+    with crash_before(Namespace, "attach", lambda _, name, *files: name.endswith("historical")):
         load_archives(archives, namespace, load_id="april")
     assert rows_of(namespace.table(PROGRESS)) == [("april", "", False)]
 
@@ -212,6 +220,30 @@ def test_rows_inserted_twice_never_reach_a_database_table(spark, monkeypatch):
     assert database.table("numbers").count() == 3
 
 
+def test_a_database_gets_both_tables_of_a_dataset_or_neither(spark):
+    database = Database.from_settings(spark)
+    database.replace_versions(OPENS, spark.range(3).selectExpr("7 AS id", "id AS row_num"))
+    with crash_before(Database, "_stage", lambda _, name, rows: name == OPENS.history_name):
+        database.replace_versions(OPENS, spark.range(1).selectExpr("8 AS id", "id AS row_num"))
+    assert_same_rows(read_versions(OPENS, database), [(7, 0), (7, 1), (7, 2)])
+
+
+def test_a_failed_write_leaves_the_old_table_and_an_unused_folder(spark, tmp_path):
+    namespace = Namespace(spark, "kept", str(tmp_path / "with blanks, 100%"))
+    first = namespace.replace("numbers", spark.range(2))
+    second = namespace.replace("numbers", first.union(first))
+    with pytest.raises(Exception, match="made-up failure"):
+        namespace.replace("numbers", spark.range(9).where("raise_error('made-up failure') IS NULL"))
+    assert (first.count(), namespace.table("numbers").count()) == (2, 4)
+
+    def version(path: str) -> str:
+        return next(part for part in path.split("/") if part.startswith("version_"))
+
+    unused = set(map(version, unused_folders(namespace)))
+    assert len(unused) == 2
+    assert version(first.inputFiles()[0]) in unused and version(second.inputFiles()[0]) not in unused
+
+
 def test_names_cannot_carry_sql(spark):
     with pytest.raises(SettingsError):
         Namespace(spark, "a`; DROP TABLE b")

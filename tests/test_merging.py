@@ -1,5 +1,6 @@
 """Tables that are updated in place: what they rewrite, and that repeats and crashes do no harm."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -9,9 +10,11 @@ from openslip.errors import PublishError
 from openslip.loading.brand_totals import BrandTotals
 from openslip.loading.daily_opens import DailyOpens
 from openslip.loading.merging import MergeTarget
-from openslip.sinks.incremental import BatchLog, UpsertTable
+from openslip.sinks.incremental import BUCKETS_SETTING, BatchLog, RunningTotals, UpsertTable
+from openslip.sinks.partitioned import PartitionedTable
+from openslip.sinks.upkeep import unused_folders
 from openslip.sources.tables import SCHEMAS
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, physical_plan, rows_of
 from tests.support.crashes import crash_before
 
 
@@ -46,18 +49,44 @@ def raw_opens(spark):
     return spark.createDataFrame([(*row, None, "a.csv", row[0]) for row in rows], SCHEMAS["raw_opens"])
 
 
-def test_upserts_and_deletes_across_snapshots_and_repeated_batches(spark, namespace):
+def test_upserts_across_snapshots_and_repeated_batches(spark, namespace):
+    def pairs(groups: dict) -> list[tuple]:
+        return [(key, letter) for key, letters in groups.items() for letter in letters]
+
     table, expected = UpsertTable(namespace, "pairs", ["key"], snapshot_every=2), {}
-    batches = [{1: "a", None: "b", 2: "c"}, {1: None, None: "d"}, {3: "e", 2: None}, {}, {1: "f"}]
+    batches = [{1: "ab", None: "b", 2: "c"}, {1: "x", None: "dd"}, {3: "e", 2: "yz"}, {}, {1: "f"}]
     for batch_id, batch in enumerate(batches):
-        rows = spark.createDataFrame(list(batch.items()), "key int, value string")
+        rows = spark.createDataFrame(pairs(batch), "key int, value string")
         for _ in range(2):
-            assert dict(rows_of(table.stored_for(rows, batch_id))) == {k: expected[k] for k in batch if k in expected}
-            table.upsert(rows.selectExpr("*", "value IS NULL AS _deleted"), batch_id)
-        expected = {key: value for key, value in (expected | batch).items() if value}
-        assert_same_rows(table.read(), expected.items())
-    assert_same_rows(table.changes.read().where("batch_id = 4").select("key", "value"), expected.items())
-    assert_same_rows(table.as_of(1), [(None, "d", 1), (2, "c", 0)])
+            assert_same_rows(table.stored_for(rows, batch_id), pairs({k: expected[k] for k in batch if k in expected}))
+            table.upsert(rows, batch_id)
+        expected |= batch
+        assert_same_rows(table.read(), pairs(expected))
+    assert_same_rows(table.changes.batch(4).select("key", "value"), pairs(expected))
+    assert_same_rows(table.changed_in(4), [(1, "f")])
+    assert_same_rows(table.as_of(3).where("key IN (1, 3)"), [(1, "x", 1), (3, "e", 2)])
+    assert table.changes.partitions() == ["2", "3", "4"]
+    assert len(unused_folders(namespace)) == len(batches) + 2
+
+
+def test_a_keyed_table_is_never_shuffled_whatever_the_size_of_the_batch(spark, configure, strained, namespace):
+    table, rows = UpsertTable(namespace, "pairs", ["key"]), spark.range(100).selectExpr("nullif(id, 0) AS key", "id")
+    for batch_id in range(2):
+        table.upsert(rows, batch_id)
+    configure({"spark.sql.shuffle.partitions": 3 * table.changes.buckets, BUCKETS_SETTING: 1})
+    table = UpsertTable(namespace, "pairs", ["key"])
+    assert "Exchange" not in physical_plan(table.read())
+    found = table.stored_for(rows, 2)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", physical_plan(found))
+    assert shuffled and all(re.fullmatch(r"_key#\d+", columns) for columns in shuffled)
+    assert_same_rows(found, rows)
+
+
+def test_running_totals_count_a_repeated_batch_once(spark, namespace):
+    totals = RunningTotals(namespace, "totals")
+    for batch_id in (0, 0, 1, 2, 2):
+        totals.add(spark.range(batch_id + 2), batch_id, lambda rows: rows.selectExpr("sum(id) AS id"))
+    assert (rows_of(totals.as_of(1)), rows_of(totals.read())) == ([(4,)], [(10,)])
 
 
 def test_a_log_refuses_to_go_back_in_time(spark, namespace):
@@ -84,14 +113,28 @@ def test_a_merge_that_crashes_or_is_repeated_counts_once(namespace, receipts, ra
     assert_same_rows(namespace.table(RECEIPTS.name).select("id", "brand_id"), [(1, 20), (2, 10), (3, 20), (4, 20)])
 
 
+def test_a_merge_that_writes_a_snapshot_still_tells_kept_rows_from_changed_ones(namespace, receipts, raw_receipts):
+    target = MergeTarget(namespace, RECEIPTS)
+    target.versions.current = UpsertTable(namespace, RECEIPTS.name, ["id"], snapshot_every=1)
+    target.start_from(receipts)
+    actions = target.outcome(target.merge(raw_receipts)).select("id", "action")
+    assert_same_rows(actions, [(1, "updated"), (2, "kept"), (3, "kept"), (4, "inserted")])
+
+
+def test_a_first_delivery_needs_no_earlier_load(namespace, raw_receipts):
+    target = MergeTarget(namespace, RECEIPTS)
+    actions = target.outcome(target.merge(raw_receipts)).select("id", "action")
+    assert_same_rows(actions, [(key, "inserted") for key in (1, 2, 4)])
+
+
 @pytest.mark.parametrize(
     "crash",
     [
         (BatchLog, "write", lambda log, *_: log.name.endswith("journal")),
-        (DailyOpens, "_overwrite_days"),
+        (PartitionedTable, "swap"),
         (BatchLog, "write", lambda log, *_: log.name.endswith("deliveries")),
     ],
-    ids=["before the journal", "before the overwrite", "after the overwrite"],
+    ids=["before the journal", "before the swap", "after the swap"],
 )
 def test_only_changed_days_are_rewritten_whenever_a_merge_stops(namespace, opens, raw_opens, crash):
     table = DailyOpens(namespace)
@@ -100,7 +143,7 @@ def test_only_changed_days_are_rewritten_whenever_a_merge_stops(namespace, opens
     with crash_before(*crash):
         table.merge(raw_opens)
     if table.journal.exists():
-        # The worst that an interrupted overwrite can do is to lose a day that it meant to replace.
+        # The worst that an interrupted swap can do is to lose a day that it meant to replace.
         namespace.spark.sql(f"ALTER TABLE {namespace.identifier('open_events')} DROP PARTITION (day = '2024-01-04')")
     assert table.merge(raw_opens) == table.merge(raw_opens) == 1
 

@@ -83,10 +83,10 @@ def test_a_salted_join_refuses_keys_that_would_hash_differently(spark):
 
 @pytest.mark.parametrize("is_small", [True, False])
 def test_a_batch_is_broadcast_only_if_it_is_measured_to_be_small(spark, strained, monkeypatch, is_small):
-    monkeypatch.setattr(joins, "_MAX_BROADCAST_BYTES", 1000 if is_small else 10)
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_KEYS", 4 if is_small else 3)
     table = spark.range(20).selectExpr("nullif(id, 0) AS key")
-    found = joins.rows_sharing_keys(table, spark.createDataFrame([(9,), (9,), (10,), (None,)], "key long"), ["key"])
-    assert_same_rows(found, [(9,), (10,), (None,)])
+    found = joins.narrow_to_batch(table, spark.createDataFrame([(9,), (9,), (11,), (None,)], "key int"), "key")
+    assert_same_rows(found, [(9,), (11,), (None,)] if is_small else [(9,), (10,), (11,), (None,)])
     assert ("Broadcast" in physical_plan(found)) == is_small
 
 

@@ -1,15 +1,14 @@
 """Properties of the physical plans that the jobs need in order to scale."""
 
 import re
-from types import SimpleNamespace
 
 import pytest
 
 from openslip.cli import available_jobs
 from openslip.datasets import OPENS
-from openslip.sinks.store import publish_versions
 from openslip.sources.archives import read_member_blocks
 from openslip.sources.tables import read_table
+from openslip.workspace import Scratch
 from tests.support.compare import physical_plan
 
 JOBS = available_jobs()
@@ -24,6 +23,7 @@ OVER_STORED_TABLES = (
     "domain_open_rate_drops",
     "engagement_by_hour_of_week",
     "engagement_cube",
+    "engagement_report",
     "open_rate_by_amount_decile",
     "opens_by_brand",
     "opens_by_domain",
@@ -40,9 +40,11 @@ def columns_read(plan: str) -> set[frozenset[str]]:
 
 
 @pytest.mark.parametrize("name", OVER_STORED_TABLES)
-def test_analyses_stay_in_the_jvm_skip_headers_and_force_no_broadcast(spark, configure, odd_dir, name):
+def test_analyses_stay_in_the_jvm_skip_headers_and_force_no_broadcast(spark, configure, monkeypatch, odd_dir, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    plan = physical_plan(JOBS[name](spark, odd_dir))
+    kept, keep = [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: kept.append(physical_plan(rows)) or keep(scratch, rows))
+    plan = physical_plan(JOBS[name](spark, odd_dir)) + "".join(kept)
     assert not re.search("Broadcast|Cartesian|Python|Arrow|Pandas|collect_list", plan)
     assert not any("headers" in columns for columns in columns_read(plan))
 
@@ -62,11 +64,18 @@ def test_keeping_the_latest_row_reduces_before_it_shuffles(spark, odd_dir):
     assert "partial_min_by" in plan and "Window" not in plan
 
 
-def test_current_and_history_are_written_from_one_ranking(spark):
-    plans = []
-    store = SimpleNamespace(replace=lambda name, rows: plans.append(physical_plan(rows)))
-    publish_versions(spark.range(5).selectExpr("id", "id % 2 AS row_num"), OPENS, store)
-    assert ["InMemoryTableScan" in plan for plan in plans] == [True, True]
+def test_current_and_history_are_written_in_one_pass(spark, namespace):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    ranked = spark.range(5).selectExpr("id", "id % 2 AS row_num")
+    namespace.replace_versions(OPENS, ranked.mapInArrow(counted, ranked.schema))
+    assert computed.value == 5
+    assert (namespace.table(OPENS.name).count(), namespace.table(OPENS.history_name).count()) == (3, 2)
 
 
 def test_archives_are_scanned_once_for_small_and_large_members(spark, strained, odd_dir):

@@ -81,7 +81,8 @@ def test_an_open_is_appended_once_however_it_is_written(spark, namespace, tmp_pa
     with crash_writing("distinct_opens_quarantine"):
         run()
     run()
-    assert_same_rows(namespace.table("distinct_opens"), [("o1", None, datetime(2024, 1, 2), 0), ("o1", None, None, 1)])
+    appended = namespace.table("distinct_opens").select("id", "receipt_id", "date", "batch_id")
+    assert_same_rows(appended, [("o1", None, datetime(2024, 1, 2), 0), ("o1", None, None, 1)])
     quarantined = namespace.table("distinct_opens_quarantine").select("path", "index", "reason")
     assert_same_rows(quarantined, [("open_events_2.csv", 2, "bad_date"), ("open_events_2.csv", 3, "surplus_fields")])
 
@@ -89,7 +90,7 @@ def test_an_open_is_appended_once_however_it_is_written(spark, namespace, tmp_pa
 def test_late_records_are_copied_aside_once(landing, namespace):
     body = "id,date\npunctual,2024-01-01 12:00:00\nlate,2024-01-01 11:59:59.5\n"
     stream = landing("csv_files").add((1, "open_events.csv", datetime(2024, 1, 2, 12), body))
-    with crash_writing("daily_lateness_changes"):
+    with crash_writing("daily_lateness_snapshots"):
         ingest.monitor_lateness(stream, namespace).awaitTermination()
     ingest.monitor_lateness(stream, namespace).awaitTermination()
     assert rows_of(namespace.table(ingest.LATE_RECORDS).select("id", "lag_seconds")) == [("late", 86400.5)]
