@@ -1,4 +1,6 @@
-"""Engagement broken down by brand, domain, month and amount."""
+"""Engagement broken down by brand, domain, month and mail header."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,13 +8,15 @@ from pyspark.sql import functions as F
 from openslip.analytics.activity import receipt_activity, with_recipient
 from openslip.analytics.engagement import opened_receipts
 from openslip.functions.columns import total
+from openslip.functions.headers import header_text
 from openslip.functions.timestamps import month_of
 from openslip.operators.cooccurrence import cooccurrence
 from openslip.operators.joins import join_groups
-from openslip.operators.quantiles import mean_and_quantiles, with_rows_below
+from openslip.operators.quantiles import mean_and_quantiles
 from openslip.workspace import Scratch
 
 _TOTALS = ("receipts", "opened", "opens")
+_NORMAL_95 = 1.96
 
 
 def _activity_totals() -> list[Column]:
@@ -97,23 +101,22 @@ def engagement_cube(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     )
 
 
-def open_rate_by_amount_decile(receipts: DataFrame, opens: DataFrame) -> DataFrame:
-    """The open rate in each exact tenth of the receipts by amount. Equal amounts share a decile."""
-    per_amount = (
-        receipt_activity(receipts.where(F.isnotnull("trans_amt")), opens)
-        .groupBy("trans_amt")
-        .agg(F.count("*").alias("receipts"), F.count_if("opened").alias("opened"))
-    )
+def open_rate_by_header(receipts: DataFrame, opens: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The open rate for each ``value`` of some mail headers, with its 95% Wilson interval.
+
+    The value is null for receipts that lack the header, or where it is not text.
+    """
+    values = [F.struct(F.lit(name).alias("header"), header_text("headers", name).alias("value")) for name in names]
+    rate, size = F.col("open_rate"), F.col("receipts")
+    pull = _NORMAL_95**2 / size
+    centre = (rate + pull / 2) / (1 + pull)
+    margin = F.sqrt(pull * (rate * (1 - rate) + pull / 4)) / (1 + pull)
     return (
-        with_rows_below(per_amount, [], "trans_amt", "receipts")
-        .groupBy(F.expr("CAST(1 + 10 * rows_below DIV group_rows AS INT)").alias("decile"))
-        .agg(
-            F.min("trans_amt").alias("min_amount"),
-            F.max("trans_amt").alias("max_amount"),
-            F.sum("receipts").alias("receipts"),
-            F.sum("opened").alias("opened"),
-        )
-        .withColumn("open_rate", F.col("opened") / F.col("receipts"))
+        receipt_activity(receipts.select("id", F.inline(F.array(*values))), opens)
+        .groupBy("header", "value")
+        .agg(F.count("*").alias("receipts"), F.count_if("opened").alias("opened"))
+        .withColumn("open_rate", F.col("opened") / size)
+        .withColumns({"rate_low": centre - margin, "rate_high": centre + margin})
     )
 
 

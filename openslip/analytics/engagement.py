@@ -11,7 +11,7 @@ from openslip.functions.addresses import domain_as_written
 from openslip.functions.columns import total
 from openslip.operators.frames import stack, union_by_name
 from openslip.operators.joins import absence_is_certain
-from openslip.operators.quantiles import mean_and_quantiles
+from openslip.operators.quantiles import mean_and_quantiles, with_rows_below
 from openslip.sinks.store import TableStore
 from openslip.workspace import Scratch
 
@@ -124,6 +124,14 @@ def open_counts(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     )
 
 
+def open_count_distribution(receipts: DataFrame, opens: DataFrame) -> DataFrame:
+    """How many receipts have each number of ``opens``, their share, and the share that has no more than that."""
+    per_count = receipt_activity(receipts, opens).groupBy("opens").agg(F.count("*").alias("receipts"))
+    return with_rows_below(per_count, [], "opens", "receipts").selectExpr(
+        "opens", "receipts", "receipts / group_rows AS share", "(rows_below + receipts) / group_rows AS share_up_to"
+    )
+
+
 def opened_receipt_ids(opens: DataFrame) -> DataFrame:
     """The distinct values of ``receipt_id``, null included."""
     return opens.select("receipt_id").distinct()

@@ -10,11 +10,13 @@ from openslip.datasets import FILE_ORIGIN, OPENS, RECEIPTS, Dataset
 from openslip.functions.amounts import extract_amount, signed_amount
 from openslip.functions.columns import evaluated_once, total
 from openslip.functions.headers import header_entries, header_outline
-from openslip.functions.timestamps import BAD, MISSING
+from openslip.functions.timestamps import BAD, MISSING, seconds_between
 from openslip.loading.cleaning import clean_dates, rate_dates
 from openslip.loading.raw_load import latest_records
 from openslip.operators.frames import stack
+from openslip.operators.sequences import Previous, in_sequence
 from openslip.operators.similarity import within_two_edits
+from openslip.operators.skew import find_hot_keys
 from openslip.operators.versions import first_of_each
 from openslip.workspace import Scratch
 
@@ -128,6 +130,24 @@ def _audit(rows: DataFrame, checks: dict[str, Column]) -> DataFrame:
     )
 
 
+def repeated_sends(receipts: DataFrame, within_seconds: int = 86_400) -> DataFrame:
+    """Receipts that closely follow one with another id but the same recipient, brand and amount.
+
+    Loads cannot see such repeats, since they go by id. Each is listed with the receipt just before it.
+    """
+    purchase = ["recipient", "brand_id", "trans_amt"]
+
+    def sends(rows: DataFrame) -> DataFrame:
+        return with_recipient(rows).select("id", "date", *purchase).dropna().withColumn("send", F.struct("id", "date"))
+
+    hot = find_hot_keys(receipts, purchase, sends)
+    paired = in_sequence(sends(receipts), purchase, ["date", "id"], {"previous": Previous("send")}, hot)
+    gap = seconds_between("previous.date", "date")
+    return paired.where(gap <= within_seconds).select(
+        "id", "date", *purchase, F.col("previous.id").alias("previous_id"), gap.cast("double").alias("gap_seconds")
+    )
+
+
 def domain_typo_candidates(receipts: DataFrame) -> DataFrame:
     """Rare domains within two edits of a far more common one, each with its likeliest correction."""
     domains = Scratch(receipts.sparkSession, "domains").keep(

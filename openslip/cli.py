@@ -15,11 +15,14 @@ from openslip.analytics.engagement import report_on
 from openslip.errors import OpenslipError
 from openslip.loading.archive_load import configured_store, load_from_location
 from openslip.loading.delivery import REFUSED, validate_archives
+from openslip.loading.file_load import load_csv_files
 from openslip.session import start_session
 from openslip.settings import required_setting
 from openslip.sinks.namespace import Namespace
 from openslip.sinks.store import event_tables
+from openslip.sinks.upkeep import unused_folders
 from openslip.sources.archives import read_archives, watch_archives
+from openslip.sources.files import read_files
 from openslip.streaming import ingest
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -30,7 +33,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
         for name, job in available_jobs().items():
-            print(f"{name}: {inspect.getdoc(job)}")
+            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("openslip").setLevel(logging.INFO)
@@ -62,6 +65,12 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{name}: {rows.count()} rows")
 
 
+def _load_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    files = read_files(spark, options.location or required_setting(spark, "location"))
+    outcomes = load_csv_files(files, configured_store(spark, options.namespace))
+    outcomes.groupBy("dataset", "outcome").count().orderBy("dataset", "outcome").show()
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     archives = read_archives(spark, options.location or required_setting(spark, "location"))
     verdicts = validate_archives(archives, configured_store(spark, options.namespace))
@@ -82,6 +91,11 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     ingest.load_archives(archives, namespace, options.every).awaitTermination()
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in unused_folders(Namespace(spark, options.namespace or required_setting(spark, "namespace"))):
+        print(folder)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     result = available_jobs()[options.job](spark, options.data_dir)
     if options.output:
@@ -92,7 +106,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("--location", help="path or URI of the ZIP archives (default: $OPENSLIP_LOCATION)")
+    source.add_argument("--location", help="path or URI of the deliveries (default: $OPENSLIP_LOCATION)")
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--namespace", help="catalog namespace or database schema (default: $OPENSLIP_NAMESPACE)")
     display = argparse.ArgumentParser(add_help=False)
@@ -108,10 +122,12 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, [source, target], "replace the event tables with the contents of archives")
     load.add_argument("--load-id", help="a name under which an interrupted load can be started again")
+    command("load-files", _load_files, [source, target], "replace the event tables with the contents of CSV files")
     command("validate", _validate, [source, target], "judge archives without loading them")
     command("report", _report, [target, display], "answer the six engagement questions and store the answers")
     watch = command("watch", _watch, [source, target], "merge archives into the event tables as they land")
     watch.add_argument("--every", help="keep running, at an interval such as '5 minutes'")
+    command("unused", _unused, [target], "list the folders of replaced table contents, which may be deleted")
     command("jobs", None, [], "list the jobs that 'run' knows")
     run = command("run", _run, [display], "run one job over a folder of Parquet tables")
     run.add_argument("job", choices=available_jobs(), metavar="job")

@@ -51,3 +51,8 @@ KNOWN_COLUMNS = ("id", "receipt_id", "date", "brand_id", "trans_amt", "email_add
 def datasets_of(path: str) -> Column:
     """The names of the datasets that the file in column ``path`` belongs to: none, one or both."""
     return F.array_compact(F.array(*[F.when(dataset.claims(path), dataset.name) for dataset in DATASETS]))
+
+
+def declared_columns(dataset_name: str) -> Column:
+    """The declared columns of the dataset that column ``dataset_name`` names."""
+    return F.coalesce(*[F.when(F.col(dataset_name) == each.name, F.lit(list(each.columns))) for each in DATASETS])

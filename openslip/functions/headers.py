@@ -11,12 +11,13 @@ from string import ascii_letters, digits, punctuation
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from openslip.functions.columns import ColumnOrName
+from openslip.functions.columns import ColumnOrName, column
 from openslip.functions.patterns import one_of
 
 _STRING_MARK = "s"
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 _PLAIN_TEXT = one_of(ascii_letters + digits + " " + punctuation.replace('"', "").replace("\\", "")) + "*"
+_PLAIN_VALUE = rf'"{_PLAIN_TEXT}"|0|-?[1-9]\d{{0,17}}|true|false|null'
 _ENVELOPE = "items array<map<string,string>>, unparsed string"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -46,17 +47,21 @@ def header_entries(text: ColumnOrName) -> Column:
 def header_text(text: ColumnOrName, name: str) -> Column:
     """The value of the last top-level key of that name, in any case of A-Z, if it is a string.
 
-    Null unless the text is one strictly valid object. Most headers are flat objects of plain
-    strings; those are checked and read by one pattern, several times faster than by parsing.
+    Null unless the text is one strictly valid object. Most headers are flat objects of plain values;
+    those are checked and read by one pattern, several times faster than by parsing.
     """
     key = rf"(?i:\Q{name}\E)"
-    member = rf'(?>"{key}": ?"({_PLAIN_TEXT})"|"{_PLAIN_TEXT}": ?"{_PLAIN_TEXT}")'
+    member = rf'(?>"{key}": ?"({_PLAIN_TEXT})"|"(?!{key}"){_PLAIN_TEXT}": ?(?:{_PLAIN_VALUE}))'
     from_flat = F.regexp_extract(text, rf'^\{{(?:{member}(?:, ?(?=")|(?=\}})))*+\}}\z', 1)
 
     wanted = rf"^{_STRING_MARK}{key}\z"
     matching = F.filter(F.map_entries(_members(text)), lambda entry: entry.key.rlike(wanted))
     values = F.transform(matching, lambda entry: F.when(entry.value.startswith(_STRING_MARK), _unmarked(entry.value)))
-    return F.coalesce(_given(from_flat, lambda found: F.when(found != "", found)), F.try_element_at(values, F.lit(-1)))
+    may_have_key = column(text).rlike(rf'"{key}"|\\')
+    return F.coalesce(
+        _given(from_flat, lambda found: F.when(found != "", found)),
+        F.when(may_have_key, F.try_element_at(values, F.lit(-1))),
+    )
 
 
 def header_outline(text: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openslip.datasets import ARCHIVE_ORIGIN, KNOWN_COLUMNS, OPENS, RECEIPTS, Dataset
+from openslip.datasets import ARCHIVE_ORIGIN, KNOWN_COLUMNS, OPENS, RECEIPTS, Dataset, declared_columns
 from openslip.functions.timestamps import BAD, OK
 from openslip.loading.cleaning import BAD_DATE, rate_dates
 from openslip.sinks.store import TableStore
@@ -70,9 +70,6 @@ def validate_archives(archives: DataFrame, store: TableStore) -> DataFrame:
 
 def _dated_records(archives: DataFrame) -> DataFrame:
     """The archives' records with parsed dates. The first row of each block says how many records that has."""
-    declared = F.when(F.col("dataset") == OPENS.name, F.lit(list(OPENS.columns))).otherwise(
-        F.lit(list(RECEIPTS.columns))
-    )
     blocks = read_member_blocks(archives, whole=False).withColumns(
         {"block_start": F.col("first_index"), "block_records": F.zeroifnull(F.array_size("records"))}
     )
@@ -83,7 +80,7 @@ def _dated_records(archives: DataFrame) -> DataFrame:
         "date_fault": F.when(is_bad, F.concat("member", F.lit(": "), "date")),
         "block_records": F.when(F.col("index") > F.col("block_start"), None).otherwise(F.col("block_records")),
     }
-    records = bind_records(blocks, KNOWN_COLUMNS, F.array_except("header", declared))
+    records = bind_records(blocks, KNOWN_COLUMNS, F.array_except("header", declared_columns("dataset")))
     return rate_dates(records).withColumns(findings).drop("parsed_date", "date_status", "member", "block_start")
 
 

@@ -35,21 +35,29 @@ def scan_records(archives: DataFrame, store: TableStore) -> DataFrame:
     """
     blocks = Scratch(store.spark, "blocks").keep(read_member_blocks(archives))
     faults = blocks.where(F.isnotnull("fault")).select("archive_id", "member_no", "member", "fault")
-    matched, _ = side_by_side(
-        store.spark, blocks.select("dataset").distinct().collect, partial(store.replace, UNREADABLE, faults)
-    )
-    for dataset in DATASETS:
-        if dataset.name not in {row.dataset for row in matched}:
-            raise DeliveryError(f"No archive has a member whose path contains both '{dataset.name}' and '.csv'.")
+    side_by_side(store.spark, partial(require_both_datasets, blocks), partial(store.replace, UNREADABLE, faults))
     return well_formed_records(blocks, KNOWN_COLUMNS).select("dataset", *ARCHIVE_ORIGIN, *KNOWN_COLUMNS)
 
 
 def scan_folder(location: str, columns: Sequence[str], store: TableStore) -> DataFrame:
     """The records of a folder of loose CSV files as text. Malformed ones go to ``malformed_records``."""
     blocks = Scratch(store.spark, "blocks").keep(read_csv_folder(store.spark, location))
+    quarantine_malformed(blocks, store)
+    return well_formed_records(blocks, columns)
+
+
+def quarantine_malformed(blocks: DataFrame, store: TableStore) -> None:
+    """Replace ``malformed_records``. Headers and fields are stored as JSON, which any database can hold."""
     as_text = {name: F.to_json(name) for name in ("header", "fields")}
     store.replace(MALFORMED, malformed_records(blocks).withColumns(as_text))
-    return well_formed_records(blocks, columns)
+
+
+def require_both_datasets(blocks: DataFrame) -> None:
+    """Fail unless each dataset has a file among the blocks."""
+    matched = {row.dataset for row in blocks.select("dataset").distinct().collect()}
+    for dataset in DATASETS:
+        if dataset.name not in matched:
+            raise DeliveryError(f"There is no file to read whose path contains both '{dataset.name}' and '.csv'.")
 
 
 def store_typed_datasets(archives: DataFrame, store: TableStore) -> dict[str, list[InferredColumn]]:
@@ -59,7 +67,7 @@ def store_typed_datasets(archives: DataFrame, store: TableStore) -> dict[str, li
     """
     with Scratch(store.spark, "blocks") as scratch:
         blocks = scratch.keep(read_member_blocks(archives))
-        types = infer_columns(field_values(blocks), text_columns=["trans_amt"])
+        types = infer_columns(field_values(blocks, F.array_distinct("header")), text_columns=["trans_amt"])
         columns = {dataset.name: name_columns(types.get(dataset.name, {}), ARCHIVE_ORIGIN) for dataset in DATASETS}
 
         def store_typed(name: str) -> None:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from openslip.datasets import FILE_ORIGIN, Dataset
-from openslip.functions.columns import quoted
+from openslip.functions.columns import quoted, total
+from openslip.functions.timestamps import BAD
 from openslip.loading.cleaning import bad_dates, rate_dates, usable_dates
 from openslip.operators.frames import cached, union_by_name
-from openslip.operators.joins import join_groups
+from openslip.operators.joins import join_groups, narrow_to_batch
 from openslip.operators.skew import find_hot_keys
 from openslip.operators.versions import current_rows, history_rows, latest_versions, rank_versions
 from openslip.session import side_by_side
@@ -138,6 +139,31 @@ class MergeTarget:
         return self.versions.outcome(batch_id)
 
 
+def preview_merge(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row on what merging a delivery would do. Each delivered row counts in exactly one column.
+
+    An id's newest row is ``inserted``, is ``updating``, or loses to the stored row as ``tied`` or
+    ``outdated``. Its other rows are ``superseded``, and rows with a bad date are ``quarantined``.
+    """
+    is_bad = F.col("date_status") == BAD
+    per_id = rate_dates(raw).groupBy("id").agg(
+        F.count_if(is_bad).alias("bad"), F.count_if(~is_bad).alias("usable"), F.max("parsed_date").alias("newest")
+    )
+    rivals = narrow_to_batch(stored, raw, "id").select("id", "date", F.lit(True).alias("is_stored"))
+    effect = (
+        F.when(F.col("usable") == 0, None)
+        .when(F.isnull("is_stored"), "inserted")
+        .when(F.col("newest").eqNullSafe(F.col("date")), "tied")
+        .when(F.isnull("date") | (F.col("newest") > F.col("date")), "updating")
+        .otherwise("outdated")
+    )
+    return join_groups(per_id, rivals, ["id"], "left").agg(
+        *[F.count_if(effect == name).alias(name) for name in ("inserted", "updating", "tied", "outdated")],
+        (total("usable") - F.count(effect)).alias("superseded"),
+        total("bad").alias("quarantined"),
+    )
+
+
 def winning_rows(versions: DataFrame, stored: DataFrame, tie_break: Sequence[str], *noted: str) -> DataFrame:
     """Each id's newest delivered version, if the id is new or that version beats the stored row.
 

@@ -4,6 +4,7 @@ A window function sends a whole group through one task. Here the rows of hot gro
 ranges instead. Each range is windowed by itself and then corrected from one summary row per range.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,25 +18,45 @@ from openslip.session import task_count
 from openslip.workspace import Scratch
 
 
-@dataclass(frozen=True)
-class Position:
+class Step(ABC):
+    """Something to compute along a sequence. ``_place`` counts up, without gaps, through the rows of a range."""
+
+    @abstractmethod
+    def within(self, ordered: WindowSpec) -> Column:
+        """The value, for a group that is in one window."""
+
+    @abstractmethod
+    def summary(self) -> Column:
+        """An aggregate of one range: what the group's other ranges must know of it."""
+
+    @abstractmethod
+    def carried(self, summary: str, ranges: WindowSpec) -> Column:
+        """What a range takes from the summaries of the others."""
+
+    def across_ranges(self, in_range: WindowSpec, carried: Column) -> Column:
+        """The value, for a group that is cut into ranges."""
+        return F.coalesce(self.within(in_range), carried)
+
+
+class Position(Step):
     """The number of rows that come earlier in the group."""
 
     def within(self, ordered: WindowSpec) -> Column:
         return F.row_number().over(ordered).cast("long") - 1
 
-    def summary(self, place: Column) -> Column:
-        return F.count(place)
+    def summary(self) -> Column:
+        return F.struct(F.count("*").alias("rows"), F.min("_place").alias("first_place"))
 
     def carried(self, summary: str, ranges: WindowSpec) -> Column:
-        return F.sum(summary).over(ranges) - F.col(summary)
+        rows = F.col(summary)["rows"]
+        return F.sum(rows).over(ranges) - rows - F.col(summary)["first_place"]
 
-    def corrected(self, local: Column, carried: Column) -> Column:
-        return local + carried
+    def across_ranges(self, in_range: WindowSpec, carried: Column) -> Column:
+        return F.col("_place") + carried
 
 
 @dataclass(frozen=True)
-class Previous:
+class Previous(Step):
     """The nearest non-null value of a column among the earlier rows of the group."""
 
     value: str
@@ -43,18 +64,15 @@ class Previous:
     def within(self, ordered: WindowSpec) -> Column:
         return F.last(self.value, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
 
-    def summary(self, place: Column) -> Column:
-        return F.max_by(self.value, F.when(F.isnotnull(self.value), place))
+    def summary(self) -> Column:
+        return F.max_by(self.value, F.when(F.isnotnull(self.value), F.col("_place")))
 
     def carried(self, summary: str, ranges: WindowSpec) -> Column:
         return Previous(summary).within(ranges)
 
-    def corrected(self, local: Column, carried: Column) -> Column:
-        return F.coalesce(local, carried)
-
 
 @dataclass(frozen=True)
-class Next:
+class Next(Step):
     """The value in the group's next row, for a column that is never null."""
 
     value: str
@@ -62,18 +80,12 @@ class Next:
     def within(self, ordered: WindowSpec) -> Column:
         return F.lead(self.value).over(ordered)
 
-    def summary(self, place: Column) -> Column:
-        return F.min_by(self.value, place)
+    def summary(self) -> Column:
+        return F.min_by(self.value, "_place")
 
     def carried(self, summary: str, ranges: WindowSpec) -> Column:
         return Next(summary).within(ranges)
 
-    def corrected(self, local: Column, carried: Column) -> Column:
-        return F.coalesce(local, carried)
-
-
-Step = Position | Previous | Next
-
 
 def in_sequence(
     rows: DataFrame,
@@ -114,11 +126,11 @@ def _range_by_range(
     ranges = Window.partitionBy(*keys).orderBy("_range")
     carried = (
         ranged.groupBy(*keys, "_range")
-        .agg(*[step.summary(F.col("_place")).alias(carry[name]) for name, step in steps.items()])
+        .agg(*[step.summary().alias(carry[name]) for name, step in steps.items()])
         .withColumns({carry[name]: step.carried(carry[name], ranges) for name, step in steps.items()})
     )
     in_range = Window.partitionBy(*keys, "_range").orderBy("_place")
-    corrected = {name: step.corrected(step.within(in_range), F.col(carry[name])) for name, step in steps.items()}
+    corrected = {name: step.across_ranges(in_range, F.col(carry[name])) for name, step in steps.items()}
     # There is at most one carried row per range plus one per hot key, whatever the table's size.
     return (
         join_groups(ranged, F.broadcast(carried), [*keys, "_range"])

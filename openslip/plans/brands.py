@@ -1,4 +1,4 @@
-"""Engagement by brand, domain, month and amount."""
+"""Engagement by brand, domain, month and mail header."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,17 +47,22 @@ ENGAGEMENT_CUBE_SQL = f"""
     GROUP BY CUBE (brand_id, domain, month) HAVING count(*) > 0"""
 
 
-def open_rate_by_amount_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the open rate varies with the size of the transaction, in exact tenths."""
-    return brands.open_rate_by_amount_decile(*stored_events(spark, data_dir))
+def open_rate_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open rate of each mailing program and each mail template, with its 95% interval."""
+    return brands.open_rate_by_header(*stored_events(spark, data_dir), names=("mailer", "template"))
 
 
-OPEN_RATE_BY_AMOUNT_DECILE_SQL = f"""
-    SELECT decile, min(trans_amt) AS min_amount, max(trans_amt) AS max_amount, count(*) AS receipts,
-           count(*) FILTER (is_opened) AS opened, avg(is_opened::INT) AS open_rate
-    FROM (SELECT *, (1 + 10 * (rank() OVER (ORDER BY trans_amt) - 1) // count(*) OVER ())::INT AS decile
-          FROM {ACTIVITY} WHERE trans_amt IS NOT NULL)
-    GROUP BY decile"""
+OPEN_RATE_BY_HEADER_SQL = f"""
+    WITH objects AS (SELECT id, CASE WHEN json_valid(headers) THEN headers END AS object FROM receipt_events),
+         paths AS (SELECT *, '$."' || [key FOR key IN json_keys(object) IF lower(key) = header][-1] || '"' AS path
+                   FROM (SELECT *, unnest(['mailer', 'template']) AS header FROM objects)),
+         counts AS (SELECT header, CASE WHEN json_type(object, path) = 'VARCHAR' THEN object ->> path END AS value,
+                           count(*) AS n, count(*) FILTER (is_opened) AS k, 1.96::DOUBLE AS z
+                    FROM paths JOIN {ACTIVITY} a ON a.id IS NOT DISTINCT FROM paths.id GROUP BY 1, 2)
+    SELECT header, value, n AS receipts, k AS opened, k / n AS open_rate,
+           (k + z * z / 2 - z * sqrt(k * (n - k) / n + z * z / 4)) / (n + z * z) AS rate_low,
+           (k + z * z / 2 + z * sqrt(k * (n - k) / n + z * z / 4)) / (n + z * z) AS rate_high
+    FROM counts"""
 
 
 def brand_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

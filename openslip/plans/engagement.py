@@ -96,6 +96,17 @@ def open_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 OPEN_COUNTS_SQL = f"SELECT id AS receipt_id, brand_id, open_count, first_opened_at, last_opened_at FROM {ACTIVITY}"
 
 
+def open_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many receipts have each number of opens, which shows how typical the mean is."""
+    return engagement.open_count_distribution(*stored_events(spark, data_dir))
+
+
+OPEN_COUNT_DISTRIBUTION_SQL = f"""
+    SELECT DISTINCT opens, count(*) OVER (PARTITION BY opens) AS receipts, receipts / count(*) OVER () AS share,
+                    cume_dist() OVER (ORDER BY opens) AS share_up_to
+    FROM {ACTIVITY}"""
+
+
 def distinct_opened_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every receipt id that opens name, known or not, once."""
     return engagement.opened_receipt_ids(read_table(spark, data_dir, "open_events"))

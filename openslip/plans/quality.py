@@ -109,6 +109,18 @@ AUDIT_LOADED_TABLES_SQL = """
           FROM of_opens UNPIVOT (failed_rows FOR check_name IN (COLUMNS(* EXCLUDE (table_name, total_rows)))))"""
 
 
+def repeated_sends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipts that repeat a purchase of the last 24 hours under a new id, and so are counted twice."""
+    return quality.repeated_sends(read_table(spark, data_dir, "receipt_events"))
+
+
+REPEATED_SENDS_SQL = f"""
+    SELECT id, date, recipient, brand_id, trans_amt, lag(id) OVER w AS previous_id,
+           date_diff('microsecond', lag(date) OVER w, date) / 1000000 AS gap_seconds
+    FROM (SELECT id, date, recipient, brand_id, trans_amt FROM {ACTIVITY}) WHERE COLUMNS(*) IS NOT NULL
+    WINDOW w AS (PARTITION BY recipient, brand_id, trans_amt ORDER BY date, id) QUALIFY gap_seconds <= 86400"""
+
+
 def domain_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rare e-mail domains that look like mistyped common ones, with the suggested correction."""
     return quality.domain_typo_candidates(read_table(spark, data_dir, "receipt_events"))

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from openslip.analytics import receipt_history
 from openslip.datasets import FILE_ORIGIN, RECEIPTS
+from openslip.loading import merging
 from openslip.loading.brand_totals import BrandTotals
 from openslip.loading.daily_opens import DailyOpens
-from openslip.loading.merging import MergeTarget
 from openslip.loading.raw_load import latest_records, rank_records
+from openslip.operators.frames import stack
 from openslip.operators.versions import history_rows
 from openslip.plans.sql_fragments import ADDRESS, AMOUNT, RANKED_OPENS, RANKED_RECEIPTS, RATED_RECEIPTS
 from openslip.sinks.namespace import Namespace
-from openslip.sources.tables import raw_events, read_table, stored_events
+from openslip.sources.tables import raw_datasets, raw_events, read_table, stored_events
 
 
 def version_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +84,30 @@ OPENS_AS_OF_VERSION_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY o.id ORDER BY v.date DESC) = 1"""
 
 
+def preview_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run: how many delivered rows of each dataset a merge would insert, update with, or set aside."""
+    previews = {
+        dataset.name: merging.preview_merge(raw, read_table(spark, data_dir, dataset.name))
+        for dataset, raw in raw_datasets(spark, data_dir).items()
+    }
+    return stack("dataset", previews)
+
+
+_PREVIEW = """
+    SELECT '{stored}' AS dataset, count(*) FILTER (row_num = 0 AND s.index IS NULL) AS inserted,
+           count(s.index) FILTER (row_num = 0 AND d.date > coalesce(s.date, '-infinity')) AS updating,
+           count(s.index) FILTER (row_num = 0 AND d.date IS NOT DISTINCT FROM s.date) AS tied,
+           count(s.index) FILTER (row_num = 0 AND s.date > coalesce(d.date, '-infinity')) AS outdated,
+           count(*) FILTER (row_num > 0) AS superseded, (SELECT count(*) FROM {raw}) - count(*) AS quarantined
+    FROM {ranked} d LEFT JOIN {stored} s ON s.id IS NOT DISTINCT FROM d.id"""
+PREVIEW_MERGE_SQL = f"""
+    {_PREVIEW.format(stored="receipt_events", raw="raw_receipts", ranked=RANKED_RECEIPTS)}
+    UNION ALL {_PREVIEW.format(stored="open_events", raw="raw_opens", ranked=RANKED_OPENS)}"""
+
+
 def merge_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the raw receipts into a copy of the stored ones, keeping every displaced row as history."""
-    target = MergeTarget(Namespace.fresh(spark, "merged"), RECEIPTS)
+    target = merging.MergeTarget(Namespace.fresh(spark, "merged"), RECEIPTS)
     target.start_from(read_table(spark, data_dir, "receipt_events"))
     merged = target.outcome(target.merge(read_table(spark, data_dir, "raw_receipts")))
     return merged.select("id", "date", "brand_id", "trans_amt", "email_address", "action", "superseded")

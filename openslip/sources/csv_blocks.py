@@ -145,10 +145,13 @@ def malformed_records(blocks: DataFrame) -> DataFrame:
     )
 
 
-def field_values(blocks: DataFrame) -> DataFrame:
-    """Every field as a row: its ``dataset``, its column's ``name`` and its ``value``. No column is left out."""
+def field_values(blocks: DataFrame, names: Column) -> DataFrame:
+    """The fields of the columns in the array ``names``, as ``dataset``, ``name`` and ``value``.
+
+    A file without records still shows its columns, with one null value each.
+    """
     return (
-        blocks.withColumn("name", F.explode(F.array_distinct("header")))
+        blocks.withColumn("name", F.explode(names))
         .withColumn("_at", _place(F.col("name")))
         .withColumn("_fields", F.explode_outer("records"))
         .select("dataset", "name", _field(F.col("_at")).alias("value"))

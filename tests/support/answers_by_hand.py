@@ -2,11 +2,12 @@
 
 import re
 from collections import Counter, defaultdict
+from datetime import datetime
 from statistics import mean, median
 
 from tests.support import deliveries_by_hand as by_hand
 from tests.support.deliveries_by_hand import DATASETS, datasets_of
-from tests.support.text_by_hand import domain_as_written, rated_date
+from tests.support.text_by_hand import domain_as_written, loaded_amount, rated_date
 
 _FIELDS = "id receipt_id date brand_id trans_amt email_address"
 
@@ -121,6 +122,20 @@ def load_restart(data_dir):
         yield *key, len(rows), len(set(_known(rows, "id"))), sum(amounts) if amounts else None
 
 
+def load_csv_files(data_dir):
+    by_id = defaultdict(list)
+    for dataset, file, record in by_hand.loose_records(data_dir):
+        origin, (date, status) = (f"{file['path']}#{file['file_id']}", file["index"]), rated_date(record.get("date"))
+        amount = record.get("trans_amt") if dataset == "receipt_events" else None
+        if status == "bad" or (amount is not None and loaded_amount(amount) is None):
+            yield dataset, *origin, record.get("id"), "bad_date" if status == "bad" else "bad_amount"
+        else:
+            by_id[dataset, record.get("id")].append((datetime.max - (date or datetime.min), origin))
+    for (dataset, key), versions in by_id.items():
+        for row_num, (_, origin) in enumerate(sorted(versions)):
+            yield dataset, *origin, key, "history" if row_num else "current"
+
+
 def archive_to_report(data_dir):
     receipts, opens = (_tables(data_dir)[dataset] for dataset in DATASETS)
     rows = Counter(event["receipt_id"] for event in opens)

@@ -127,10 +127,11 @@ def loaded(data_dir: str, dataset: str) -> list[dict]:
 
 @cache
 def loose_records(data_dir: str) -> list[tuple[str, dict, dict]]:
-    """The dataset, the file and the fields of each well-formed record of the loose files."""
+    """Each well-formed record of the loose files: its dataset, its file with its ``index`` there, and its fields."""
     found = []
     for file in read_rows(data_dir, "csv_files"):
         rows, _ = split_csv(file["body"])
-        records = [bind(rows[0], fields) for fields in rows[1:] if len(fields) <= len(rows[0])]
-        found += [(dataset, file, record) for dataset in datasets_of(file["path"]) for record in records]
+        for index, fields in enumerate(rows[1:]):
+            if len(fields) <= len(rows[0]):
+                found += [(name, file | {"index": index}, bind(rows[0], fields)) for name in datasets_of(file["path"])]
     return found

@@ -87,6 +87,8 @@ HEADERS = (
     '{"user-agent": "/1.0"}',
     '{"user-agent":"Alpha/1.0","accept":"x"}',
     '{"user-agent": "Alpha/2.0", "User-Agent": "Beta"}',
+    '{"mailer": "Post 1", "hops": 2, "template": "plain", "resent": false}',
+    '{"template": "plain", "Mailer": "Post 2", "Template": 7}',
     json.dumps({"USER-AGENT": 'Gé"ma/3', "hops": "2", "auth": {"user-agent": "Inner"}, "via": [], "ok": True}),
 )
 

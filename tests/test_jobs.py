@@ -18,11 +18,12 @@ from tests.support.compare import STRAINED, assert_same_rows, rows_of, run_sql
 JOBS = available_jobs()
 STATEMENTS = {name: getattr(sys.modules[job.__module__], f"{name.upper()}_SQL", None) for name, job in JOBS.items()}
 EXACT = [name for name in JOBS if STATEMENTS[name] or hasattr(answers_by_hand, name)]
-NEED_ARCHIVES = {
+NEED_DELIVERIES = {
     "archive_to_report",
     "ingest_opens",
     "ingest_receipts",
     "load_archive",
+    "load_csv_files",
     "load_from_location",
     "load_restart",
     "scan_zip_csv",
@@ -39,7 +40,7 @@ def _start_selected(request, spark, data_dir: str, settings: dict[str, str]) ->
         return result.columns, rows_of(result)
 
     names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
@@ -81,7 +82,7 @@ def test_odd_tables(name, on_odd, odd_dir):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables(name, on_empty, empty_dir):
-    if name in NEED_ARCHIVES:
+    if name in NEED_DELIVERIES:
         assert isinstance(on_empty[name].exception(), DeliveryError)
     elif name in EXACT:
         _check(name, on_empty[name], empty_dir)

@@ -11,6 +11,7 @@ from openslip.errors import DeliveryError, PublishError, SettingsError
 from openslip.loading import inspection
 from openslip.loading.archive_load import PROGRESS, load_archives, load_from_location
 from openslip.loading.delivery import REFUSED, validate_archives
+from openslip.loading.file_load import load_csv_files
 from openslip.loading.raw_load import load_records, load_with_rejects
 from openslip.plans import engagement, scans
 from openslip.sinks.database import Database
@@ -19,6 +20,7 @@ from openslip.sinks.namespace import Namespace
 from openslip.sinks.store import event_tables, read_versions
 from openslip.sinks.upkeep import unused_folders
 from openslip.sources.archives import read_archives
+from openslip.sources.files import read_files
 from openslip.sources.tables import SCHEMAS, read_table
 from tests.support import answers_by_hand
 from tests.support.compare import assert_same_rows, rows_of
@@ -197,6 +199,21 @@ def test_malformed_loose_records_are_quarantined_with_their_file(spark, namespac
     )
 
 
+def test_loose_files_load_like_their_archive_but_for_rejects(spark, namespace, tmp_path):
+    (tmp_path / "open_events_0.csv").write_text("id,reason\no8,bounce,surplus\n")
+    with pytest.raises(DeliveryError, match="receipt_events"):
+        load_csv_files(read_files(spark, str(tmp_path)), namespace)
+    assert not namespace.has(OPENS.name)
+
+    for name, body in (SMALL_DELIVERY | {"open_events_3.csv": "id,reason\no9,reminder\n"}).items():
+        (tmp_path / name).write_text(body)
+    load_csv_files(read_files(spark, str(tmp_path)), namespace)
+    assert sizes(namespace) == SMALL_SIZES | {"open_events": 8, "receipt_events": 5}
+    assert rows_of(namespace.table("receipt_events_rejects").select("id", "till")) == [("r6", 8)]
+    assert namespace.table(OPENS.name).where("id = 'o9'").first().reason_2 == "reminder"
+    assert namespace.table(inspection.MALFORMED).count() == 1
+
+
 def test_rejects_keep_their_raw_values_and_displace_nothing(spark, namespace):
     versions = [("1/1/2024", "$1.50"), ("1/2/2024", "free"), ("junk", "free")]
     rows = [(1, date, 5, amount, None, None, "a.csv", n) for n, (date, amount) in enumerate(versions)]

@@ -36,6 +36,17 @@ def test_watch_validate_and_report(spark, drop_folder, capsys):
     assert "not_zip" in printed and "a.example" in printed
 
 
+def test_loading_files_twice_leaves_the_first_tables_unused(spark, tmp_path, capsys):
+    for name, body in SMALL_DELIVERY.items():
+        (tmp_path / name).write_text(body)
+    for _ in range(2):
+        assert main(["load-files", "--location", str(tmp_path), "--namespace", "loose"], spark) == 0
+    assert "bad_amount" in capsys.readouterr().out
+    assert main(["unused", "--namespace", "loose"], spark) == 0
+    replaced = sorted(Path(folder).parent.name for folder in capsys.readouterr().out.splitlines())
+    assert replaced == "malformed_records open_events open_events_rejects receipt_events receipt_events_rejects".split()
+
+
 def test_run_writes_a_result(spark, odd_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "duplicate_count: " in capsys.readouterr().out
