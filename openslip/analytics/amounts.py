@@ -60,7 +60,8 @@ def amount_gap_by_brand(receipts: DataFrame, opens: DataFrame) -> DataFrame:
 def amount_outliers(receipts: DataFrame) -> DataFrame:
     """The receipts whose amount is above their brand's ``fence``. A few such amounts can move a mean."""
     priced = receipts.select("id", "brand_id", "trans_amt").dropna(subset=["brand_id", "trans_amt"])
-    quartiles = mean_and_quantiles(priced, ["brand_id"], "trans_amt", "mean", {"low": 0.25, "median": 0.5, "high": 0.75})
+    shares = {"low": 0.25, "median": 0.5, "high": 0.75}
+    quartiles = mean_and_quantiles(priced, ["brand_id"], "trans_amt", "mean", shares)
     low, high = F.col("low"), F.col("high")
     fence = high + (1 + high) * (F.pow((1 + high) / (1 + low), OUTLIER_RANGES) - 1)
     fences = quartiles.select("brand_id", F.col("median").alias("brand_median"), fence.alias("fence"))

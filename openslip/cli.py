@@ -32,8 +32,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command and return its exit code: 0, or 1 after a failure that the message explains."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        for name, job in available_jobs().items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        print(_describe_jobs(options.job))
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("openslip").setLevel(logging.INFO)
@@ -59,6 +58,11 @@ def available_jobs() -> dict[str, Job]:
     return dict(sorted(jobs.items()))
 
 
+def _describe_jobs(chosen: str | None) -> str:
+    texts = {name: inspect.getdoc(job) for name, job in available_jobs().items()}
+    return texts[chosen] if chosen else "\n".join(f"{name}: {text.splitlines()[0]}" for name, text in texts.items())
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     store = load_from_location(spark, options.location, configured_store(spark, options.namespace), options.load_id)
     for name, rows in {**event_tables(store), REFUSED: store.table(REFUSED)}.items():
@@ -128,7 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, [source, target], "merge archives into the event tables as they land")
     watch.add_argument("--every", help="keep running, at an interval such as '5 minutes'")
     command("unused", _unused, [target], "list the folders of replaced table contents, which may be deleted")
-    command("jobs", None, [], "list the jobs that 'run' knows")
+    jobs = command("jobs", None, [], "list the jobs that 'run' knows, or explain one")
+    jobs.add_argument("job", nargs="?", choices=available_jobs(), metavar="job")
     run = command("run", _run, [display], "run one job over a folder of Parquet tables")
     run.add_argument("job", choices=available_jobs(), metavar="job")
     run.add_argument("data_dir")

@@ -36,7 +36,7 @@ class DailyOpens:
 
     def start_from(self, opens: DataFrame) -> None:
         """Fill the table with the result of an earlier load."""
-        staged = self._table.stage(opens.withColumn("day", day_of("date")))
+        staged = self._table.stage(_with_day(opens))
         self._table.create(opens)
         self._table.swap(self._table.partitions(), staged)
 
@@ -60,7 +60,7 @@ class DailyOpens:
 
     def day_report(self, before: DataFrame, batch_id: int) -> DataFrame:
         """Per day: the opens that there were ``before`` a merge, what it moved, and what is stored now."""
-        earlier = before.groupBy(day_of("date").alias("day")).agg(F.count("*").alias("rows_before"))
+        earlier = _with_day(before).groupBy("day").agg(F.count("*").alias("rows_before"))
         now = self.read().groupBy("day").agg(
             F.count("*").alias("rows_after"), F.count_distinct("receipt_id").alias("receipts_after")
         )
@@ -72,7 +72,7 @@ class DailyOpens:
         stored = self.read()
         with Scratch(self._spark, "merge") as scratch:
             rivals = narrow_to_batch(stored.select("id", "date", "day"), ids, "id")
-            winners = scratch.keep(winning_rows(versions.withColumn("day", day_of("date")), rivals, STORED_FIRST, "day"))
+            winners = scratch.keep(winning_rows(_with_day(versions), rivals, STORED_FIRST, "day"))
             losers = winners.where(F.isnotnull("replaced")).select("id", "replaced.day")
             moves += [winners.selectExpr("day", "1 AS rows_added"), losers.selectExpr("day", "1 AS rows_removed")]
             entry = scratch.keep(_totals_by_day(moves, "rows_removed", "rows_added"))
@@ -94,6 +94,10 @@ class DailyOpens:
         return [entry]
 
 
+def _with_day(opens: DataFrame) -> DataFrame:
+    return opens.withColumn("day", day_of("date"))
+
+
 def _totals_by_day(frames: list[DataFrame], *counts: str) -> DataFrame:
     return union_by_name(*frames).groupBy("day").agg(*[total(name).alias(name) for name in counts])
 

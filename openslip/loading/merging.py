@@ -122,7 +122,7 @@ class MergeTarget:
         """Merge a delivery and return its batch number. Merging the same rows again changes nothing."""
         rated = rate_dates(raw)
         cleaned = self.dataset.clean_values(usable_dates(rated))
-        if not self.quarantine.namespace.has(self.dataset.name):
+        if self.versions.current.changes.last_batch() < 0:
             self.start_from(cleaned.limit(0))
 
         def apply(batch_id: int) -> None:

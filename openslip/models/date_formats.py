@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from openslip.functions.columns import evaluated_once
 from openslip.functions.timestamps import hours, since_epoch, timestamp_status, utc_offset
 from openslip.operators.joins import salted_join
-from openslip.session import task_count
 from openslip.workspace import Scratch
 
 # The orders of year, month and day, in order of preference where a file gives no evidence.
@@ -48,9 +47,11 @@ def parse_by_file(raw: DataFrame, file_keys: Sequence[str] = ("source_file",)) -
 
     A value that does not fit its file's order is ``bad``, even if another order could read it.
     """
-    values = Scratch(raw.sparkSession, "date_parts").keep(_split(raw.select(*file_keys, "index", "date")))
-    counts = values.where(~F.col("day_text").rlike(_EPOCH)).groupBy(*file_keys, "day_text").count()
-    days = _read_days(counts, file_keys)
+    scratch = Scratch(raw.sparkSession, "date_parts")
+    values = scratch.keep(_split(raw.select(*file_keys, "index", "date")))
+    counts = scratch.keep(values.where(~F.col("day_text").rlike(_EPOCH)).groupBy(*file_keys, "day_text").count())
+    candidates = salted_join(counts, _readings(counts.select("day_text").distinct()), ["day_text"], file_keys)
+    days = _best_readings(candidates, file_keys)
     text = F.trim("date_text")
     millis = F.when(text.rlike(_EPOCH), F.rpad(text, 13, "0").try_cast("decimal(13,0)"))
     from_epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(secs=millis / 1000)
@@ -96,22 +97,25 @@ def _time_in_utc(clock: str) -> Column:
     return local - F.when(offset == "", hours(0)).otherwise(utc_offset(offset))
 
 
-def _read_days(counts: DataFrame, file_keys: Sequence[str]) -> DataFrame:
-    """Read each file's distinct day texts in the best order for their layout.
-
-    The windows hold a file's distinct days, not its records, so a huge file is no burden on them.
-    """
+def _readings(day_texts: DataFrame) -> DataFrame:
+    """Each text that has three fields, with its ``layout``, its ``readings`` in all orders, and whether those agree."""
     bare = F.btrim(F.regexp_replace("day_text", _FILLER, ""), F.lit(" ,.:-_"))
     layout = F.regexp_replace(F.regexp_replace("fields", "[A-Za-z]+", "a"), r"\d\d?", "0")
-    readings = (
-        counts.withColumn("fields", evaluated_once(F.regexp_extract(bare, _THREE_FIELDS, 0)))
+    return (
+        day_texts.withColumn("fields", evaluated_once(F.regexp_extract(bare, _THREE_FIELDS, 0)))
         .where("fields != ''")
-        .repartition(task_count(counts.sparkSession), *file_keys)
         .withColumn("layout", layout)
         .withColumn("readings", evaluated_once(F.array(*map(_reading, _ORDERS))))
         .withColumn("is_sure", F.size(F.array_distinct(F.array_compact("readings.day"))) == 1)
-        .select("*", F.posexplode("readings").alias("order", "reading"))
     )
+
+
+def _best_readings(candidates: DataFrame, file_keys: Sequence[str]) -> DataFrame:
+    """Read each file's distinct day texts in the best order for their layout.
+
+    The windows hold a file's distinct days, not its records, so a huge file is no burden on them.
+    """
+    readings = candidates.select("*", F.posexplode("readings").alias("order", "reading"))
     day = F.unix_date("reading.day")
     same_file = Window.partitionBy(*file_keys)
     same_layout = Window.partitionBy(*file_keys, "layout")

@@ -34,7 +34,7 @@ def salted_join(
     hot = find_hot_keys(facts, keys) if hot is None else hot
     if not hot:
         return facts.join(details, list(keys), how)
-    salts = F.when(hot.include(keys), min(4 * task_count(facts.sparkSession), _MAX_SALTS)).otherwise(1)
+    salts = hot.pieces(keys, min(4 * task_count(facts.sparkSession), _MAX_SALTS))
     salted_facts = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     salted_details = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_facts.join(salted_details, [*keys, "_salt"], how).drop("_salt")

@@ -113,11 +113,14 @@ def in_sequence(
 def _range_by_range(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], steps: dict[str, Step], scratch: Scratch
 ) -> DataFrame:
-    # The input partition ends the sort key so that even a mass of exact copies is cut up. Range
-    # bounds are sampled anew in each run of a plan, so the cut is written down before it is used.
+    # Dealing the rows out first means that they are not computed again to sample the range bounds. Their
+    # partition then ends the sort key, so that even a mass of exact copies is cut up. The bounds differ
+    # from one run of a plan to the next, so the cut is written down before it is used.
+    tasks = task_count(rows.sparkSession)
     ranged = scratch.keep(
-        rows.withColumn("_input", F.spark_partition_id())
-        .repartitionByRange(4 * task_count(rows.sparkSession), *keys, *order, "_input")
+        rows.repartition(2 * tasks)
+        .withColumn("_input", F.spark_partition_id())
+        .repartitionByRange(4 * tasks, *keys, *order, "_input")
         .sortWithinPartitions(*keys, *order)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         .drop("_input")

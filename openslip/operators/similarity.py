@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _EDITS = 2
-_SHORT = 36
+# Texts that share only an ending, as a provider's subdomains do, would meet under their last third.
+# So that method is kept for lengths that real names hardly reach.
+SHORT_LENGTH = 80
 
 
 def within_two_edits(left: DataFrame, left_text: str, right: DataFrame, right_text: str, also: Column) -> DataFrame:
@@ -18,11 +20,11 @@ def within_two_edits(left: DataFrame, left_text: str, right: DataFrame, right_te
     The two sides must have distinct rows, and no column name in common.
     """
     left_length, right_length = F.length(left_text), F.length(right_text)
-    left_signed = _by_deletions(left.where(left_length <= _SHORT + _EDITS), left_text).unionByName(
-        _by_thirds(left.where(left_length > _SHORT - _EDITS), left_text, slack=_EDITS)
+    left_signed = _by_deletions(left.where(left_length <= SHORT_LENGTH + _EDITS), left_text).unionByName(
+        _by_thirds(left.where(left_length > SHORT_LENGTH - _EDITS), left_text, slack=_EDITS)
     )
-    right_signed = _by_deletions(right.where(right_length <= _SHORT), right_text).unionByName(
-        _by_thirds(right.where(right_length > _SHORT), right_text, slack=0)
+    right_signed = _by_deletions(right.where(right_length <= SHORT_LENGTH), right_text).unionByName(
+        _by_thirds(right.where(right_length > SHORT_LENGTH), right_text, slack=0)
     )
     # Spark does not foresee how many signatures a row has, and might otherwise broadcast them.
     return (

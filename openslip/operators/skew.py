@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest keys of a table, by their hashes. False if there are none.
+    """The heaviest keys of a table, by their hashes, heaviest first. False if there are none.
 
     They only steer rows between equivalent plans, so a key that is missed or wrongly included
     costs time and never changes a result.
@@ -31,6 +33,16 @@ class HotKeys:
         """Whether a row's key is one of them. Never null."""
         return F.xxhash64(*keys).isin(*self.hashes)
 
+    def pieces(self, keys: Sequence[str], parts: int) -> Column:
+        """Into how many pieces to cut a row's key, so that none exceeds one of so many ``parts`` of the table.
+
+        The n-th heaviest key has at most an n-th of the rows. So lighter keys need fewer pieces, and
+        all hot keys together gain fewer than ``45 * parts`` of them.
+        """
+        tiers = {rank: HotKeys(self.hashes[rank - 1 : end - 1]) for rank, end in pairwise((1, 16, 256, MAX_HOT_KEYS))}
+        cuts = [F.when(tier.include(keys), ceil(parts / rank)) for rank, tier in tiers.items() if tier]
+        return F.coalesce(*cuts, F.lit(1))
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which a key is spread over several tasks."""

@@ -8,7 +8,10 @@ from openslip.sources.tables import read_table, stored_events
 
 
 def open_rate_by_amount_decile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the open rate varies with the size of the transaction, in exact tenths."""
+    """How the open rate varies with the size of the transaction, in exact tenths.
+
+    Equal amounts always fall in the same tenth, so a very common amount can leave the next tenths empty.
+    """
     return amounts.open_rate_by_amount_decile(*stored_events(spark, data_dir))
 
 
@@ -21,7 +24,11 @@ OPEN_RATE_BY_AMOUNT_DECILE_SQL = f"""
 
 
 def amount_gap_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per brand, whether opened receipts really are larger than unopened ones, by a rank test."""
+    """Per brand, whether opened receipts really are larger than unopened ones, by a rank test.
+
+    ``opened_is_larger`` is 0.5 if the amount makes no difference. Unlike a gap between means, it is not
+    moved by a few huge amounts.
+    """
     return amounts.amount_gap_by_brand(*stored_events(spark, data_dir))
 
 
@@ -42,7 +49,10 @@ AMOUNT_GAP_BY_BRAND_SQL = f"""
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipts whose amounts are so far above their brand's others that they distort its mean."""
+    """The receipts whose amounts are so far above their brand's others that they distort its mean.
+
+    The ``fence`` lies one and a half interquartile ranges above the brand's upper quartile, on a log scale.
+    """
     return amounts.amount_outliers(read_table(spark, data_dir, "receipt_events"))
 
 

@@ -8,7 +8,11 @@ from openslip.sources.tables import stored_events
 
 
 def brand_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The engagement questions per brand: open rate, opens per receipt, and opened and unopened amounts."""
+    """The engagement questions per brand: open rate, opens per receipt, and opened and unopened amounts.
+
+    Here a receipt is unopened whenever no open names it, so opens without a receipt id do no harm. The
+    medians are exact.
+    """
     return brands.brand_scorecard(*stored_events(spark, data_dir))
 
 
@@ -22,7 +26,11 @@ BRAND_SCORECARD_SQL = f"""
 
 
 def top_domains_per_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's five recipient domains with the most opens."""
+    """Each brand's five recipient domains with the most opens.
+
+    Domains are normalised, and ties go to the first in sort order. ``share`` is of all the brand's opens
+    that have a domain, not only of the five.
+    """
     return brands.top_domains_per_brand(*stored_events(spark, data_dir))
 
 
@@ -35,7 +43,11 @@ TOP_DOMAINS_PER_BRAND_SQL = f"""
 
 
 def engagement_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals for every combination of brand, domain and month, and for every subset of the three."""
+    """Totals for every combination of brand, domain and month, and for every subset of the three.
+
+    The ``by_`` flags tell a subtotal from a group whose value is null. The month is the receipt's, and the
+    distinct recipients are counted exactly.
+    """
     return brands.engagement_cube(*stored_events(spark, data_dir))
 
 
@@ -48,7 +60,11 @@ ENGAGEMENT_CUBE_SQL = f"""
 
 
 def open_rate_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open rate of each mailing program and each mail template, with its 95% interval."""
+    """The open rate of each mailing program and each mail template, with its 95% interval.
+
+    Both are read from the receipts' JSON headers. Where two intervals do not overlap, the difference is
+    unlikely to be chance.
+    """
     return brands.open_rate_by_header(*stored_events(spark, data_dir), names=("mailer", "template"))
 
 
@@ -66,7 +82,11 @@ OPEN_RATE_BY_HEADER_SQL = f"""
 
 
 def brand_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of brands whose receipts are opened by the same recipients."""
+    """The pairs of brands whose receipts are opened by the same recipients.
+
+    ``overlap`` is the shared audience as a part of both audiences together. Pairs that share nobody are
+    absent.
+    """
     return brands.audience_overlap(*stored_events(spark, data_dir))
 
 

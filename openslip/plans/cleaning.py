@@ -29,7 +29,11 @@ def _raw_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_timestamp(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Each raw date as a UTC timestamp, rated ok, missing or bad. In strict mode a bad one fails the job."""
+    """Each raw date as a UTC timestamp, rated ok, missing or bad. In strict mode a bad one fails the job.
+
+    ISO, month-first and mail dates are understood. Null and blank text is missing; any other text, and any
+    day or time that does not exist, is bad.
+    """
     rated = rate_dates(_raw_dates(spark, data_dir), strict)
     return rated.selectExpr("dataset", *FILE_ORIGIN, "parsed_date AS date", "date_status AS status")
 
@@ -40,12 +44,20 @@ CLEAN_TIMESTAMP_SQL = f"""
 
 
 def guess_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw date read in the format that its file's values point to, whatever that format is."""
+    """Each raw date read in the format that its file's values point to, whatever that format is.
+
+    Day-first, dotted, packed and epoch dates, month names and 12-hour clocks are all found. ``date_format``
+    shows what was chosen. A value that goes against the rest of its file is rated bad.
+    """
     return parse_by_file(_raw_dates(spark, data_dir), file_keys=["dataset", "source_file"])
 
 
 def clean_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw amount as the loader reads it: the first run of digits, a point and digits."""
+    """Each raw amount as the loader reads it: the first run of digits, a point and digits.
+
+    The rule drops signs and thousands, and gives null for whole numbers. ``parse_signed_amount`` keeps
+    them.
+    """
     return RECEIPTS.clean_values(read_table(spark, data_dir, "raw_receipts").select(*FILE_ORIGIN, "trans_amt"))
 
 
@@ -53,7 +65,11 @@ CLEAN_AMOUNT_SQL = f"SELECT source_file, index, {AMOUNT} AS trans_amt FROM raw_r
 
 
 def parse_signed_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw amount in full, with its sign and its thousands, rated ok, missing or unreadable."""
+    """Each raw amount in full, with its sign and its thousands, rated ok, missing or unreadable.
+
+    Spaces and dollar and euro marks are ignored, and parentheses mean a refund. Amounts are exact decimals.
+    Text that could be read in two ways, such as ``12,30``, is unreadable.
+    """
     status = F.when(F.isnull("trans_amt"), "missing").when(F.isnull("amount"), "unreadable").otherwise("ok")
     return (
         read_table(spark, data_dir, "raw_receipts")
@@ -69,7 +85,11 @@ PARSE_SIGNED_AMOUNT_SQL = f"""
 
 
 def clean_email(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first RFC 822 address in each raw address text, display name and brackets included."""
+    """The first RFC 822 address in each raw address text, display name and brackets included.
+
+    It is a search, not a validation: the leftmost address is taken, as long as it runs and with the blanks
+    around it. Text without one gives null.
+    """
     return RECEIPTS.clean_values(read_table(spark, data_dir, "raw_receipts").select(*FILE_ORIGIN, "email_address"))
 
 
@@ -77,7 +97,11 @@ CLEAN_EMAIL_SQL = f"SELECT source_file, index, {ADDRESS} AS email_address FROM r
 
 
 def email_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the receipts with their e-mail domain as a column of its own, and return that column."""
+    """Store the receipts with their e-mail domain as a column of its own, and return that column.
+
+    The domain is the text between the first ``@`` and the first ``>``, exactly as ``opens_by_domain``
+    groups by it, so case and blanks are kept. ``address_parts`` has the normalised one.
+    """
     receipts = with_email_domain(read_table(spark, data_dir, "receipt_events"))
     return Namespace.fresh(spark, "domains").replace(RECEIPTS.name, receipts).select("id", "email_domain")
 
@@ -86,7 +110,11 @@ EMAIL_DOMAIN_SQL = f"SELECT id, {EMAIL_DOMAIN} AS email_domain FROM receipt_even
 
 
 def address_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored address split into display name, normalised recipient, local part and domain."""
+    """Each stored address split into display name, normalised recipient, local part and domain.
+
+    The recipient is the mailbox without its spaces and with A-Z lower-cased, or null if it has no ``@``.
+    All jobs that speak of recipients, or of their domains, mean these.
+    """
     return recipients.address_parts(read_table(spark, data_dir, "receipt_events"))
 
 

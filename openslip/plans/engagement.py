@@ -12,7 +12,10 @@ from openslip.sources.tables import read_table, stored_events
 
 
 def avg_opens_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a receipt is opened on average, with unopened receipts counting as 0."""
+    """How often a receipt is opened on average, with unopened receipts counting as 0.
+
+    Opens count by distinct id, and only if their receipt is stored. The answer is null without receipts.
+    """
     return Engagement(*stored_events(spark, data_dir)).avg_opens_all()
 
 
@@ -20,7 +23,11 @@ AVG_OPENS_ALL_SQL = f"SELECT avg(open_count) AS avg_opens FROM {ACTIVITY}"
 
 
 def avg_opens_opened(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often a receipt is opened on average, once it is opened at all."""
+    """How often a receipt is opened on average, once it is opened at all.
+
+    Only the opens are read, so unknown receipts count too, and all opens without a receipt id count as one
+    receipt.
+    """
     return engagement.mean_opens_of_opened(read_table(spark, data_dir, "open_events"))
 
 
@@ -29,7 +36,10 @@ AVG_OPENS_OPENED_SQL = """
 
 
 def amount_opened(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and exact median amount of the receipts that were opened."""
+    """The mean and exact median amount of the receipts that were opened.
+
+    A receipt counts once, however often it was opened. Null amounts are passed over.
+    """
     return Engagement(*stored_events(spark, data_dir)).amount_opened()
 
 
@@ -38,7 +48,11 @@ AMOUNT_OPENED_SQL = f"SELECT {_AMOUNTS} FROM {ACTIVITY} WHERE is_opened"
 
 
 def amount_unopened(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and exact median amount of the receipts that certainly were not opened."""
+    """The mean and exact median amount of the receipts that certainly were not opened.
+
+    This is SQL's ``NOT IN``: a single open without a receipt id might belong to any receipt, and makes both
+    figures null. ``unopened_receipts`` and ``audit_loaded_tables`` show when that is so.
+    """
     return Engagement(*stored_events(spark, data_dir)).amount_unopened()
 
 
@@ -46,7 +60,11 @@ AMOUNT_UNOPENED_SQL = f"SELECT {_AMOUNTS} FROM receipt_events WHERE id NOT IN (S
 
 
 def opens_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All brands, ranked by how often their receipts were opened."""
+    """All brands, ranked by how often their receipts were opened.
+
+    Every open row of a stored receipt counts. Receipts without a brand form one group, and brands without
+    opens are absent.
+    """
     return Engagement(*stored_events(spark, data_dir)).opens_by_brand()
 
 
@@ -54,7 +72,11 @@ OPENS_BY_BRAND_SQL = f"SELECT brand_id, sum(opens)::BIGINT AS open_count FROM {A
 
 
 def opens_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All e-mail domains, as they are spelled, ranked by how often receipts sent to them were opened."""
+    """All e-mail domains, as they are spelled, ranked by how often receipts sent to them were opened.
+
+    Opens count as in ``opens_by_brand``, so both rankings have the same total. Receipts without a domain
+    form one group.
+    """
     return Engagement(*stored_events(spark, data_dir)).opens_by_domain()
 
 
@@ -89,7 +111,10 @@ ENGAGEMENT_REPORT_SQL = f"""
 
 
 def open_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every receipt, opened or not, with its number of opens and its first and last open."""
+    """Every receipt, opened or not, with its number of opens and its first and last open.
+
+    Opens count by distinct id, so the mean of ``open_count`` is ``avg_opens_all``.
+    """
     return engagement.open_counts(*stored_events(spark, data_dir))
 
 
@@ -97,7 +122,10 @@ OPEN_COUNTS_SQL = f"SELECT id AS receipt_id, brand_id, open_count, first_opened_
 
 
 def open_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many receipts have each number of opens, which shows how typical the mean is."""
+    """How many receipts have each number of opens, which shows how typical the mean is.
+
+    ``share_up_to`` is the share of all receipts that have at most that many opens.
+    """
     return engagement.open_count_distribution(*stored_events(spark, data_dir))
 
 
@@ -108,7 +136,10 @@ OPEN_COUNT_DISTRIBUTION_SQL = f"""
 
 
 def distinct_opened_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every receipt id that opens name, known or not, once."""
+    """Every receipt id that opens name, known or not, once.
+
+    Null is listed if any open has no receipt id.
+    """
     return engagement.opened_receipt_ids(read_table(spark, data_dir, "open_events"))
 
 
@@ -116,7 +147,10 @@ DISTINCT_OPENED_IDS_SQL = "SELECT receipt_id FROM open_events GROUP BY ALL"
 
 
 def opened_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipts that were opened at least once."""
+    """The receipts that were opened at least once.
+
+    These are the rows behind ``amount_opened``. Dates play no part.
+    """
     opened = engagement.opened_receipts(*stored_events(spark, data_dir))
     return opened.select("id", "date", "brand_id", "trans_amt", "email_address")
 
@@ -125,7 +159,11 @@ OPENED_RECEIPTS_SQL = f"SELECT id, date, brand_id, trans_amt, email_address FROM
 
 
 def unopened_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipts without an open, by the stored opens alone and with the new delivery's opens as well."""
+    """The receipts without an open, by the stored opens alone and with the new delivery's opens as well.
+
+    ``certain`` is false where a null key leaves room for doubt. The certain rows of the basis ``stored``
+    are those behind ``amount_unopened``.
+    """
     receipts, opens = stored_events(spark, data_dir)
     listed = receipts.select("id", "date", "brand_id", "email_address")
     all_opens = opens.select("receipt_id").union(read_table(spark, data_dir, "raw_opens").select("receipt_id"))
@@ -144,7 +182,10 @@ UNOPENED_RECEIPTS_SQL = """
 
 
 def orphan_opens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipt ids that opens name but no receipt has, with their opens."""
+    """The receipt ids that opens name but no receipt has, with their opens.
+
+    Opens without a receipt id share one row. These are exactly the opens that the rankings cannot place.
+    """
     return engagement.orphan_opens(*stored_events(spark, data_dir))
 
 
@@ -154,7 +195,10 @@ ORPHAN_OPENS_SQL = """
 
 
 def receipts_with_opens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every receipt with each of its opens, if it has any: the rows behind the mean opens per receipt."""
+    """Every receipt with each of its opens, if it has any: the rows behind the mean opens per receipt.
+
+    An unopened receipt has one row, with nulls for the open.
+    """
     return engagement.receipts_with_opens(*stored_events(spark, data_dir))
 
 
@@ -164,7 +208,10 @@ RECEIPTS_WITH_OPENS_SQL = """
 
 
 def enriched_opens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store opens with their receipt's brand, amount and domain, so that later questions need no join."""
+    """Store opens with their receipt's brand, amount and domain, so that later questions need no join.
+
+    Opens of unknown receipts are left out, so counting its rows by brand or domain gives the two rankings.
+    """
     enriched = engagement.enriched_opens(*stored_events(spark, data_dir))
     return Namespace.fresh(spark, "enriched").replace("enriched_opens", enriched)
 

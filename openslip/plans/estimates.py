@@ -16,28 +16,48 @@ FORECAST_START = date(2023, 12, 4)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail amounts of each brand's opened and unopened receipts."""
+    """Estimated median and tail amounts of each brand's opened and unopened receipts.
+
+    The counts are exact. An estimate's rank is off by at most a thousandth of its group.
+    """
     return sketches.amount_quantiles(*stored_events(spark, data_dir))
 
 
 def approx_brand_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch per brand and month, and estimate monthly and all-time reach from those."""
+    """Store a small sketch per brand and month, and estimate monthly and all-time reach from those.
+
+    Reach is the number of distinct recipients who opened something, with a standard error below 1%. The row
+    with a null month is for all time. Sketches of any months can be united without reading the events
+    again.
+    """
     monthly = sketches.reach_sketches(*stored_events(spark, data_dir))
     return sketches.brand_reach(Namespace.fresh(spark, "reach").replace("reach_sketches", monthly))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipts and e-mail domains that each have about 1% of all opens or more."""
+    """The receipts and e-mail domains that each have about 1% of all opens or more.
+
+    Every item with that share is found. Estimates are never too high, and too low by at most 0.1% of all
+    opens.
+    """
     return sketches.dominant_items(*stored_events(spark, data_dir))
 
 
 def brand_domain_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open rates that separate a brand's own appeal from the mix of domains it sends to, and the reverse."""
+    """Open rates that separate a brand's own appeal from the mix of domains it sends to, and the reverse.
+
+    ``adjusted_rate`` is the overall rate plus the item's effect in a ridge regression, which pulls items
+    with few receipts towards the average.
+    """
     return effects.brand_domain_effects(*stored_events(spark, data_dir))
 
 
 def open_propensity(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
-    """Learn from earlier receipts, store the model, and score each later receipt's chance of a timely open."""
+    """Learn from earlier receipts, store the model, and score each later receipt's chance of a timely open.
+
+    Timely means within 72 hours. The model sees only receipts sent before ``training_end``. What really
+    happened is returned in ``opened``, so that the scores can be checked.
+    """
     labelled = propensity.labelled_receipts(*stored_events(spark, data_dir))
     is_earlier, namespace = F.col("date") < instant(training_end), Namespace.fresh(spark, "propensity")
     propensity.train(labelled.where(is_earlier), namespace)
@@ -45,27 +65,46 @@ def open_propensity(spark: SparkSession, data_dir: str, training_end: datetime =
 
 
 def recipient_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five segments of recipients, by how often they buy, how much they spend and how readily they open."""
+    """Five segments of recipients, by how often they buy, how much they spend and how readily they open.
+
+    The segments come from k-means, so their numbers mean nothing by themselves.
+    """
     return segments.recipient_segments(*stored_events(spark, data_dir))
 
 
 def daily_opens_forecast(spark: SparkSession, data_dir: str, start: date = FORECAST_START) -> DataFrame:
-    """Each brand's daily opens forecast four weeks ahead, beside what then happened."""
+    """Each brand's daily opens forecast four weeks ahead, beside what then happened.
+
+    A forecast is the brand's recent weekly level, spread over the week by its usual pattern. It uses
+    nothing dated from ``start`` on.
+    """
     return forecast.daily_opens_forecast(*stored_events(spark, data_dir), start)
 
 
 def brand_recommendations(spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END) -> DataFrame:
-    """For each recipient, five brands that they have not bought from, learned from earlier receipts."""
+    """For each recipient, five brands that they have not bought from, learned from earlier receipts.
+
+    Brands score by how many recipients they share with the recipient's own. Only receipts sent before
+    ``training_end`` are used.
+    """
     receipts = read_table(spark, data_dir, "receipt_events")
     return recommendations.recommend_brands(receipts.where(F.col("date") < instant(training_end)))
 
 
 def machine_open_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every open labelled as made by a human, a probe, a relay or a scanner, with the evidence."""
+    """Every open labelled as made by a human, a probe, a relay or a scanner, with the evidence.
+
+    A probe comes back to one receipt on very many days. A relay is a client that mostly opens mail at once.
+    Other instant opens, and agents that name themselves as machines, are caught too.
+    """
     return machine_opens.classify_opens(*stored_events(spark, data_dir))
 
 
 def human_opens_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The brand ranking by the opens of people alone, beside the machine opens that it leaves out."""
+    """The brand ranking by the opens of people alone, beside the machine opens that it leaves out.
+
+    Opens are labelled as by ``machine_open_detection``. The two counts add up to those of
+    ``opens_by_brand``.
+    """
     receipts, opens = stored_events(spark, data_dir)
     return machine_opens.human_opens_by_brand(receipts, machine_opens.classify_opens(receipts, opens))

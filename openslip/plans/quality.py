@@ -19,7 +19,11 @@ from openslip.sources.tables import raw_datasets, read_table, stored_events
 
 
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per source file: repeated rows, missing keys, and the values that cleaning would lose."""
+    """Per source file: repeated rows, missing keys, and the values that cleaning would lose.
+
+    A row is a repeat if its position in the file came before. An amount or address is lost if it is present
+    but cleans to null; opens have neither, so those counts are null for them.
+    """
     datasets = raw_datasets(spark, data_dir).items()
     return stack("dataset", {dataset.name: quality.file_quality(raw, dataset) for dataset, raw in datasets})
 
@@ -35,7 +39,11 @@ FILE_QUALITY_REPORT_SQL = f"""
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per dataset, whether ids repeat and how many rows a load would move to history."""
+    """Per dataset, whether ids repeat and how many rows a load would move to history.
+
+    Rows with a bad date do not count, and null ids count as one. ``tied_ids`` are the ids whose newest date
+    is shared by several rows, so that only the tie-break decides which is current.
+    """
     datasets = raw_datasets(spark, data_dir).items()
     return stack("dataset", {dataset.name: quality.duplicate_count(raw) for dataset, raw in datasets})
 
@@ -52,7 +60,11 @@ DUPLICATE_COUNT_SQL = f"""
 
 
 def amount_loss_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per brand, how far the loader's lossy amounts are from the amounts as written."""
+    """Per brand, how far the loader's lossy amounts are from the amounts as written.
+
+    Only current receipts count. An amount is ``dropped`` if the loader finds none in a readable text, and
+    ``altered`` if it finds another value. The two totals show the effect in money.
+    """
     return quality.amount_loss_by_brand(read_table(spark, data_dir, "raw_receipts"))
 
 
@@ -65,7 +77,11 @@ AMOUNT_LOSS_BY_BRAND_SQL = f"""
 
 
 def header_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which keys the stored JSON headers hold, with which kinds of value, and how many are unusable."""
+    """Which keys the stored JSON headers hold, with which kinds of value, and how many are unusable.
+
+    Only top-level keys of strictly valid objects count, case as written. Other rows are counted under a
+    null key, as missing, empty or invalid.
+    """
     tables = {dataset.name: read_table(spark, data_dir, dataset.name).select("headers") for dataset in DATASETS}
     return quality.header_key_profile(stack("table_name", tables), by=["table_name"])
 
@@ -88,7 +104,11 @@ HEADER_KEY_PROFILE_SQL = """
 
 
 def audit_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten checks of the loaded tables, each counting rows that would distort or silently empty an answer."""
+    """Ten checks of the loaded tables, each counting rows that would distort or silently empty an answer.
+
+    Eight look for nulls, one for opens of unknown receipts and one for opens dated before their receipt. A
+    check that finds nothing still has its row.
+    """
     return quality.audit_tables(*stored_events(spark, data_dir))
 
 
@@ -110,7 +130,11 @@ AUDIT_LOADED_TABLES_SQL = """
 
 
 def repeated_sends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The receipts that repeat a purchase of the last 24 hours under a new id, and so are counted twice."""
+    """The receipts that repeat a purchase of the last 24 hours under a new id, and so are counted twice.
+
+    A purchase is a recipient, a brand and an amount. Each repeat is listed with the receipt just before it
+    and the seconds between the two.
+    """
     return quality.repeated_sends(read_table(spark, data_dir, "receipt_events"))
 
 
@@ -122,7 +146,11 @@ REPEATED_SENDS_SQL = f"""
 
 
 def domain_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rare e-mail domains that look like mistyped common ones, with the suggested correction."""
+    """Rare e-mail domains that look like mistyped common ones, with the suggested correction.
+
+    A correction is at most two edits away and has at least 20 times the receipts. Of several, the closest
+    wins, and then the most used.
+    """
     return quality.domain_typo_candidates(read_table(spark, data_dir, "receipt_events"))
 
 

@@ -8,7 +8,11 @@ from openslip.sources.tables import read_table, stored_events
 
 
 def recipient_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recipient's receipts, spending and opens, and how many receipts in a row they have ignored."""
+    """Each recipient's receipts, spending and opens, and how many receipts in a row they have ignored.
+
+    The streak counts the receipts dated after the last one that they opened. Placeholder addresses are
+    recipients like any other.
+    """
     return recipients.recipient_profiles(*stored_events(spark, data_dir))
 
 
@@ -22,7 +26,11 @@ RECIPIENT_PROFILES_SQL = f"""
 
 
 def recipient_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly cohorts of recipients: how many still get receipts, and open them, in later months."""
+    """Monthly cohorts of recipients: how many still get receipts, and open them, in later months.
+
+    A cohort is everyone whose first receipt, of any brand, fell in one month. A member is engaged in a
+    month if a receipt of that month was ever opened.
+    """
     return recipients.recipient_cohorts(*stored_events(spark, data_dir))
 
 
@@ -37,7 +45,11 @@ RECIPIENT_COHORTS_SQL = f"""
 
 
 def repeat_purchase_after_open(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per brand, how often customers buy again after opening, or not opening, a receipt."""
+    """Per brand, how often customers buy again after opening, or not opening, a receipt.
+
+    A receipt is opened if that happened within 72 hours. It is repeated if the same recipient got another
+    from the brand after those 72 hours and within 30 days, so the open always comes first.
+    """
     return recipients.repeat_purchase_after_open(*stored_events(spark, data_dir))
 
 
@@ -52,7 +64,11 @@ REPEAT_PURCHASE_AFTER_OPEN_SQL = f"""
 
 
 def recipient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of addresses that belong together because versions of one receipt were sent to them."""
+    """Groups of addresses that belong together because versions of one receipt were sent to them.
+
+    Links are followed however long the chain is. A cluster is named after its first recipient in sort
+    order, and a recipient without links is a cluster of one.
+    """
     return recipients.identity_clusters(read_table(spark, data_dir, "raw_receipts"))
 
 

@@ -11,24 +11,40 @@ from openslip.workspace import Scratch
 
 
 def scan_member_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every member of every archive, and whether its name makes it a file of receipts or of opens."""
+    """Every member of every archive, and whether its name makes it a file of receipts or of opens.
+
+    Only the directories are read, so folders and damaged members are listed too, with their stated sizes. A
+    path needs the dataset's name and ``.csv`` somewhere in it, in that exact case.
+    """
     return list_members(read_table(spark, data_dir, "event_archives"))
 
 
 def scan_zip_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all zipped CSV files as text, bound by each file's header, with their positions."""
+    """The records of all zipped CSV files as text, bound by each file's header, with their positions.
+
+    Nothing is cleaned, but tokens such as ``NA`` and absent fields are null. A member with any fault yields
+    no records and is listed in ``unreadable_members``. The job fails if a dataset has no member at all.
+    """
     return inspection.scan_records(read_table(spark, data_dir, "event_archives"), Namespace.fresh(spark, "scan"))
 
 
 def scan_csv_infer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store both datasets with all their columns in inferred types, and describe each column."""
+    """Store both datasets with all their columns in inferred types, and describe each column.
+
+    A type must fit the column's values in every file, so it cannot depend on how records were split up.
+    Amounts stay text. ``value_sum`` adds up numbers and counts true values.
+    """
     namespace = Namespace.fresh(spark, "typed")
     columns = inspection.store_typed_datasets(read_table(spark, data_dir, "event_archives"), namespace)
     return inspection.profile_typed_datasets(namespace, columns)
 
 
 def scan_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the loose CSV deliveries in a folder and read it as one table, quarantining malformed records."""
+    """Put the loose CSV deliveries in a folder and read it as one table, quarantining malformed records.
+
+    Each file is bound by its own header. A record with too many fields is left out alone; one with an open
+    quote takes the rest of its file with it.
+    """
     columns = ("id", "receipt_id", "date", "brand_id", "trans_amt", "email_address", "memo")
     with Scratch(spark, "landing") as scratch:
         folder = scratch.new_path()
@@ -38,10 +54,18 @@ def scan_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV layouts that each dataset has come in, when, and which columns each one lacks."""
+    """The CSV layouts that each dataset has come in, when, and which columns each one lacks.
+
+    A layout is a header, with its order and case. A column counts as lacking if any other readable file of
+    the dataset has it. A new layout is often the first sign that a sender changed its export.
+    """
     return inspection.header_drift(read_table(spark, data_dir, "event_archives"))
 
 
 def redelivered_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV files that had been delivered before, in any archive and under any name."""
+    """The CSV files that had been delivered before, in any archive and under any name.
+
+    Files are the same if their unpacked bytes are. Each repeat is listed with its original: the copy that
+    landed first, and among those the one with the lowest archive and member number.
+    """
     return inspection.redelivered_members(read_table(spark, data_dir, "event_archives"))

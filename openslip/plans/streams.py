@@ -15,7 +15,11 @@ from openslip.streaming.replay import replay, replay_as_files
 
 
 def stream_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load archives as they land, and return the final current rows with the size of their history."""
+    """Load archives as they land, and return the final current rows with the size of their history.
+
+    Archives are judged and cleaned as by ``load_archive``, and the tables end up with the same rows in
+    whatever order they land. A refused archive is quarantined and the stream goes on.
+    """
     namespace = Namespace.fresh(spark, "stream")
     replay(partial(ingest.load_archives, namespace=namespace), read_table(spark, data_dir, "event_archives"))
     tables = {dataset.name: VersionedTable(namespace, dataset) for dataset in DATASETS}
@@ -26,7 +30,11 @@ def stream_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_opens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch a folder of CSV files, and append each distinct open to a table exactly once."""
+    """Watch a folder of CSV files, and append each distinct open to a table exactly once.
+
+    Two records are the same open if id, receipt and cleaned date agree, however the date was written and
+    however much later the second one comes. Unusable records are quarantined.
+    """
     namespace = Namespace.fresh(spark, "stream")
     job = partial(ingest.append_distinct_opens, namespace=namespace)
     replay_as_files(job, read_table(spark, data_dir, "csv_files"))
@@ -34,14 +42,22 @@ def stream_dedup_opens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow day by day how late records arrive, and copy those over a day late to a side table."""
+    """Follow day by day how late records arrive, and copy those over a day late to a side table.
+
+    The lag runs from a record's date to the delivery of its file, so it does not depend on when the job
+    runs. Records without a usable date are passed over.
+    """
     namespace = Namespace.fresh(spark, "stream")
     replay(partial(ingest.monitor_lateness, namespace=namespace), read_table(spark, data_dir, "csv_files"))
     return namespace.table(ingest.DAILY_LATENESS)
 
 
 def stream_upsert_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of current, cleaned receipts from versions that arrive out of order."""
+    """Keep a table of current, cleaned receipts from versions that arrive out of order.
+
+    Rows compete as in ``version_rank``, so an old version that comes late changes only the count of
+    ``versions``.
+    """
     namespace = Namespace.fresh(spark, "stream")
     replay(partial(ingest.upsert_receipts, namespace=namespace), read_table(spark, data_dir, "raw_receipts"))
     return namespace.table(RECEIPTS.name).select("id", "date", "brand_id", "trans_amt", "email_address", "versions")
@@ -54,7 +70,10 @@ STREAM_UPSERT_RECEIPTS_SQL = f"""
 
 
 def stream_hourly_brand_opens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count opens per brand and hour as they stream in."""
+    """Count opens per brand and hour as they stream in.
+
+    Brands come from the stored receipts. A late open is added to its own hour, however long ago that was.
+    """
     (receipts, opens), namespace = stored_events(spark, data_dir), Namespace.fresh(spark, "stream")
     replay(partial(rankings.count_hourly_brand_opens, receipts=receipts, namespace=namespace), opens.drop("headers"))
     return namespace.table(rankings.HOURLY_BRAND_OPENS)
@@ -66,7 +85,11 @@ STREAM_HOURLY_BRAND_OPENS_SQL = """
 
 
 def stream_domain_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the ranking of e-mail domains live while newer versions of opens replace older ones."""
+    """Keep the ranking of e-mail domains live while newer versions of opens replace older ones.
+
+    Only each open's current version counts. When it is replaced, its count is taken back from the domain
+    that had it.
+    """
     (raw_receipts, raw_opens), namespace = raw_events(spark, data_dir), Namespace.fresh(spark, "stream")
     domains = namespace.replace("receipt_domains", rankings.receipt_domains(raw_receipts))
     replay(partial(rankings.rank_domains, domains=domains, namespace=namespace), raw_opens.drop("headers"))
@@ -80,7 +103,11 @@ STREAM_DOMAIN_RANKING_SQL = f"""
 
 
 def stream_receipt_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match a stream of receipts with a stream of opens: which receipts were opened within three days?"""
+    """Match a stream of receipts with a stream of opens: which receipts were opened within three days?
+
+    An open may arrive long before or after its receipt. Every receipt with an id and a date has exactly one
+    row, which is revised as opens come in.
+    """
     (receipts, opens), namespace = stored_events(spark, data_dir), Namespace.fresh(spark, "stream")
     job = partial(outcomes.track_receipt_outcomes, namespace=namespace)
     replay(job, receipts.select("id", "date", "brand_id"), opens.drop("headers"))
@@ -96,7 +123,11 @@ STREAM_RECEIPT_OUTCOMES_SQL = """
 
 
 def stream_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge bursts of opens of one receipt into reading sessions as they stream in."""
+    """Merge bursts of opens of one receipt into reading sessions as they stream in.
+
+    A pause of more than 30 minutes ends a session. A late open may lengthen a session or bridge two, and a
+    session that is still running is listed as it stands.
+    """
     opens, namespace = read_table(spark, data_dir, "open_events"), Namespace.fresh(spark, "stream")
     replay(partial(sessions.track_open_sessions, namespace=namespace), opens.drop("headers"))
     return namespace.table(sessions.OPEN_SESSIONS)

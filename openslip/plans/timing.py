@@ -12,7 +12,11 @@ SURVIVAL_CUTOFF = datetime(2024, 1, 1)
 
 
 def daily_brand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each brand's daily receipts and opens, with seven-day and running totals."""
+    """Each brand's daily receipts and opens, with seven-day and running totals.
+
+    An open counts on its own day, under its receipt's brand. The seven days are calendar days, and days on
+    which nothing happened have no row.
+    """
     return timing.daily_brand_trend(*stored_events(spark, data_dir))
 
 
@@ -29,7 +33,10 @@ DAILY_BRAND_TREND_SQL = """
 
 
 def time_to_first_open(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per brand, how long customers take to open a receipt."""
+    """Per brand, how long customers take to open a receipt.
+
+    Opens that are undated or dated before their receipt are passed over. The quantiles are exact.
+    """
     return timing.time_to_first_open(*stored_events(spark, data_dir))
 
 
@@ -43,7 +50,11 @@ TIME_TO_FIRST_OPEN_SQL = f"""
 
 
 def open_survival_curve(spark: SparkSession, data_dir: str, cutoff: datetime = SURVIVAL_CUTOFF) -> DataFrame:
-    """Per brand, the share of receipts still unopened after each day, allowing for those too young to judge."""
+    """Per brand, the share of receipts still unopened after each day, allowing for those too young to judge.
+
+    Observation ends at ``cutoff``. A receipt that is still unopened then counts only for the days that it
+    was watched, so recent receipts do not make a brand look worse.
+    """
     return timing.open_survival_curve(*stored_events(spark, data_dir), cutoff)
 
 
@@ -61,7 +72,11 @@ OPEN_SURVIVAL_CURVE_SQL = f"""
 
 
 def engagement_by_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By weekday and hour: when receipts are sent, how well those do, and when opens happen."""
+    """By weekday and hour: when receipts are sent, how well those do, and when opens happen.
+
+    All 168 hours are listed, in UTC, with Monday as 1. Receipts fall in the hour of their sending and opens
+    in their own.
+    """
     return timing.engagement_by_hour_of_week(*stored_events(spark, data_dir))
 
 
@@ -75,7 +90,11 @@ ENGAGEMENT_BY_HOUR_OF_WEEK_SQL = f"""
 
 
 def opens_by_mail_client(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly share of each mail client, read from the JSON headers of opens."""
+    """The monthly share of each mail client, read from the JSON headers of opens.
+
+    The client is the user agent up to its first ``/``. Opens whose headers are unusable or name no agent
+    form one group.
+    """
     return timing.opens_by_mail_client(read_table(spark, data_dir, "open_events"))
 
 
@@ -91,7 +110,11 @@ OPENS_BY_MAIL_CLIENT_SQL = """
 
 
 def domain_open_rate_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each domain's weekly open rate, flagged where it collapses: a sign that mail is not reaching inboxes."""
+    """Each domain's weekly open rate, flagged where it collapses: a sign that mail is not reaching inboxes.
+
+    Only opens within 72 hours count, so that old and recent weeks compare. A week is flagged if its rate is
+    under half that of the eight weeks before, and both have at least 20 receipts.
+    """
     return timing.domain_open_rate_drops(*stored_events(spark, data_dir))
 
 

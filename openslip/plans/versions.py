@@ -16,7 +16,11 @@ from openslip.sources.tables import raw_datasets, raw_events, read_table, stored
 
 
 def version_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the delivered rows of each open from newest to oldest. Row 0 is current."""
+    """Number the delivered rows of each open from newest to oldest. Row 0 is current.
+
+    Undated rows come last, and ties go by source file and position, so copies get consecutive numbers. Null
+    ids are ranked as one id. Rows with a bad date are left out.
+    """
     ranked = rank_records(read_table(spark, data_dir, "raw_opens").drop("headers"))
     return ranked.select("id", "row_num", "receipt_id", "date", *FILE_ORIGIN)
 
@@ -25,7 +29,11 @@ VERSION_RANK_SQL = f"SELECT id, row_num, receipt_id, date, source_file, index FR
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest delivered row of each receipt."""
+    """The newest delivered row of each receipt.
+
+    Rows compete as in ``version_rank``. Only the date is cleaned, and the winner's nulls are not filled
+    from older rows.
+    """
     return latest_records(read_table(spark, data_dir, "raw_receipts"))
 
 
@@ -34,7 +42,10 @@ DEDUP_LATEST_SQL = f"SELECT id, {_RECEIPT_COLUMNS} FROM {RANKED_RECEIPTS} WHERE
 
 
 def dedup_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered rows of each receipt that a newer one supersedes, numbered from 1."""
+    """The delivered rows of each receipt that a newer one supersedes, numbered from 1.
+
+    Together with ``dedup_latest`` these are all rows whose date is not bad.
+    """
     history = history_rows(rank_records(read_table(spark, data_dir, "raw_receipts")))
     return history.select(*RECEIPTS.columns, *FILE_ORIGIN, "row_num")
 
@@ -43,7 +54,11 @@ DEDUP_HISTORY_SQL = f"SELECT id, {_RECEIPT_COLUMNS}, row_num FROM {RANKED_RECEIP
 
 
 def receipt_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each version of each receipt with the interval in which it was in force."""
+    """Store each version of each receipt with the interval in which it was in force.
+
+    A version is an id and a date; if several rows have both, the first by source file and position stands
+    for them. It holds until the next version's date. The newest has no end.
+    """
     intervals = receipt_history.version_intervals(read_table(spark, data_dir, "raw_receipts"))
     return Namespace.fresh(spark, "intervals").replace("receipt_version_intervals", intervals)
 
@@ -59,7 +74,11 @@ RECEIPT_VERSION_INTERVALS_SQL = f"""
 
 
 def receipt_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changed from one version of a receipt to the next: brand, amount or address."""
+    """What changed from one version of a receipt to the next: brand, amount or address.
+
+    Cleaned values are compared, and null counts as a value. First versions, and versions that change only
+    the date, are not listed.
+    """
     return receipt_history.corrections(read_table(spark, data_dir, "raw_receipts"))
 
 
@@ -74,7 +93,11 @@ RECEIPT_CORRECTIONS_SQL = f"""
 
 
 def opens_as_of_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current open with the version of its receipt that was in force when it was opened."""
+    """Each current open with the version of its receipt that was in force when it was opened.
+
+    That is the newest version dated no later than the open. Where there is none, the open is still listed,
+    with nulls.
+    """
     return receipt_history.opens_as_of_version(*raw_events(spark, data_dir))
 
 
@@ -85,7 +108,11 @@ OPENS_AS_OF_VERSION_SQL = f"""
 
 
 def preview_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run: how many delivered rows of each dataset a merge would insert, update with, or set aside."""
+    """A dry run: how many delivered rows of each dataset a merge would insert, update with, or set aside.
+
+    Nothing is written. Each delivered row counts in exactly one column, so an unusual share of outdated or
+    quarantined rows shows before it does any harm.
+    """
     previews = {
         dataset.name: merging.preview_merge(raw, read_table(spark, data_dir, dataset.name))
         for dataset, raw in raw_datasets(spark, data_dir).items()
@@ -106,7 +133,11 @@ PREVIEW_MERGE_SQL = f"""
 
 
 def merge_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the raw receipts into a copy of the stored ones, keeping every displaced row as history."""
+    """Upsert the raw receipts into a copy of the stored ones, keeping every displaced row as history.
+
+    A delivered row must be strictly newer to displace a stored one. ``action`` says whether an id was
+    inserted, updated or kept, and ``superseded`` counts its history. Bad dates are quarantined.
+    """
     target = merging.MergeTarget(Namespace.fresh(spark, "merged"), RECEIPTS)
     target.start_from(read_table(spark, data_dir, "receipt_events"))
     merged = target.outcome(target.merge(read_table(spark, data_dir, "raw_receipts")))
@@ -130,7 +161,11 @@ MERGE_RECEIPTS_SQL = f"""
 
 
 def merge_opens_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the raw opens into a copy of the stored ones that is kept by day, and count what each day saw."""
+    """Upsert the raw opens into a copy of the stored ones that is kept by day, and count what each day saw.
+
+    Rows compete as in ``merge_receipts``. An open whose date changes moves to its new day. Days that
+    neither gain nor lose a row are not rewritten.
+    """
     opens, table = read_table(spark, data_dir, "open_events"), DailyOpens(Namespace.fresh(spark, "merged"))
     table.start_from(opens)
     return table.day_report(opens, table.merge(read_table(spark, data_dir, "raw_opens")))
@@ -144,7 +179,11 @@ MERGE_OPENS_BY_DAY_SQL = f"""
 
 
 def refresh_brand_opens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the opens per brand, apply only what the raw delivery changes, and compare before and after."""
+    """Store the opens per brand, apply only what the raw delivery changes, and compare before and after.
+
+    A receipt that is given another brand takes its opens with it, an open that is given another receipt
+    changes sides, and a new receipt claims the opens that were waiting for it.
+    """
     stored, totals = stored_events(spark, data_dir), BrandTotals(Namespace.fresh(spark, "ranking"))
     totals.start_from(*stored)
     return totals.comparison(totals.refresh(*stored, *raw_events(spark, data_dir)))

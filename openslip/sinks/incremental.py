@@ -159,7 +159,7 @@ class UpsertTable:
             stored = self._contents(snapshot - self._snapshot_every, f"batch_id < {batch_id:d}")
             rows = rows.unionByName(self.namespace.spark.sql(stored).join(rows, _KEY, "anti"))
         self.changes.write(rows, batch_id)
-        if batch_id == snapshot:
+        if batch_id == snapshot or not self.namespace.has(self.name):
             self.namespace.spark.sql(
                 f"CREATE OR REPLACE VIEW {self.namespace.identifier(self.name)} AS"
                 f" SELECT * EXCEPT ({_KEY}, changed_in) FROM ({self._contents(snapshot)})"

@@ -25,7 +25,8 @@ def replay(job: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: i
 
     def prepare(table: DataFrame) -> _Landing:
         landing = _Landing(spark, scratch)
-        table.withColumn("delivery", _delivery(table, deliveries)).write.partitionBy("delivery").parquet(landing.waiting)
+        dealt = table.withColumn("delivery", _delivery(table, deliveries))
+        dealt.write.partitionBy("delivery").parquet(landing.waiting)
         if not subfolders(spark, landing.waiting):
             # A file without rows still makes a batch, so that the job creates its tables.
             table.write.parquet(landing.watched, mode="append")

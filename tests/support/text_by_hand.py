@@ -70,13 +70,15 @@ def json_object(text: str | None) -> list[tuple[str, object]] | None:
     return [(key, {} if isinstance(value, Pairs) else value) for key, value in parsed]
 
 
-def edit_distance(one: str, other: str) -> int:
+def edit_distance(one: str, other: str, at_most: int) -> int:
     row = list(range(len(other) + 1))
     for i, a in enumerate(one, 1):
         above, row = row, [i]
         for j, b in enumerate(other, 1):
             row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
-    return row[-1]
+        if min(row) >= at_most:
+            break
+    return min(row[-1], at_most)
 
 
 Rule = Callable[[set[int]], set[int]]

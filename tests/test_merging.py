@@ -121,6 +121,14 @@ def test_a_merge_that_writes_a_snapshot_still_tells_kept_rows_from_changed_ones(
     assert_same_rows(actions, [(1, "updated"), (2, "kept"), (3, "kept"), (4, "inserted")])
 
 
+def test_stored_rows_survive_a_crash_before_their_view_was_made(spark, namespace, receipts, raw_receipts):
+    target = MergeTarget(namespace, RECEIPTS)
+    target.start_from(receipts)
+    spark.sql(f"DROP VIEW {namespace.identifier(RECEIPTS.name)}")
+    target.merge(raw_receipts)
+    assert_same_rows(namespace.table(RECEIPTS.name).select("id", "brand_id"), [(1, 20), (2, 10), (3, 10), (4, 20)])
+
+
 def test_a_first_delivery_needs_no_earlier_load(namespace, raw_receipts):
     target = MergeTarget(namespace, RECEIPTS)
     actions = target.outcome(target.merge(raw_receipts)).select("id", "action")

@@ -14,7 +14,7 @@ from openslip.operators.components import connected_components
 from openslip.operators.heavy_hitters import heavy_hitters
 from openslip.operators.quantiles import mean_and_quantiles, with_rows_below
 from openslip.operators.sequences import Next, Position, Previous, as_of_join, in_sequence
-from openslip.operators.similarity import within_two_edits
+from openslip.operators.similarity import SHORT_LENGTH, within_two_edits
 from openslip.operators.skew import HotKeys, find_hot_keys
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
 from tests.support.text_by_hand import edit_distance
@@ -33,6 +33,14 @@ def test_hot_keys_are_found_by_sampling(spark, configure):
     assert not find_hot_keys(rows.where("key >= 0"), ["key"])
 
 
+def test_many_hot_keys_are_cut_small_enough_with_few_pieces(spark, strained):
+    sizes, parts = {key: 20 + 30_000 // key**2 for key in range(1, 400)}, 1000
+    rows = spark.createDataFrame(sizes.items(), "key int, n int").selectExpr("key", "explode(sequence(1, n))")
+    pieces = dict(rows_of(rows.select("key", find_hot_keys(rows, ["key"]).pieces(["key"], parts)).distinct()))
+    assert max(size / pieces[key] for key, size in sizes.items()) <= sum(sizes.values()) / parts
+    assert sum(pieces.values()) - len(pieces) < 45 * parts
+
+
 def test_cutting_hot_groups_into_ranges_changes_no_value(spark, strained):
     dice = random.Random(1)
     rows = [(dice.choice([None, 1, dice.randrange(50)]), time, time if time % 97 == 0 else None) for time in range(900)]
@@ -143,7 +151,7 @@ def test_cooccurrence_over_several_tiles(spark, strained, monkeypatch):
 
 def test_no_pair_within_two_edits_is_missed_at_any_length(spark):
     dice, texts = random.Random(6), set()
-    for length in (0, 1, 3, 12, 34, 35, 36, 37, 38, 39, 80):
+    for length in (0, 1, 3, 12, *range(SHORT_LENGTH - 2, SHORT_LENGTH + 4), 2 * SHORT_LENGTH):
         original = "".join(dice.choices("abcé🧾", k=length))
         for _ in range(14):
             text = original
@@ -151,7 +159,7 @@ def test_no_pair_within_two_edits_is_missed_at_any_length(spark):
                 at = dice.choice([0, len(text), dice.randrange(len(text) + 1)])
                 text = text[:at] + dice.choice(["", "x"]) + text[at + dice.randrange(2) :]
             texts.add(text)
-    close = [(a, b, edit_distance(a, b)) for a in texts for b in texts if abs(len(a) - len(b)) <= 2]
+    close = [(a, b, edit_distance(a, b, at_most=3)) for a in texts for b in texts if abs(len(a) - len(b)) <= 2]
     frame = spark.createDataFrame([(text,) for text in texts], "a string")
     found = within_two_edits(frame, "a", frame.toDF("b"), "b", F.lit(True))
     assert_same_rows(found, [pair for pair in close if pair[2] <= 2])

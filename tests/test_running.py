@@ -50,6 +50,8 @@ def test_loading_files_twice_leaves_the_first_tables_unused(spark, tmp_path, cap
 def test_run_writes_a_result(spark, odd_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "duplicate_count: " in capsys.readouterr().out
+    assert main(["jobs", "duplicate_count"]) == 0
+    assert "tied_ids" in capsys.readouterr().out
     assert main(["run", "duplicate_count", odd_dir, "--output", str(tmp_path / "result")], spark) == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
 
