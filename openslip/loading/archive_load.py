@@ -80,7 +80,7 @@ def load_archives(
         progress.finish(dataset)
         _log.info("Replaced %s and %s.", dataset.name, dataset.history_name)
 
-    with unpacked(archives) as delivery:
+    with unpacked(archives, pending) as delivery:
         _, further_types, *hot_ids = side_by_side(
             store.spark,
             partial(store.replace, REFUSED, delivery.refused),

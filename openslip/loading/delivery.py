@@ -1,15 +1,16 @@
 """Unpacking a delivery of archives, and deciding which of them may be loaded."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from openslip.datasets import ARCHIVE_ORIGIN, KNOWN_COLUMNS, OPENS, RECEIPTS, Dataset, declared_columns
+from openslip.datasets import ARCHIVE_ORIGIN, DATASETS, KNOWN_COLUMNS, OPENS, RECEIPTS, Dataset, declared_columns
 from openslip.functions.timestamps import BAD, OK
 from openslip.loading.cleaning import BAD_DATE, rate_dates
+from openslip.operators.joins import without_keys
 from openslip.sinks.store import TableStore
 from openslip.sources.archives import NOT_ZIP, read_member_blocks
 from openslip.sources.csv_blocks import bind_records
@@ -24,24 +25,25 @@ BAD_MEMBER = "bad_member"
 
 @dataclass(frozen=True)
 class Delivery:
-    """Archives that have been unpacked and judged. One fault refuses an archive whole."""
+    """Archives that have been unpacked and judged. One fault refuses an archive whole.
+
+    ``records`` has the rows of all archives, and ``accepted`` those of the good ones. Archives, and
+    members without records, have rows there too, with a null ``index``.
+    """
 
     records: DataFrame
+    accepted: DataFrame
     refused: DataFrame
     scratch: Scratch
 
-    def accepted(self) -> DataFrame:
-        """The rows of the accepted archives, header-only members' rows included."""
-        return self.records.join(self.refused, "archive_id", "anti")
-
     def versions(self, dataset: Dataset) -> DataFrame:
         """A dataset's accepted records, cleaned, with their origin and their ``further`` columns."""
-        records = self.accepted().where((F.col("dataset") == dataset.name) & F.isnotnull("index"))
+        records = self.accepted.where((F.col("dataset") == dataset.name) & F.isnotnull("index"))
         return dataset.clean_values(records.select(*ARCHIVE_ORIGIN, *dataset.columns, "further"))
 
     def further_fields(self) -> DataFrame:
         """The accepted fields of undeclared columns, as ``dataset``, ``name`` and ``value``."""
-        members = self.accepted().where(F.isnotnull("dataset"))
+        members = self.accepted.where(F.isnotnull("dataset"))
         return members.select("dataset", F.explode_outer("further").alias("name", "value"))
 
     def ids(self, dataset: Dataset) -> DataFrame:
@@ -50,11 +52,16 @@ class Delivery:
 
 
 @contextmanager
-def unpacked(archives: DataFrame) -> Iterator[Delivery]:
-    """Unpack archives once, into the shared folder, for as long as the block runs."""
+def unpacked(archives: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Iterator[Delivery]:
+    """Unpack archives once, into the shared folder, for as long as the block runs.
+
+    Archives are judged by all their records, but only those of the given datasets are kept.
+    """
+    is_wanted = F.col("dataset").isin([dataset.name for dataset in datasets])
     with Scratch(archives.sparkSession, "delivery") as scratch:
-        records = scratch.keep(_dated_records(archives))
-        yield Delivery(records, scratch.keep(_refusals(_verdicts(records))), scratch)
+        records = scratch.keep(_dated_records(archives).where(is_wanted | _bears_on_verdict()))
+        refused = scratch.keep(_refusals(_verdicts(records)))
+        yield Delivery(records, without_keys(records, refused, "archive_id", ["member_no", "index"]), refused, scratch)
 
 
 def validate_archives(archives: DataFrame, store: TableStore) -> DataFrame:
@@ -84,8 +91,12 @@ def _dated_records(archives: DataFrame) -> DataFrame:
     return rate_dates(records).withColumns(findings).drop("parsed_date", "date_status", "member", "block_start")
 
 
+def _bears_on_verdict() -> Column:
+    return F.isnotnull("block_records") | F.isnotnull("date_fault")
+
+
 def _verdicts(records: DataFrame) -> DataFrame:
-    telling = records.where(F.isnotnull("block_records") | F.isnotnull("date_fault"))
+    telling = records.where(_bears_on_verdict())
     # A sum is null for an archive with no member of the dataset, and 0 if its members are empty.
     findings = telling.groupBy("archive_id").agg(
         F.max("path").alias("path"),

@@ -3,6 +3,7 @@
 For each id the latest date wins. On a tie the stored row stays.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -26,12 +27,15 @@ from openslip.workspace import Scratch
 ARRIVED = "_arrived"
 STORED_FIRST = (ARRIVED, *FILE_ORIGIN)
 
+_log = logging.getLogger(__name__)
+
 
 class DeliveryLedger:
     """Which deliveries a table has taken in, known by their content, and under which batch numbers."""
 
     def __init__(self, namespace: Namespace, table_name: str):
-        self._log = BatchLog(namespace, f"{table_name}_deliveries")
+        self._table_name = table_name
+        self._applied = BatchLog(namespace, f"{table_name}_deliveries")
 
     def apply_once(self, delivery: Sequence[DataFrame], apply: Callable[[int], None]) -> int:
         """Call ``apply`` with the next batch number, unless these rows were applied before.
@@ -39,14 +43,16 @@ class DeliveryLedger:
         Returns the delivery's batch number. Numbers start at 1, after the table's first contents.
         A batch that fails is not recorded, so the next attempt gets the same number.
         """
-        spark = self._log.namespace.spark
+        spark, applied = self._applied.namespace.spark, self._applied
         fingerprint = " ".join(side_by_side(spark, *[partial(_fingerprint, rows) for rows in delivery]))
-        known = self._log.read().where(F.col("fingerprint") == fingerprint).first() if self._log.exists() else None
+        known = applied.read().where(F.col("fingerprint") == fingerprint).first() if applied.exists() else None
         if known is not None:
+            _log.info("%s already has this delivery, as batch %d.", self._table_name, known.batch_id)
             return known.batch_id
-        batch_id = max(self._log.last_batch(), 0) + 1
+        batch_id = max(applied.last_batch(), 0) + 1
         apply(batch_id)
-        self._log.write(spark.range(0, 1, numPartitions=1).select(F.lit(fingerprint).alias("fingerprint")), batch_id)
+        applied.write(spark.range(0, 1, numPartitions=1).select(F.lit(fingerprint).alias("fingerprint")), batch_id)
+        _log.info("Merged batch %d into %s.", batch_id, self._table_name)
         return batch_id
 
 

@@ -10,7 +10,7 @@ from openslip.operators.skew import HotKeys, find_hot_keys
 from openslip.session import task_count
 
 _MAX_SALTS = 4096
-# So many 64-bit hashes make a broadcast table of about 64 MiB.
+# So many 64-bit numbers make a broadcast table of about 64 MiB.
 _MAX_BROADCAST_KEYS = 2**20
 
 
@@ -62,6 +62,17 @@ def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return in_range.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "semi")
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """An anti join on a numeric key that is unique among the ``unwanted``, but may be hot among the rows.
+
+    The unwanted keys are broadcast if they are counted to be few. Otherwise the join is salted.
+    """
+    if unwanted.count() <= _MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(unwanted.select(key)), key, "anti")
+    marked = salted_join(rows, unwanted.select(key, F.lit(1).alias("_unwanted")), [key], spread_by, "left")
+    return marked.where(F.isnull("_unwanted")).drop("_unwanted")
+
+
 def absence_is_certain(key: ColumnOrName, others: DataFrame, other_key: str) -> Column:
     """For a row that survived an anti join with ``others``: would SQL's ``NOT IN`` keep it too?
 

@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from itertools import pairwise
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS_SETTING = "spark.openslip.hotKeyRows"
+from openslip.settings import number_setting
+
+# The number of rows from which a key is spread over several tasks.
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 # Any key beyond these holds less than a 4096th of the rows, and is handled like an ordinary one.
@@ -44,11 +46,6 @@ class HotKeys:
         return F.coalesce(*cuts, F.lit(1))
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key is spread over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 def find_hot_keys(
     rows: DataFrame,
     keys: Sequence[str],
@@ -60,7 +57,7 @@ def find_hot_keys(
     Keys that are costly to compute can be left to ``derive``, which sees only the sample. A caller
     that knows there are ``at_most`` so many rows may spare the job by saying so.
     """
-    threshold = hot_key_rows(rows.sparkSession)
+    threshold = number_setting(rows.sparkSession, "hotKeyRows", DEFAULT_HOT_KEY_ROWS)
     if at_most is not None and at_most < threshold:
         return HotKeys()
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)

@@ -6,19 +6,29 @@ from pyspark.sql import SparkSession
 
 from openslip.errors import SettingsError
 
+PREFIX = "spark.openslip."
+
 
 def setting(spark: SparkSession, name: str) -> str | None:
     """Look up, say, ``jdbc.url`` as ``spark.openslip.jdbc.url`` and then as ``OPENSLIP_JDBC_URL``."""
-    return spark.conf.get(f"spark.openslip.{name}", None) or os.environ.get(_variable(name)) or None
+    return spark.conf.get(PREFIX + name, None) or os.environ.get(_variable(name)) or None
 
 
 def required_setting(spark: SparkSession, name: str) -> str:
     """Like ``setting``, but it is an error if the setting is absent."""
     value = setting(spark, name)
     if value is None:
-        raise SettingsError(f"No {name} is given. Pass it, or set spark.openslip.{name} or {_variable(name)}.")
+        raise SettingsError(f"No {name} is given. Pass it, or set {PREFIX}{name} or {_variable(name)}.")
     return value
 
 
+def number_setting(spark: SparkSession, name: str, default: int, at_least: int = 1) -> int:
+    """A setting that is a whole number, and ``at_least`` so large."""
+    value = setting(spark, name) or str(default)
+    if not value.isdecimal() or int(value) < at_least:
+        raise SettingsError(f"{PREFIX}{name} must be a whole number from {at_least} up, not {value!r}.")
+    return int(value)
+
+
 def _variable(name: str) -> str:
     return "OPENSLIP_" + name.upper().replace(".", "_")

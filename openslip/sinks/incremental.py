@@ -5,7 +5,7 @@ the partitions of earlier batches. So a batch that is run again after a crash se
 replaces its own output.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from openslip.errors import PublishError, SettingsError
 from openslip.operators.frames import union_by_name
 from openslip.session import task_count
+from openslip.settings import PREFIX, number_setting
 from openslip.sinks.namespace import Namespace, sql_text
 from openslip.sinks.partitioned import PartitionedTable
 from openslip.sinks.store import plain_name
 from openslip.workspace import unique_name
 
-BUCKETS_SETTING = "spark.openslip.buckets"
+DEFAULT_SNAPSHOT_EVERY = 32
 
 # The key columns as one struct. Unlike them it is never null, so plain equality joins can use the buckets.
 _KEY = "_key"
@@ -70,18 +71,24 @@ class BatchLog(PartitionedTable):
 class KeyedLog(BatchLog):
     """A log in buckets by ``keys``. Looking up a batch of any size shuffles that batch, and never the log."""
 
-    def __init__(self, namespace: Namespace, name: str, keys: Sequence[str]):
+    def __init__(self, namespace: Namespace, name: str, keys: Sequence[str], defaults: Mapping[str, int] | None = None):
         super().__init__(namespace, name)
         self.keys = [plain_name(key) for key in keys]
+        self._defaults = {"buckets": task_count(namespace.spark), **(defaults or {})}
 
     @cached_property
-    def buckets(self) -> int:
-        """The number of buckets. It is taken from the settings when the table is created, and then stays."""
+    def settings(self) -> dict[str, int]:
+        """The settings that shape the table. They are read when it is created, and then stay, as its properties."""
         spark = self.namespace.spark
         if not self.exists():
-            return int(spark.conf.get(BUCKETS_SETTING, str(task_count(spark))))
-        described = spark.sql(f"DESCRIBE EXTENDED {self.identifier}").collect()
-        return next(int(row.data_type) for row in described if row.col_name == "Num Buckets")
+            return {name: number_setting(spark, name, default) for name, default in self._defaults.items()}
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
+        return {name: int(properties[PREFIX + name]) for name in self._defaults}
+
+    @property
+    def buckets(self) -> int:
+        """The number of buckets."""
+        return self.settings["buckets"]
 
     def in_buckets(self, rows: DataFrame) -> DataFrame:
         """The rows as ``write`` and ``create`` need them: with their key, and one task for each bucket."""
@@ -101,7 +108,8 @@ class KeyedLog(BatchLog):
         return rows.select(F.struct(*self.keys).alias(_KEY)).distinct().repartition(self.buckets, _KEY)
 
     def _layout(self) -> str:
-        return f"{super()._layout()} CLUSTERED BY ({_KEY}) INTO {self.buckets} BUCKETS"
+        properties = ", ".join(f"'{PREFIX}{name}' = '{value}'" for name, value in self.settings.items())
+        return f"{super()._layout()} CLUSTERED BY ({_KEY}) INTO {self.buckets} BUCKETS TBLPROPERTIES ({properties})"
 
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         # Spark writes buckets only for a table. This one is external, so its files outlive it.
@@ -113,15 +121,15 @@ class KeyedLog(BatchLog):
 class UpsertTable:
     """A table in which a batch replaces the rows of its keys: a view ``name`` over the log ``<name>_changes``.
 
-    Batches are numbered from 0 without gaps, and write only their own keys. Every ``snapshot_every``-th
+    Batches are numbered from 0 without gaps, and write only their own keys. Every ``snapshotEvery``-th
     one writes the whole table, so readers never have to merge more than that many partitions.
     """
 
-    def __init__(self, namespace: Namespace, name: str, keys: Sequence[str], snapshot_every: int = 32):
+    def __init__(self, namespace: Namespace, name: str, keys: Sequence[str]):
         self.namespace = namespace
         self.name = name
-        self.changes = KeyedLog(namespace, f"{name}_changes", keys)
-        self._snapshot_every = snapshot_every
+        self.changes = KeyedLog(namespace, f"{name}_changes", keys, {"snapshotEvery": DEFAULT_SNAPSHOT_EVERY})
+        self._snapshot_every = self.changes.settings["snapshotEvery"]
         self._age = f"rank() OVER (PARTITION BY {', '.join(self.changes.keys)}, {_KEY} ORDER BY batch_id DESC)"
         if namespace.has(name) and not self.changes.exists():
             raise SettingsError(

@@ -14,9 +14,10 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from openslip.settings import number_setting
+
 BLOCK_COLUMNS = "fault string, header array<string>, first_index long, records array<array<string>>"
 
-LARGE_CSV_SETTING = "spark.openslip.largeCsvBytes"
 DEFAULT_LARGE_CSV_BYTES = 16 * 1024**2
 
 INVALID_UTF8 = "invalid_utf8"
@@ -37,7 +38,7 @@ class Unreadable(Exception):
 
 def large_csv_bytes(spark: SparkSession) -> int:
     """The size above which a file is not held in memory, and its blocks are shared out among tasks."""
-    return int(spark.conf.get(LARGE_CSV_SETTING, str(DEFAULT_LARGE_CSV_BYTES)))
+    return number_setting(spark, "largeCsvBytes", DEFAULT_LARGE_CSV_BYTES, at_least=0)
 
 
 def parse_blocks(stream: BinaryIO) -> Iterator[dict]:

@@ -19,9 +19,9 @@ from pyspark.sql.types import StructType
 
 from openslip.errors import DeliveryError
 from openslip.session import task_count
+from openslip.settings import number_setting
 from openslip.workspace import as_uri
 
-INLINE_BYTES_SETTING = "spark.openslip.inlineFileBytes"
 DEFAULT_INLINE_BYTES = 128 * 1024**2
 MAX_BATCH_BYTES = 256 * 1024**3
 
@@ -58,7 +58,7 @@ def _explaining_absence(location: str) -> Iterator[None]:
 
 def _file_rows(files: DataFrame, location: str) -> DataFrame:
     spark = files.sparkSession
-    is_small = F.col("length") <= int(spark.conf.get(INLINE_BYTES_SETTING, str(DEFAULT_INLINE_BYTES)))
+    is_small = F.col("length") <= number_setting(spark, "inlineFileBytes", DEFAULT_INLINE_BYTES, at_least=0)
     described = [
         F.substring_index("path", as_uri(spark, location) + "/", -1).alias("path"),
         F.col("length").alias("size_bytes"),

@@ -10,7 +10,7 @@ from openslip.errors import PublishError
 from openslip.loading.brand_totals import BrandTotals
 from openslip.loading.daily_opens import DailyOpens
 from openslip.loading.merging import MergeTarget
-from openslip.sinks.incremental import BUCKETS_SETTING, BatchLog, RunningTotals, UpsertTable
+from openslip.sinks.incremental import BatchLog, RunningTotals, UpsertTable
 from openslip.sinks.partitioned import PartitionedTable
 from openslip.sinks.upkeep import unused_folders
 from openslip.sources.tables import SCHEMAS
@@ -49,13 +49,16 @@ def raw_opens(spark):
     return spark.createDataFrame([(*row, None, "a.csv", row[0]) for row in rows], SCHEMAS["raw_opens"])
 
 
-def test_upserts_across_snapshots_and_repeated_batches(spark, namespace):
+def test_upserts_across_snapshots_and_repeated_batches(spark, configure, namespace):
     def pairs(groups: dict) -> list[tuple]:
         return [(key, letter) for key, letters in groups.items() for letter in letters]
 
-    table, expected = UpsertTable(namespace, "pairs", ["key"], snapshot_every=2), {}
+    expected = {}
     batches = [{1: "ab", None: "b", 2: "c"}, {1: "x", None: "dd"}, {3: "e", 2: "yz"}, {}, {1: "f"}]
     for batch_id, batch in enumerate(batches):
+        # Only the value at the table's creation counts.
+        configure({"spark.openslip.snapshotEvery": 2 + batch_id})
+        table = UpsertTable(namespace, "pairs", ["key"])
         rows = spark.createDataFrame(pairs(batch), "key int, value string")
         for _ in range(2):
             assert_same_rows(table.stored_for(rows, batch_id), pairs({k: expected[k] for k in batch if k in expected}))
@@ -73,7 +76,7 @@ def test_a_keyed_table_is_never_shuffled_whatever_the_size_of_the_batch(spark, c
     table, rows = UpsertTable(namespace, "pairs", ["key"]), spark.range(100).selectExpr("nullif(id, 0) AS key", "id")
     for batch_id in range(2):
         table.upsert(rows, batch_id)
-    configure({"spark.sql.shuffle.partitions": 3 * table.changes.buckets, BUCKETS_SETTING: 1})
+    configure({"spark.sql.shuffle.partitions": 3 * table.changes.buckets, "spark.openslip.buckets": 1})
     table = UpsertTable(namespace, "pairs", ["key"])
     assert "Exchange" not in physical_plan(table.read())
     found = table.stored_for(rows, 2)
@@ -113,9 +116,9 @@ def test_a_merge_that_crashes_or_is_repeated_counts_once(namespace, receipts, ra
     assert_same_rows(namespace.table(RECEIPTS.name).select("id", "brand_id"), [(1, 20), (2, 10), (3, 20), (4, 20)])
 
 
-def test_a_merge_that_writes_a_snapshot_still_tells_kept_rows_from_changed_ones(namespace, receipts, raw_receipts):
+def test_a_merge_that_writes_a_snapshot_still_knows_what_it_kept(configure, namespace, receipts, raw_receipts):
+    configure({"spark.openslip.snapshotEvery": 1})
     target = MergeTarget(namespace, RECEIPTS)
-    target.versions.current = UpsertTable(namespace, RECEIPTS.name, ["id"], snapshot_every=1)
     target.start_from(receipts)
     actions = target.outcome(target.merge(raw_receipts)).select("id", "action")
     assert_same_rows(actions, [(1, "updated"), (2, "kept"), (3, "kept"), (4, "inserted")])

@@ -98,6 +98,16 @@ def test_a_batch_is_broadcast_only_if_it_is_measured_to_be_small(spark, strained
     assert ("Broadcast" in physical_plan(found)) == is_small
 
 
+@pytest.mark.parametrize("are_few", [True, False])
+def test_leaving_out_keys_never_gathers_a_hot_one(spark, strained, monkeypatch, are_few):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_KEYS", 100 if are_few else 99)
+    rows = spark.range(3000).selectExpr("CASE WHEN id % 10 < 8 THEN -1 WHEN id % 10 = 8 THEN id END AS key", "id")
+    kept = joins.without_keys(rows, spark.range(100).toDF("key"), "key", spread_by=["id"])
+    assert_same_rows(kept, rows.where("key IS NULL OR key NOT BETWEEN 0 AND 99"))
+    assert largest_share_of_a_task(kept) < 0.5
+    assert ("Broadcast" in physical_plan(kept)) == are_few
+
+
 @pytest.mark.parametrize("others", [[], [1], [1, None], [None]])
 def test_certain_absence_is_sql_not_in(spark, others):
     rows = spark.createDataFrame([(1,), (2,), (None,)], "id int")

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from openslip.cli import main
+from openslip.cli import available_jobs, main
 from openslip.errors import SettingsError
 from openslip.sinks.database import Database
 from openslip.workspace import Scratch, shared_folder
@@ -56,11 +56,19 @@ def test_run_writes_a_result(spark, odd_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
 
 
-def test_failures_are_explained(spark, tmp_path, capsys):
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in available_jobs() if f"`{name}`" not in readme] == []
+
+
+def test_failures_are_explained(spark, configure, odd_dir, tmp_path, capsys):
     assert main(["report"], spark) == 1
     assert "OPENSLIP_NAMESPACE" in capsys.readouterr().err
     assert main(["load", "--location", str(tmp_path / "absent"), "--namespace", "unused"], spark) == 1
     assert "does not exist" in capsys.readouterr().err
+    configure({"spark.openslip.hotKeyRows": "50k"})
+    assert main(["run", "version_rank", odd_dir], spark) == 1
+    assert "hotKeyRows must be a whole number" in capsys.readouterr().err
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark, configure, tmp_path):
