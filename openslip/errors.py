@@ -17,5 +17,9 @@ class PublishError(OpenslipError):
     """A table does not hold, or would not hold, what was meant to be written to it."""
 
 
+class ExpiredError(OpenslipError):
+    """A table no longer has, or never had, the batch that was asked for."""
+
+
 class ConvergenceError(OpenslipError):
     """An iterative job did not settle within its number of passes."""

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openslip.errors import PublishError, SettingsError
+from openslip.errors import ExpiredError, PublishError, SettingsError
 from openslip.operators.frames import union_by_name
 from openslip.session import task_count
 from openslip.settings import PREFIX, number_setting
@@ -38,8 +38,14 @@ class BatchLog(PartitionedTable):
         """The highest batch written, or -1."""
         return max(map(int, self.partitions()), default=-1)
 
+    def require(self, batch_id: int) -> None:
+        """Fail unless the table has a batch, which would otherwise pass for an empty one."""
+        if str(batch_id) not in self.partitions():
+            raise ExpiredError(f"{self.identifier} does not hold batch {batch_id}.")
+
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
+        self.require(batch_id)
         return self.read().where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def before(self, batch_id: int) -> DataFrame:
@@ -142,8 +148,9 @@ class UpsertTable:
 
     def as_of(self, batch_id: int) -> DataFrame:
         """The table as it stood after a recent batch. ``changed_in`` is the batch that put each row there."""
-        contents = self._contents(self._last_snapshot(batch_id), f"batch_id <= {batch_id:d}")
-        return self.namespace.spark.sql(contents).drop(_KEY)
+        snapshot = self._last_snapshot(batch_id)
+        self.changes.require(snapshot)
+        return self.namespace.spark.sql(self._contents(snapshot, f"batch_id <= {batch_id:d}")).drop(_KEY)
 
     def changed_in(self, batch_id: int) -> DataFrame:
         """The rows that a recent batch put into the table."""

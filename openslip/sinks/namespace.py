@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from openslip.datasets import Dataset
+from openslip.errors import SettingsError
 from openslip.operators.versions import current_rows
 from openslip.sinks.store import plain_name
 from openslip.workspace import as_uri, make_folder, shared_folder, unique_name
@@ -71,13 +72,21 @@ class Namespace:
     def attach(self, name: str, location: str, schema: StructType) -> None:
         """Let the name stand for the Parquet files at a location, in place of any table that had it."""
         table, columns = self.identifier(name), schema.toNullable().toDDL()
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if self.has(name):
+            if self._is_kept_by_batches(table):
+                raise SettingsError(f"{self.name}.{name} is kept up to date batch by batch. Use another namespace.")
+            self.spark.sql(f"DROP TABLE {table}")
         self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {sql_text(location)}")
 
     def new_folder(self, name: str) -> str:
         """An unused path for new contents of a table."""
         return f"{self.location}/{plain_name(name)}/{unique_name(VERSION)}"
 
+    def _is_kept_by_batches(self, table: str) -> bool:
+        catalog = self.spark.catalog
+        is_log = any(column.isPartition and column.name == "batch_id" for column in catalog.listColumns(table))
+        return is_log or catalog.getTable(table).tableType == "VIEW"
+
 
 def sql_text(text: str) -> str:
     """Text as a Spark SQL string literal."""

@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from openslip.datasets import RECEIPTS
-from openslip.errors import PublishError
+from openslip.errors import ExpiredError, PublishError
 from openslip.loading.brand_totals import BrandTotals
 from openslip.loading.daily_opens import DailyOpens
 from openslip.loading.merging import MergeTarget
@@ -69,6 +69,8 @@ def test_upserts_across_snapshots_and_repeated_batches(spark, configure, namespa
     assert_same_rows(table.changed_in(4), [(1, "f")])
     assert_same_rows(table.as_of(3).where("key IN (1, 3)"), [(1, "x", 1), (3, "e", 2)])
     assert table.changes.partitions() == ["2", "3", "4"]
+    with pytest.raises(ExpiredError):
+        table.as_of(1)
     assert len(unused_folders(namespace)) == len(batches) + 2
 
 
@@ -90,6 +92,8 @@ def test_running_totals_count_a_repeated_batch_once(spark, namespace):
     for batch_id in (0, 0, 1, 2, 2):
         totals.add(spark.range(batch_id + 2), batch_id, lambda rows: rows.selectExpr("sum(id) AS id"))
     assert (rows_of(totals.as_of(1)), rows_of(totals.read())) == ([(4,)], [(10,)])
+    with pytest.raises(ExpiredError):
+        totals.as_of(0)
 
 
 def test_a_log_refuses_to_go_back_in_time(spark, namespace):

@@ -34,6 +34,8 @@ def test_watch_validate_and_report(spark, drop_folder, capsys):
     assert main(["report", "--namespace", "watch"], spark) == 0
     printed = capsys.readouterr().out
     assert "not_zip" in printed and "a.example" in printed
+    assert main(["validate", "--location", drop_folder, "--namespace", "watch"], spark) == 1
+    assert "Use another namespace" in capsys.readouterr().err
 
 
 def test_loading_files_twice_leaves_the_first_tables_unused(spark, tmp_path, capsys):
