@@ -58,8 +58,9 @@ def unpacked(archives: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Ite
     Archives are judged by all their records, but only those of the given datasets are kept.
     """
     is_wanted = F.col("dataset").isin([dataset.name for dataset in datasets])
+    undeclared = F.array_except("header", declared_columns("dataset"))
     with Scratch(archives.sparkSession, "delivery") as scratch:
-        records = scratch.keep(_dated_records(archives).where(is_wanted | _bears_on_verdict()))
+        records = scratch.keep(_dated_records(archives, undeclared).where(is_wanted | _bears_on_verdict()))
         refused = scratch.keep(_refusals(_verdicts(records)))
         yield Delivery(records, without_keys(records, refused, "archive_id", ["member_no", "index"]), refused, scratch)
 
@@ -75,7 +76,7 @@ def validate_archives(archives: DataFrame, store: TableStore) -> DataFrame:
     return verdicts
 
 
-def _dated_records(archives: DataFrame) -> DataFrame:
+def _dated_records(archives: DataFrame, further: Column | None = None) -> DataFrame:
     """The archives' records with parsed dates. The first row of each block says how many records that has."""
     blocks = read_member_blocks(archives, whole=False).withColumns(
         {"block_start": F.col("first_index"), "block_records": F.zeroifnull(F.array_size("records"))}
@@ -87,7 +88,7 @@ def _dated_records(archives: DataFrame) -> DataFrame:
         "date_fault": F.when(is_bad, F.concat("member", F.lit(": "), "date")),
         "block_records": F.when(F.col("index") > F.col("block_start"), None).otherwise(F.col("block_records")),
     }
-    records = bind_records(blocks, KNOWN_COLUMNS, F.array_except("header", declared_columns("dataset")))
+    records = bind_records(blocks, KNOWN_COLUMNS, further)
     return rate_dates(records).withColumns(findings).drop("parsed_date", "date_status", "member", "block_start")
 
 

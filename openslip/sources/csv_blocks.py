@@ -116,14 +116,32 @@ def bind_records(
     header_names = columns.values() if isinstance(columns, Mapping) else columns
     carried = [name for name in blocks.columns if name not in ("header", "first_index", "records")]
     places = {f"_at_{number}": _place(name) for number, name in enumerate(header_names)}
-    bound = [_field(F.col(place)).alias(name) for place, name in zip(places, columns, strict=True)]
+    records, fields, gathered = F.col("records"), F.col("_record"), []
     if further is not None:
-        places |= {"_further": further, "_further_at": F.transform(further, _place)}
-        bound.append(F.map_from_arrays("_further", F.transform("_further_at", _field)).alias("further"))
+        blocks = _with_further_maps(blocks, further)
+        records, fields = F.arrays_zip("records", "_maps"), F.col("_record.records")
+        gathered = [F.coalesce("_record._maps", "_blank_map").alias("further")]
+    bound = [_field(F.col("_fields"), F.col(place)).alias(name) for place, name in zip(places, columns, strict=True)]
     return (
         blocks.withColumns(places)
-        .select("*", F.posexplode_outer("records").alias("_offset", "_fields"))
-        .select(*carried, (F.col("first_index") + F.col("_offset")).alias("index"), *bound)
+        .select("*", F.posexplode_outer(records).alias("_offset", "_record"))
+        .withColumn("_fields", fields)
+        .select(*carried, (F.col("first_index") + F.col("_offset")).alias("index"), *bound, *gathered)
+    )
+
+
+def _with_further_maps(blocks: DataFrame, names: Column) -> DataFrame:
+    """Add ``_maps``, of the named fields of each record, and a ``_blank_map`` that has only the names.
+
+    Spark interprets array transformations. Doing them block by block keeps all later steps compiled.
+    """
+
+    def as_map(fields: Column) -> Column:
+        return F.map_from_arrays("_names", F.transform("_places", lambda place: _field(fields, place)))
+
+    maps = F.when(F.size("_names") > 0, F.transform("records", as_map)).otherwise(F.array())
+    return blocks.withColumns({"_names": names, "_places": F.transform(names, _place)}).withColumns(
+        {"_maps": maps, "_blank_map": as_map(F.array().cast("array<string>"))}
     )
 
 
@@ -155,7 +173,7 @@ def field_values(blocks: DataFrame, names: Column) -> DataFrame:
         blocks.withColumn("name", F.explode(names))
         .withColumn("_at", _place(F.col("name")))
         .withColumn("_fields", F.explode_outer("records"))
-        .select("dataset", "name", _field(F.col("_at")).alias("value"))
+        .select("dataset", "name", _field(F.col("_fields"), F.col("_at")).alias("value"))
     )
 
 
@@ -163,6 +181,6 @@ def _place(header_name: Column | str) -> Column:
     return F.array_position("header", header_name).cast("int") - 1
 
 
-def _field(place: Column) -> Column:
-    value = F.get("_fields", place)
+def _field(fields: Column, place: Column) -> Column:
+    value = F.get(fields, place)
     return F.when(~value.isin(*NULL_TOKENS), value)
