@@ -20,20 +20,24 @@ from openslip.workspace import Scratch
 
 _MAX_PASSES = 100
 _BATCHES_COLLAPSED_TOGETHER = 100
+_EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """From two columns of non-null nodes: each linked ``node``, its ``component`` and that one's ``size``.
 
     A component is named after its smallest node. An edge from a node to itself links nothing.
+    The result is read from ``scratch``, or from a folder of its own.
     """
-    scratch = Scratch(edges.sparkSession, "components")
-    links = _downhill(edges)
-    for _ in range(_MAX_PASSES):
-        links = scratch.keep(links.hint("rebalance", "parent").mapInArrow(_collapse, links.schema))
-        if _are_stars(links):
-            return _with_sizes(links)
-        links = _small_star(scratch.keep(_large_star(links)))
+    spark = edges.sparkSession
+    with Scratch(spark, "passes") as passes:
+        links = passes.keep(_downhill(edges))
+        tasks = links.count() // _EDGES_PER_TASK + 1
+        for _ in range(_MAX_PASSES):
+            links = passes.keep(links.hint("rebalance", "parent").coalesce(tasks).mapInArrow(_collapse, links.schema))
+            if _are_stars(links):
+                return _with_sizes((scratch or Scratch(spark, "components")).keep(links))
+            links = _small_star(passes.keep(_large_star(links)))
     raise ConvergenceError(f"The components did not settle in {_MAX_PASSES} passes.")
 
 

@@ -5,6 +5,7 @@ Intermediate results are written there, not kept on executors, so losing an exec
 
 import tempfile
 import uuid
+from contextlib import closing
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,32 @@ def subfolders(spark: SparkSession, location: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory())
 
 
+def file_names(spark: SparkSession, location: str) -> list[str]:
+    """The names of the files directly inside a location, in order. An absent folder has none."""
+    file_system, path = _resolve(spark, location)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The contents of a small UTF-8 file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text_once(spark: SparkSession, location: str, text: str) -> bool:
+    """Make a small file appear whole. False, and nothing changes, if the file is already there."""
+    file_system, path = _resolve(spark, location)
+    draft = _resolve(spark, f"{path.getParent().toString()}/_{unique_name('draft')}")[1]
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    if not file_system.exists(path) and file_system.rename(draft, path):
+        return True
+    file_system.delete(draft, False)
+    return False
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
