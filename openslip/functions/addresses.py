@@ -29,19 +29,28 @@ _PHRASE = rf"(?:{_WORD})*+"
 _DOMAIN = _joined(rf"(?:{_ATOM}|{_DOMAIN_LITERAL}){_BLANKS}", r"\.")
 _AT_DOMAIN = rf"@{_BLANKS}{_DOMAIN}"
 _ADDR_SPEC = _joined(_WORD, r"\.") + _AT_DOMAIN
-_ROUTE = rf"{_joined(_AT_DOMAIN, ',')}:{_BLANKS}"
+_ROUTE = rf"@{_DOMAIN}(?:,{_AT_DOMAIN})*+:{_BLANKS}"
 _ROUTE_ADDR = rf"<{_BLANKS}(?:{_ROUTE})?+{_ADDR_SPEC}>{_BLANKS}"
 _MAILBOX = rf"(?:{_ADDR_SPEC}|{_PHRASE}{_ROUTE_ADDR})"
-_GROUP_MEMBERS = rf":{_BLANKS}(?:{_joined(_MAILBOX, ',')})?+;{_BLANKS}"
-
-# An address that matches just after an atom, or after "atom.", also matches from that atom on.
-# Skipping such starts never changes the leftmost match, and keeps the search linear on long prose.
+# Unicode white space may follow a group's commas and semicolon. Some of it can also be the whole of the next atom.
+_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_GROUP_COMMA = rf",{_SPACE}*(?:(?!{_SPACE})|(?={_ATOM_CHARACTER}{_BLANKS}[.@]))"
+_GROUP_MEMBERS = rf":{_BLANKS}(?:{_MAILBOX}(?:{_GROUP_COMMA}{_MAILBOX})*+)?+;{_SPACE}*+"
+
+# An address that matches just after a word, after "word.", or from an escaped quote, also matches from the start
+# of that word or string. Skipping such starts never changes the leftmost match, and keeps the search from going
+# over a long phrase again for each of its words.
+_UP_TO_NEXT_QUOTE = rf'(?:[^"\\\r]++|\\[^\n"]|{_FOLD})*+'
+_RECENT_STRING = rf'"(?={_UP_TO_NEXT_QUOTE}")[^"]{{0,2000}}"'
+_NOT_IN_STRING = rf'(?!(?<=\\)"(?<="(?={_UP_TO_NEXT_QUOTE}\\")[^"]{{1,2000}}"))'
 _NOT_AFTER_ATOM = rf"(?<!{_ATOM_CHARACTER})"
-_NOT_INSIDE_LOCAL_PART = rf"(?:{_NOT_AFTER_ATOM}|(?!{_ATOM_CHARACTER}))(?<!{_ATOM_CHARACTER}\.)"
+_NOT_AFTER_STRING = rf'(?!(?<=")(?<![^\\]\\")(?<={_RECENT_STRING}))'
+_DOT = r"[ \t]{0,8}\."
+_NOT_AFTER_DOT = rf'(?!(?<=\.)(?:(?<={_ATOM_CHARACTER}{_DOT})|(?<="{_DOT})(?<={_RECENT_STRING}{_DOT})))'
 _ADDRESS = (
-    r"(?<![ \t])(?:"
-    rf"{_NOT_INSIDE_LOCAL_PART}{_BLANKS}{_ADDR_SPEC}"
-    rf"|{_NOT_AFTER_ATOM}{_BLANKS}{_PHRASE}(?:{_ROUTE_ADDR}|{_GROUP_MEMBERS}))"
+    rf"(?<![ \t]){_NOT_IN_STRING}(?:"
+    rf"(?:{_NOT_AFTER_ATOM}|(?!{_ATOM_CHARACTER})){_NOT_AFTER_DOT}{_BLANKS}{_ADDR_SPEC}"
+    rf"|{_NOT_AFTER_ATOM}{_NOT_AFTER_STRING}{_BLANKS}{_PHRASE}(?:{_ROUTE_ADDR}|{_GROUP_MEMBERS}))"
 )
 
 # Most texts are one plain address from end to end, which is far quicker to recognise than to search for.
@@ -56,7 +65,8 @@ _NOTHING_TO_LOWER = rf"^{one_of(ascii_lowercase + digits + '_+-.@')}*\z"
 def extract_address(text: ColumnOrName) -> Column:
     """The first RFC 822 address in the text, with its display name, brackets and blanks, else null."""
     text = column(text)
-    return F.when(text.rlike(_PLAIN_ADDRESS), text).otherwise(F.regexp_substr(text, F.lit(_ADDRESS)))
+    may_have_one = text.contains("@") | text.contains(";")
+    return F.when(text.rlike(_PLAIN_ADDRESS), text).when(may_have_one, F.regexp_substr(text, F.lit(_ADDRESS)))
 
 
 def domain_as_written(address: ColumnOrName) -> Column:

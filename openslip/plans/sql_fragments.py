@@ -39,11 +39,13 @@ _BLANKS = r"(?:(?:\r\n)?[ \t])*"
 _ATOM = r'[^()<>@,;:\\".\[\] \x00-\x19]+'
 _WORD = rf'(?:{_ATOM}|"(?:[^"\\\r]|\\.|\r\n[ \t])*"){_BLANKS}'
 _LABEL = rf"(?:{_ATOM}|\[(?:[^\[\]\\\r]|\\.)*\]){_BLANKS}"
-_AT_DOMAIN = rf"@{_BLANKS}{_LABEL}(?:\.{_BLANKS}{_LABEL})*"
+_DOMAIN = rf"{_LABEL}(?:\.{_BLANKS}{_LABEL})*"
+_AT_DOMAIN = rf"@{_BLANKS}{_DOMAIN}"
 _ADDR_SPEC = rf"{_WORD}(?:\.{_BLANKS}{_WORD})*{_AT_DOMAIN}"
-_ROUTE = rf"{_AT_DOMAIN}(?:,{_BLANKS}{_AT_DOMAIN})*:{_BLANKS}"
+_ROUTE = rf"@{_DOMAIN}(?:,{_AT_DOMAIN})*:{_BLANKS}"
 _MAILBOX = rf"(?:{_ADDR_SPEC}|(?:{_WORD})*<{_BLANKS}(?:{_ROUTE})?{_ADDR_SPEC}>{_BLANKS})"
-_GROUP = rf"(?:{_WORD})*:{_BLANKS}(?:{_MAILBOX}(?:,{_BLANKS}{_MAILBOX})*)?;{_BLANKS}"
+_SPACES = r"[\t-\r\x1c-\x1f\x85\pZ]*"
+_GROUP = rf"(?:{_WORD})*:{_BLANKS}(?:{_MAILBOX}(?:,{_SPACES}{_MAILBOX})*)?;{_SPACES}"
 ADDRESS = f"nullif(regexp_extract(email_address, '{_BLANKS}(?:{_MAILBOX}|{_GROUP})'), '')"
 
 EMAIL_DOMAIN = """CASE

@@ -125,11 +125,13 @@ def first_address(text: str | None) -> str | None:
     specials = re.escape(_SPECIALS)
     atom = token(rf"[^{specials} \x00-\x19]+(?=(\r\n)?[ \t]|[{specials}]|\Z)")
     word = series(either(atom, token(r'"([^"\\\r]|\\.|\r\n[ \t])*"')), blanks)
-    at_domain = series(mark("@"), listed(series(either(atom, token(r"\[([^\[\]\\\r]|\\.)*\]")), blanks), "."))
-    plain = series(listed(word, "."), at_domain)
-    route = either(series(), series(listed(at_domain, ","), mark(":")))
+    domain = listed(series(either(atom, token(r"\[([^\[\]\\\r]|\\.)*\]")), blanks), ".")
+    plain = series(listed(word, "."), mark("@"), domain)
+    route = either(series(), series(token("@"), domain, repeated(series(token(","), mark("@"), domain)), mark(":")))
     mailbox = either(plain, series(repeated(word), mark("<"), route, plain, mark(">")))
-    group = series(repeated(word), mark(":"), either(series(), listed(mailbox, ",")), mark(";"))
+    spaces = repeated(token(r"\s"))
+    members = either(series(), series(mailbox, repeated(series(token(","), spaces, mailbox))))
+    group = series(repeated(word), mark(":"), members, token(";"), spaces)
     for start in range(len(text)):
         if ends := series(blanks, either(mailbox, group))({start}):
             return text[start : max(ends)]

@@ -111,7 +111,8 @@ def test_addresses_keep_their_names_and_blanks(spark):
 
 def test_the_address_found_is_the_leftmost_and_longest_and_stays_so(spark):
     originals = [*ADDRESSES, *DOMAINS, *filter(None, made_up.ADDRESSES), "a.b. c@d", "<@a,@b:c@d>", "g:a@b,c<d@e>;"]
-    texts = mutated(originals, [*'a.@<>:;,"\\[]() \t\n\r\x1a', "\r\n ", "🧾"], 6000)
+    originals += ['"a""b" "c"<d@e>', '"a" ."b"."c\\"d\\"e"@f', "g:a@b,\n\xa0@c;\u2003\n", "<@ a, @b:c@d>"] * 3
+    texts = mutated(originals, [*'a.@<>:;,""\\[]() \t\n\r\x1a\xa0', "\r\n ", "🧾"], 9000)
     found = applied(spark, addresses.extract_address, texts)
     assert found == {text: text_by_hand.first_address(text) for text in texts}
     again = applied(spark, addresses.extract_address, set(found.values()))
@@ -125,6 +126,7 @@ def test_very_long_text_is_searched_whole_and_quickly(spark):
         "word " * size + "a@b": " a@b",
         "a." * size + ", a@b": " a@b",
         "a" * size + " " * size + "@": None,
+        **{word * size + ", a@b": " a@b" for word in ('"a"', '"a" ', '"a".', '"\\"a"', '\\"', "a . ")},
         '"' + "\\x" * size + '"@b': '"' + "\\x" * size + '"@b',
     }
     started = time.monotonic()
