@@ -2,9 +2,12 @@
 
 The model is a ridge regression, ``opened = mean + brand effect + domain effect``. Given the brand
 effects, each domain's has a closed form. Substituting that leaves one equation per brand, however
-many receipts and domains there are; Spark sums up the coefficients of those equations.
+many receipts and domains there are; conjugate gradients solve them, at one Spark pass over the
+domains for each step. Only vectors of one number per brand reach the driver, and no pair of brands is formed.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,24 +16,19 @@ from pyspark.sql import functions as F
 
 from openslip.analytics.activity import receipt_activity, with_recipient
 from openslip.errors import ConvergenceError
-from openslip.operators.cooccurrence import cooccurrence
 from openslip.operators.frames import stack
 from openslip.operators.joins import salted_join
 from openslip.operators.skew import find_hot_keys
 from openslip.workspace import Scratch
 
-_TOLERANCE = 1e-6
+_TOLERANCE = 1e-10
+# Where the sums are huge, floating point allows no smaller error than this share of the first.
+_ROUNDING = 1e-13
 _MAX_PASSES = 1000
 
 
-def brand_domain_effects(
-    receipts: DataFrame, opens: DataFrame, penalty: float = 10.0, max_dense_brands: int = 2048
-) -> DataFrame:
-    """One row per brand and per domain, with its receipts, opened receipts and ``adjusted_rate``.
-
-    Up to ``max_dense_brands`` equations are solved directly. More are solved by conjugate
-    gradients, with every vector a distributed table.
-    """
+def brand_domain_effects(receipts: DataFrame, opens: DataFrame, penalty: float = 10.0) -> DataFrame:
+    """One row per brand and per domain, with its receipts, opened receipts and ``adjusted_rate``."""
     scratch = Scratch(receipts.sparkSession, "effects")
     cells = scratch.keep(
         with_recipient(receipt_activity(receipts, opens))
@@ -39,9 +37,7 @@ def brand_domain_effects(
         .agg(F.count("*").alias("receipts"), F.count_if("opened").alias("opened"))
     )
     system = _BrandEquations(cells, penalty)
-    brands = system.solve_directly() if system.size <= max_dense_brands else system.solve_iteratively(scratch)
-
-    fitted = system.cells_with(brands, "brand_id")
+    fitted = system.cells_with(system.solve(), "brand_id")
     effects = {"brand": ("brand_id", F.max("effect")), "domain": ("domain", system.domain_effect("effect"))}
     rated = {
         kind: fitted.groupBy(F.col(key).cast("string").alias("item")).agg(
@@ -58,9 +54,7 @@ class _BrandEquations:
     """The normal equations with the domain effects eliminated, over a table of brand-domain cells."""
 
     def __init__(self, cells: DataFrame, penalty: float):
-        mean, cell_count, self.size = cells.agg(
-            F.sum("opened") / F.sum("receipts"), F.count("*"), F.count_distinct("brand_id")
-        ).first()
+        mean, cell_count = cells.agg(F.sum("opened") / F.sum("receipts"), F.count("*")).first()
         self.mean = mean or 0.0
         self._penalty = penalty
         self._cells = cells.withColumn("excess", F.col("opened") - self.mean * F.col("receipts"))
@@ -73,39 +67,23 @@ class _BrandEquations:
         """The aggregate that gives a domain's best effect for the brand effects in a column."""
         return F.sum(F.col("excess") - F.col("receipts") * F.col(brand_effect)) / self._damped_receipts()
 
-    def solve_directly(self) -> DataFrame:
-        damped = F.col("damped")
-        baskets = (
-            self._cells.groupBy("domain")
-            .agg(F.collect_list(F.struct("brand_id", "receipts")).alias("own"), self._damped_receipts().alias("damped"))
-            .select(
-                F.col("own.brand_id").alias("items"),
-                F.transform("own.receipts", lambda receipts: receipts / F.sqrt(damped)).alias("values"),
-            )
-        )
-        rows, couplings = self._rows().toArrow(), cooccurrence(baskets).toArrow()
+    def solve(self) -> DataFrame:
+        spark, rows = self._cells.sparkSession, self._rows().toArrow()
         names = rows["brand_id"].combine_chunks()
-        a, b = (pc.index_in(couplings[end], names).to_numpy() for end in ("item_a", "item_b"))
-        coupling = np.zeros((self.size, self.size))
-        coupling[a, b] = coupling[b, a] = couplings["weight"].to_numpy()
-        effects = np.linalg.solve(np.diag(rows["diagonal"].to_numpy()) - coupling, rows["target"].to_numpy())
-        return F.broadcast(self._cells.sparkSession.createDataFrame(pa.table({"brand_id": names, "effect": effects})))
-
-    def solve_iteratively(self, scratch: Scratch) -> DataFrame:
-        effect, residual, direction, image = map(F.col, ("effect", "residual", "direction", "image"))
-        scaled = residual / F.col("diagonal")
-        start = {"effect": F.lit(0.0), "residual": F.col("target"), "direction": F.lit(0.0)}
-        state, previous_energy = scratch.keep(self._rows().withColumns(start)), float("inf")
-        for _ in range(_MAX_PASSES):
-            energy, length = state.agg(F.sum(residual * scaled), F.sqrt(F.sum(residual * residual))).first()
-            # No eigenvalue lies below the penalty, so this bounds the error of every effect.
-            if length / self._penalty <= _TOLERANCE:
-                return state.select("brand_id", "effect")
-            state = state.withColumn("direction", scaled + energy / previous_energy * direction).drop("image")
-            state = scratch.keep(state.join(self._image_of(state.select("brand_id", "direction")), "brand_id"))
-            step = energy / state.agg(F.sum(direction * image)).first()[0]
-            state = state.withColumns({"effect": effect + step * direction, "residual": residual - step * image})
-            previous_energy = energy
+        target, diagonal = rows["target"].to_numpy(), rows["diagonal"].to_numpy()
+        own = F.collect_list(F.struct("brand_id", "receipts")).alias("own")
+        with Scratch(spark, "domains") as scratch:
+            domains = scratch.keep(self._cells.groupBy("domain").agg(own, self._damped_receipts().alias("damped")))
+            effects, direction, residual, energy = np.zeros(len(names)), np.zeros(len(names)), target, np.inf
+            for _ in range(_MAX_PASSES):
+                # No eigenvalue lies below the penalty, so this bounds the error of every effect.
+                if np.linalg.norm(residual) <= max(_TOLERANCE * self._penalty, _ROUNDING * np.linalg.norm(target)):
+                    return spark.createDataFrame(pa.table({"brand_id": names, "effect": effects}))
+                previous_energy, energy = energy, residual @ (residual / diagonal)
+                direction = residual / diagonal + energy / previous_energy * direction
+                image = diagonal * direction - _through_domains(domains, names, direction)
+                step = energy / (direction @ image)
+                effects, residual = effects + step * direction, residual - step * image
         raise ConvergenceError(f"The brand effects did not settle in {_MAX_PASSES} passes.")
 
     def _rows(self) -> DataFrame:
@@ -115,17 +93,22 @@ class _BrandEquations:
         brands = self.cells_with(alone, "domain").groupBy("brand_id")
         return brands.agg(target.alias("target"), self._damped_receipts().alias("diagonal"))
 
-    def _image_of(self, vector: DataFrame) -> DataFrame:
-        """The equations' left-hand sides for the values in ``direction``."""
-        pull = F.sum(F.col("receipts") * F.col("direction")) / self._damped_receipts()
-        domains = self.cells_with(vector, "brand_id").groupBy("domain").agg(pull.alias("pull"))
-        return (
-            self.cells_with(domains, "domain")
-            .groupBy("brand_id")
-            .agg(self._damped_receipts().alias("own"), F.sum(F.col("receipts") * F.col("pull")).alias("coupled"))
-            .join(vector, "brand_id")
-            .selectExpr("brand_id", "own * direction - coupled AS image")
-        )
-
     def _damped_receipts(self) -> Column:
         return F.sum("receipts") + self._penalty
+
+
+def _through_domains(domains: DataFrame, names: pa.Array, values: np.ndarray) -> np.ndarray:
+    """How much of the brands' values their domains take over, summed up again for each brand."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(names))
+        for batch in batches:
+            brand_ids, receipts = batch["own"].flatten().flatten()
+            brands, receipts = pc.index_in(brand_ids, names).to_numpy(), receipts.to_numpy()
+            owners = pc.list_parent_indices(batch["own"]).to_numpy()
+            pulls = np.bincount(owners, receipts * values[brands]) / batch["damped"].to_numpy()
+            sums += np.bincount(brands, receipts * pulls[owners], len(names))
+        yield pa.record_batch({"place": np.arange(len(names)), "part": sums})
+
+    parts = domains.select("own", "damped").mapInArrow(add_up, "place long, part double")
+    return parts.groupBy("place").agg(F.sum("part").alias("sum")).toArrow().sort_by("place")["sum"].to_numpy()

@@ -7,6 +7,9 @@ rates that already contain the answer.
 
 from math import log
 
+import logging
+import sys
+
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -26,6 +29,9 @@ WEIGHTS = "propensity_weights"
 _SMOOTHING = {"brand_id": 20, "domain": 20, "recipient": 3}
 _FEATURES = (*_SMOOTHING, "log_amount", "no_amount")
 _FOLDS = 5
+_MAX_PASSES = 50
+
+_log = logging.getLogger(__name__)
 
 
 def labelled_receipts(receipts: DataFrame, opens: DataFrame) -> DataFrame:
@@ -43,9 +49,11 @@ def train(labelled: DataFrame, namespace: Namespace) -> None:
         # One blank example of each outcome is a weak prior that keeps the fit defined on any input.
         prior = spark.range(0, 2, numPartitions=1).select(F.col("id") == 1, F.array_repeat(F.lit(0.0), len(_FEATURES)))
         rows = scratch.keep(features.select("opened", F.array(*_FEATURES).alias("values")).union(prior))
-        model = LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=50).fit(
+        model = LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=_MAX_PASSES).fit(
             rows.select(F.col("opened").cast("double").alias("label"), array_to_vector("values").alias("features"))
         )
+    if model.summary.totalIterations >= _MAX_PASSES:
+        _log.warning("The propensity model had not settled after %d passes, and is stored as it stood.", _MAX_PASSES)
     weights = pa.table({"feature": ["intercept", *_FEATURES], "weight": [model.intercept, *model.coefficients]})
     namespace.replace(WEIGHTS, spark.createDataFrame(weights).coalesce(1))
 
@@ -98,7 +106,7 @@ def _rates(examples: DataFrame) -> DataFrame:
 
 
 def _features(examples: DataFrame, rates: DataFrame, effect: Column) -> DataFrame:
-    amount = F.when(F.col("trans_amt").between(0, 1e18), F.col("trans_amt"))
+    amount = F.when(F.col("trans_amt").between(0, sys.float_info.max), F.col("trans_amt"))
     return (
         salted_join(_by_trait(examples), rates, ["trait", "value"], spread_by=["id"], how="left")
         .groupBy(examples.drop(*_SMOOTHING).columns)

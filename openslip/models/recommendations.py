@@ -5,7 +5,7 @@ recipients that it shares with them. Brands with few recipients lean towards gen
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from openslip.analytics.activity import with_recipient
-from openslip.errors import SettingsError
 from openslip.operators.cooccurrence import cooccurrence
-from openslip.operators.frames import union_by_name
 from openslip.workspace import Scratch
 
 _POPULARITY_WEIGHT = 5
@@ -28,8 +26,8 @@ _VOTE_UNITS = 2**30
 def recommend_brands(receipts: DataFrame, places: int = 5, max_matrix_cells: int = 2**22) -> DataFrame:
     """For each recipient, the best brands that they have no receipt of, by ``place``.
 
-    The table of votes is broadcast. If it has more than ``max_matrix_cells``, candidates are scored
-    one block of brands at a time and the blocks' leaders are merged, with the same result.
+    Candidates are scored in blocks of brands, whose votes are broadcast and so are held to ``max_matrix_cells``.
+    Each block's leaders then compete with the leaders so far.
     """
     spark = receipts.sparkSession
     scratch = Scratch(spark, "recommendations")
@@ -41,25 +39,22 @@ def recommend_brands(receipts: DataFrame, places: int = 5, max_matrix_cells: int
         pairs.groupBy(F.col("item_a").alias("brand_id"))
         .agg(F.max("weight").alias("recipients"), (F.sum("weight") - F.max("weight")).alias("shared"))
         .orderBy("brand_id")
-        .limit(max_matrix_cells + 1)
         .toArrow()
     )
-    if len(brands) > max_matrix_cells:
-        raise SettingsError(f"There are more than {max_matrix_cells} brands: raise max_matrix_cells.")
 
     brand_type = receipts.schema["brand_id"].dataType.simpleString()
     schema = f"recipient string, place int, brand_id {brand_type}, score double"
-    width = max_matrix_cells // max(len(brands), 1)
+    width = max(max_matrix_cells // max(len(brands), 1), 1)
 
     def leaders(first: int) -> DataFrame:
         block = spark.sparkContext.broadcast((brands["brand_id"], _votes(pairs, brands, first, width)))
         return baskets.mapInArrow(partial(_best_in_block, block=block, first=first, places=places), schema)
 
-    if len(brands) <= width:
-        return leaders(0).drop("score")
-    place = F.row_number().over(Window.partitionBy("recipient").orderBy(F.desc("score"), "brand_id"))
-    finalists = union_by_name(*[scratch.keep(leaders(first)) for first in range(0, len(brands), width)])
-    return finalists.withColumn("place", place).where(F.col("place") <= places).drop("score")
+    def better(so_far: DataFrame, more: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("recipient").orderBy(F.desc("score"), "brand_id"))
+        return scratch.keep(so_far.union(more).withColumn("place", place).where(F.col("place") <= places))
+
+    return reduce(better, map(leaders, range(0, max(len(brands), 1), width))).drop("score")
 
 
 def _votes(pairs: DataFrame, brands: pa.Table, first: int, width: int) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Segments of recipients who buy, spend and open alike."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,6 +11,9 @@ from openslip.analytics.activity import receipt_activity, with_recipient
 from openslip.workspace import Scratch
 
 _NEGLIGIBLE_SPREAD = 1e-12
+_MAX_PASSES = 20
+
+_log = logging.getLogger(__name__)
 
 
 def recipient_segments(receipts: DataFrame, opens: DataFrame, segments: int = 5) -> DataFrame:
@@ -32,5 +37,7 @@ def recipient_segments(receipts: DataFrame, opens: DataFrame, segments: int = 5)
         for axis, (mean, spread) in zip(axes, moments, strict=True)
     ]
     points = people.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=segments, seed=1, maxIter=20, tol=0.02, predictionCol="segment").fit(points)
+    model = KMeans(k=segments, seed=1, maxIter=_MAX_PASSES, tol=0.02, predictionCol="segment").fit(points)
+    if model.summary.numIter >= _MAX_PASSES:
+        _log.warning("The segments had not settled after %d passes, and are given as they stood.", _MAX_PASSES)
     return model.transform(points).drop("features")
