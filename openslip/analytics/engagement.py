@@ -9,7 +9,7 @@ from openslip.analytics.activity import open_totals, opens_with_receipts, receip
 from openslip.datasets import OPENS, RECEIPTS
 from openslip.functions.addresses import domain_as_written
 from openslip.functions.columns import total
-from openslip.operators.frames import stack, union_by_name
+from openslip.operators.frames import stack
 from openslip.operators.joins import absence_is_certain
 from openslip.operators.quantiles import mean_and_quantiles, with_rows_below
 from openslip.sinks.store import TableStore
@@ -70,14 +70,16 @@ class Engagement:
 
         The tables are joined once, into totals per brand, amount and domain, and the answers come from those.
         """
-        status = ("has_id", "opened")
-        totals = self._facts.groupingSets([[*status, subject] for subject in _SUBJECTS], *status, *_SUBJECTS).agg(
+        status = ("has_id", "opened", "receipt_id")
+        facts = self._facts.withColumn("receipt_id", F.when(F.isnotnull("receipt_id"), True))
+        totals = facts.groupingSets([[*status, subject] for subject in _SUBJECTS], *status, *_SUBJECTS).agg(
             *[(F.grouping(subject) == 0).alias(f"by_{subject}") for subject in _SUBJECTS],
             *[F.sum(count).alias(count) for count in ("receipts", "opens", "identified_opens")],
         )
         with Scratch(store.spark, "report") as scratch:
             summarised = copy(self)
             summarised._facts = scratch.keep(totals)
+            summarised._opens = summarised._facts.where("opened")
             return store.replace(REPORT, summarised._answers())
 
     def _answers(self) -> DataFrame:
@@ -161,10 +163,8 @@ def orphan_opens(receipts: DataFrame, opens: DataFrame) -> DataFrame:
 def receipts_with_opens(receipts: DataFrame, opens: DataFrame) -> DataFrame:
     """Every receipt beside each of its opens, or once beside nulls if it has none."""
     sent, events = receipts.select("id", "date", "brand_id"), opens.select("id", "receipt_id", "date")
-    unopened = unopened_receipts(sent, events).withColumnsRenamed({"id": "receipt_id", "date": "sent_at"})
-    return union_by_name(opens_with_receipts(sent, events), unopened).select(
-        "receipt_id", "sent_at", "brand_id", "open_id", "opened_at"
-    )
+    joined = opens_with_receipts(sent, events, "right")
+    return joined.select("receipt_id", "sent_at", "brand_id", "open_id", "opened_at")
 
 
 def enriched_opens(receipts: DataFrame, opens: DataFrame) -> DataFrame:

@@ -46,10 +46,14 @@ def brand_reach(sketches: DataFrame) -> DataFrame:
 
 
 def dominant_items(receipts: DataFrame, opens: DataFrame, share: float = 0.01) -> DataFrame:
-    """The receipts, and the recipient domains, that have about ``share`` of all opens or more."""
-    addresses = receipts.selectExpr("id AS receipt_id", "email_address")
-    per_receipt = open_totals(opens).join(addresses, "receipt_id", "left")
-    weighted = with_recipient(per_receipt).selectExpr(
-        "stack(2, 'receipt', CAST(receipt_id AS STRING), 'domain', domain) AS (kind, item)", "opens AS weight"
-    )
-    return heavy_hitters(weighted, share).toDF("kind", "item", "estimated_opens", "total_opens")
+    """The receipts, and the recipient domains, that have about ``share`` of all opens or more.
+
+    Receipt ids are sketched straight from the scan. Domains need the join anyway, and are few enough to sum exactly.
+    """
+    ids = opens.selectExpr("'receipt' AS kind", "receipt_id AS item", "1L AS weight")
+    addressed = open_totals(opens).join(receipts.selectExpr("id AS receipt_id", "email_address"), "receipt_id")
+    domains = with_recipient(addressed).dropna(subset="domain").groupBy("domain").agg(F.sum("opens").alias("opens"))
+    everything = domains.agg(F.sum("opens")).scalar()
+    heavy = domains.where(F.col("opens") >= share * everything).select(F.lit("domain"), "domain", "opens", everything)
+    sketched = heavy_hitters(ids, share).withColumn("item", F.col("item").cast("string"))
+    return sketched.union(heavy).toDF("kind", "item", "estimated_opens", "total_opens")

@@ -108,14 +108,13 @@ def engagement_by_hour_of_week(receipts: DataFrame, opens: DataFrame) -> DataFra
 
 def opens_by_mail_client(opens: DataFrame) -> DataFrame:
     """Each mail client's opens and receipts per month, and its share of that month's opens."""
-    monthly = opens.withColumn("month", month_of("date"))
-    per_client = (
-        monthly.withColumn("agent", evaluated_once(header_text("headers", "user-agent")))
-        .groupBy("month", mail_client("agent").alias("client"))
+    per_client = Scratch(opens.sparkSession, "clients").keep(
+        opens.withColumn("agent", evaluated_once(header_text("headers", "user-agent")))
+        .groupBy(month_of("date").alias("month"), mail_client("agent").alias("client"))
         .agg(F.count("*").alias("opens"), F.count_distinct("receipt_id").alias("receipts"))
     )
     return (
-        join_groups(per_client, monthly.groupBy("month").count(), ["month"])
+        join_groups(per_client, per_client.groupBy("month").agg(F.sum("opens").alias("count")), ["month"])
         .withColumn("share", F.col("opens") / F.col("count"))
         .drop("count")
     )

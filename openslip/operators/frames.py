@@ -1,4 +1,4 @@
-"""Stacking and reusing DataFrames."""
+"""Stacking, comparing and reusing DataFrames."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from openslip.functions.columns import quoted
 from openslip.session import task_count
 
 
@@ -20,6 +21,15 @@ def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_by_name(*(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()))
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A digest of a multiset of rows. It does not depend on their order or partitioning."""
+    columns = [F.col(quoted(name)) for name in rows.columns]
+    # Hashing skips nulls, so it must be told where they are.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38,0)")
+    count, hash_sum = rows.agg(F.count("*"), F.sum(row_hash)).first()
+    return f"{count}:{hash_sum}"
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """A cached copy of the rows, for a block that runs several actions on them. Lost partitions are recomputed.

@@ -17,7 +17,7 @@ def heavy_hitters(weighted: DataFrame, share: float) -> DataFrame:
     """
     counters = ceil(10 / share)
     summaries = weighted.select("kind", "item", "weight").dropna().mapInPandas(
-        partial(_summarise, counters=counters), "kind string, item string, weight long"
+        partial(_summarise, counters=counters), f"kind string, item {dict(weighted.dtypes)['item']}, weight long"
     )
     # The total of a kind travels as its null item, which outweighs the others and so comes first.
     heaviest_first = Window.partitionBy("kind").orderBy(F.desc("estimate"))
@@ -43,4 +43,5 @@ def _summarise(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.Da
                 counts -= counts.nlargest(counters + 1).iloc[-1]
             summaries[kind] = counts[counts > 0]
     for kind, counts in summaries.items():
-        yield pd.DataFrame({"kind": kind, "item": [None, *counts.index], "weight": [totals[kind], *counts]})
+        items = pd.Series([None, *counts.index], dtype=object)
+        yield pd.DataFrame({"kind": kind, "item": items, "weight": [totals[kind], *counts]})

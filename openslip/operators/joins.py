@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from openslip.functions.columns import ColumnOrName
+from openslip.operators.key_ranges import near_batch
 from openslip.operators.skew import HotKeys, find_hot_keys
 from openslip.session import task_count
 
@@ -25,10 +26,11 @@ def salted_join(
     """Join many facts per key to one detail row per key, spreading hot keys over all tasks.
 
     The facts of a hot key are salted by a hash of ``spread_by``, which must tell them apart, and
-    only that key's detail row is repeated. ``hot`` may be given if it is cheaper to find elsewhere.
+    only that key's detail row is repeated. ``hot`` may be given if it is cheaper to find elsewhere;
+    for a right join it must name only keys that the facts have.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A salted join is 'inner' or 'left', not {how!r}.")
+    if how not in ("inner", "left", "right"):
+        raise ValueError(f"A salted join is 'inner', 'left' or 'right', not {how!r}.")
     if any(facts.schema[key].dataType != details.schema[key].dataType for key in keys):
         raise ValueError(f"The key columns {list(keys)} must have the same types on both sides.")
     hot = find_hot_keys(facts, keys) if hot is None else hot
@@ -37,7 +39,13 @@ def salted_join(
     salts = hot.pieces(keys, min(4 * task_count(facts.sparkSession), _MAX_SALTS))
     salted_facts = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     salted_details = details.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_facts.join(salted_details, [*keys, "_salt"], how).drop("_salt")
+    if how != "right":
+        return salted_facts.join(salted_details, [*keys, "_salt"], how).drop("_salt")
+    # A hot key has facts, so those copies of its detail row that meet none are surplus.
+    joined = salted_facts.withColumn("_is_fact", F.lit(True)).join(salted_details, [*keys, "_salt"], how)
+    is_null = F.greatest(F.lit(False), *map(F.isnull, keys))
+    is_unmatched = ~hot.include(keys) | (is_null & (F.col("_salt") == 0))
+    return joined.where(F.isnotnull("_is_fact") | is_unmatched).drop("_salt", "_is_fact")
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -50,13 +58,12 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 def narrow_to_batch(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """A large table without rows that cannot match a batch on ``key``, so that a join shuffles less of it.
 
-    Every row that matches is kept, null keys included, and some that do not may be. The batch's range
-    of keys is pushed into the scan. If the batch is counted to be small, its keys' hashes are broadcast too.
+    Every row that matches is kept, null keys included, and some that do not may be. The batch's ranges
+    of keys are pushed into the scan. If the batch is counted to be small, its keys' hashes are broadcast too.
     """
-    low, high, size = batch.agg(F.min(key).cast("string"), F.max(key).cast("string"), F.count("*")).first()
     key_type = table.schema[key].dataType
-    in_range = table.where(F.isnull(key) | F.col(key).between(F.lit(low).cast(key_type), F.lit(high).cast(key_type)))
-    if size > _MAX_BROADCAST_KEYS:
+    in_range = near_batch(table, batch, key)
+    if batch.count() > _MAX_BROADCAST_KEYS:
         return in_range
     hashes = batch.select(F.xxhash64(F.col(key).cast(key_type)).alias("_hash"))
     return in_range.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "semi")

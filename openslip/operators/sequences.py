@@ -107,7 +107,9 @@ def in_sequence(
         return rows.withColumns(windowed)
     scratch = scratch or Scratch(rows.sparkSession, "hot_groups")
     ordinary = rows.where(~hot.include(keys)).withColumns(windowed)
-    return ordinary.unionByName(_range_by_range(rows.where(hot.include(keys)), keys, order, steps, scratch))
+    # Cutting into ranges reads its input twice, which should not mean computing all rows twice.
+    crowded = scratch.keep(rows.where(hot.include(keys)))
+    return ordinary.unionByName(_range_by_range(crowded, keys, order, steps, scratch))
 
 
 def _range_by_range(

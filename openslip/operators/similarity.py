@@ -2,16 +2,22 @@
 
 Texts within two edits can be cut down to one text by deleting at most two characters from each.
 The number of such variants grows with the square of the length, so long texts use another fact:
-two edits leave one of a text's three thirds intact, and move it by at most two places.
+two edits leave one of a text's three thirds intact, and move it by at most two places. Where many
+texts share a third, as a provider's subdomains do, it is cut out and what remains is signed again.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_EDITS = 2
-# Texts that share only an ending, as a provider's subdomains do, would meet under their last third.
-# So that method is kept for lengths that real names hardly reach.
+from openslip.operators.frames import union_by_name
+from openslip.operators.joins import salted_join
+from openslip.workspace import Scratch
+
 SHORT_LENGTH = 80
+# A third that more texts than this share tells them apart too little.
+CROWD = 32
+
+_EDITS = 2
 
 
 def within_two_edits(left: DataFrame, left_text: str, right: DataFrame, right_text: str, also: Column) -> DataFrame:
@@ -19,44 +25,62 @@ def within_two_edits(left: DataFrame, left_text: str, right: DataFrame, right_te
 
     The two sides must have distinct rows, and no column name in common.
     """
-    left_length, right_length = F.length(left_text), F.length(right_text)
-    left_signed = _by_deletions(left.where(left_length <= SHORT_LENGTH + _EDITS), left_text).unionByName(
-        _by_thirds(left.where(left_length > SHORT_LENGTH - _EDITS), left_text, slack=_EDITS)
-    )
-    right_signed = _by_deletions(right.where(right_length <= SHORT_LENGTH), right_text).unionByName(
-        _by_thirds(right.where(right_length > SHORT_LENGTH), right_text, slack=0)
-    )
-    # Spark does not foresee how many signatures a row has, and might otherwise broadcast them.
     return (
-        left_signed.join(right_signed.hint("shuffle_hash"), "_signature")
+        candidate_pairs(left, left_text, right, right_text)
         .where(also)
-        .drop("_signature")
         .withColumn("distance", F.levenshtein(left_text, right_text, _EDITS))
         .where("distance >= 0")
         .distinct()
     )
 
 
-def _by_deletions(rows: DataFrame, text: str) -> DataFrame:
+def candidate_pairs(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
+    """The pairs of rows that share a signature, once for each that they share."""
+    scratch, length, pairs = Scratch(left.sparkSession, "thirds"), F.length("_rest"), []
+    left = left.withColumns({"_rest": F.col(left_text), "_signature": F.lit(0).cast("long")})
+    right = right.withColumns({"_rest": F.col(right_text), "_signature": F.lit(0).cast("long")})
+    while True:
+        # Spark does not foresee how many signatures a row has, and might otherwise broadcast them.
+        short = _by_deletions(right.where(length <= SHORT_LENGTH)).hint("merge")
+        pairs.append(_by_deletions(left.where(length <= SHORT_LENGTH + _EDITS)).join(short, "_signature"))
+        if right.where(length > SHORT_LENGTH).isEmpty():
+            return union_by_name(*pairs).drop("_signature")
+
+        right = _by_thirds(right.where(length > SHORT_LENGTH), slack=0)
+        thirds = right.groupBy("_signature").agg((F.count("*") > CROWD).alias("_is_crowded"))
+        left, right = (
+            scratch.keep(salted_join(side, thirds, ["_signature"], ["_rest"]).distinct())
+            for side in (_by_thirds(left.where(length > SHORT_LENGTH - _EDITS), slack=_EDITS), right)
+        )
+        few = right.where("NOT _is_crowded").drop("_is_crowded", "_rest")
+        pairs.append(salted_join(left, few, ["_signature"], ["_rest"]).drop("_is_crowded", "_rest"))
+        left, right = (side.where("_is_crowded").drop("_is_crowded") for side in (left, right))
+
+
+def _by_deletions(rows: DataFrame) -> DataFrame:
     # Deleting at the place just past the end deletes nothing, which yields the shallower variants.
-    end = F.length(text) + 1
+    end = F.length("_rest") + 1
     return (
         rows.withColumn("_first", F.explode(F.sequence(F.lit(1), end)))
-        .withColumn("_shortened", F.overlay(text, F.lit(""), "_first", 1))
+        .withColumn("_shortened", F.overlay("_rest", F.lit(""), "_first", 1))
         .withColumn("_second", F.explode(F.sequence("_first", end)))
-        .select(*rows.columns, F.xxhash64(F.overlay("_shortened", F.lit(""), "_second", 1)).alias("_signature"))
+        .withColumn("_signature", F.xxhash64("_signature", F.overlay("_shortened", F.lit(""), "_second", 1)))
+        .drop("_rest", "_first", "_shortened", "_second")
     )
 
 
-def _by_thirds(rows: DataFrame, text: str, slack: int) -> DataFrame:
-    """Sign with every stretch that could be a third of a text up to ``slack`` longer or shorter."""
+def _by_thirds(rows: DataFrame, slack: int) -> DataFrame:
+    """Sign with, and cut out, every stretch that could be a third of a text up to ``slack`` longer or shorter."""
     leeway = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
-    length = F.length(text) + F.col("_growth")
+    length = F.length("_rest") + F.col("_growth")
     size = F.floor(length / (_EDITS + 1)).cast("int")
-    stretch = F.substr(text, F.col("_third") * size + F.col("_shift") + 1, size)
+    start = F.col("_third") * size + F.col("_shift") + 1
+    signature = F.xxhash64("_signature", length, "_third", F.substr("_rest", start, size))
     return (
         rows.withColumn("_growth", leeway)
         .withColumn("_shift", leeway)
         .withColumn("_third", F.explode(F.sequence(F.lit(0), F.lit(_EDITS))))
-        .select(*rows.columns, F.xxhash64(length, "_third", stretch).alias("_signature"))
+        .where((start > 0) & (F.abs("_shift") + F.abs(F.col("_shift") + F.col("_growth")) <= slack))
+        .withColumns({"_signature": signature, "_rest": F.overlay("_rest", F.lit(""), start, size)})
+        .drop("_growth", "_shift", "_third")
     )

@@ -12,9 +12,10 @@ from openslip.operators import cooccurrence as cooccurrence_module
 from openslip.operators import joins
 from openslip.operators.components import connected_components
 from openslip.operators.heavy_hitters import heavy_hitters
+from openslip.operators.key_ranges import near_batch
 from openslip.operators.quantiles import mean_and_quantiles, with_rows_below
 from openslip.operators.sequences import Next, Position, Previous, as_of_join, in_sequence
-from openslip.operators.similarity import SHORT_LENGTH, within_two_edits
+from openslip.operators.similarity import SHORT_LENGTH, candidate_pairs, within_two_edits
 from openslip.operators.skew import HotKeys, find_hot_keys
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
 from tests.support.text_by_hand import edit_distance
@@ -75,7 +76,7 @@ def test_as_of_join(spark, strained):
     assert_same_rows(joined, [(*event, *in_force(*event[1:])) for event in events])
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "right"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, strained, how):
     facts = spark.range(3000).selectExpr("CASE WHEN id % 10 < 8 THEN 5 WHEN id % 10 = 8 THEN id END AS key", "id")
     details = spark.range(1500).selectExpr("nullif(id, 0) AS key", "-id AS detail")
@@ -94,7 +95,7 @@ def test_a_batch_is_broadcast_only_if_it_is_measured_to_be_small(spark, strained
     monkeypatch.setattr(joins, "_MAX_BROADCAST_KEYS", 4 if is_small else 3)
     table = spark.range(20).selectExpr("nullif(id, 0) AS key")
     found = joins.narrow_to_batch(table, spark.createDataFrame([(9,), (9,), (11,), (None,)], "key int"), "key")
-    assert_same_rows(found, [(9,), (11,), (None,)] if is_small else [(9,), (10,), (11,), (None,)])
+    assert_same_rows(found, [(9,), (11,), (None,)])
     assert ("Broadcast" in physical_plan(found)) == is_small
 
 
@@ -159,7 +160,9 @@ def test_cooccurrence_over_several_tiles(spark, strained, monkeypatch):
     assert_same_rows(found, [(*pair, weight) for pair, weight in expected.items()])
 
 
-def test_no_pair_within_two_edits_is_missed_at_any_length(spark):
+@pytest.mark.parametrize("crowd", [2, 1000])
+def test_no_pair_within_two_edits_is_missed_at_any_length(spark, monkeypatch, crowd):
+    monkeypatch.setattr("openslip.operators.similarity.CROWD", crowd)
     dice, texts = random.Random(6), set()
     for length in (0, 1, 3, 12, *range(SHORT_LENGTH - 2, SHORT_LENGTH + 4), 2 * SHORT_LENGTH):
         original = "".join(dice.choices("abcé🧾", k=length))
@@ -175,6 +178,20 @@ def test_no_pair_within_two_edits_is_missed_at_any_length(spark):
     assert_same_rows(found, [pair for pair in close if pair[2] <= 2])
 
 
+def test_long_texts_with_one_ending_are_not_all_compared(spark):
+    texts = spark.range(100).selectExpr("left(md5(string(id)), 12) || '.' || sha2('provider', 384) AS a")
+    assert candidate_pairs(texts, "a", texts.toDF("b"), "b").where("a != b").isEmpty()
+
+
+@pytest.mark.parametrize("key", ["id", "'é' || lpad(hex(id), 5, '0')", "date_from_unix_date(id)::timestamp_ntz"])
+def test_an_old_key_does_not_widen_a_batch_to_the_whole_table(spark, key):
+    table = spark.range(100_000).selectExpr("id", f"{key} AS key")
+    batch = table.where("id = 7 OR (id >= 99000 AND id % 3 = 0)")
+    found = near_batch(table, batch, "key")
+    assert batch.subtract(found).isEmpty() and found.count() <= 1001
+    assert near_batch(table, batch.limit(0), "key").isEmpty()
+
+
 def test_heavy_hitters_keep_their_error_bound_when_counters_overflow(spark):
     item = "CASE WHEN id % 5 = 0 THEN 'top' WHEN id % 10 = 1 THEN 'edge' WHEN id % 20 = 2 THEN 'low' ELSE hex(id) END"
     weighted = spark.range(60_000).selectExpr("'many' AS kind", f"{item} AS item", "2L AS weight")
