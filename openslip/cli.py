@@ -14,6 +14,7 @@ from openslip import plans
 from openslip.analytics.engagement import report_on
 from openslip.errors import OpenslipError
 from openslip.loading.archive_load import configured_store, load_from_location
+from openslip.loading.archive_updates import merge_archives, retract_archives
 from openslip.loading.delivery import REFUSED, validate_archives
 from openslip.loading.file_load import load_csv_files
 from openslip.session import start_session
@@ -21,9 +22,10 @@ from openslip.settings import required_setting
 from openslip.sinks.namespace import Namespace
 from openslip.sinks.store import event_tables
 from openslip.sinks.upkeep import unused_folders
-from openslip.sources.archives import read_archives, watch_archives
-from openslip.sources.files import read_files
+from openslip.sources.archives import read_archives
+from openslip.sources.files import number_files, read_files
 from openslip.streaming import ingest
+from openslip.streaming.inbox import Inbox
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -89,14 +91,28 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
         answers.where(answers.question == question).orderBy(answers.value.desc()).show(options.rows, truncate=False)
 
 
+def _namespace(spark: SparkSession, options: argparse.Namespace) -> Namespace:
+    return Namespace(spark, options.namespace or required_setting(spark, "namespace"))
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    archives = read_archives(spark, options.location or required_setting(spark, "location"))
+    merge_archives(archives, _namespace(spark, options))
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    archives = watch_archives(spark, options.location or required_setting(spark, "location"))
-    namespace = Namespace(spark, options.namespace or required_setting(spark, "namespace"))
-    ingest.load_archives(archives, namespace, options.every).awaitTermination()
+    namespace = _namespace(spark, options)
+    inbox = Inbox(spark, options.location or required_setting(spark, "location"), f"{namespace.location}/inbox")
+    inbox.feed(ingest.load_archives(number_files(inbox.stream(), "archive_id"), namespace, options.every))
+
+
+def _retract(spark: SparkSession, options: argparse.Namespace) -> None:
+    withdrawn = spark.createDataFrame([(number,) for number in options.archive_id], "archive_id long")
+    retract_archives(withdrawn, _namespace(spark, options))
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    for folder in unused_folders(Namespace(spark, options.namespace or required_setting(spark, "namespace"))):
+    for folder in unused_folders(_namespace(spark, options)):
         print(folder)
 
 
@@ -129,6 +145,9 @@ def _parser() -> argparse.ArgumentParser:
     command("load-files", _load_files, [source, target], "replace the event tables with the contents of CSV files")
     command("validate", _validate, [source, target], "judge archives without loading them")
     command("report", _report, [target, display], "answer the six engagement questions and store the answers")
+    command("merge", _merge, [source, target], "merge the archives that the event tables do not have yet")
+    retract = command("retract", _retract, [target], "take archives back out of the event tables")
+    retract.add_argument("archive_id", type=int, nargs="+")
     watch = command("watch", _watch, [source, target], "merge archives into the event tables as they land")
     watch.add_argument("--every", help="keep running, at an interval such as '5 minutes'")
     command("unused", _unused, [target], "list the folders of replaced table contents, which may be deleted")

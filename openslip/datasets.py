@@ -11,7 +11,8 @@ from openslip.functions.amounts import extract_amount
 
 # Where a record came from. These break ties between equally dated versions of an id.
 FILE_ORIGIN = ("source_file", "index")
-ARCHIVE_ORIGIN = ("archive_id", "member_no", "index")
+ARCHIVE = ("archive_id", "archive_path")
+ARCHIVE_ORIGIN = (*ARCHIVE, "member_no", "index")
 
 
 @dataclass(frozen=True)
@@ -27,10 +28,24 @@ class Dataset:
         """The name of the table of superseded rows."""
         return f"{self.name}_historical"
 
+    @property
+    def versions_name(self) -> str:
+        """The name of the table of all rows that the last full load stored, current or not."""
+        return f"{self.name}_loaded"
+
+    @property
+    def rejects_name(self) -> str:
+        """The name of the table of records that a load set aside."""
+        return f"{self.name}_rejects"
+
     def claims(self, path: str) -> Column:
         """Whether the file named in column ``path`` belongs here. Case matters; position does not."""
         return F.col(path).contains(self.name) & F.col(path).contains(".csv")
 
+    def claims_name(self, path: str) -> bool:
+        """The same for one path, inside a task."""
+        return self.name in path and ".csv" in path
+
     def clean_values(self, records: DataFrame) -> DataFrame:
         """Clean those of the dataset's text columns, other than the date, that the records have."""
         return records.withColumns(

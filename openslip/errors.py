@@ -13,6 +13,10 @@ class DeliveryError(OpenslipError):
     """A delivery cannot be loaded. No event table has been changed."""
 
 
+class StorageError(OpenslipError):
+    """A file could not be fetched. That is no fault of its contents."""
+
+
 class PublishError(OpenslipError):
     """A table does not hold, or would not hold, what was meant to be written to it."""
 

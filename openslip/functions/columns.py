@@ -16,6 +16,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """Text as a Spark SQL string literal, in which nothing reads as a variable to substitute."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
 def evaluated_once(value: Column) -> Column:
     """A costly column that later filters must not compute a second time.
 

@@ -10,33 +10,39 @@ from pyspark.sql import functions as F
 
 from openslip.datasets import ARCHIVE_ORIGIN, DATASETS, Dataset
 from openslip.errors import DeliveryError
-from openslip.loading.delivery import REFUSED, Delivery, unpacked
+from openslip.loading.delivery import REFUSED, further_columns, unpacked
+from openslip.operators.frames import fingerprint
 from openslip.operators.skew import HotKeys, find_hot_keys
 from openslip.operators.versions import rank_versions
 from openslip.session import side_by_side
-from openslip.settings import required_setting, setting
+from openslip.settings import flag_setting, required_setting, setting
 from openslip.sinks.database import Database
 from openslip.sinks.namespace import Namespace
 from openslip.sinks.store import TableStore
 from openslip.sources.archives import read_archives
-from openslip.sources.inference import infer_columns, name_columns
+from openslip.sources.inference import infer_columns
 from openslip.workspace import unique_name
 
 PROGRESS = "load_progress"
+DATE_FORMATS = "member_date_formats"
 
 _log = logging.getLogger(__name__)
 
 
 class LoadProgress:
-    """Which datasets of a load are in place, kept in a one-row table beside the event tables."""
+    """Which datasets of a load are in place, kept in a one-row table beside the event tables.
 
-    def __init__(self, store: TableStore, load_id: str):
+    A load is known by its id together with its ``manifest``, a digest of what it was given.
+    """
+
+    def __init__(self, store: TableStore, load_id: str, manifest: str):
         self._store = store
-        self._load_id = load_id
+        self._load = {"load_id": load_id, "manifest": manifest}
         self._lock = threading.Lock()
         last = store.table(PROGRESS).first() if store.has(PROGRESS) else None
-        self._follows_another = last is not None and last.load_id != load_id
-        self.finished = set(last.finished.split()) if last is not None and last.load_id == load_id else set()
+        is_resumed = last is not None and self._load.items() <= last.asDict().items()
+        self._follows_another = last is not None and not is_resumed
+        self.finished = set(last.finished.split()) if is_resumed else set()
 
     @property
     def complete(self) -> bool:
@@ -55,41 +61,60 @@ class LoadProgress:
             self._save()
 
     def _save(self) -> None:
-        state = {"load_id": self._load_id, "finished": " ".join(sorted(self.finished)), "complete": self.complete}
+        state = self._load | {"finished": " ".join(sorted(self.finished)), "complete": self.complete}
         one_row = self._store.spark.range(0, 1, numPartitions=1)
         self._store.replace(PROGRESS, one_row.select([F.lit(value).alias(name) for name, value in state.items()]))
 
 
 def load_archives(
-    archives: DataFrame, store: TableStore, datasets: Sequence[Dataset] = DATASETS, load_id: str | None = None
+    archives: DataFrame,
+    store: TableStore,
+    datasets: Sequence[Dataset] = DATASETS,
+    load_id: str | None = None,
+    guess_dates: bool | None = None,
+    may_be_empty: bool = False,
 ) -> LoadProgress:
     """Replace the datasets' current and history tables with the records of all loadable archives.
 
     Every archive is judged before any event table is touched, and the refused ones are listed in
     ``refused_archives``. Keys stay text. Further CSV columns are carried along, in inferred types.
+    If no archive is loadable, nothing is replaced unless the tables ``may_be_empty``.
+
+    A load that is started again under the same ``load_id`` skips the datasets that it finished. If archives
+    have come or gone meanwhile it starts over, so that all four tables are from one delivery.
 
-    A load that is started again under the same ``load_id`` skips the datasets that it finished.
+    With ``guess_dates``, by default the setting ``guessDates``, each member's dates are read in the format that
+    they reveal, which ``member_date_formats`` records. A date that is still bad then sends only its own record
+    to the dataset's reject table.
     """
-    progress = LoadProgress(store, load_id or unique_name("load"))
+    guess_dates = flag_setting(store.spark, "guessDates") if guess_dates is None else guess_dates
+    listed = archives.select([name for name in ("archive_id", "path", "size_bytes") if name in archives.columns])
+    manifest = f"{fingerprint(listed)} {guess_dates=}" if load_id else ""
+    progress = LoadProgress(store, load_id or unique_name("load"), manifest)
     pending = [dataset for dataset in datasets if dataset.name not in progress.finished]
     if not pending:
         return progress
 
     def ingest(dataset: Dataset, hot: HotKeys) -> None:
-        store.replace_versions(dataset, _ranked(delivery, dataset, further_types[dataset.name], hot))
+        ranked = rank_versions(delivery.versions(dataset), ARCHIVE_ORIGIN, hot, delivery.scratch)
+        store.replace_versions(dataset, ranked, further_columns(dataset, further_types.get(dataset.name, {})))
+        if guess_dates or store.has(dataset.rejects_name):
+            store.replace(dataset.rejects_name, delivery.rejects(dataset))
         progress.finish(dataset)
         _log.info("Replaced %s and %s.", dataset.name, dataset.history_name)
 
-    with unpacked(archives, pending) as delivery:
+    with unpacked(archives, pending, guess_dates) as delivery:
         _, further_types, *hot_ids = side_by_side(
             store.spark,
             partial(store.replace, REFUSED, delivery.refused),
             partial(infer_columns, delivery.further_fields()),
             *[partial(find_hot_keys, delivery.ids(dataset), ["id"]) for dataset in pending],
         )
-        if not further_types:
+        if not (further_types or may_be_empty):
             raise DeliveryError(f"No archive can be loaded, so nothing was replaced. See the table {REFUSED}.")
         progress.begin()
+        if guess_dates:
+            store.replace(DATE_FORMATS, delivery.date_formats())
         side_by_side(store.spark, *[partial(ingest, *work) for work in zip(pending, hot_ids, strict=True)])
     return progress
 
@@ -112,12 +137,3 @@ def configured_store(spark: SparkSession, namespace: str | None = None) -> Table
     if setting(spark, "jdbc.url"):
         return Database.from_settings(spark, schema=namespace or setting(spark, "namespace"))
     return Namespace(spark, namespace or required_setting(spark, "namespace"))
-
-
-def _ranked(delivery: Delivery, dataset: Dataset, further_types: dict[str, str], hot: HotKeys) -> DataFrame:
-    further = [
-        column.typed(F.try_element_at("further", F.lit(column.header_name)))
-        for column in name_columns(further_types, reserved=("index", *dataset.columns, "row_num"))
-    ]
-    ranked = rank_versions(delivery.versions(dataset), ARCHIVE_ORIGIN, hot, delivery.scratch)
-    return ranked.select("index", *dataset.columns, *further, "row_num")

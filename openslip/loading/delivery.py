@@ -7,13 +7,24 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from openslip.datasets import ARCHIVE_ORIGIN, DATASETS, KNOWN_COLUMNS, OPENS, RECEIPTS, Dataset, declared_columns
+from openslip.datasets import (
+    ARCHIVE,
+    ARCHIVE_ORIGIN,
+    DATASETS,
+    KNOWN_COLUMNS,
+    OPENS,
+    RECEIPTS,
+    Dataset,
+    declared_columns,
+)
 from openslip.functions.timestamps import BAD, OK
 from openslip.loading.cleaning import BAD_DATE, rate_dates
+from openslip.models.date_formats import rate_dates_by_file
 from openslip.operators.joins import without_keys
 from openslip.sinks.store import TableStore
-from openslip.sources.archives import NOT_ZIP, read_member_blocks
+from openslip.sources.archives import NOT_ZIP, read_member_blocks, with_archive_path
 from openslip.sources.csv_blocks import bind_records
+from openslip.sources.inference import name_columns
 from openslip.workspace import Scratch
 
 VERDICTS = "archive_verdicts"
@@ -22,13 +33,15 @@ REFUSED = "refused_archives"
 MISSING_DATASET = "missing_dataset"
 BAD_MEMBER = "bad_member"
 
+_MEMBER = (*ARCHIVE, "member_no", "dataset")
+
 
 @dataclass(frozen=True)
 class Delivery:
     """Archives that have been unpacked and judged. One fault refuses an archive whole.
 
     ``records`` has the rows of all archives, and ``accepted`` those of the good ones. Archives, and
-    members without records, have rows there too, with a null ``index``.
+    members without records, have rows there too, with a null ``index``. A ``bad_date`` is kept as text.
     """
 
     records: DataFrame
@@ -38,8 +51,20 @@ class Delivery:
 
     def versions(self, dataset: Dataset) -> DataFrame:
         """A dataset's accepted records, cleaned, with their origin and their ``further`` columns."""
-        records = self.accepted.where((F.col("dataset") == dataset.name) & F.isnotnull("index"))
-        return dataset.clean_values(records.select(*ARCHIVE_ORIGIN, *dataset.columns, "further"))
+        records = self.accepted.where((F.col("dataset") == dataset.name) & F.isnotnull("index") & F.isnull("bad_date"))
+        return dataset.clean_values(records.select("index", *dataset.columns, *ARCHIVE, "member_no", "further"))
+
+    def rejects(self, dataset: Dataset) -> DataFrame:
+        """The accepted archives' records whose date could not even be guessed, as they were delivered."""
+        records = self.accepted.where((F.col("dataset") == dataset.name) & F.isnotnull("bad_date"))
+        raw = records.withColumns({"date": F.col("bad_date"), "further": F.to_json("further")})
+        return raw.select(*ARCHIVE_ORIGIN, *dataset.columns, "further", F.lit(BAD_DATE).alias("reason"))
+
+    def date_formats(self) -> DataFrame:
+        """Where dates were guessed: the ``date_format`` that most of each member's have, and how many do."""
+        formats = self.accepted.dropna(subset=["date", "date_format"]).groupBy(*_MEMBER, "date_format").count()
+        commonest = F.max(F.struct(F.col("count").alias("records"), "date_format")).alias("commonest")
+        return formats.groupBy(*_MEMBER).agg(commonest).select(*_MEMBER, "commonest.date_format", "commonest.records")
 
     def further_fields(self) -> DataFrame:
         """The accepted fields of undeclared columns, as ``dataset``, ``name`` and ``value``."""
@@ -52,17 +77,35 @@ class Delivery:
 
 
 @contextmanager
-def unpacked(archives: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Iterator[Delivery]:
+def unpacked(
+    archives: DataFrame, datasets: Sequence[Dataset] = DATASETS, guess_dates: bool = False
+) -> Iterator[Delivery]:
     """Unpack archives once, into the shared folder, for as long as the block runs.
 
-    Archives are judged by all their records, but only those of the given datasets are kept.
+    Archives are judged by all their records, but only those of the given datasets are kept. With ``guess_dates``,
+    each member is read in the format that its own values reveal, and a bad date refuses no archive.
     """
     is_wanted = F.col("dataset").isin([dataset.name for dataset in datasets])
     undeclared = F.array_except("header", declared_columns("dataset"))
     with Scratch(archives.sparkSession, "delivery") as scratch:
-        records = scratch.keep(_dated_records(archives, undeclared).where(is_wanted | _bears_on_verdict()))
+        raw = _records(archives, undeclared)
+        rated = rate_dates_by_file(raw, _MEMBER, scratch) if guess_dates else rate_dates(raw)
+        records = scratch.keep(_with_findings(rated, not guess_dates).where(is_wanted | _bears_on_verdict()))
         refused = scratch.keep(_refusals(_verdicts(records)))
-        yield Delivery(records, without_keys(records, refused, "archive_id", ["member_no", "index"]), refused, scratch)
+        yield Delivery(records, without_archives(records, with_archive_path(refused)), refused, scratch)
+
+
+def without_archives(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that belong to none of some distinct archives."""
+    rows, unwanted = (side.withColumn("_archive", F.xxhash64(*ARCHIVE)) for side in (rows, unwanted))
+    spread_by = [name for name in ARCHIVE_ORIGIN if name in rows.columns]
+    return without_keys(rows, unwanted, "_archive", spread_by).drop("_archive")
+
+
+def further_columns(dataset: Dataset, types: dict[str, str]) -> list[str]:
+    """SQL for a dataset's undeclared columns, in these types and under names that no other column has."""
+    reserved = (*ARCHIVE_ORIGIN, *dataset.columns, "further", "row_num")
+    return [column.sql() for column in name_columns(types, reserved)]
 
 
 def validate_archives(archives: DataFrame, store: TableStore) -> DataFrame:
@@ -71,25 +114,29 @@ def validate_archives(archives: DataFrame, store: TableStore) -> DataFrame:
     ``status`` is the first that applies of not_zip, missing_dataset, bad_member, bad_date and ok.
     ``detail`` names the first faulty member or date. Records are counted where all could be read.
     """
-    verdicts = store.replace(VERDICTS, _verdicts(_dated_records(archives)))
+    verdicts = store.replace(VERDICTS, _verdicts(_with_findings(rate_dates(_records(archives)))))
     store.replace(REFUSED, _refusals(verdicts))
     return verdicts
 
 
-def _dated_records(archives: DataFrame, further: Column | None = None) -> DataFrame:
-    """The archives' records with parsed dates. The first row of each block says how many records that has."""
+def _records(archives: DataFrame, further: Column | None = None) -> DataFrame:
     blocks = read_member_blocks(archives, whole=False).withColumns(
         {"block_start": F.col("first_index"), "block_records": F.zeroifnull(F.array_size("records"))}
     )
-    is_bad = F.col("date_status") == BAD
+    return bind_records(blocks, KNOWN_COLUMNS, further)
+
+
+def _with_findings(rated: DataFrame, dates_must_be_good: bool = True) -> DataFrame:
+    """Records with parsed dates and their faults. The first row of each block says how many records that has."""
+    bad_date = F.when(F.col("date_status") == BAD, F.col("date"))
     findings = {
         "date": F.col("parsed_date"),
+        "bad_date": bad_date,
         "member_fault": F.when(F.isnotnull("fault"), F.concat("member", F.lit(": "), "fault")),
-        "date_fault": F.when(is_bad, F.concat("member", F.lit(": "), "date")),
+        "date_fault": F.when(F.lit(dates_must_be_good), F.concat("member", F.lit(": "), bad_date)),
         "block_records": F.when(F.col("index") > F.col("block_start"), None).otherwise(F.col("block_records")),
     }
-    records = bind_records(blocks, KNOWN_COLUMNS, further)
-    return rate_dates(records).withColumns(findings).drop("parsed_date", "date_status", "member", "block_start")
+    return rated.withColumns(findings).drop("parsed_date", "date_status", "member", "block_start")
 
 
 def _bears_on_verdict() -> Column:
@@ -99,8 +146,7 @@ def _bears_on_verdict() -> Column:
 def _verdicts(records: DataFrame) -> DataFrame:
     telling = records.where(_bears_on_verdict())
     # A sum is null for an archive with no member of the dataset, and 0 if its members are empty.
-    findings = telling.groupBy("archive_id").agg(
-        F.max("path").alias("path"),
+    findings = telling.groupBy("archive_id", F.col("archive_path").alias("path")).agg(
         F.some(F.col("fault") == NOT_ZIP).alias("not_zip"),
         F.sum(F.when(F.col("dataset") == RECEIPTS.name, F.col("block_records"))).alias("receipt_rows"),
         F.sum(F.when(F.col("dataset") == OPENS.name, F.col("block_records"))).alias("open_rows"),

@@ -1,6 +1,6 @@
 """The full load for deliveries that come as loose CSV files instead of archives."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from openslip.datasets import DATASETS, FILE_ORIGIN, Dataset, declared_columns
@@ -23,16 +23,18 @@ def load_csv_files(files: DataFrame, store: TableStore) -> DataFrame:
         blocks = scratch.keep(read_file_blocks(files))
         quarantine_malformed(blocks, store)
         require_both_datasets(blocks.where(F.isnotnull("header")))
-        undeclared = F.array_except("header", declared_columns("dataset"))
-        further = infer_columns(field_values(blocks.where(F.isnull("fault")), undeclared))
+        further = infer_columns(field_values(blocks.where(F.isnull("fault")), _undeclared()))
         raw = {dataset: _records(blocks, dataset, further.get(dataset.name, {})) for dataset in DATASETS}
         return load_with_rejects(raw, store)
 
 
 def _records(blocks: DataFrame, dataset: Dataset, further_types: dict[str, str]) -> DataFrame:
-    further = name_columns(further_types, reserved=(*dataset.columns, *FILE_ORIGIN, *ADDED_COLUMNS))
-    names = {name: name for name in dataset.columns} | {column.stored_name: column.header_name for column in further}
+    further = name_columns(further_types, reserved=(*dataset.columns, *FILE_ORIGIN, *ADDED_COLUMNS, "further"))
     own = blocks.where(F.col("dataset") == dataset.name)
-    own = own.selectExpr("path AS source_file", "fault", "header", "first_index", "records")
-    typed = [column.typed(column.stored()) for column in further]
-    return well_formed_records(own, names).select(*dataset.columns, *FILE_ORIGIN, *typed)
+    own = own.selectExpr("path AS source_file", "dataset", "fault", "header", "first_index", "records")
+    records = well_formed_records(own, dataset.columns, _undeclared())
+    return records.selectExpr(*dataset.columns, *FILE_ORIGIN, *(column.sql() for column in further))
+
+
+def _undeclared() -> Column:
+    return F.array_except("header", declared_columns("dataset"))

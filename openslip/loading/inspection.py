@@ -6,7 +6,7 @@ Here an unreadable member is left out by itself, whereas a load refuses its whol
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from openslip.datasets import ARCHIVE_ORIGIN, DATASETS, KNOWN_COLUMNS
@@ -14,17 +14,17 @@ from openslip.errors import DeliveryError
 from openslip.operators.frames import stack
 from openslip.operators.joins import salted_join
 from openslip.session import side_by_side
+from openslip.sinks.namespace import Namespace
 from openslip.sinks.store import TableStore
 from openslip.sources.archives import read_member_blocks, read_member_digests
 from openslip.sources.csv_blocks import field_values, malformed_records, well_formed_records
 from openslip.sources.csv_files import read_csv_folder
-from openslip.sources.inference import InferredColumn, infer_columns, name_columns
+from openslip.sources.inference import column_types, name_columns, table_schemas, typed_value, value_kinds
 from openslip.workspace import Scratch
 
 UNREADABLE = "unreadable_members"
 MALFORMED = "malformed_records"
-
-_PROFILES = "array<struct<column_name: string, data_type: string, value_count: long, value_sum: double>>"
+COLUMN_PROFILES = "column_profiles"
 
 
 def scan_records(archives: DataFrame, store: TableStore) -> DataFrame:
@@ -36,7 +36,8 @@ def scan_records(archives: DataFrame, store: TableStore) -> DataFrame:
     blocks = Scratch(store.spark, "blocks").keep(read_member_blocks(archives))
     faults = blocks.where(F.isnotnull("fault")).select("archive_id", "member_no", "member", "fault")
     side_by_side(store.spark, partial(require_both_datasets, blocks), partial(store.replace, UNREADABLE, faults))
-    return well_formed_records(blocks, KNOWN_COLUMNS).select("dataset", *ARCHIVE_ORIGIN, *KNOWN_COLUMNS)
+    records = well_formed_records(blocks, KNOWN_COLUMNS)
+    return records.select("dataset", "archive_id", "member_no", "index", *KNOWN_COLUMNS)
 
 
 def scan_folder(location: str, columns: Sequence[str], store: TableStore) -> DataFrame:
@@ -60,48 +61,47 @@ def require_both_datasets(blocks: DataFrame) -> None:
             raise DeliveryError(f"There is no file to read whose path contains both '{dataset.name}' and '.csv'.")
 
 
-def store_typed_datasets(archives: DataFrame, store: TableStore) -> dict[str, list[InferredColumn]]:
+def store_typed_datasets(archives: DataFrame, namespace: Namespace) -> DataFrame:
     """Store each dataset as ``typed_<dataset>``, with every column of any header in its inferred type.
 
-    Amounts stay text, since their decoration matters. Returns the columns of each dataset.
+    Amounts stay text, since their decoration matters. Also stores, and returns, one row per column: its type,
+    its counts of values and nulls, and its sum.
     """
-    with Scratch(store.spark, "blocks") as scratch:
+    names = F.array_distinct("header")
+    with Scratch(namespace.spark, "blocks") as scratch:
         blocks = scratch.keep(read_member_blocks(archives))
-        types = infer_columns(field_values(blocks, F.array_distinct("header")), text_columns=["trans_amt"])
-        columns = {dataset.name: name_columns(types.get(dataset.name, {}), ARCHIVE_ORIGIN) for dataset in DATASETS}
+        profiles = namespace.replace(COLUMN_PROFILES, _profiles(blocks, field_values(blocks, names)))
+        types = table_schemas(profiles.withColumnRenamed("column_name", "name"))
 
         def store_typed(name: str) -> None:
-            own = blocks.where(F.col("dataset") == name).drop("dataset", "member", "path")
-            records = well_formed_records(own, {column.stored_name: column.header_name for column in columns[name]})
-            typed = [column.typed(column.stored()) for column in columns[name]]
-            store.replace(f"typed_{name}", records.select(*ARCHIVE_ORIGIN, *typed))
-
-        side_by_side(store.spark, *[partial(store_typed, name) for name in columns])
-    return columns
-
-
-def profile_typed_datasets(store: TableStore, columns: dict[str, list[InferredColumn]]) -> DataFrame:
-    """One row per column of the typed datasets: its type, its counts of values and nulls, and its sum."""
-    return stack("dataset", {name: _profile(store.table(f"typed_{name}"), own) for name, own in columns.items()})
-
-
-def _profile(table: DataFrame, columns: list[InferredColumn]) -> DataFrame:
-    profiles = F.array(*map(_column_profile, columns)).cast(_PROFILES)
-    return (
-        table.agg(F.count("*").alias("records"), profiles.alias("profiles"))
-        .select("records", F.inline("profiles"))
-        .withColumn("null_count", F.col("records") - F.col("value_count"))
-        .select("column_name", "data_type", "value_count", "null_count", "value_sum")
+            records = well_formed_records(blocks.where(F.col("dataset") == name), (), names)
+            typed = [column.sql() for column in name_columns(types.get(name, {}), (*ARCHIVE_ORIGIN, "further"))]
+            namespace.replace(f"typed_{name}", records.select(*ARCHIVE_ORIGIN, "further"), [*ARCHIVE_ORIGIN, *typed])
+
+        side_by_side(namespace.spark, *[partial(store_typed, dataset.name) for dataset in DATASETS])
+    return profiles
+
+
+def _profiles(blocks: DataFrame, fields: DataFrame) -> DataFrame:
+    kinds = value_kinds(fields, text_columns=["trans_amt"])
+    sums = {
+        "bigint": F.sum(typed_value("bigint").cast("decimal(38,0)")),
+        "double": F.sum(typed_value("double")),
+        "boolean": F.count_if(typed_value("boolean")),
+    }
+    columns = column_types(kinds, F.count("value").alias("value_count"), *[sums[name].alias(name) for name in sums])
+    records = blocks.groupBy("dataset").agg(F.sum(F.array_size("records")).alias("records"))
+    value_sum = F.coalesce(*[F.when(F.col("data_type") == name, F.col(name).cast("double")) for name in sums])
+    return columns.join(records, "dataset").select(
+        "dataset",
+        F.col("name").alias("column_name"),
+        "data_type",
+        "value_count",
+        (F.col("records") - F.col("value_count")).alias("null_count"),
+        value_sum.alias("value_sum"),
     )
 
 
-def _column_profile(column: InferredColumn) -> Column:
-    value = column.stored()
-    exact = value if column.data_type == "double" else value.cast("decimal(38,0)")
-    value_sum = F.lit(None) if column.data_type == "string" else F.sum(exact)
-    return F.struct(F.lit(column.header_name), F.lit(column.data_type), F.count(value), value_sum.cast("double"))
-
-
 def header_drift(archives: DataFrame) -> DataFrame:
     """Each layout that a dataset was delivered in: how often, when, and which known columns it lacks."""
     per_archive = (
@@ -142,5 +142,5 @@ def redelivered_members(archives: DataFrame) -> DataFrame:
     return (
         salted_join(members, originals, ["digest"], spread_by=["archive_id", "member_no"])
         .where("archive_id != first_archive_id OR member_no != first_member_no")
-        .drop("digest")
+        .drop("digest", "archive_path")
     )

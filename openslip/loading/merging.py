@@ -11,16 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from openslip.datasets import FILE_ORIGIN, Dataset
-from openslip.functions.columns import quoted, total
+from openslip.errors import DeliveryError, SettingsError
+from openslip.functions.columns import total
 from openslip.functions.timestamps import BAD
 from openslip.loading.cleaning import bad_dates, rate_dates, usable_dates
-from openslip.operators.frames import cached, union_by_name
+from openslip.operators.frames import cached, fingerprint, union_by_name
 from openslip.operators.joins import join_groups, narrow_to_batch
 from openslip.operators.skew import find_hot_keys
 from openslip.operators.versions import current_rows, history_rows, latest_versions, rank_versions
 from openslip.session import side_by_side
 from openslip.sinks.incremental import BatchLog, UpsertTable
 from openslip.sinks.namespace import Namespace
+from openslip.sinks.store import shown_columns
 from openslip.workspace import Scratch
 
 # True for delivered rows and false for stored ones, while the two compete.
@@ -44,36 +46,58 @@ class DeliveryLedger:
         A batch that fails is not recorded, so the next attempt gets the same number.
         """
         spark, applied = self._applied.namespace.spark, self._applied
-        fingerprint = " ".join(side_by_side(spark, *[partial(_fingerprint, rows) for rows in delivery]))
-        known = applied.read().where(F.col("fingerprint") == fingerprint).first() if applied.exists() else None
+        digest = " ".join(side_by_side(spark, *[partial(fingerprint, rows) for rows in delivery]))
+        known = applied.read().where(F.col("fingerprint") == digest).first() if applied.exists() else None
         if known is not None:
             _log.info("%s already has this delivery, as batch %d.", self._table_name, known.batch_id)
             return known.batch_id
         batch_id = max(applied.last_batch(), 0) + 1
         apply(batch_id)
-        applied.write(spark.range(0, 1, numPartitions=1).select(F.lit(fingerprint).alias("fingerprint")), batch_id)
+        applied.write(spark.range(0, 1, numPartitions=1).select(F.lit(digest).alias("fingerprint")), batch_id)
         _log.info("Merged batch %d into %s.", batch_id, self._table_name)
         return batch_id
 
 
-def _fingerprint(rows: DataFrame) -> str:
-    """A digest of a multiset of rows. It does not depend on their order or partitioning."""
-    columns = [F.col(quoted(name)) for name in rows.columns]
-    # Hashing skips nulls, so it must be told where they are.
-    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38,0)")
-    count, hash_sum = rows.agg(F.count("*"), F.sum(row_hash)).first()
-    return f"{count}:{hash_sum}"
-
-
 class VersionedTable:
     """A dataset's current table, kept up to date by upserts, and the log of its superseded rows.
 
-    ``was_current`` tells the history rows that were displaced from those that lost on arrival.
+    ``was_current`` tells the history rows that were displaced from those that lost on arrival. Both are named
+    after the ``stem`` of the full load that they continue, so the next full load makes a clean start.
     """
 
     def __init__(self, namespace: Namespace, dataset: Dataset):
-        self.current = UpsertTable(namespace, dataset.name, ["id"])
-        self.history = BatchLog(namespace, dataset.history_name)
+        self._namespace = namespace
+        self._dataset = dataset
+        self._loaded = namespace.contents_of(dataset.versions_name)
+        self.stem = self._loaded or dataset.name
+        self.current = UpsertTable(namespace, f"{self.stem}_current", ["id"])
+        self.history = BatchLog(namespace, f"{self.stem}_superseded")
+        if not self._loaded and namespace.has(dataset.name) and not self.current.changes.exists():
+            raise SettingsError(f"{namespace.name}.{dataset.name} belongs to another job. Use another namespace.")
+
+    def loaded(self) -> DataFrame | None:
+        """The ranked rows of the full load, if there was one."""
+        return self._namespace.table(self._loaded) if self._loaded else None
+
+    def start_from(self, ranked: DataFrame) -> None:
+        """Take ranked rows over as batch 0. This copies them once, into the layout that lookups need."""
+        self.history.write(history_rows(ranked).drop("row_num").withColumn("was_current", F.lit(False)), 0)
+        self.current.upsert(current_rows(ranked), 0)
+
+    def publish(self, tie_break: Sequence[str], further: Sequence[str] = ()) -> None:
+        """Show the rows under the dataset's two names, with the columns that a full load gives them."""
+        columns = ", ".join(shown_columns(self._superseded().columns, further))
+        row_num = f"row_number() OVER (PARTITION BY id ORDER BY date DESC NULLS LAST, {', '.join(tie_break)})"
+        history = f"SELECT {columns}, bigint({row_num}) AS row_num FROM {self.history.identifier}"
+        current = f"SELECT {columns} FROM {self._namespace.identifier(self.current.name)}"
+        self._namespace.show(self._dataset.history_name, history)
+        self._namespace.show(self._dataset.name, current)
+
+    def all_versions(self) -> DataFrame:
+        """The current and the superseded rows as they are stored, without ranks."""
+        if self.current.changes.last_batch() < 0:
+            return self.loaded().drop("row_num")
+        return self.current.read().unionByName(self._superseded())
 
     def merge(self, versions: DataFrame, ids: DataFrame, batch_id: int, tie_break: Sequence[str]) -> None:
         """Let cleaned versions compete with the stored rows of their ids. All losers become history.
@@ -91,10 +115,13 @@ class VersionedTable:
             # The current table comes last, because changing it drops the cached ranking.
             self.current.upsert(current_rows(ranked).where(ARRIVED).drop(ARRIVED), batch_id)
 
-    def numbered_history(self, tie_break: Sequence[str]) -> DataFrame:
-        """The history with ``row_num`` from 1. Numbers shift as versions arrive, so they are not stored."""
-        ranked = rank_versions(self.history.read().drop("batch_id", "was_current"), tie_break)
-        return ranked.withColumn("row_num", F.col("row_num") + 1)
+    def numbered(self, tie_break: Sequence[str]) -> DataFrame:
+        """All rows as stored, with ``row_num``. Unlike the view of the history, it sends no id through one task.
+
+        Numbers shift as versions arrive, so they are not stored.
+        """
+        history = rank_versions(self._superseded(), tie_break).withColumn("row_num", F.col("row_num") + 1)
+        return self.current.read().withColumn("row_num", F.lit(0)).unionByName(history)
 
     def outcome(self, batch_id: int) -> DataFrame:
         """The table after a recent batch, with that batch's ``action`` on each id and its ``superseded`` rows."""
@@ -110,6 +137,9 @@ class VersionedTable:
             .drop("changed_in", "was_stored")
         )
 
+    def _superseded(self) -> DataFrame:
+        return self.history.before(self.current.changes.last_batch() + 1).drop("batch_id", "was_current")
+
 
 class MergeTarget:
     """The current, history and quarantine tables that raw deliveries of one dataset are merged into."""
@@ -117,19 +147,22 @@ class MergeTarget:
     def __init__(self, namespace: Namespace, dataset: Dataset):
         self.dataset = dataset
         self.versions = VersionedTable(namespace, dataset)
-        self.quarantine = BatchLog(namespace, f"{dataset.name}_quarantine")
-        self._ledger = DeliveryLedger(namespace, dataset.name)
+        self.quarantine = BatchLog(namespace, f"{self.versions.stem}_quarantine")
+        self._ledger = DeliveryLedger(namespace, self.versions.stem)
 
     def start_from(self, stored: DataFrame) -> None:
-        """Fill the current table with the result of an earlier load. Otherwise it starts empty."""
+        """Fill the current table from elsewhere. Otherwise it starts from the namespace's full load, or empty."""
         self.versions.current.upsert(stored.withColumn("source_file", F.lit(None).cast("string")), 0)
 
     def merge(self, raw: DataFrame) -> int:
         """Merge a delivery and return its batch number. Merging the same rows again changes nothing."""
         rated = rate_dates(raw)
         cleaned = self.dataset.clean_values(usable_dates(rated))
+        loaded = self.versions.loaded()
+        if loaded is not None and set(loaded.drop("row_num").dtypes) != set(cleaned.dtypes):
+            raise DeliveryError(f"The delivery's columns differ from those loaded into {self.dataset.name}.")
         if self.versions.current.changes.last_batch() < 0:
-            self.start_from(cleaned.limit(0))
+            self.versions.start_from(cleaned.limit(0).withColumn("row_num", F.lit(0)) if loaded is None else loaded)
 
         def apply(batch_id: int) -> None:
             side_by_side(
@@ -137,6 +170,8 @@ class MergeTarget:
                 partial(self.quarantine.write, bad_dates(rated), batch_id),
                 partial(self.versions.merge, cleaned, raw, batch_id, STORED_FIRST),
             )
+            if batch_id == 1:
+                self.versions.publish(FILE_ORIGIN)
 
         return self._ledger.apply_once([raw], apply)
 

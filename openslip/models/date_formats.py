@@ -7,6 +7,7 @@ closest to the file's unambiguous days, since one file covers a short period.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,25 +18,33 @@ from openslip.functions.timestamps import hours, since_epoch, timestamp_status,
 from openslip.operators.joins import salted_join
 from openslip.workspace import Scratch
 
-# The orders of year, month and day, in order of preference where a file gives no evidence.
+# The orders of year, month and day, in order of preference where a file gives no evidence. Dots mean day first.
 _ORDERS = ("Mdy", "dMy", "yMd")
 
 # English names, each of which may be cut down to its first three letters.
 _MONTHS = "January February March April May June July August September October November December".split()
 _WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 
-_MONTH_NAME = "|".join(f"{name}|{name[:3]}" for name in _MONTHS)
+_MONTH_NAME = "|".join(f"{name}|{name[:3]}" for name in _MONTHS) + "|Sept"
 _WEEKDAY_NAME = "|".join(f"{name}|{name[:3]}" for name in _WEEKDAYS)
 _FIELDS = {"y": r"\d{4}|\d\d", "M": rf"\d\d?|{_MONTH_NAME}", "d": r"\d\d?"}
 _THREE_FIELDS = r"^(?:\d{8}|(?:(?:\d++|[A-Za-z]++)[\W_]{0,3}){3})\z"
-_PACKED_CLOCK = r"^(\d{8})[T_ ]?(\d\d)(\d\d)(\d\d)"
+# Times that follow a day with no separator or with dots, and how they read with colons.
+_OTHER_CLOCKS = {
+    r"^(\d{8})[T_ ]?(\d\d)(\d\d)(\d\d)(?!\d)": "$1 $2:$3:$4",
+    r"^(\d{8})[T_ ]?(\d\d)(\d\d)(?!\d)": "$1 $2:$3",
+    r"(\d,?[T ]\d\d?)\.(\d\d)\.(\d\d)(?!\d)": "$1:$2:$3",
+    r"(\d,?[T ]\d\d?)\.(\d\d)(?![\d.])": "$1:$2",
+}
+_HAS_COLON_CLOCK = r"(?<![\d+-])\d\d?:\d\d"
 _CLOCK = (
     r"(?i)(?:T|\b)(\d\d?):(\d\d(?::\d\d(?:[.,]\d{1,9})?)?) ?([AP]M)? ?(?:Z|UTC|GMT)?"
-    r"([+-](?:[01]\d|2[0-3]):?[0-5]\d)?"
+    r"([+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?)?"
 )
 _PLAIN_CLOCK = r"^T?[\d:.]++Z?\z"
 _FILLER = rf"(?i)\b(?:{_WEEKDAY_NAME}|at|of)\b|(?<=\d)(?:st|nd|rd|th)\b"
-_EPOCH = r"^\d{10}(?:\d{3})?\z"
+_EPOCH = r"^\d{10}(?:\d{3}|\.\d{1,9})?\z"
+_MILLISECONDS = r"^(\d{10})(\d{3})"
 
 # Distances are capped at so many days. A value that an order cannot read costs it a little more.
 _FARTHEST_DAYS = 3650
@@ -43,44 +52,49 @@ _FIRST_TWO_DIGIT_YEAR = 1969
 
 
 def parse_by_file(raw: DataFrame, file_keys: Sequence[str] = ("source_file",)) -> DataFrame:
-    """For each record: its ``date_text``, the ``date_format`` of its day, and the UTC ``date`` with its ``status``.
+    """For each record: its ``date_text``, the ``date_format`` of its day, and the UTC ``date`` with its ``status``."""
+    rated = rate_dates_by_file(raw.select(*file_keys, "index", "date"), file_keys, Scratch(raw.sparkSession, "dates"))
+    return rated.selectExpr(
+        *file_keys, "index", "date AS date_text", "date_format", "parsed_date AS date", "date_status AS status"
+    )
+
+
+def rate_dates_by_file(records: DataFrame, file_keys: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Add ``parsed_date``, ``date_status`` and the ``date_format`` of its day beside the text in ``date``.
 
     A value that does not fit its file's order is ``bad``, even if another order could read it.
     """
-    scratch = Scratch(raw.sparkSession, "date_parts")
-    values = scratch.keep(_split(raw.select(*file_keys, "index", "date")))
-    counts = scratch.keep(values.where(~F.col("day_text").rlike(_EPOCH)).groupBy(*file_keys, "day_text").count())
-    candidates = salted_join(counts, _readings(counts.select("day_text").distinct()), ["day_text"], file_keys)
-    days = _best_readings(candidates, file_keys)
-    text = F.trim("date_text")
-    millis = F.when(text.rlike(_EPOCH), F.rpad(text, 13, "0").try_cast("decimal(13,0)"))
-    from_epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(secs=millis / 1000)
+    values = scratch.keep(_split(records.withColumn("_file", F.xxhash64(*file_keys))))
+    counts = scratch.keep(values.where(~F.col("day_text").rlike(_EPOCH)).groupBy("_file", "day_text").count())
+    candidates = salted_join(counts, _readings(counts.select("day_text").distinct()), ["day_text"], ["_file"])
+    days = _best_readings(candidates, ["_file"])
+    text = F.trim("date")
+    seconds = F.when(text.rlike(_EPOCH), F.regexp_replace(text, _MILLISECONDS, "$1.$2").try_cast("decimal(16,6)"))
+    from_epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.make_dt_interval(secs=seconds)
     return (
-        salted_join(values, days, [*file_keys, "day_text"], spread_by=["index"], how="left")
+        salted_join(values, days, ["_file", "day_text"], spread_by=["index"], how="left")
         .select(
-            *file_keys,
-            "index",
-            "date_text",
-            F.when(millis.isNotNull(), "epoch").otherwise(F.col("date_format")).alias("date_format"),
-            F.coalesce(F.col("day").cast("timestamp_ntz") + F.col("time"), from_epoch).alias("date"),
+            *records.columns,
+            F.when(seconds.isNotNull(), "epoch").otherwise(F.col("date_format")).alias("date_format"),
+            F.coalesce(F.col("day").cast("timestamp_ntz") + F.col("time"), from_epoch).alias("parsed_date"),
         )
-        .withColumn("status", timestamp_status("date_text", "date"))
+        .withColumn("date_status", timestamp_status("date", "parsed_date"))
     )
 
 
 def _split(raw: DataFrame) -> DataFrame:
-    """Each value as its ``day_text`` and the UTC ``time`` since that day began."""
-    clock = F.col("clock")
+    """Add each value's ``day_text`` and the UTC ``time`` since that day began."""
+    text, clock = F.trim("date"), F.col("clock")
+    with_colons = reduce(lambda plain, form: F.regexp_replace(plain, *form), _OTHER_CLOCKS.items(), text)
     time = (
         F.when(clock == "", hours(0))
         .when(clock.rlike(_PLAIN_CLOCK), _since_midnight(F.btrim(clock, F.lit("TZ"))))
         .otherwise(_time_in_utc("clock"))
     )
     return (
-        raw.withColumn("text", evaluated_once(F.regexp_replace(F.trim("date"), _PACKED_CLOCK, "$1 $2:$3:$4")))
+        raw.withColumn("text", evaluated_once(F.when(text.rlike(_HAS_COLON_CLOCK), text).otherwise(with_colons)))
         .withColumn("clock", evaluated_once(F.regexp_extract("text", _CLOCK, 0)))
         .withColumns({"day_text": F.replace("text", "clock"), "time": time})
-        .withColumnRenamed("date", "date_text")
         .drop("text", "clock")
     )
 
@@ -94,7 +108,7 @@ def _time_in_utc(clock: str) -> Column:
     hour = hour.try_cast("int")
     hour_of_day = F.when(half == "", hour).when(hour.between(1, 12), hour % 12 + 12 * half.rlike("[Pp]").cast("int"))
     local = _since_midnight(F.concat(hour_of_day, F.lit(":"), F.replace(rest, F.lit(","), F.lit("."))))
-    return local - F.when(offset == "", hours(0)).otherwise(utc_offset(offset))
+    return local - utc_offset(F.rpad(F.replace(offset, F.lit(":")), len("+hhmm"), "0"))
 
 
 def _readings(day_texts: DataFrame) -> DataFrame:
@@ -125,9 +139,10 @@ def _best_readings(candidates: DataFrame, file_keys: Sequence[str]) -> DataFrame
         F.percentile(day, 0.5, F.col("count")).over(same_order),
     )
     surprise = F.log1p(F.least(F.abs(day - centre), F.lit(_FARTHEST_DAYS))) + day.isNull().cast("int")
+    is_dotted_month_first = F.col("layout").startswith("0.") & (F.col("order") == _ORDERS.index("Mdy"))
     return (
         readings.withColumn("surprise", F.floor(1000 * surprise) * F.col("count"))
-        .withColumn("cost", F.struct(F.sum("surprise").over(same_order), "order"))
+        .withColumn("cost", F.struct(F.sum("surprise").over(same_order), is_dotted_month_first, "order"))
         .withColumn("best", F.min_by("order", "cost").over(same_layout))
         .where("order = best")
         .select(*file_keys, "day_text", "reading.*")

@@ -103,7 +103,7 @@ def email_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     groups by it, so case and blanks are kept. ``address_parts`` has the normalised one.
     """
     receipts = with_email_domain(read_table(spark, data_dir, "receipt_events"))
-    return Namespace.fresh(spark, "domains").replace(RECEIPTS.name, receipts).select("id", "email_domain")
+    return Namespace.configured(spark, "domains").replace("receipts_with_domain", receipts).select("id", "email_domain")
 
 
 EMAIL_DOMAIN_SQL = f"SELECT id, {EMAIL_DOMAIN} AS email_domain FROM receipt_events"

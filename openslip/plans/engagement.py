@@ -96,7 +96,7 @@ def engagement_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.table(name) if name else read_table(spark, data_dir, default)
 
     answers = Engagement(chosen("receipts", "receipt_events"), chosen("opens", "open_events"))
-    return answers.store_report(Namespace.fresh(spark, "report"))
+    return answers.store_report(Namespace.configured(spark, "report"))
 
 
 ENGAGEMENT_REPORT_SQL = f"""
@@ -213,7 +213,7 @@ def enriched_opens(spark: SparkSession, data_dir: str) -> DataFrame:
     Opens of unknown receipts are left out, so counting its rows by brand or domain gives the two rankings.
     """
     enriched = engagement.enriched_opens(*stored_events(spark, data_dir))
-    return Namespace.fresh(spark, "enriched").replace("enriched_opens", enriched)
+    return Namespace.configured(spark, "enriched").replace("enriched_opens", enriched)
 
 
 ENRICHED_OPENS_SQL = f"""

@@ -31,7 +31,7 @@ def approx_brand_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     again.
     """
     monthly = sketches.reach_sketches(*stored_events(spark, data_dir))
-    return sketches.brand_reach(Namespace.fresh(spark, "reach").replace("reach_sketches", monthly))
+    return sketches.brand_reach(Namespace.configured(spark, "reach").replace("reach_sketches", monthly))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def open_propensity(spark: SparkSession, data_dir: str, training_end: datetime =
     happened is returned in ``opened``, so that the scores can be checked.
     """
     labelled = propensity.labelled_receipts(*stored_events(spark, data_dir))
-    is_earlier, namespace = F.col("date") < instant(training_end), Namespace.fresh(spark, "propensity")
+    is_earlier, namespace = F.col("date") < instant(training_end), Namespace.configured(spark, "propensity")
     propensity.train(labelled.where(is_earlier), namespace)
     return propensity.score(labelled.where(~is_earlier), namespace)
 

@@ -34,16 +34,15 @@ def scan_csv_infer(spark: SparkSession, data_dir: str) -> DataFrame:
     A type must fit the column's values in every file, so it cannot depend on how records were split up.
     Amounts stay text. ``value_sum`` adds up numbers and counts true values.
     """
-    namespace = Namespace.fresh(spark, "typed")
-    columns = inspection.store_typed_datasets(read_table(spark, data_dir, "event_archives"), namespace)
-    return inspection.profile_typed_datasets(namespace, columns)
+    namespace = Namespace.configured(spark, "typed")
+    return inspection.store_typed_datasets(read_table(spark, data_dir, "event_archives"), namespace)
 
 
 def scan_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the loose CSV deliveries in a folder and read it as one table, quarantining malformed records.
 
-    Each file is bound by its own header. A record with too many fields is left out alone; one with an open
-    quote takes the rest of its file with it.
+    Each file is bound by its own header. A record with too many fields, or a line whose quote is never
+    properly closed, is left out alone.
     """
     columns = ("id", "receipt_id", "date", "brand_id", "trans_amt", "email_address", "memo")
     with Scratch(spark, "landing") as scratch:

@@ -60,7 +60,7 @@ def receipt_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     for them. It holds until the next version's date. The newest has no end.
     """
     intervals = receipt_history.version_intervals(read_table(spark, data_dir, "raw_receipts"))
-    return Namespace.fresh(spark, "intervals").replace("receipt_version_intervals", intervals)
+    return Namespace.configured(spark, "intervals").replace("receipt_version_intervals", intervals)
 
 
 _VERSIONS = f"""(

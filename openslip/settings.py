@@ -1,6 +1,7 @@
 """Settings that come from the Spark configuration or from the environment, never from the code."""
 
 import os
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -30,5 +31,22 @@ def number_setting(spark: SparkSession, name: str, default: int, at_least: int =
     return int(value)
 
 
+def flag_setting(spark: SparkSession, name: str) -> bool:
+    """A setting that is true or false, and false if it is absent."""
+    value = (setting(spark, name) or "false").lower()
+    if value not in ("true", "false"):
+        raise SettingsError(f"{PREFIX}{name} must be true or false, not {value!r}.")
+    return value == "true"
+
+
+def time_setting(spark: SparkSession, name: str, default: datetime) -> datetime:
+    """A setting that is a day or a time in ISO form."""
+    value = setting(spark, name)
+    try:
+        return datetime.fromisoformat(value) if value else default
+    except ValueError:
+        raise SettingsError(f"{PREFIX}{name} must be a time such as 2024-06-15T08:00, not {value!r}.") from None
+
+
 def _variable(name: str) -> str:
     return "OPENSLIP_" + name.upper().replace(".", "_")

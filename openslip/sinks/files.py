@@ -1,4 +1,7 @@
-"""Writing deliveries that are held in a table back out as the files that they once were."""
+"""Writing deliveries that are held in a table back out as the files that they once were.
+
+The folder must be on the same file system as the shared one.
+"""
 
 import posixpath
 from collections.abc import Iterator
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 
 from openslip.datasets import DATASETS
 from openslip.sources.files import file_system_of
-from openslip.workspace import as_uri, make_folder, unique_name
+from openslip.workspace import Scratch, as_uri, make_folder, unique_name
 
 
 def export_archives(archives: DataFrame, folder: str) -> None:
@@ -30,20 +33,22 @@ def export_csv_files(deliveries: DataFrame, folder: str, subfolder: Column | Non
 
 
 def _write_files(rows: DataFrame, name: Column, content: Column, folder: str) -> None:
-    folder_uri = as_uri(rows.sparkSession, make_folder(rows.sparkSession, folder))
+    spark = rows.sparkSession
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = file_system_of(folder_uri)
+        (file_system, path), (_, drafts) = file_system_of(folder_uri), file_system_of(drafts_uri)
         for batch in batches:
             for parent in {posixpath.dirname(f"{path}/{name}") for name in batch["name"].to_pylist()}:
                 file_system.create_dir(parent)
             for file in batch.to_pylist():
-                # Readers skip hidden names, so none sees a file that a lost task left half written.
-                hidden = f"{path}/.{unique_name('partial')}"
-                with file_system.open_output_stream(hidden, compression=None) as stream:
+                draft = f"{drafts}/{unique_name('draft')}"
+                with file_system.open_output_stream(draft, compression=None) as stream:
                     stream.write(file["content"])
-                file_system.move(hidden, f"{path}/{file['name']}")
+                file_system.move(draft, f"{path}/{file['name']}")
             yield batch.select(["name"])
 
-    written = rows.select(name.alias("name"), content.alias("content")).mapInArrow(write, "name string")
-    written.write.save(format="noop", mode="append")
+    # Files are finished elsewhere, so that no reader of the folder sees one that a lost task left half written.
+    with Scratch(spark, "drafts") as scratch:
+        folder_uri, drafts_uri = (as_uri(spark, make_folder(spark, place)) for place in (folder, scratch.new_path()))
+        written = rows.select(name.alias("name"), content.alias("content")).mapInArrow(write, "name string")
+        written.write.save(format="noop", mode="append")

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from openslip.errors import ExpiredError, PublishError, SettingsError
+from openslip.functions.columns import sql_text
 from openslip.operators.frames import union_by_name
+from openslip.operators.key_ranges import near_batch
 from openslip.session import task_count
 from openslip.settings import PREFIX, number_setting
-from openslip.sinks.namespace import Namespace, sql_text
+from openslip.sinks.namespace import Namespace
 from openslip.sinks.partitioned import PartitionedTable
 from openslip.sinks.store import plain_name
 from openslip.workspace import unique_name
@@ -24,6 +26,8 @@ DEFAULT_SNAPSHOT_EVERY = 32
 
 # The key columns as one struct. Unlike them it is never null, so plain equality joins can use the buckets.
 _KEY = "_key"
+# The property that says from which batch to which the latest compaction reached.
+_FOLDED = f"{PREFIX}folded"
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -75,7 +79,10 @@ class BatchLog(PartitionedTable):
 
 
 class KeyedLog(BatchLog):
-    """A log in buckets by ``keys``. Looking up a batch of any size shuffles that batch, and never the log."""
+    """A log in buckets by ``keys``, each file in their order.
+
+    Looking up a batch of any size shuffles that batch, and never the log. It reads only the pages near its first keys.
+    """
 
     def __init__(self, namespace: Namespace, name: str, keys: Sequence[str], defaults: Mapping[str, int] | None = None):
         super().__init__(namespace, name)
@@ -88,7 +95,7 @@ class KeyedLog(BatchLog):
         spark = self.namespace.spark
         if not self.exists():
             return {name: number_setting(spark, name, default) for name, default in self._defaults.items()}
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
+        properties = self._properties()
         return {name: int(properties[PREFIX + name]) for name in self._defaults}
 
     @property
@@ -102,7 +109,18 @@ class KeyedLog(BatchLog):
 
     def earlier_rows(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         """The rows of earlier batches that share their keys with some arrival, nulls being equal."""
-        return self.before(batch_id).join(self._distinct_keys(arrivals), _KEY, "semi")
+        size = sum(self.size_of(partition) for partition in self.partitions() if int(partition) < batch_id)
+        nearby = near_batch(self.before(batch_id), arrivals, self.keys[0], size)
+        return nearby.join(self._distinct_keys(arrivals), _KEY, "semi")
+
+    def note_folded(self, first: int, batch_id: int) -> None:
+        """Record that a batch holds all that counts of the earlier ones from ``first`` on."""
+        self._alter(f"SET TBLPROPERTIES ('{_FOLDED}' = '{first} {batch_id}')")
+
+    def forget_folded(self) -> None:
+        """Take the batches that have been folded out of the table."""
+        folded = range(*map(int, self._properties().get(_FOLDED, "0 0").split()))
+        self.drop([partition for partition in self.partitions() if int(partition) in folded])
 
     def append_new_keys(self, arrivals: DataFrame, batch_id: int) -> None:
         """To a log that holds nothing but keys, add those of the arrivals that it does not have yet."""
@@ -110,6 +128,9 @@ class KeyedLog(BatchLog):
         new = arrived.join(self.earlier_rows(arrivals, batch_id), _KEY, "anti") if batch_id else arrived
         self.write(self.in_buckets(new.select(f"{_KEY}.*")), batch_id)
 
+    def _properties(self) -> dict[str, str]:
+        return dict(self.namespace.spark.sql(f"SHOW TBLPROPERTIES {self.identifier}").collect())
+
     def _distinct_keys(self, rows: DataFrame) -> DataFrame:
         return rows.select(F.struct(*self.keys).alias(_KEY)).distinct().repartition(self.buckets, _KEY)
 
@@ -120,7 +141,7 @@ class KeyedLog(BatchLog):
     def _write_files(self, rows: DataFrame, folder: str) -> None:
         # Spark writes buckets only for a table. This one is external, so its files outlive it.
         staging = self.namespace.identifier(unique_name("staging"))
-        rows.write.bucketBy(self.buckets, _KEY).saveAsTable(staging, format="parquet", path=folder)
+        rows.write.bucketBy(self.buckets, _KEY).sortBy(*self.keys).saveAsTable(staging, format="parquet", path=folder)
         self.namespace.spark.sql(f"DROP TABLE {staging}")
 
 
@@ -128,7 +149,8 @@ class UpsertTable:
     """A table in which a batch replaces the rows of its keys: a view ``name`` over the log ``<name>_changes``.
 
     Batches are numbered from 0 without gaps, and write only their own keys. Every ``snapshotEvery``-th
-    one writes the whole table, so readers never have to merge more than that many partitions.
+    one also folds the recent batches into itself, and those older ones that are no larger than all that came
+    after them. So large, old parts are left alone, and a row is rewritten only a few times in its life.
     """
 
     def __init__(self, namespace: Namespace, name: str, keys: Sequence[str]):
@@ -139,7 +161,7 @@ class UpsertTable:
         self._age = f"rank() OVER (PARTITION BY {', '.join(self.changes.keys)}, {_KEY} ORDER BY batch_id DESC)"
         if namespace.has(name) and not self.changes.exists():
             raise SettingsError(
-                f"{namespace.name}.{name} comes from a full load and cannot take upserts. Use another namespace."
+                f"{namespace.name}.{name} belongs to another job and cannot take upserts. Use another namespace."
             )
 
     def read(self) -> DataFrame:
@@ -148,9 +170,8 @@ class UpsertTable:
 
     def as_of(self, batch_id: int) -> DataFrame:
         """The table as it stood after a recent batch. ``changed_in`` is the batch that put each row there."""
-        snapshot = self._last_snapshot(batch_id)
-        self.changes.require(snapshot)
-        return self.namespace.spark.sql(self._contents(snapshot, f"batch_id <= {batch_id:d}")).drop(_KEY)
+        self.changes.require(batch_id)
+        return self.namespace.spark.sql(self._contents(self._oldest(), f"batch_id <= {batch_id:d}")).drop(_KEY)
 
     def changed_in(self, batch_id: int) -> DataFrame:
         """The rows that a recent batch put into the table."""
@@ -160,27 +181,27 @@ class UpsertTable:
         """The rows of the arrivals' keys, as they stood before a batch. Before the first, only key columns exist."""
         if batch_id == 0:
             return arrivals.select(self.changes.keys).limit(0)
-        snapshot = self._last_snapshot(batch_id - 1)
-        rows = self.changes.earlier_rows(arrivals, batch_id).where(F.col("batch_id") >= snapshot)
-        if batch_id - 1 > snapshot:
+        rows = self.changes.earlier_rows(arrivals, batch_id)
+        if batch_id > 1:
             rows = rows.withColumn("_age", F.expr(self._age)).where("_age = 1")
         return rows.drop("_age", _KEY, "changed_in", "batch_id")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store rows in place of all those that have the same keys."""
         rows = self.changes.in_buckets(rows.withColumn("changed_in", F.lit(batch_id).cast("long")))
-        snapshot = self._last_snapshot(batch_id)
-        if batch_id == snapshot > 0:
-            stored = self._contents(snapshot - self._snapshot_every, f"batch_id < {batch_id:d}")
-            rows = rows.unionByName(self.namespace.spark.sql(stored).join(rows, _KEY, "anti"))
-        self.changes.write(rows, batch_id)
-        if batch_id == snapshot or not self.namespace.has(self.name):
-            self.namespace.spark.sql(
-                f"CREATE OR REPLACE VIEW {self.namespace.identifier(self.name)} AS"
-                f" SELECT * EXCEPT ({_KEY}, changed_in) FROM ({self._contents(snapshot)})"
-            )
-            # The snapshot before this one is still needed if this batch has to be run again.
-            self.changes.forget_before(snapshot - self._snapshot_every)
+        # Folded batches are needed until it is certain that the one that folded them will not be run again.
+        if self._folds(batch_id - 1):
+            self.changes.forget_folded()
+        if self._folds(batch_id):
+            first = self._first_to_fold(batch_id)
+            stored = self.namespace.spark.sql(self._contents(first, f"batch_id < {batch_id:d}"))
+            self.changes.write(rows.unionByName(stored.join(rows, _KEY, "anti")), batch_id)
+            self.changes.note_folded(first, batch_id)
+        else:
+            self.changes.write(rows, batch_id)
+        if self._folds(batch_id - 1) or not self.namespace.has(self.name):
+            contents = self._contents(self._oldest())
+            self.namespace.show(self.name, f"SELECT * EXCEPT ({_KEY}, changed_in) FROM ({contents})")
 
     def merge(self, arrivals: DataFrame, batch_id: int, combine: Combine, keys: DataFrame | None = None) -> None:
         """Fold arrivals into the table. ``combine`` makes each key's new rows from its stored and arrived ones.
@@ -190,8 +211,16 @@ class UpsertTable:
         stored = self.stored_for(arrivals if keys is None else keys, batch_id)
         self.upsert(combine(union_by_name(arrivals, stored)), batch_id)
 
-    def _last_snapshot(self, batch_id: int) -> int:
-        return batch_id - batch_id % self._snapshot_every
+    def _oldest(self) -> int:
+        return min(map(int, self.changes.partitions()))
+
+    def _folds(self, batch_id: int) -> bool:
+        return batch_id > 0 and batch_id % self._snapshot_every == 0
+
+    def _first_to_fold(self, batch_id: int) -> int:
+        sizes = dict(self.changes.before(batch_id).groupBy("batch_id").count().collect())
+        outgrown = (old for old in sizes if sizes[old] <= sum(rows for new, rows in sizes.items() if new > old))
+        return min(batch_id - 1, batch_id - self._snapshot_every + 1, *outgrown)
 
     def _contents(self, snapshot: int, is_wanted: str = "true") -> str:
         """SQL for a snapshot overlaid with later changes, bucket by bucket."""
@@ -227,8 +256,6 @@ class RunningTotals:
         """Fold arrivals into the totals. ``combine`` makes the new totals from the stored and the arrived rows."""
         rows = union_by_name(arrivals, self.as_of(batch_id - 1)) if batch_id else arrivals
         self._snapshots.write(combine(rows), batch_id)
-        self.namespace.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.namespace.identifier(self.name)} AS"
-            f" SELECT * EXCEPT (batch_id) FROM {self._snapshots.identifier} WHERE batch_id = {batch_id:d}"
-        )
+        latest = f"SELECT * EXCEPT (batch_id) FROM {self._snapshots.identifier} WHERE batch_id = {batch_id:d}"
+        self.namespace.show(self.name, latest)
         self._snapshots.forget_before(batch_id - 1)

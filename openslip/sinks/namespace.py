@@ -1,11 +1,14 @@
 """Parquet tables in a namespace of the Spark catalog.
 
-New contents always go to a new folder, and the catalog is pointed at it only once it is complete. So a
-failed write leaves the old table as it was, and queries that are still reading the old one can finish.
-No files are ever deleted here; ``upkeep.unused_folders`` says which ones may be.
+A name is a view of its present contents. New contents go to a new folder and a table of their own, and the view is
+pointed at them only once they are complete. So a failed write changes nothing, the name is never absent, and queries
+on the old contents can finish. No files are ever deleted here; ``upkeep.unused_folders`` says which ones may be.
 """
 
+import re
+from collections.abc import Sequence
 from functools import cached_property
+from itertools import dropwhile
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +17,12 @@ from pyspark.sql.types import StructType
 
 from openslip.datasets import Dataset
 from openslip.errors import SettingsError
-from openslip.operators.versions import current_rows
-from openslip.sinks.store import plain_name
-from openslip.workspace import as_uri, make_folder, shared_folder, unique_name
+from openslip.functions.columns import sql_text
+from openslip.settings import setting
+from openslip.sinks.store import plain_name, shown_columns
+from openslip.workspace import as_uri, shared_folder, unique_name
 
-VERSION = "version"
+VERSION = re.compile("version_[0-9a-f]{16}")
 
 
 class Namespace:
@@ -36,6 +40,12 @@ class Namespace:
         name = unique_name(purpose)
         return cls(spark, name, f"{shared_folder(spark)}/{name}")
 
+    @classmethod
+    def configured(cls, spark: SparkSession, purpose: str) -> Self:
+        """The namespace that the ``namespace`` setting names, or without one a fresh one."""
+        name = setting(spark, "namespace")
+        return cls(spark, name) if name else cls.fresh(spark, purpose)
+
     @cached_property
     def location(self) -> str:
         """The folder that holds the namespace's tables."""
@@ -50,44 +60,76 @@ class Namespace:
         """Whether the table exists."""
         return self.spark.catalog.tableExists(self.identifier(name))
 
+    def names(self) -> list[str]:
+        """The names of all tables and views."""
+        return [row.tableName for row in self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect() if row.namespace]
+
+    def details(self, name: str, partition: str = "") -> dict[str, str]:
+        """What the catalog knows of a table or of one of its partitions, such as ``Location`` or ``View Text``."""
+        described = self.spark.sql(f"DESCRIBE EXTENDED {self.identifier(name)} {partition}").collect()
+        after_columns = list(dropwhile(lambda row: row.data_type, described))
+        return {row.col_name: row.data_type for row in reversed(after_columns)}
+
     def table(self, name: str) -> DataFrame:
         """The table's rows."""
         return self.spark.table(self.identifier(name))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table's rows and columns, or create it, and return it as read back."""
+    def replace(self, name: str, rows: DataFrame, columns: Sequence[str] = ("*",)) -> DataFrame:
+        """Replace the table's rows and columns, or create it, and return it as read back.
+
+        Readers are shown the SQL expressions ``columns`` over the stored rows.
+        """
         folder = self.new_folder(name)
         rows.write.parquet(folder)
-        self.attach(name, folder, rows.schema)
+        self.attach(name, folder, rows.schema, columns)
         return self.table(name)
 
-    def replace_versions(self, dataset: Dataset, ranked: DataFrame) -> None:
-        """Replace a dataset's current and history tables, which are written together in one pass."""
+    def replace_versions(self, dataset: Dataset, ranked: DataFrame, further: Sequence[str] = ()) -> None:
+        """Replace a dataset's current and history tables, which are written together in one pass, in separate files."""
         folder, is_history = self.new_folder(dataset.name), unique_name("history")
         ranked.withColumn(is_history, F.col("row_num") > 0).write.partitionBy(is_history).parquet(folder)
-        tables = {dataset.name: ("false", current_rows(ranked).schema), dataset.history_name: ("true", ranked.schema)}
-        for name, (part, schema) in tables.items():
-            self.attach(name, make_folder(self.spark, f"{folder}/{is_history}={part}"), schema)
-
-    def attach(self, name: str, location: str, schema: StructType) -> None:
-        """Let the name stand for the Parquet files at a location, in place of any table that had it."""
-        table, columns = self.identifier(name), schema.toNullable().toDDL()
-        if self.has(name):
-            if self._is_kept_by_batches(table):
-                raise SettingsError(f"{self.name}.{name} is kept up to date batch by batch. Use another namespace.")
-            self.spark.sql(f"DROP TABLE {table}")
-        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION {sql_text(location)}")
+        contents = self.identifier(self.attach(dataset.versions_name, folder, ranked.schema))
+        columns = ", ".join(shown_columns(ranked.columns, further))
+        self.show(dataset.name, f"SELECT {columns} FROM {contents} WHERE row_num = 0")
+        self.show(dataset.history_name, f"SELECT {columns}, row_num FROM {contents} WHERE row_num > 0")
+
+    def attach(self, name: str, folder: str, schema: StructType, columns: Sequence[str] = ("*",)) -> str:
+        """Let the name stand for the Parquet files in a new folder, and return the name of their own table."""
+        previous, contents = self.contents_of(name), f"{name}_{folder.rpartition('/')[2]}"
+        self.spark.sql(
+            f"CREATE TABLE {self.identifier(contents)} ({schema.toNullable().toDDL()}) USING parquet"
+            f" OPTIONS (recursiveFileLookup true) LOCATION {sql_text(folder)}"
+        )
+        self.show(name, f"SELECT {', '.join(columns)} FROM {self.identifier(contents)}")
+        # The previous contents stay, for readers that are just looking them up.
+        for table in self.names() if previous else []:
+            if table.startswith(f"{name}_") and VERSION.match(table, len(name) + 1):
+                if not table.startswith((contents, previous)):
+                    self._drop(table)
+        return contents
+
+    def contents_of(self, name: str) -> str | None:
+        """The table that holds the contents of a replaceable one, if that exists."""
+        if not self.has(name):
+            return None
+        details = self.details(name)
+        if found := re.search(f"{name}_{VERSION.pattern}(?=`$)", details.get("View Text", "")):
+            return found[0]
+        if "View Text" in details or "# Partition Information" in details:
+            raise SettingsError(f"{self.name}.{name} is kept up to date by another job. Use another namespace.")
+        return None
+
+    def show(self, name: str, query: str) -> None:
+        """Let the name stand for a query. ``CREATE OR REPLACE`` would drop a view first, so this alters it."""
+        exists = self.has(name)
+        if exists and "View Text" not in self.details(name):
+            self._drop(name)
+            exists = False
+        self.spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {self.identifier(name)} AS {query}")
 
     def new_folder(self, name: str) -> str:
         """An unused path for new contents of a table."""
-        return f"{self.location}/{plain_name(name)}/{unique_name(VERSION)}"
-
-    def _is_kept_by_batches(self, table: str) -> bool:
-        catalog = self.spark.catalog
-        is_log = any(column.isPartition and column.name == "batch_id" for column in catalog.listColumns(table))
-        return is_log or catalog.getTable(table).tableType == "VIEW"
-
+        return f"{self.location}/{plain_name(name)}/{unique_name('version')}"
 
-def sql_text(text: str) -> str:
-    """Text as a Spark SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _drop(self, name: str) -> None:
+        self.spark.sql(f"DROP {'VIEW' if 'View Text' in self.details(name) else 'TABLE'} {self.identifier(name)}")

@@ -5,9 +5,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from openslip.functions.columns import quoted
-from openslip.sinks.namespace import Namespace, sql_text
-from openslip.workspace import subfolders
+from openslip.functions.columns import quoted, sql_text
+from openslip.sinks.namespace import Namespace
+from openslip.workspace import stored_bytes, subfolders
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -46,6 +46,11 @@ class PartitionedTable:
         listed = self.namespace.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect() if self.exists() else []
         return [partition_of(row.partition)[self._column] for row in listed]
 
+    def size_of(self, partition: str | None) -> int:
+        """The bytes that a partition takes."""
+        location = self.namespace.details(self.name, self._partition(partition))["Location"]
+        return stored_bytes(self.namespace.spark, location)
+
     def stage(self, rows: DataFrame) -> str:
         """Write rows, partition by partition, to a new folder that is not yet part of the table."""
         folder = self.namespace.new_folder(self.name)
@@ -63,6 +68,14 @@ class PartitionedTable:
         if incoming:
             self._alter(f"ADD {' '.join(incoming)}")
 
+    def shrink(self, partitions: Collection[str], remaining: DataFrame) -> None:
+        """Leave some partitions only their remaining rows. An interruption loses none of those."""
+        staged = self.stage(remaining)
+        folders = {partition_of(name).get(self._column): name for name in subfolders(self.namespace.spark, staged)}
+        for partition in folders.keys() & partitions:
+            self._alter(f"{self._partition(partition)} SET LOCATION {sql_text(f'{staged}/{folders[partition]}')}")
+        self.drop(partitions - folders.keys())
+
     def drop(self, partitions: Collection[str | None]) -> None:
         """Take those of the partitions that exist out of the table."""
         if partitions:

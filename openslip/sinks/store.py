@@ -1,6 +1,7 @@
 """What loads and reports need from the place where tables are kept."""
 
 import re
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from openslip.datasets import DATASETS, Dataset
 from openslip.errors import SettingsError
+from openslip.functions.columns import quoted
 
 
 class TableStore(Protocol):
@@ -24,10 +26,11 @@ class TableStore(Protocol):
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table's rows and columns, or create it, and return it as read back."""
 
-    def replace_versions(self, dataset: Dataset, ranked: DataFrame) -> None:
+    def replace_versions(self, dataset: Dataset, ranked: DataFrame, further: Sequence[str] = ()) -> None:
         """Replace a dataset's current table by the rows with ``row_num`` 0, and its history by the others.
 
         Neither is touched until both are written. An empty history is stored too, so that none lingers.
+        The SQL expressions ``further`` take the place of the rows' map of that name.
         """
 
 
@@ -38,6 +41,11 @@ def plain_name(name: str) -> str:
     return name
 
 
+def shown_columns(stored: Sequence[str], further: Sequence[str]) -> list[str]:
+    """SQL for the columns of a current table, from the names of those that are stored for it."""
+    return [*(quoted(name) for name in stored if name not in ("further", "row_num")), *further]
+
+
 def read_versions(dataset: Dataset, store: TableStore) -> DataFrame:
     """A dataset's current and history tables together, current rows with ``row_num`` 0."""
     current = store.table(dataset.name).withColumn("row_num", F.lit(0).cast("long"))

@@ -17,18 +17,18 @@ def unused_folders(namespace: Namespace) -> list[str]:
         f"{namespace.location}/{table}/{version}"
         for table in subfolders(namespace.spark, namespace.location)
         for version in subfolders(namespace.spark, f"{namespace.location}/{table}")
-        if version.startswith(f"{VERSION}_") and version not in in_use
+        if VERSION.fullmatch(version) and version not in in_use
     ]
 
 
 def _locations(namespace: Namespace) -> Iterator[str]:
-    """Where the catalog says that each table and each partition lies."""
-    spark = namespace.spark
-    for table in spark.sql(f"SHOW TABLES IN `{namespace.name}`").where("NOT isTemporary").collect():
-        identifier = namespace.identifier(table.tableName)
-        described = spark.sql(f"DESCRIBE EXTENDED {identifier}").collect()
-        if any(row.col_name == "# Partition Information" for row in described):
-            for row in spark.sql(f"SHOW PARTITIONS {identifier}").collect():
-                partition = partition_clause(partition_of(row.partition))
-                described += spark.sql(f"DESCRIBE EXTENDED {identifier} {partition}").collect()
-        yield from (row.data_type for row in described if row.col_name == "Location")
+    """Where each table and each partition lies, but for those of a version that no name shows any more."""
+    tables = {name: namespace.details(name) for name in namespace.names()}
+    views = (details.get("View Text", "") for name, details in tables.items() if not VERSION.search(name))
+    shown = set(VERSION.findall(" ".join(views)))
+    for name, details in tables.items():
+        if "Location" in details and shown.issuperset(VERSION.findall(name)):
+            yield details["Location"]
+            if "# Partition Information" in details:
+                for row in namespace.spark.sql(f"SHOW PARTITIONS {namespace.identifier(name)}").collect():
+                    yield namespace.details(name, partition_clause(partition_of(row.partition)))["Location"]

@@ -1,7 +1,9 @@
 """Reading ZIP archives member by member.
 
-``archives`` is a frame with a unique ``archive_id`` and the ``content`` or ``uri`` of a file row. One
-pass reads the directories. The members are then shuffled, still compressed, so that those of one
+``archives`` is a frame with an ``archive_id``, perhaps a ``path``, which together tell the archives apart, and
+the ``content`` or ``uri`` of a file row.
+
+One pass reads the directories. The members are then shuffled, still compressed, so that those of one
 bulk export are unpacked by many tasks. A single member can only be unpacked from its start, by one
 task; if it is large, its records are shared out again as soon as they have been told apart.
 """
@@ -22,8 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from openslip.datasets import OPENS, RECEIPTS, datasets_of
-from openslip.session import task_count
+from openslip.datasets import ARCHIVE, DATASETS, OPENS, RECEIPTS, datasets_of
 from openslip.sources.csv_blocks import (
     BLOCK_COLUMNS,
     Unreadable,
@@ -32,16 +33,18 @@ from openslip.sources.csv_blocks import (
     up_to_fault,
     whole_or_fault,
 )
-from openslip.sources.files import expand_rows, number_files, open_file, read_files, watch_files
+from openslip.sources.files import expand_rows, number_files, open_file, read_files, tasks_for
 
 NOT_ZIP = "not_zip"
 DAMAGED = "damaged"
 
-_MEMBER_COLUMNS = "archive_id long, member_no long, member string, size_bytes long"
+_MEMBER_COLUMNS = "archive_id long, archive_path string, member_no long, member string, size_bytes long"
 _ENTRY_COLUMNS = "fault string, method int, crc long, packed_bytes long, offset long, content binary, uri string"
 # The header in front of a member's data: its signature, and the lengths of the two fields that follow.
 _LOCAL_HEADER, _LOCAL_HEADER_BYTES = "<4s22xHH", 30
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, NotImplementedError, ValueError)
+_UNPACKED_BUFFER_BYTES = 64 * 1024
+# What decoders raise on damaged input. A failure of the storage is none of these.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError, ValueError)
 
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
@@ -49,9 +52,10 @@ def read_archives(spark: SparkSession, location: str) -> DataFrame:
     return number_files(read_files(spark, location), "archive_id")
 
 
-def watch_archives(spark: SparkSession, location: str) -> DataFrame:
-    """A stream of the archives that land in a folder."""
-    return number_files(watch_files(spark, location), "archive_id")
+def with_archive_path(archives: DataFrame) -> DataFrame:
+    """Add ``archive_path``, under which name records carry their archive's ``path``."""
+    path = F.col("path") if "path" in archives.columns else F.lit(None)
+    return archives.withColumn("archive_path", path.cast("string"))
 
 
 def list_members(archives: DataFrame) -> DataFrame:
@@ -69,14 +73,14 @@ def read_member_blocks(archives: DataFrame, whole: bool = True) -> DataFrame:
 
     An unreadable member has a single row, with its ``fault``. Unless ``whole``, blocks from before the
     fault may come with it, which spares large members a second reading. Every archive also has one
-    row with a null ``member_no``, which holds its ``path``, and the fault ``not_zip`` if it has no directory.
+    row with a null ``member_no``, which has the fault ``not_zip`` if it has no directory.
     """
-    schema = StructType.fromDDL(f"{_MEMBER_COLUMNS}, path string, {BLOCK_COLUMNS}")
+    schema = StructType.fromDDL(f"{_MEMBER_COLUMNS}, {BLOCK_COLUMNS}")
     members = _spread_members(archives)
     # The tasks pick their members by size, not a filter, so that both branches share one shuffle.
     read = partial(_member_blocks, whole=whole, large_from=large_csv_bytes(archives.sparkSession))
     small, large = (expand_rows(members, partial(read, large=large), schema) for large in (False, True))
-    blocks = small.union(large.repartition("archive_id", "member_no", "first_index"))
+    blocks = small.union(large.repartition(*ARCHIVE, "member_no", "first_index"))
     return blocks.drop("size_bytes").withColumn("dataset", F.explode_outer(datasets_of("member")))
 
 
@@ -87,35 +91,33 @@ def read_member_digests(archives: DataFrame) -> DataFrame:
 
 
 def _directories(archives: DataFrame, with_content: bool) -> DataFrame:
-    needed = archives.select([name for name in ("archive_id", "path", "content", "uri") if name in archives.columns])
-    schema = StructType.fromDDL(f"{_MEMBER_COLUMNS}, path string, {_ENTRY_COLUMNS}")
+    needed = with_archive_path(archives).select(*ARCHIVE, *{"content", "uri"}.intersection(archives.columns))
+    schema = StructType.fromDDL(f"{_MEMBER_COLUMNS}, {_ENTRY_COLUMNS}")
     return expand_rows(needed, partial(_directory, with_content=with_content), schema)
 
 
 def _spread_members(archives: DataFrame) -> DataFrame:
-    return (
-        _directories(archives, with_content=True)
-        .where(F.isnull("member_no") | RECEIPTS.claims("member") | OPENS.claims("member"))
-        .repartition(task_count(archives.sparkSession), "archive_id", "member_no")
-    )
+    return _directories(archives, with_content=True).repartition(tasks_for(archives), *ARCHIVE, "member_no")
 
 
 def _directory(archive: dict, with_content: bool) -> Iterator[dict]:
-    archive_id, content, uri = archive["archive_id"], archive.get("content"), archive.get("uri")
+    """One row for the archive and one for each entry; ``with_content``, only for those of a dataset."""
+    identity, content, uri = {name: archive[name] for name in ARCHIVE}, archive.get("content"), archive.get("uri")
     entries = _entries(content, uri)
-    yield {"archive_id": archive_id, "path": archive.get("path"), "fault": NOT_ZIP if entries is None else None}
+    yield identity | {"fault": NOT_ZIP if entries is None else None}
     ends = dict(pairwise(sorted({entry.header_offset for entry in entries or ()})))
     for member_no, entry in enumerate(entries or ()):
+        if with_content and not any(dataset.claims_name(entry.filename) for dataset in DATASETS):
+            continue
         start = entry.header_offset
-        yield {
-            "archive_id": archive_id,
+        yield identity | {
             "member_no": member_no,
             "member": entry.filename,
             "size_bytes": entry.file_size,
             "method": entry.compress_type,
             "crc": entry.CRC,
             "packed_bytes": entry.compress_size,
-            "offset": start if uri else 0,
+            "offset": start if uri else min(start, 0),
             "content": content[start : ends.get(start)] if with_content and not uri else None,
             "uri": uri,
         }
@@ -125,9 +127,7 @@ def _entries(content: bytes | None, uri: str | None) -> list[zipfile.ZipInfo] |
     with open_file(content, uri) as stream:
         try:
             entries = zipfile.ZipFile(stream).infolist()
-        except _DAMAGE as error:
-            if uri and isinstance(error.__context__, OSError):
-                raise error.__context__ from None
+        except _DAMAGE:
             return None
     sizes = (abs(size) for entry in entries for size in (entry.file_size, entry.compress_size, entry.header_offset))
     return entries if max(sizes, default=0) < 2**63 else None
@@ -138,17 +138,15 @@ def _unpacked(member: dict) -> Iterator[BinaryIO]:
     entry = zipfile.ZipInfo(member["member"])
     entry.compress_type, entry.CRC = member["method"], member["crc"]
     entry.compress_size, entry.file_size = member["packed_bytes"], member["size_bytes"]
-    # A failed read from storage is no fault of the delivery: it fails the task, which is retried.
-    damage = _DAMAGE if member["uri"] else (*_DAMAGE, OSError)
     with open_file(member["content"], member["uri"]) as stream:
         try:
             stream.seek(max(member["offset"], 0))
             signature, name_length, extra_length = struct.unpack(_LOCAL_HEADER, stream.read(_LOCAL_HEADER_BYTES))
-            if signature != b"PK\x03\x04":
+            if signature != b"PK\x03\x04" or member["offset"] < 0:
                 raise Unreadable(DAMAGED)
             stream.seek(name_length + extra_length, io.SEEK_CUR)
-            yield zipfile.ZipExtFile(stream, "r", entry)
-        except damage as error:
+            yield io.BufferedReader(zipfile.ZipExtFile(stream, "r", entry), _UNPACKED_BUFFER_BYTES)
+        except _DAMAGE as error:
             raise Unreadable(DAMAGED) from error
 
 

@@ -1,20 +1,20 @@
 """CSV text as blocks of records, and binding their fields to columns by each file's own header.
 
 Spark's CSV reader cannot look inside a ZIP, and binds the files of one read by position. So tasks
-split the text into fields with Python's ``csv`` module, a block at a time; Spark does the rest.
+split the text into records and fields, a block at a time; Spark does the rest.
 """
 
-import csv
-import io
 from collections import deque
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import chain, groupby, islice
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from openslip.settings import number_setting
+from openslip.sources.csv_records import record_texts, split_fields
 
 BLOCK_COLUMNS = "fault string, header array<string>, first_index long, records array<array<string>>"
 
@@ -29,7 +29,6 @@ UNCLOSED_QUOTE = "unclosed_quote"
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "#N/A")
 
 _BLOCK_RECORDS = 1000
-_MAX_FIELD_CHARACTERS = 2**30
 
 
 class Unreadable(Exception):
@@ -43,42 +42,33 @@ def large_csv_bytes(spark: SparkSession) -> int:
 
 def parse_blocks(stream: BinaryIO) -> Iterator[dict]:
     """Cut one UTF-8 file into blocks. Malformed records are in blocks of their own, with their fault."""
-    csv.field_size_limit(_MAX_FIELD_CHARACTERS)
-    # An empty line is added after the text. It gives a last, empty row unless an open quote swallows it.
-    rows = csv.reader(chain(io.TextIOWrapper(stream, encoding="utf-8-sig", newline=""), [""]))
-    first_index = 0
+    texts, first_index = record_texts(stream), 0
     try:
-        header = next(filter(None, rows), None)
-        if header is None:
-            raise Unreadable(NO_HEADER)
-        for fault, records in _runs(rows, len(header)):
+        header_text, is_closed = next(texts, (None, False))
+        if not is_closed:
+            raise Unreadable(NO_HEADER if header_text is None else UNCLOSED_QUOTE)
+        [header] = split_fields([header_text])
+        for fault, records in _runs(texts, len(header)):
             yield {"fault": fault, "header": header, "first_index": first_index, "records": records}
             first_index += len(records)
     except UnicodeDecodeError as error:
         raise Unreadable(INVALID_UTF8) from error
-    except csv.Error as error:
-        raise Unreadable(UNCLOSED_QUOTE) from error
     if first_index == 0:
         yield {"fault": None, "header": header, "first_index": 0, "records": []}
 
 
-def _runs(rows: Iterator[list[str]], width: int) -> Iterator[tuple[str | None, list[list[str]]]]:
+def _runs(texts: Iterator[tuple[str, bool]], width: int) -> Iterator[tuple[str | None, list[list[str]]]]:
     """The records after a header, in runs of bounded length that have one fault or none."""
-    some = list(islice(rows, _BLOCK_RECORDS))
-    if not some:
-        raise Unreadable(UNCLOSED_QUOTE)
-    while some:
-        following = list(islice(rows, _BLOCK_RECORDS))
-        left_open = None if following else some.pop()
-        records = list(filter(None, some))
-        if max(map(len, records), default=0) > width:
-            for is_too_wide, run in groupby(records, lambda fields: len(fields) > width):
-                yield SURPLUS_FIELDS if is_too_wide else None, list(run)
-        elif records:
-            yield None, records
-        if left_open:
-            yield UNCLOSED_QUOTE, [left_open]
-        some = following
+    for are_closed, alike in groupby(texts, itemgetter(1)):
+        for some in batched(map(itemgetter(0), alike), _BLOCK_RECORDS if are_closed else 1):
+            records = split_fields(some)
+            if not are_closed:
+                yield UNCLOSED_QUOTE, records
+            elif max(map(len, records)) <= width:
+                yield None, records
+            else:
+                for is_too_wide, run in groupby(records, lambda fields: len(fields) > width):
+                    yield SURPLUS_FIELDS if is_too_wide else None, list(run)
 
 
 def whole_or_fault(read: Callable[[], Iterator[dict]], is_large: bool) -> Iterator[dict]:
@@ -103,19 +93,15 @@ def up_to_fault(read: Callable[[], Iterator[dict]]) -> Iterator[dict]:
         yield {"fault": str(fault)}
 
 
-def bind_records(
-    blocks: DataFrame, columns: Sequence[str] | Mapping[str, str], further: Column | None = None
-) -> DataFrame:
+def bind_records(blocks: DataFrame, columns: Sequence[str], further: Column | None = None) -> DataFrame:
     """One row per record, with its zero-based ``index`` in its file and the named columns as text.
 
-    ``columns`` may map the names to give them to their names in the headers. Absent fields and null
-    tokens are null; of a repeated header name the first counts. The names in the array ``further``
-    are gathered in a map column of that name. A block without records leaves one row with a null
-    ``index``, so that faults and header-only files stay visible.
+    Absent fields and null tokens are null; of a repeated header name the first counts. The names in the
+    array ``further`` are gathered in a map column of that name. A block without records leaves one row
+    with a null ``index``, so that faults and header-only files stay visible.
     """
-    header_names = columns.values() if isinstance(columns, Mapping) else columns
     carried = [name for name in blocks.columns if name not in ("header", "first_index", "records")]
-    places = {f"_at_{number}": _place(name) for number, name in enumerate(header_names)}
+    places = {f"_at_{number}": _place(name) for number, name in enumerate(columns)}
     records, fields, gathered = F.col("records"), F.col("_record"), []
     if further is not None:
         blocks = _with_further_maps(blocks, further)
@@ -145,9 +131,9 @@ def _with_further_maps(blocks: DataFrame, names: Column) -> DataFrame:
     )
 
 
-def well_formed_records(blocks: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
+def well_formed_records(blocks: DataFrame, columns: Sequence[str], further: Column | None = None) -> DataFrame:
     """The usable records, with their ``index`` and the named columns as text."""
-    return bind_records(blocks.where(F.isnull("fault") & (F.size("records") > 0)).drop("fault"), columns)
+    return bind_records(blocks.where(F.isnull("fault") & (F.size("records") > 0)).drop("fault"), columns, further)
 
 
 def malformed_records(blocks: DataFrame) -> DataFrame:

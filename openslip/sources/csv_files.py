@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from openslip.datasets import datasets_of
+from openslip.session import task_count
 from openslip.sources.csv_blocks import BLOCK_COLUMNS, large_csv_bytes, parse_blocks, whole_or_fault
-from openslip.sources.files import expand_rows, number_files, open_file, read_files
+from openslip.sources.files import expand_rows, number_files, open_file, read_files, tasks_for
 
 
 def read_csv_folder(spark: SparkSession, location: str) -> DataFrame:
@@ -33,6 +34,8 @@ def read_file_blocks(files: DataFrame) -> DataFrame:
     schema = StructType([*carried, *StructType.fromDDL(BLOCK_COLUMNS)])
     datasets = datasets_of("path")
     claimed, is_large = files.where(F.size(datasets) > 0), F.col("size_bytes") > large_csv_bytes(files.sparkSession)
+    if "uri" in files.columns:
+        claimed = claimed.repartition(task_count(files.sparkSession) if files.isStreaming else tasks_for(files), "path")
     small = expand_rows(claimed.where(~is_large), partial(_file_blocks, large=False), schema)
     large = expand_rows(claimed.where(is_large), partial(_file_blocks, large=True), schema)
     return small.union(large.repartition("path", "first_index")).withColumn("dataset", F.explode(datasets))
@@ -40,7 +43,7 @@ def read_file_blocks(files: DataFrame) -> DataFrame:
 
 def _file_blocks(file: dict, large: bool) -> Iterator[dict]:
     def read() -> Iterator[dict]:
-        with open_file(file["content"], file.get("uri")) as stream:
+        with open_file(file.get("content"), file.get("uri")) as stream:
             yield from parse_blocks(stream)
 
     return (file | block for block in whole_or_fault(read, large))

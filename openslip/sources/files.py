@@ -1,81 +1,80 @@
 """Files as rows, and opening them inside tasks.
 
-A file row holds either the file's ``content`` or, if that is too large for a row, its ``uri``.
+A file row has the ``uri`` of a stored file, or the ``content`` of one that a table holds. Stored files of all sizes
+and names are listed and read through ``pyarrow.fs``; Spark's readers would pass over empty and hidden ones.
 """
 
 import io
+import posixpath
+import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
 from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.errors import AnalysisException
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from openslip.errors import DeliveryError
+from openslip.errors import DeliveryError, StorageError
 from openslip.session import task_count
-from openslip.settings import number_setting
 from openslip.workspace import as_uri
 
-DEFAULT_INLINE_BYTES = 128 * 1024**2
-MAX_BATCH_BYTES = 256 * 1024**3
+FILE_COLUMNS = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "uri": pa.string()})
+UNNUMBERED = 2**63 - 1
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_BYTES_PER_TASK = 32 * 1024**2
+_BUFFER_BYTES = 4 * 1024**2
 _ROWS_PER_BATCH = 64
 
 
-def read_files(spark: SparkSession, location: str) -> DataFrame:
-    """The files at a path or URI: ``path`` within it, ``size_bytes``, and ``content`` or ``uri``.
-
-    Subfolders are included. Like all Spark readers it passes over empty files and over names
-    that begin with ``.`` or ``_``.
-    """
-    with _explaining_absence(location):
-        return _file_rows(spark.read.format("binaryFile").load(location, recursiveFileLookup=True), location)
-
+def list_files(spark: SparkSession, location: str) -> pa.Table:
+    """Every file at a path, URI or glob, subfolders included: its ``path`` within that, ``size_bytes`` and ``uri``."""
+    uri = as_uri(spark, location)
+    file_system, root = file_system_of(uri)
+    patterns = []
+    while (found := file_system.get_file_info(root)).type == FileType.NotFound and re.search(r"[*?[]", root):
+        (root, pattern), uri = posixpath.split(root), posixpath.dirname(uri)
+        patterns.insert(0, pattern)
+    if found.is_file:
+        return pa.table([[found.base_name], [found.size], [uri]], FILE_COLUMNS)
+    entries = file_system.get_file_info(FileSelector(root, allow_not_found=True, recursive=True))
+    sizes = {posixpath.relpath(entry.path, root): entry.size for entry in entries if entry.is_file}
+    paths = sorted(path for path in sizes if _begins_with(path.split("/"), patterns))
+    if found.type == FileType.NotFound or (patterns and not paths):
+        raise DeliveryError(f"The location {location} does not exist.")
+    return pa.table([paths, [sizes[path] for path in paths], [f"{uri}/{path}" for path in paths]], FILE_COLUMNS)
 
-def watch_files(spark: SparkSession, location: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """A stream of the files that land at a location, with the columns of ``read_files``."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    with _explaining_absence(location):
-        return _file_rows(reader.load(location, recursiveFileLookup=True, maxBytesPerTrigger=max_batch_bytes), location)
 
-
-@contextmanager
-def _explaining_absence(location: str) -> Iterator[None]:
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            raise DeliveryError(f"The location {location} does not exist.") from error
-        raise
+def read_files(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of ``list_files``."""
+    return spark.createDataFrame(list_files(spark, location))
 
 
-def _file_rows(files: DataFrame, location: str) -> DataFrame:
-    spark = files.sparkSession
-    is_small = F.col("length") <= number_setting(spark, "inlineFileBytes", DEFAULT_INLINE_BYTES, at_least=0)
-    described = [
-        F.substring_index("path", as_uri(spark, location) + "/", -1).alias("path"),
-        F.col("length").alias("size_bytes"),
-    ]
-    small = files.where(is_small).select(*described, "content").coalesce(4 * task_count(spark))
-    large = files.where(~is_small).select(*described, F.col("path").alias("uri")).repartition(task_count(spark), "uri")
-    return small.unionByName(large, allowMissingColumns=True)
+def _begins_with(names: list[str], patterns: list[str]) -> bool:
+    return len(names) >= len(patterns) and all(map(fnmatchcase, names, patterns))
 
 
 def number_files(files: DataFrame, id_column: str) -> DataFrame:
-    """Give each file an id: the first number in its name, if those tell all the files apart.
+    """Give each file the first number in its name, or ``UNNUMBERED``. With the ``path``, that orders the files.
 
-    Otherwise, and always in a stream, ids are hashes of the paths: as stable, but in no order.
+    A file's place so depends on its own name alone, whatever else is delivered and whenever that is.
     """
     number = F.regexp_extract(F.substring_index("path", "/", -1), r"(?:^-)?\d+", 0).try_cast("long")
-    numbered = not files.isStreaming and files.agg(F.count("*") == F.count_distinct(number)).first()[0]
-    return files.withColumn(id_column, number if numbered else F.xxhash64("path"))
+    return files.withColumn(id_column, F.coalesce(number, F.lit(UNNUMBERED)))
+
+
+def tasks_for(files: DataFrame) -> int:
+    """How many tasks the bytes of some file rows call for. A table's partitions already go by its bytes."""
+    if "uri" in files.columns:
+        needed = (files.agg(F.sum("size_bytes")).first()[0] or 0) // _BYTES_PER_TASK
+    else:
+        needed = files.rdd.getNumPartitions()
+    return max(needed, task_count(files.sparkSession))
 
 
 def file_system_of(uri: str) -> tuple[FileSystem, str]:
@@ -88,10 +87,50 @@ def file_system_of(uri: str) -> tuple[FileSystem, str]:
 
 def open_file(content: bytes | None, uri: str | None) -> BinaryIO:
     """A seekable stream over the bytes of a file row."""
-    if uri is None:
-        return io.BytesIO(content)
-    file_system, path = file_system_of(uri)
-    return io.BufferedReader(file_system.open_input_file(path), 8 * 1024 * 1024)
+    return io.BytesIO(content) if uri is None else io.BufferedReader(_StoredFile(uri), _BUFFER_BYTES)
+
+
+class _StoredFile(io.RawIOBase):
+    """A file whose failures are ``StorageError``, which no decoder can mistake for damage. The task is retried."""
+
+    _file = None
+
+    def __init__(self, uri: str):
+        self._uri, self._position = uri, 0
+        with self._blaming_storage():
+            file_system, path = file_system_of(uri)
+            self._file = file_system.open_input_file(path)
+            self._size = self._file.size()
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = max((0, self._position, self._size)[whence] + offset, 0)
+        return self._position
+
+    def readinto(self, buffer) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        with self._blaming_storage():
+            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        if self._file is not None:
+            self._file.close()
+        super().close()
+
+    @contextmanager
+    def _blaming_storage(self) -> Iterator[None]:
+        try:
+            yield
+        except (OSError, pa.ArrowException) as error:
+            raise StorageError(f"{self._uri} cannot be read: {error}") from error
 
 
 def expand_rows(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: StructType) -> DataFrame:

@@ -6,10 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from openslip.errors import DeliveryError
-from openslip.functions.columns import quoted
-
-MAX_COLUMNS = 4096
+from openslip.functions.columns import quoted, sql_text
 
 _INTEGER = r"^[+-]?\d+\z"
 _DECIMAL = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -28,37 +25,53 @@ class InferredColumn:
     stored_name: str
     data_type: str
 
-    def typed(self, text: Column) -> Column:
-        """The column under its stored name, converted from its text."""
-        return text.cast(self.data_type).alias(self.stored_name)
-
-    def stored(self) -> Column:
-        """The column in a frame that has it under its stored name."""
-        return F.col(quoted(self.stored_name))
+    def sql(self) -> str:
+        """The column under its stored name, converted from its text in the map ``further``."""
+        text = f"try_element_at(further, {sql_text(self.header_name)})"
+        return f"try_cast({text} AS {self.data_type}) AS {quoted(self.stored_name)}"
 
 
-def infer_columns(fields: DataFrame, text_columns: Collection[str] = ()) -> dict[str, dict[str, str]]:
-    """From rows of ``dataset``, column ``name`` and text ``value``: the type of each column of each dataset.
-
-    It is the first of bigint, double and boolean that fits every non-null value, else string.
-    """
+def value_kinds(fields: DataFrame, text_columns: Collection[str] = ()) -> DataFrame:
+    """To rows of ``dataset``, column ``name`` and text ``value``, add the bit of that value's ``kinds``."""
     value = F.col("value")
-    kind = (
+    return fields.withColumn(
+        "kinds",
         F.when(value.isNull(), 0)
         .when(F.col("name").isin(*text_columns), _IS_TEXT)
         .when(value.rlike(_INTEGER) & value.try_cast("long").isNotNull(), _IS_INTEGER)
         .when(value.rlike(_DECIMAL), _IS_DECIMAL)
         .when(value.rlike(_BOOLEAN), _IS_BOOLEAN)
-        .otherwise(_IS_TEXT)
+        .otherwise(_IS_TEXT),
     )
-    found = fields.groupBy("dataset", "name").agg(F.bit_or(kind)).orderBy("dataset", "name").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise DeliveryError(f"The headers name more than {MAX_COLUMNS} columns. Do some files lack a header?")
-    types = {dataset: {} for dataset, _, _ in found}
-    for dataset, name, kinds in found:
-        if name is not None:
-            types[dataset][name] = _TYPES.get(kinds, "string")
-    return types
+
+
+def typed_value(data_type: str) -> Column:
+    """In a row of ``value_kinds``, the value as that type, if it is one."""
+    fitting = [bits for bits, name in _TYPES.items() if name == data_type or (name, data_type) == ("bigint", "double")]
+    return F.when(F.col("kinds").isin(fitting), F.col("value").try_cast(data_type))
+
+
+def column_types(kinds: DataFrame, *figures: Column) -> DataFrame:
+    """Each column's ``kinds``, its ``data_type`` and any other aggregates. Results may be put together and fed back.
+
+    The type is the first of bigint, double and boolean that fits every non-null value, else string.
+    """
+    data_type = F.coalesce(*[F.when(F.col("kinds") == bits, name) for bits, name in _TYPES.items()], F.lit("string"))
+    columns = kinds.groupBy("dataset", "name").agg(F.bit_or("kinds").alias("kinds"), *figures)
+    return columns.withColumn("data_type", data_type)
+
+
+def table_schemas(types: DataFrame) -> dict[str, dict[str, str]]:
+    """The rows of ``column_types`` as each dataset's columns, by name. A null name stands for none."""
+    schemas = {}
+    for dataset, name, data_type in sorted(types.select("dataset", "name", "data_type").collect(), key=_by_name):
+        schemas.setdefault(dataset, {}).update({} if name is None else {name: data_type})
+    return schemas
+
+
+def infer_columns(fields: DataFrame) -> dict[str, dict[str, str]]:
+    """From rows of ``dataset``, column ``name`` and text ``value``: the type of each column of each dataset."""
+    return table_schemas(column_types(value_kinds(fields)))
 
 
 def name_columns(types: dict[str, str], reserved: Iterable[str]) -> list[InferredColumn]:
@@ -66,7 +79,7 @@ def name_columns(types: dict[str, str], reserved: Iterable[str]) -> list[Inferre
     taken = {name.lower() for name in reserved}
     columns = []
     for header_name, data_type in types.items():
-        stem = stored_name = header_name or "unnamed"
+        stem = stored_name = header_name.replace("${", "$_{") or "unnamed"
         suffix = 1
         while stored_name.lower() in taken or (suffix > 1 and stored_name in types):
             suffix += 1
@@ -74,3 +87,7 @@ def name_columns(types: dict[str, str], reserved: Iterable[str]) -> list[Inferre
         taken.add(stored_name.lower())
         columns.append(InferredColumn(header_name, stored_name, data_type))
     return columns
+
+
+def _by_name(column) -> str:
+    return column["name"] or ""

@@ -6,6 +6,7 @@ from openslip.datasets import OPENS, RECEIPTS, Dataset
 
 SCHEMAS = {
     "event_archives": "archive_id long, path string, delivered_at timestamp_ntz, content binary",
+    "partner_archives": "archive_id long, path string, delivered_at timestamp_ntz, content binary",
     "csv_files": "file_id long, path string, delivered_at timestamp_ntz, body string",
     "raw_receipts": (
         "id long, date string, brand_id long, trans_amt string, email_address string, headers string,"

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from openslip.datasets import ARCHIVE_ORIGIN, DATASETS, FILE_ORIGIN, KNOWN_COLUMNS, OPENS, RECEIPTS, Dataset
+from openslip.datasets import FILE_ORIGIN, KNOWN_COLUMNS, OPENS, RECEIPTS
 from openslip.functions.timestamps import day_of, seconds_between
+from openslip.loading.archive_updates import merge_archives
 from openslip.loading.cleaning import bad_dates, clean_dates, rate_dates, usable_dates
-from openslip.loading.delivery import REFUSED, unpacked
-from openslip.loading.merging import VersionedTable
 from openslip.operators.frames import cached, union_by_name
 from openslip.operators.versions import latest_versions
 from openslip.session import side_by_side
@@ -27,23 +26,15 @@ DAILY_LATENESS = "daily_lateness"
 LATE_AFTER_SECONDS = 86_400
 
 
-def load_archives(archives: DataFrame, namespace: Namespace, every: str | None = None) -> StreamingQuery:
+def load_archives(
+    archives: DataFrame, namespace: Namespace, every: str | None = None, job: str = "load_archives"
+) -> StreamingQuery:
     """Keep both datasets' current and history tables up to date from a stream of archives.
 
-    A faulty archive is listed in ``refused_archives`` and does not stop the stream. Undeclared CSV
-    columns, which may change from batch to batch, are kept as text in the map ``further``.
+    Each batch is a ``merge_archives``, so the stream may follow a full load or merges, and a faulty archive does
+    not stop it. Streams from different sources need different names for their ``job``, and must take turns.
     """
-    tables = {dataset: VersionedTable(namespace, dataset) for dataset in DATASETS}
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        def merge(dataset: Dataset) -> None:
-            tables[dataset].merge(delivery.versions(dataset), delivery.ids(dataset), batch_id, ARCHIVE_ORIGIN)
-
-        with unpacked(batch) as delivery:
-            quarantine = partial(BatchLog(namespace, REFUSED).write, delivery.refused, batch_id)
-            side_by_side(batch.sparkSession, quarantine, *[partial(merge, dataset) for dataset in DATASETS])
-
-    return start_job(archives, namespace, "load_archives", apply, every)
+    return start_job(archives, namespace, job, lambda batch, _: merge_archives(batch, namespace), every)
 
 
 def upsert_receipts(raw_receipts: DataFrame, namespace: Namespace, every: str | None = None) -> StreamingQuery:

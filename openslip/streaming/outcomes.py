@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from openslip.analytics.activity import is_timely
 from openslip.functions.columns import total
 from openslip.operators.frames import cached, stack, union_by_name
-from openslip.operators.joins import narrow_to_batch, salted_join
+from openslip.operators.joins import narrow_to_batch, salted_join, without_keys
 from openslip.session import side_by_side
 from openslip.sinks.incremental import BatchLog, UpsertTable
 from openslip.sinks.namespace import Namespace
@@ -28,7 +28,8 @@ def track_receipt_outcomes(
     """Keep one row per dated receipt in ``receipt_outcomes``: whether it was opened within three days.
 
     A receipt is ``unopened`` from its arrival until a timely open turns up. Opens that arrive
-    before their receipt wait for it in ``early_opens``. Each receipt must arrive only once.
+    before their receipt wait for it in ``early_opens``, and leave with the batch after the one that
+    brings it. Each receipt must arrive only once.
     """
     outcomes = UpsertTable(namespace, RECEIPT_OUTCOMES, ["receipt_id"])
     early = BatchLog(namespace, EARLY_OPENS)
@@ -37,6 +38,7 @@ def track_receipt_outcomes(
         new_receipts = events.where("event = 'receipt'").select(*_RECEIPT, F.lit(True).alias("receipt_is_new"))
         candidates = events.where("event = 'open'").select(*_OPEN, F.lit(True).alias("open_is_new"))
         if batch_id > 0:
+            _retire(early, outcomes.changed_in(batch_id - 1), batch_id)
             waiting = narrow_to_batch(early.before(batch_id).select(_OPEN), new_receipts, "receipt_id")
             candidates = union_by_name(candidates, waiting)
         with cached(union_by_name(new_receipts, outcomes.stored_for(events, batch_id))) as known:
@@ -56,6 +58,15 @@ def track_receipt_outcomes(
     return start_job(usable, namespace, "receipt_outcomes", apply, every)
 
 
+def _retire(early: BatchLog, known: DataFrame, batch_id: int) -> None:
+    """Rewrite just the parts of the log that hold opens of known receipts, which a finished batch has counted."""
+    receipts = known.select("receipt_id")
+    counted = narrow_to_batch(early.before(batch_id), receipts, "receipt_id").join(receipts, "receipt_id", "semi")
+    if parts := {row.batch_id for row in counted.select("batch_id").distinct().collect()}:
+        waiting = without_keys(early.read().where(F.col("batch_id").isin(parts)), receipts, "receipt_id", ["open_id"])
+        early.shrink(set(map(str, parts)), waiting)
+
+
 def _outcomes(known: DataFrame, matched: DataFrame) -> DataFrame:
     timely = matched.where(is_timely("opened_at", "sent_at")).selectExpr(
         *_RECEIPT, "1L AS timely_opens", "opened_at AS first_opened_at"

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from openslip.session import few_listing_tasks, preferring, side_by_side
 from openslip.sinks.files import export_csv_files
-from openslip.sources.files import watch_files
+from openslip.streaming.inbox import Inbox
 from openslip.streaming.runner import watch_table
 from openslip.workspace import Scratch, make_folder, subfolders
 
@@ -46,7 +46,8 @@ def replay_as_files(
     with Scratch(spark, "landing") as scratch:
         landing = _Landing(spark, scratch)
         export_csv_files(csv_files, landing.waiting, subfolder=_delivery(csv_files, deliveries))
-        _deliver(spark, partial(job, watch_files(spark, landing.watched)), [landing], deliveries)
+        inbox = Inbox(spark, landing.watched, scratch.new_path())
+        _deliver(spark, lambda: job(inbox.stream()), [landing], deliveries)
 
 
 class _Landing:

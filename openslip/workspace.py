@@ -67,6 +67,12 @@ def file_names(spark: SparkSession, location: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isFile())
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files under a location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The contents of a small UTF-8 file."""
     file_system, path = _resolve(spark, location)

@@ -125,7 +125,8 @@ def load_restart(data_dir):
 def load_csv_files(data_dir):
     by_id = defaultdict(list)
     for dataset, file, record in by_hand.loose_records(data_dir):
-        origin, (date, status) = (f"{file['path']}#{file['file_id']}", file["index"]), rated_date(record.get("date"))
+        origin = f"{file['path']}#{file['file_id']:019}", file["index"]
+        date, status = rated_date(record.get("date"))
         amount = record.get("trans_amt") if dataset == "receipt_events" else None
         if status == "bad" or (amount is not None and loaded_amount(amount) is None):
             yield dataset, *origin, record.get("id"), "bad_date" if status == "bad" else "bad_amount"
@@ -136,6 +137,26 @@ def load_csv_files(data_dir):
             yield dataset, *origin, key, "history" if row_num else "current"
 
 
+def continue_loaded_namespace(data_dir):
+    for name, rows in _tables(data_dir).items():
+        for row in rows:
+            stages_passed = sum(row["delivered_at"] >= datetime(2024, month, 1) for month in (5, 6))
+            values = _pick(row, "archive_id index date receipt_id brand_id trans_amt email_address memo")
+            yield name, row["id"], row["row_num"], ("load", "merge", "stream")[stages_passed], *values
+
+
+def retract_deliveries(data_dir, start=datetime(2024, 6, 15), end=datetime(2024, 6, 29)):
+    gone = frozenset(file.archive_id for file in by_hand.all_members(data_dir) if start <= file.delivered_at < end)
+    for dataset in DATASETS:
+        after = {row["id"]: row for row in by_hand.loaded(data_dir, dataset, gone) if row["row_num"] == 0}
+        for old in _tables(data_dir)[dataset]:
+            new = after.get(old["id"], {"superseded": -1})
+            action = "removed" if old["id"] not in after else "restored" if old["archive_id"] in gone else "kept"
+            counts = old["superseded"] - new["superseded"], max(new["superseded"], 0)
+            values = _pick(new, "archive_id date receipt_id brand_id trans_amt email_address")
+            yield dataset, old["id"], action, *counts, *values
+
+
 def archive_to_report(data_dir):
     receipts, opens = (_tables(data_dir)[dataset] for dataset in DATASETS)
     rows = Counter(event["receipt_id"] for event in opens)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 STRAINED = {
     "spark.openslip.hotKeyRows": "20",
     "spark.openslip.largeCsvBytes": "150",
+    "spark.openslip.skippingBytes": "0",
     "spark.openslip.snapshotEvery": "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -18,24 +18,32 @@ def datasets_of(path: str) -> list[str]:
     return [name for name in DATASETS if name in path and ".csv" in path]
 
 
-def split_csv(text: str) -> tuple[list[list[str]], bool]:
-    """The complete rows of a text, and whether it ends inside quotes."""
-    text = text.removeprefix("\ufeff") + "\n"
-    rows, row, field, in_quotes, line_start, field_start, at = [], [], "", False, 0, 0, 0
+def split_csv(text: str) -> list[list[str] | None]:
+    """The rows of a text, and None for each line whose quote is never properly closed."""
+    text, rows, at = text.removeprefix("\ufeff"), [], 0
     while at < len(text):
-        step = 2 if text.startswith('""' if in_quotes else "\r\n", at) else 1
-        piece = text[at : at + step]
+        row, end = _read_row(text, at)
+        rows += [] if text.startswith(("\n", "\r\n"), at) else [row]
+        at = end if row else (text + "\n").index("\n", at) + 1
+    return rows
+
+
+def _read_row(text: str, at: int) -> tuple[list[str] | None, int]:
+    row, field, in_quotes, field_start = [], "", False, at
+    while at < len(text):
+        piece = text[at : at + 1 + text.startswith('""' if in_quotes else "\r\n", at)]
         if piece == '"' and (in_quotes or at == field_start):
             in_quotes = not in_quotes
-        elif in_quotes or piece not in (",", "\n", "\r\n"):
-            field += piece[0]
+        elif not in_quotes and piece in ("\n", "\r\n"):
+            return [*row, field], at + len(piece)
+        elif not in_quotes and piece == ",":
+            row, field, field_start = [*row, field], "", at + 1
+        elif not in_quotes and "\n" in field:
+            return None, at
         else:
-            row, field, field_start = [*row, field], "", at + step
-            if piece != ",":
-                rows += [row] if at > line_start else []
-                row, line_start = [], at + step
-        at += step
-    return rows, in_quotes
+            field += piece[0]
+        at += len(piece)
+    return None if in_quotes else [*row, field], at
 
 
 def bind(header: list[str], fields: list[str]) -> dict[str, str | None]:
@@ -57,9 +65,9 @@ class Member:
 
 
 @cache
-def archives(data_dir: str) -> dict[int, list[Member] | None]:
+def archives(data_dir: str, table: str = "event_archives") -> dict[int, list[Member] | None]:
     """The members of each archive, or None if it is not a ZIP."""
-    return {row["archive_id"]: _members(row) for row in read_rows(data_dir, "event_archives")}
+    return {row["archive_id"]: _members(row) for row in read_rows(data_dir, table)}
 
 
 def _members(row: dict) -> list[Member] | None:
@@ -73,10 +81,10 @@ def _members(row: dict) -> list[Member] | None:
         members.append(member)
         try:
             member.unpacked = archive.read(entry)
-            rows, unclosed = split_csv(member.unpacked.decode())
+            rows = split_csv(member.unpacked.decode())
         except (zipfile.BadZipFile, UnicodeDecodeError):
             continue
-        if rows and not unclosed and all(len(fields) <= len(rows[0]) for fields in rows):
+        if rows and all(rows) and all(len(fields) <= len(rows[0]) for fields in rows):
             member.header, member.records = rows[0], tuple(bind(rows[0], fields) for fields in rows[1:])
     return members
 
@@ -103,13 +111,14 @@ def verdict(members: list[Member] | None) -> tuple[str, int | None, int | None]:
 
 
 @cache
-def loaded(data_dir: str, dataset: str) -> list[dict]:
+def loaded(data_dir: str, dataset: str, without: frozenset = frozenset()) -> list[dict]:
     """A dataset's cleaned records from all good archives, with ``row_num`` and ``superseded``."""
     by_id = defaultdict(list)
     for archive_id, members in sorted(archives(data_dir).items()):
-        for member in members if verdict(members)[0] == "ok" else ():
+        for member in members if verdict(members)[0] == "ok" and archive_id not in without else ():
             for index, record in enumerate(member.records if dataset in datasets_of(member.path) else ()):
-                row = {name: record.get(name) for name in ("id", "headers")}
+                row = {name: record.get(name) for name in ("id", "headers", "memo")}
+                row |= {"delivered_at": member.delivered_at}
                 row |= {"archive_id": archive_id, "index": index, "date": rated_date(record.get("date"))[0]}
                 if dataset == "open_events":
                     row["receipt_id"] = record.get("receipt_id")
@@ -130,8 +139,8 @@ def loose_records(data_dir: str) -> list[tuple[str, dict, dict]]:
     """Each well-formed record of the loose files: its dataset, its file with its ``index`` there, and its fields."""
     found = []
     for file in read_rows(data_dir, "csv_files"):
-        rows, _ = split_csv(file["body"])
+        rows = split_csv(file["body"])
         for index, fields in enumerate(rows[1:]):
-            if len(fields) <= len(rows[0]):
+            if rows[0] and fields and len(fields) <= len(rows[0]):
                 found += [(name, file | {"index": index}, bind(rows[0], fields)) for name in datasets_of(file["path"])]
     return found

@@ -164,7 +164,7 @@ def odd_csv_files() -> dict[str, str]:
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
-    """Rows for all six tables. One receipt, one recipient and one group of copies each hold a large share."""
+    """Rows for the event tables. One receipt, one recipient and one group of copies each hold a large share."""
     dice = random.Random(seed)
 
     def later(start: datetime | None) -> datetime | None:
@@ -231,7 +231,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """Write all six tables to a folder. Those that are not given are empty."""
+    """Write all tables to a folder. Those that are not given are empty."""
     for name, columns in SCHEMAS.items():
         schema = pa.schema([(column.split()[0], _ARROW_TYPES[column.split()[1]]) for column in columns.split(",")])
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]

@@ -8,21 +8,22 @@ import random
 
 import pytest
 
-from openslip.sources import csv_blocks
+from openslip.sources import csv_blocks, csv_records
 from tests.support.deliveries_by_hand import split_csv
 
 
 @pytest.mark.parametrize("block_records", [1, 2, 1000])
 def test_blocks_hold_every_record_once_in_its_place(monkeypatch, block_records):
     monkeypatch.setattr(csv_blocks, "_BLOCK_RECORDS", block_records)
+    monkeypatch.setattr(csv_records, "_HELD_BYTES", block_records)
     dice = random.Random(block_records)
     for _ in range(5000):
-        text = "".join(dice.choices(["a", "é", ",", ",", '"', "\n", "\n", "\r\n", "\\", " "], k=dice.randrange(24)))
-        rows, is_unclosed = split_csv(text)
+        text = "".join(dice.choices([*'aé,,"\n\n\r\\ ', "\r\n"], k=dice.randrange(30)))
+        rows = split_csv(text)
         try:
             blocks = list(csv_blocks.parse_blocks(io.BytesIO(text.encode())))
         except csv_blocks.Unreadable as fault:
-            assert (rows, str(fault)) == ([], "unclosed_quote" if is_unclosed else "no_header"), text
+            assert (rows[:1], str(fault)) in [([None], "unclosed_quote"), ([], "no_header")], text
             continue
 
         found = [
@@ -31,6 +32,28 @@ def test_blocks_hold_every_record_once_in_its_place(monkeypatch, block_records):
             for offset, fields in enumerate(block["records"])
         ]
         header, *records = rows
-        expected = [(n, "surplus_fields" if len(row) > len(header) else None, row) for n, row in enumerate(records)]
-        assert found == expected + [(len(records), "unclosed_quote", None)] * is_unclosed, text
+        faults = [("surplus_fields" if row[len(header) :] else None) if row else "unclosed_quote" for row in records]
+        assert found == list(zip(range(len(records)), faults, records, strict=True)), text
         assert blocks and all(block["header"] == header and len(block["records"]) <= block_records for block in blocks)
+
+
+def records_of(text: str) -> list[tuple]:
+    blocks = csv_blocks.parse_blocks(io.BytesIO(f"id,memo\n{text}".encode()))
+    return [(block["fault"], *fields) for block in blocks for fields in block["records"]]
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("a,x\ry\r\nb,z\r", [(None, "a", "x\ry"), (None, "b", "z\r")]),
+        ('a,"cut\nb,"x"\n', [("unclosed_quote", "a", "cut"), (None, "b", "x")]),
+        ('a,1\nb,"cut\nc,3\n', [(None, "a", "1"), ("unclosed_quote", "b", "cut"), (None, "c", "3")]),
+        ('"a\n\n","b""\r\nc"\r\n"d"e,f"g', [(None, "a\n\n", 'b"\r\nc'), (None, "de", 'f"g')]),
+    ],
+)
+def test_record_boundaries_by_hand(text, expected):
+    assert records_of(text) == expected
+
+
+def test_many_lines_that_each_open_a_quote_are_searched_once():
+    assert records_of('a","b\n' * 50_000) == [("unclosed_quote", 'a"', "b")] * 50_000

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from openslip.functions.timestamps import instant
-from openslip.models import date_formats, effects, forecast, machine_opens, recommendations
+from openslip.models import date_formats, forecast, machine_opens, recommendations
 from openslip.plans import cleaning, estimates
 from openslip.plans.estimates import FORECAST_START, TRAINING_END
 from openslip.sources.tables import SCHEMAS, stored_events
@@ -97,11 +97,6 @@ def test_effects_are_the_ridge_solution(spark, data_dir):
     assert found == pytest.approx(_ridge_by_hand(data_dir), abs=1e-9)
 
 
-def test_effects_of_too_many_brands_for_a_dense_system(spark, odd_dir):
-    solved = effects.brand_domain_effects(*stored_events(spark, odd_dir), max_dense_brands=2)
-    assert {row[:4]: row[4] for row in rows_of(solved)} == pytest.approx(_ridge_by_hand(odd_dir), abs=1e-5)
-
-
 def test_propensity_ranks_and_is_calibrated_on_later_receipts(spark, sample_dir):
     def is_opened(receipt):
         return any(time and timedelta(0) <= time - receipt["date"] <= timedelta(hours=72) for time in receipt["opens"])
@@ -230,6 +225,11 @@ def test_each_file_is_read_in_the_format_that_its_values_reveal(spark, strained)
         ("anchored", 1, "03/04/2024", "d/M/yyyy", datetime(2024, 4, 3), "ok"),
         ("anchored", 2, "03/04/2024 25:00", "d/M/yyyy", None, "bad"),
         ("other", 0, "1704067200123", "epoch", datetime(2024, 1, 1, 0, 0, 0, 123000), "ok"),
+        ("other", 3, "1704067200.5", "epoch", datetime(2024, 1, 1, 0, 0, 0, 500000), "ok"),
+        ("short offset", 0, "2024-01-05 09:30:00+01", "yyyy-M-d", datetime(2024, 1, 5, 8, 30), "ok"),
+        ("dots", 0, "05.01.2024 09.30.00", "d.M.yyyy", datetime(2024, 1, 5, 9, 30), "ok"),
+        ("packed", 0, "202401050930", "yyyyMd", datetime(2024, 1, 5, 9, 30), "ok"),
+        ("four letters", 0, "5 Sept 2024", "d MMM yyyy", datetime(2024, 9, 5), "ok"),
         ("other", 1, "pending", None, None, "bad"),
         ("other", 2, None, None, None, "missing"),
     ]

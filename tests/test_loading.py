@@ -61,7 +61,8 @@ def store(request, spark):
 def test_from_an_archive_to_the_answers_and_then_to_a_smaller_delivery(spark, store):
     load_archives(archives_of(spark, SMALL_DELIVERY), store)
     assert sizes(store) == SMALL_SIZES
-    assert_same_rows(store.table(OPENS.history_name), [(0, "o1", "r1", datetime(2021, 3, 4, 8), None, 1)])
+    superseded = store.table(OPENS.history_name).drop("member_no")
+    assert_same_rows(superseded, [(0, "o1", "r1", datetime(2021, 3, 4, 8), None, 0, None, 1)])
     assert dict(store.table(RECEIPTS.name).dtypes)["till"] == "bigint"
     assert_same_rows(report_on(store), SMALL_ANSWERS)
 
@@ -91,6 +92,9 @@ def test_further_columns_of_any_name_are_carried_in_their_types(spark, namespace
     (first,) = namespace.table(RECEIPTS.name).where("id = 'r1'").drop(*RECEIPTS.columns).toArrow().to_pylist()
     assert first == {
         "index": 0,
+        "archive_id": 0,
+        "archive_path": None,
+        "member_no": 0,
         "unnamed": "u",
         "Memo": "x",
         "memo_2": 'two\r\nlines, "quoted"',
@@ -138,9 +142,9 @@ def test_a_scan_fails_if_a_dataset_has_no_member(spark, namespace):
 
 def test_a_restart_finishes_only_what_is_left(spark, namespace):
     archives = archives_of(spark, SMALL_DELIVERY)
-    with crash_before(Namespace, "attach", lambda _, name, *files: name == RECEIPTS.history_name):
+    with crash_before(Namespace, "show", lambda _, name, query: name == RECEIPTS.history_name):
         load_archives(archives, namespace, load_id="march")
-    assert rows_of(namespace.table(PROGRESS)) == [("march", "open_events", False)]
+    assert rows_of(namespace.table(PROGRESS).drop("manifest")) == [("march", "open_events", False)]
     open_files = namespace.table(OPENS.name).inputFiles()
 
     assert load_archives(archives, namespace, load_id="march").complete
@@ -151,9 +155,72 @@ def test_a_restart_finishes_only_what_is_left(spark, namespace):
     assert load_archives(archives, namespace, load_id="march").complete
     assert namespace.table(RECEIPTS.name).inputFiles() == receipt_files
 
-    with crash_before(Namespace, "attach", lambda _, name, *files: name.endswith("historical")):
+    with crash_before(Namespace, "show", lambda _, name, query: name.endswith("historical")):
         load_archives(archives, namespace, load_id="april")
-    assert rows_of(namespace.table(PROGRESS)) == [("april", "", False)]
+    assert rows_of(namespace.table(PROGRESS).drop("manifest")) == [("april", "", False)]
+
+
+def test_an_archive_that_lands_before_a_restart_is_in_all_four_tables(spark, namespace):
+    late = {"receipt_events.csv": "id\nlate\n", "open_events.csv": "id\nlate\n"}
+    load_archives(archives_of(spark, SMALL_DELIVERY), namespace, [OPENS], load_id="march")
+    assert load_archives(archives_of(spark, SMALL_DELIVERY, late), namespace, load_id="march").complete
+    assert sizes(namespace) == SMALL_SIZES | {"open_events": 8, "receipt_events": 7}
+
+
+def test_every_file_of_a_folder_is_loaded_or_refused(spark, namespace, tmp_path):
+    (tmp_path / "_late").mkdir()
+    for name in ("1.zip", "_2.zip", "_late/4.zip", ".5.zip"):
+        (tmp_path / name).write_bytes(zipped({"receipt_events.csv": f"id\n{name}\n", "open_events.csv": "id\n"}))
+    (tmp_path / "3.zip").touch()
+    load_from_location(spark, str(tmp_path), namespace)
+    assert_same_rows(namespace.table(RECEIPTS.name).select("archive_id"), [(1,), (2,), (4,), (5,)])
+    assert_same_rows(namespace.table(REFUSED), [(3, "not_zip", None, "3.zip")])
+    assert_same_rows(read_files(spark, f"{tmp_path}/_*").select("path"), [("_2.zip",), ("_late/4.zip",)])
+
+
+def test_damage_gets_one_verdict_in_tables_and_folders_but_a_lost_file_fails_the_job(spark, namespace, tmp_path):
+    members = {"receipt_events.csv": "id\n" + "\n".join(map(str, range(500))), "open_events.csv": "id\n"}
+    methods = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA)
+    # These archives are corrupted on purpose.
+    damaged = [(n, (whole := zipped(members, n))[:70] + b"\xff" * 9 + whole[79:]) for n in methods]
+    for number, content in damaged:
+        (tmp_path / f"{number}.zip").write_bytes(content)
+    stored = read_archives(spark, str(tmp_path))
+    for archives in (stored, spark.createDataFrame(damaged, "archive_id long, content binary")):
+        assert_same_rows(validate_archives(archives, namespace).select("status"), [("bad_member",)] * 4)
+    with pytest.raises(Exception, match="cannot be read"):
+        validate_archives(stored.selectExpr("archive_id", "size_bytes", "uri || '.gone' AS uri"), namespace)
+
+
+def test_thousands_of_columns_stop_no_load(spark, namespace):
+    names = [f"c{number}" for number in range(4100)]
+    wide = WITHOUT_REPEATS | {"open_events.csv": f"id,{','.join(names)}\nwide{',7' * len(names)}\n"}
+    load_archives(archives_of(spark, SMALL_DELIVERY, wide), namespace)
+    assert rows_of(namespace.table(OPENS.name).where("c0 = 7").select("id", "c4099")) == [("wide", 7)]
+    profiles = inspection.store_typed_datasets(archives_of(spark, wide), namespace)
+    assert profiles.where("data_type = 'bigint' AND value_sum = 7").count() == len(names)
+
+
+def test_a_table_can_be_read_after_every_statement_of_a_swap(spark, namespace, monkeypatch):
+    namespace.replace("numbers", spark.range(1))
+    run, seen = spark.sql, set()
+
+    def run_and_read(statement: str):
+        result = run(statement)
+        seen.add(tuple(namespace.table("numbers").first().asDict().items()))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_read)
+    for name in ("second", "third"):
+        namespace.replace("numbers", spark.range(1).toDF(name))
+    assert seen == {(("id", 0),), (("second", 0),), (("third", 0),)}
+    assert len(namespace.names()) == 3
+
+
+def test_stored_results_go_to_the_configured_namespace(spark, configure, namespace, odd_dir):
+    configure({"spark.openslip.namespace": namespace.name})
+    for _ in range(2):
+        assert engagement.enriched_opens(spark, odd_dir).count() == namespace.table("enriched_opens").count() > 0
 
 
 def test_location_and_namespace_come_from_the_settings(spark, configure, monkeypatch, tmp_path):
@@ -167,19 +234,20 @@ def test_location_and_namespace_come_from_the_settings(spark, configure, monkeyp
 
 
 def test_files_too_large_for_memory_are_read_in_place(spark, odd_dir, namespace, configure, tmp_path):
-    configure({"spark.openslip.inlineFileBytes": 0, "spark.openslip.largeCsvBytes": 0})
+    configure({"spark.openslip.largeCsvBytes": 0})
     assert_same_rows(scans.scan_csv_folder(spark, odd_dir), answers_by_hand.scan_csv_folder(odd_dir))
     folder = str(tmp_path / "drop zone 100%")
     export_archives(read_table(spark, odd_dir, "event_archives"), folder)
     archives = read_archives(spark, folder)
-    assert archives.where("content IS NOT NULL").isEmpty()
+    assert "content" not in archives.columns
     assert_same_rows(inspection.scan_records(archives, namespace), answers_by_hand.scan_zip_csv(odd_dir))
 
 
-def test_files_that_share_a_number_are_still_told_apart(spark, tmp_path):
-    for name in ("east_1.zip", "west_1.zip"):
-        (tmp_path / name).write_bytes(zipped({}))
-    assert read_archives(spark, str(tmp_path)).select("archive_id").distinct().count() == 2
+def test_files_that_share_a_number_are_still_told_apart(spark, namespace, tmp_path):
+    for name, members in {"east_1.zip": SMALL_DELIVERY, "west_1.zip": {"open_events.csv": "id\nlost\n"}}.items():
+        (tmp_path / name).write_bytes(zipped(members))
+    assert sizes(load_from_location(spark, str(tmp_path), namespace)) == SMALL_SIZES
+    assert_same_rows(namespace.table(REFUSED), [(1, "missing_dataset", None, "west_1.zip")])
 
 
 def test_malformed_loose_records_are_quarantined_with_their_file(spark, namespace, tmp_path):
@@ -237,6 +305,17 @@ def test_rows_inserted_twice_never_reach_a_database_table(spark, monkeypatch):
     assert database.table("numbers").count() == 3
 
 
+def test_a_database_is_reached_by_the_named_driver_and_read_in_ranges(spark, configure):
+    configure({"spark.openslip.jdbc.driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"})
+    rows = spark.range(100).selectExpr("nullif(id, 0) AS index")
+    stored = Database.from_settings(spark).replace("numbers", rows)
+    assert stored.rdd.getNumPartitions() == 8
+    assert_same_rows(stored, rows)
+    configure({"spark.openslip.jdbc.driver": "example.AbsentDriver"})
+    with pytest.raises(Exception, match="example.AbsentDriver"):
+        Database.from_settings(spark)
+
+
 def test_a_database_gets_both_tables_of_a_dataset_or_neither(spark):
     database = Database.from_settings(spark)
     database.replace_versions(OPENS, spark.range(3).selectExpr("7 AS id", "id AS row_num"))

@@ -10,8 +10,10 @@ from openslip.errors import ExpiredError, PublishError
 from openslip.loading.brand_totals import BrandTotals
 from openslip.loading.daily_opens import DailyOpens
 from openslip.loading.merging import MergeTarget
+from openslip.loading.raw_load import load_records
 from openslip.sinks.incremental import BatchLog, RunningTotals, UpsertTable
 from openslip.sinks.partitioned import PartitionedTable
+from openslip.sinks.store import read_versions
 from openslip.sinks.upkeep import unused_folders
 from openslip.sources.tables import SCHEMAS
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
@@ -68,10 +70,30 @@ def test_upserts_across_snapshots_and_repeated_batches(spark, configure, namespa
     assert_same_rows(table.changes.batch(4).select("key", "value"), pairs(expected))
     assert_same_rows(table.changed_in(4), [(1, "f")])
     assert_same_rows(table.as_of(3).where("key IN (1, 3)"), [(1, "x", 1), (3, "e", 2)])
-    assert table.changes.partitions() == ["2", "3", "4"]
+    assert table.changes.partitions() == ["0", "2", "3", "4"]
     with pytest.raises(ExpiredError):
         table.as_of(1)
-    assert len(unused_folders(namespace)) == len(batches) + 2
+    table.upsert(rows, 5)
+    assert table.changes.partitions() == ["4", "5"]
+    assert_same_rows(table.read(), pairs(expected))
+    assert len(unused_folders(namespace)) == len(batches) + 4
+
+
+def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, configure, strained, namespace):
+    configure({"spark.sql.adaptive.enabled": False})
+    table = UpsertTable(namespace, "pairs", ["key"])
+    rows = spark.range(2_000_000).selectExpr("id AS key", "-id AS value")
+    table.upsert(rows, 0)
+    first_files, batch = set(table.changes.read().inputFiles()), rows.where("key IN (5, 1999000)")
+    found = table.stored_for(batch, 1)
+    assert sorted(map(tuple, found.collect())) == [(5, -5), (1999000, -1999000)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 200_000 and "parquet" in scan.nodeName()
+
+    for batch_id in range(1, 6):
+        table.upsert(batch, batch_id)
+    assert table.changes.partitions() == ["0", "4", "5"] and table.changes.batch(4).count() == 2
+    assert first_files <= set(table.changes.read().inputFiles())
 
 
 def test_a_keyed_table_is_never_shuffled_whatever_the_size_of_the_batch(spark, configure, strained, namespace):
@@ -131,11 +153,20 @@ def test_a_merge_that_writes_a_snapshot_still_knows_what_it_kept(configure, name
 def test_stored_rows_survive_a_crash_before_their_view_was_made(spark, namespace, receipts, raw_receipts):
     target = MergeTarget(namespace, RECEIPTS)
     target.start_from(receipts)
-    spark.sql(f"DROP VIEW {namespace.identifier(RECEIPTS.name)}")
+    spark.sql(f"DROP VIEW {namespace.identifier(target.versions.current.name)}")
     target.merge(raw_receipts)
     assert_same_rows(namespace.table(RECEIPTS.name).select("id", "brand_id"), [(1, 20), (2, 10), (3, 10), (4, 20)])
 
 
+def test_a_merge_continues_the_tables_of_a_full_load(namespace, raw_receipts):
+    load_records(raw_receipts, RECEIPTS, namespace)
+    columns = [namespace.table(name).dtypes for name in (RECEIPTS.name, RECEIPTS.history_name)]
+    MergeTarget(namespace, RECEIPTS).merge(raw_receipts.where("id = 4").fillna("2024-02-01", "date"))
+    assert [namespace.table(name).dtypes for name in (RECEIPTS.name, RECEIPTS.history_name)] == columns
+    versions = read_versions(RECEIPTS, namespace).selectExpr("id", "row_num", "month(date)")
+    assert_same_rows(versions, [(1, 0, 1), (2, 0, 1), (4, 0, 2), (4, 1, 2), (4, 2, None), (4, 3, None)])
+
+
 def test_a_first_delivery_needs_no_earlier_load(namespace, raw_receipts):
     target = MergeTarget(namespace, RECEIPTS)
     actions = target.outcome(target.merge(raw_receipts)).select("id", "action")

@@ -24,8 +24,23 @@ def test_load_and_report(spark, drop_folder, capsys):
     assert main(["report", "--namespace", "loaded"], spark) == 0
     printed = capsys.readouterr().out
     assert "receipt_events: 6 rows" in printed and "refused_archives: 1 rows" in printed and "a.example" in printed
-    assert main(["watch", "--location", drop_folder, "--namespace", "loaded"], spark) == 1
-    assert "Use another namespace" in capsys.readouterr().err
+    assert main(["watch", "--location", drop_folder, "--namespace", "loaded"], spark) == 0
+    assert spark.table("loaded.open_events_historical").count() == spark.table("loaded.refused_archives").count() == 1
+    assert main(["retract", "1", "--namespace", "loaded"], spark) == 0
+    assert spark.table("loaded.receipt_events").isEmpty()
+    assert main(["merge", "--location", drop_folder, "--namespace", "loaded"], spark) == 0
+    assert spark.table("loaded.receipt_events").count() == 6
+
+
+def test_load_and_watch_break_ties_alike_whatever_else_lies_in_the_folder(spark, tmp_path):
+    for name in ("10.zip", "b9.zip", "a9.zip", "unnumbered.zip"):
+        (tmp_path / name).write_bytes(zipped({"receipt_events.csv": f"id,memo\nr,{name}\n", "open_events.csv": "id\n"}))
+    (tmp_path / "readme.txt").write_text("made up, and not an archive")
+    for command in ("load", "watch"):
+        assert main([command, "--location", str(tmp_path), "--namespace", f"tied_{command}"], spark) == 0
+        assert spark.table(f"tied_{command}.receipt_events").first().memo == "a9.zip"
+        history = spark.table(f"tied_{command}.receipt_events_historical").orderBy("row_num").collect()
+        assert [row.memo for row in history] == ["b9.zip", "10.zip", "unnumbered.zip"]
 
 
 def test_watch_validate_and_report(spark, drop_folder, capsys):
@@ -34,8 +49,8 @@ def test_watch_validate_and_report(spark, drop_folder, capsys):
     assert main(["report", "--namespace", "watch"], spark) == 0
     printed = capsys.readouterr().out
     assert "not_zip" in printed and "a.example" in printed
-    assert main(["validate", "--location", drop_folder, "--namespace", "watch"], spark) == 1
-    assert "Use another namespace" in capsys.readouterr().err
+    assert main(["load", "--location", drop_folder, "--namespace", "watch"], spark) == 0
+    assert "receipt_events: 6 rows" in capsys.readouterr().out
 
 
 def test_loading_files_twice_leaves_the_first_tables_unused(spark, tmp_path, capsys):

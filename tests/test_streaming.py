@@ -5,13 +5,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from openslip.datasets import ARCHIVE_ORIGIN, OPENS
+from openslip.datasets import OPENS
 from openslip.loading.delivery import REFUSED
-from openslip.loading.merging import VersionedTable
 from openslip.sinks.incremental import BatchLog
-from openslip.sources.files import watch_files
+from openslip.sinks.store import read_versions
 from openslip.sources.tables import SCHEMAS
 from openslip.streaming import ingest, outcomes, rankings, sessions
+from openslip.streaming.inbox import Inbox
 from openslip.streaming.runner import watch_table
 from tests.support import answers_by_hand, made_up
 from tests.support.compare import assert_same_rows, rows_of
@@ -47,16 +47,14 @@ def test_streamed_archives_give_the_tables_of_a_full_load(landing, namespace, od
     folder, archives = landing("event_archives"), made_up.odd_tables()["event_archives"]
     ingest.load_archives(folder.add(*archives[2:]), namespace).awaitTermination()
     stream = folder.add(*archives[:2])
-    with crash_writing("receipt_events_changes"):
+    with crash_writing("receipt_events_current_changes"):
         ingest.load_archives(stream, namespace).awaitTermination()
     ingest.load_archives(stream, namespace).awaitTermination()
 
-    table = VersionedTable(namespace, OPENS)
-    both = table.current.read().withColumn("row_num", F.lit(0)).unionByName(table.numbered_history(ARCHIVE_ORIGIN))
     columns = ("id", "row_num", "index", "receipt_id", "date", "headers")
-    assert_same_rows(both.select(*columns), answers_by_hand.ingest_opens(odd_dir))
+    assert_same_rows(read_versions(OPENS, namespace).select(*columns), answers_by_hand.ingest_opens(odd_dir))
     assert namespace.table(REFUSED).count() == 10
-    assert namespace.table("receipt_events").where("id = 'r6'").first().further == {"till": "8"}
+    assert namespace.table("receipt_events").where("id = 'r6'").first().till == 8
 
 
 def test_an_older_receipt_never_replaces_a_newer_one(landing, namespace):
@@ -73,9 +71,10 @@ def test_an_older_receipt_never_replaces_a_newer_one(landing, namespace):
 
 def test_an_open_is_appended_once_however_it_is_written(spark, namespace, tmp_path):
     def run():
-        ingest.append_distinct_opens(watch_files(spark, str(tmp_path)), namespace).awaitTermination()
+        inbox = Inbox(spark, str(tmp_path), f"{namespace.location}/inbox")
+        ingest.append_distinct_opens(inbox.stream(), namespace).awaitTermination()
 
-    (tmp_path / "open_events_1.csv").write_text("id,receipt_id,date\no1,,2024-01-02\n")
+    (tmp_path / "_open_events_1.csv").write_text("id,receipt_id,date\no1,,2024-01-02\n")
     run()
     (tmp_path / "open_events_2.csv").write_text("date,id\n1/2/2024 0:00,o1\n,o1\njunk,o2\n,o3,surplus\n")
     with crash_writing("distinct_opens_quarantine"):
@@ -131,7 +130,7 @@ def test_opens_count_whether_they_arrive_before_or_after_their_receipt(landing,
     def run(*streams):
         outcomes.track_receipt_outcomes(*streams, namespace).awaitTermination()
 
-    run(receipts.add(), opens.add((1, 1, at(72 * 60), None, 0), (2, 2, at(-1), None, 0)))
+    run(receipts.add(), opens.add((1, 1, at(72 * 60), None, 0), (2, 2, at(-1), None, 0), (5, 9, at(0), None, 0)))
     streams = receipts.add(*[(key, at(0), 5, None, None, None, 0) for key in (1, 2)]), opens.add()
     with crash_writing(outcomes.EARLY_OPENS):
         run(*streams)
@@ -141,6 +140,7 @@ def test_opens_count_whether_they_arrive_before_or_after_their_receipt(landing,
         namespace.table(outcomes.RECEIPT_OUTCOMES),
         [(1, 5, at(0), 2, at(0), "opened"), (2, 5, at(0), 0, None, "unopened")],
     )
+    assert rows_of(namespace.table(outcomes.EARLY_OPENS).select("open_id")) == [(5,)]
 
 
 def test_a_late_open_joins_two_sessions(landing, namespace):
