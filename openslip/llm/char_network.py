@@ -8,7 +8,6 @@ import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
-from math import lgamma, log
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -120,30 +119,31 @@ class CharNetwork:
         ]
 
 
-def fit_calibration(ratings: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and offset that turn ratings into true log odds, by Platt's method with its smoothed targets."""
-    positives, negatives = labels.sum(), (~labels).sum()
+def fit_calibration(ratings: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+    """The slope and offset that turn ratings into true log odds, by Platt's method with its smoothed targets.
+
+    ``counts`` says how many examples have each rating and label.
+    """
+    positives, negatives = counts[labels].sum(), counts[~labels].sum()
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     design, weights = np.column_stack([ratings, np.ones(len(ratings))]), np.zeros(2)
     for _ in range(100):
         chances = sigmoid(design @ weights)
-        curvature = design.T @ (design * (chances * (1 - chances))[:, None]) + 1e-6 * np.eye(2)
-        weights -= 0.5 * np.linalg.solve(curvature, design.T @ (chances - targets))
+        curvature = design.T @ (design * (counts * chances * (1 - chances))[:, None]) + 1e-6 * np.eye(2)
+        weights -= 0.5 * np.linalg.solve(curvature, design.T @ (counts * (chances - targets)))
     return float(weights[0]), float(weights[1])
 
 
-def threshold_for_recall(scores: np.ndarray, recall: float, confidence: float) -> float:
+def threshold_for_recall(scores: np.ndarray, counts: np.ndarray, recall: float, confidence: float) -> float:
     """The highest of the true findings' scores that new ones reach with this recall, at this confidence.
 
-    With too few scores for such a promise, it is the lowest of them.
+    How many of them lie below the true quantile is binomial. With too few for such a promise, it is the lowest score.
     """
-    count, chance_of_fewer = len(scores), 0.0
-    for missed in range(count):
-        ways = lgamma(count + 1) - lgamma(missed + 1) - lgamma(count - missed + 1)
-        chance_of_fewer += np.exp(ways + missed * log(max(1 - recall, 1e-300)) + (count - missed) * log(recall))
-        if chance_of_fewer > 1 - confidence:
-            break
-    return float(np.sort(scores)[max(missed - 1, 0)])
+    total, order = counts.sum(), np.argsort(scores)
+    missed = np.arange(int(total * (1 - recall)))
+    steps = np.log((total - missed) / (missed + 1) * (1 - recall) / recall)
+    at_most = np.cumsum(np.exp(np.cumsum(np.append(total * np.log(recall), steps))))
+    return float(scores[order][np.searchsorted(np.cumsum(counts[order]), (at_most <= 1 - confidence).sum())])
 
 
 def _as_codes(windows: Sequence[bytes]) -> np.ndarray:

@@ -49,10 +49,10 @@ _RULE_VARIATION = 1 / 3
 
 @dataclass(frozen=True)
 class Training:
-    """How the network learns. At most ``max_findings`` true and as many false findings are used, picked by hash.
+    """How the network learns: from two thirds of the true and of the false findings, at most ``max_findings`` of each.
 
-    A third of them is set aside for calibration. The threshold is a probability of one half, or as much lower as
-    it takes to catch the share ``recall`` of true findings with that ``confidence``.
+    They are picked by hash, and all the others calibrate it. The threshold is a probability of one half, or as much
+    lower as it takes to catch the share ``recall`` of true findings with that ``confidence``.
     """
 
     max_findings: int = 20_000
@@ -116,27 +116,44 @@ def train_secret_model(labelled: DataFrame, training: Training, variation: float
     known = labelled.where(F.isnotnull("is_secret"))
     distinct = known.groupBy("is_secret", F.left(value, F.lit(WINDOW)).alias("window")).agg(F.min(context).alias("at"))
     with Workspace(labelled.sparkSession, "findings") as workspace:
-        examples = workspace.keep(distinct.select("is_secret", "at.before", "window", "at.after"))
-        lottery = examples.orderBy(F.xxhash64("window"))
-        true, false = (
-            [Snippet(*row[1:]) for row in lottery.where(side).limit(training.max_findings).collect()]
-            for side in (F.col("is_secret"), ~F.col("is_secret"))
-        )
-    if min(len(true), len(false)) < max(training.min_findings, 2):
-        return None
-
-    def part(is_set_aside: bool) -> tuple[list[Snippet], np.ndarray]:
-        sides = [[one for index, one in enumerate(side) if (index % 3 == 0) == is_set_aside] for side in (true, false)]
-        return sides[0] + sides[1], np.repeat([True, False], [len(sides[0]), len(sides[1])])
-
-    network = CharNetwork.fit(*part(False), training.steps, variation, training.seed)
-    snippets, labels = part(True)
-    ratings = network.rate(snippets)
-    slope, offset = fit_calibration(ratings, labels)
-    needed = threshold_for_recall(sigmoid(slope * ratings[labels] + offset), training.recall, training.confidence)
+        lot = F.xxhash64("window").alias("lot")
+        examples = workspace.keep(distinct.select("at.before", "window", "at.after", "is_secret", lot))
+        sizes = dict(examples.groupBy("is_secret").count().collect())
+        if len(sizes) < 2 or min(sizes.values()) < max(training.min_findings, 2):
+            return None
+
+        def draw(label: bool) -> list:
+            lottery = examples.where(F.col("is_secret") == label).orderBy("lot")
+            return lottery.take(min(2 * sizes[label] // 3, training.max_findings))
+
+        true, false = draw(True), draw(False)
+        snippets = [Snippet(*row[:3]) for row in true + false]
+        labels = np.repeat([True, False], [len(true), len(false)])
+        network = CharNetwork.fit(snippets, labels, training.steps, variation, training.seed)
+        last_drawn = F.when(F.col("is_secret"), true[-1].lot).otherwise(false[-1].lot)
+        return _calibrated(network, examples.where(F.col("lot") > last_drawn), training)
+
+
+def _calibrated(network: CharNetwork, unseen: DataFrame, training: Training) -> SecretModel:
+    """Spark rates the examples; only a histogram of the ratings comes back."""
+
+    @F.arrow_udf("double")
+    def rate(before: pa.Array, value: pa.Array, after: pa.Array) -> pa.Array:
+        return pa.array(network.rate(_snippets(before, value, after)))
+
+    histogram = unseen.select(F.round(rate("before", "window", "after"), 2).alias("rating"), "is_secret")
+    rows = sorted(histogram.groupBy("rating", "is_secret").count().collect())
+    ratings, labels, counts = map(np.array, zip(*rows, strict=True))
+    slope, offset = fit_calibration(ratings, labels, counts)
+    chances = sigmoid(slope * ratings[labels] + offset)
+    needed = threshold_for_recall(chances, counts[labels], training.recall, training.confidence)
     return SecretModel(network, slope, offset, min(needed, 0.5))
 
 
+def _snippets(*columns: pa.Array) -> list[Snippet]:
+    return list(map(Snippet, *(column.to_pylist() for column in columns)))
+
+
 def judge_candidates(candidates: DataFrame, model: SecretModel | None) -> DataFrame:
     """Rate every candidate, and keep the known kinds and those that reach the model's threshold."""
 
@@ -145,7 +162,7 @@ def judge_candidates(candidates: DataFrame, model: SecretModel | None) -> DataFr
             counts = batch["candidates"].value_lengths().to_numpy()
             for first, last in even_ranges(counts, _CANDIDATES_RATED_TOGETHER):
                 kind, start, end, *texts = batch["candidates"][first:last].flatten().flatten()
-                snippets = list(map(Snippet, *(column.to_pylist() for column in texts)))
+                snippets = _snippets(*texts)
                 chances = pa.array(model.probabilities(snippets)) if model else pa.nulls(len(kind), pa.float64())
                 rated = pa.StructArray.from_arrays([kind, start, end, chances], ["kind", "start", "end", "probability"])
                 findings = lists_of(rated, counts[first:last])

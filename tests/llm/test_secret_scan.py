@@ -106,7 +106,8 @@ def test_calibration_recovers_the_true_odds_and_thresholds_keep_their_recall():
     random = np.random.default_rng(0)
     ratings = random.normal(0, 4, 20_000)
     labels = random.random(20_000) < sigmoid(0.5 * ratings - 1)
-    assert fit_calibration(ratings, labels) == pytest.approx((0.5, -1), abs=0.05)
-    recalls = np.array([1 - threshold_for_recall(random.random(400), 0.95, 0.9) for _ in range(300)])
+    assert fit_calibration(ratings, labels, np.ones(20_000)) == pytest.approx((0.5, -1), abs=0.05)
+    recalls = np.array([1 - threshold_for_recall(random.random(400), np.ones(400), 0.95, 0.9) for _ in range(300)])
     assert 0.87 <= np.mean(recalls >= 0.95) < 1
-    assert threshold_for_recall(np.array([0.3, 0.2]), 0.99, 0.9) == 0.2
+    assert threshold_for_recall(np.array([0.3, 0.2]), np.array([1, 1]), 0.99, 0.9) == 0.2
+    assert threshold_for_recall(np.array([0.3, 0.2]), np.array([10**7, 10**4]), 0.99, 0.9) == 0.3
