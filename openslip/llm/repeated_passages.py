@@ -160,7 +160,8 @@ def _repeated_paragraphs(units: DataFrame, holders: DataFrame, passages: Passage
     """Identical paragraphs are one node, so a group of exact copies costs no comparison."""
     nodes = units.select(F.col("content").alias("node"), F.array_distinct("hashes").alias("payload"), "buckets")
     nodes = workspace.keep(nodes.dropDuplicates(["node"]))
-    weight = F.ceil(F.size("payload") / _SHINGLES_PER_PLACE).alias("weight")
+    # However long two paragraphs are, they have to meet in one tile.
+    weight = F.ceil(F.least(F.size("payload") / _SHINGLES_PER_PLACE, F.lit(passages.tile_size / 2))).alias("weight")
     members = workspace.keep(nodes.select("node", weight, F.explode("buckets").alias("bucket")))
     comparison = Comparison(
         lambda rows: rows.join(nodes.drop("buckets"), "node"), partial(are_similar, similarity=passages.similarity)

@@ -20,8 +20,8 @@ from openslip.workspace import file_names, read_text, unique_name, write_text_on
 GROUPS = ("source", "lang", "tokenizer")
 BYTES_PER_TOKEN = 4
 
-# How byte-level BPE vocabularies split a text before merging.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies split a text. Blanks go by the 99, or a long run of them would overflow the stack.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{99})*\s{1,99}(?!\S)|\s+"""
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
 _ENTRIES = f"doc_id long, {_TOTALS}"
 

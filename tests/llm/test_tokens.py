@@ -77,6 +77,12 @@ def test_totals_equal_a_recount_by_the_libraries(spark, request, library, folder
     assert_same_rows(queries.token_totals(spark, data_dir), [(*key, docs[key], tokens[key]) for key in docs])
 
 
+def test_over_a_million_blanks_are_counted(spark):
+    docs = spark.range(1).selectExpr("id AS doc_id", "'web' AS source", "'en' AS lang", "space(1100000) || 'a' AS text")
+    counted = token_counts.count_tokens(docs, {"v1": tokenizer_path("byte_bpe_50k.tiktoken")})
+    assert_same_rows(counted, [(0, "web", "en", "v1", 1_100_000)])
+
+
 def test_inserts_revisions_and_deletes_change_the_totals_once(spark, tmp_path):
     def commit(batch_id: str, counts: list[tuple], deleted: list) -> bool:
         gone = spark.createDataFrame([(doc_id,) for doc_id in deleted], "doc_id long")
