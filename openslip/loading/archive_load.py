@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from openslip.datasets import ARCHIVE_ORIGIN, DATASETS, Dataset
 from openslip.errors import DeliveryError
-from openslip.loading.delivery import REFUSED, further_columns, unpacked
+from openslip.loading.delivery import DATE_FORMATS, REFUSED, further_columns, unpacked
 from openslip.operators.frames import fingerprint
 from openslip.operators.skew import HotKeys, find_hot_keys
 from openslip.operators.versions import rank_versions
@@ -24,7 +24,6 @@ from openslip.sources.inference import infer_columns
 from openslip.workspace import unique_name
 
 PROGRESS = "load_progress"
-DATE_FORMATS = "member_date_formats"
 
 _log = logging.getLogger(__name__)
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from openslip.datasets import ARCHIVE, ARCHIVE_ORIGIN, DATASETS, Dataset
 from openslip.errors import DeliveryError
-from openslip.loading.delivery import REFUSED, Delivery, further_columns, unpacked, without_archives
+from openslip.loading.delivery import DATE_FORMATS, REFUSED, Delivery, further_columns, unpacked, without_archives
 from openslip.loading.merging import VersionedTable
 from openslip.operators.joins import join_groups, without_keys
 from openslip.operators.skew import find_hot_keys
 from openslip.operators.versions import rank_versions
 from openslip.session import side_by_side
+from openslip.settings import flag_setting
 from openslip.sinks.incremental import BatchLog, RunningTotals
 from openslip.sinks.namespace import Namespace
 from openslip.sources.archives import with_archive_path
@@ -28,12 +29,19 @@ def merge_archives(archives: DataFrame, namespace: Namespace) -> None:
 
     Faulty archives are added to ``refused_archives``. New CSV columns are added to the tables, and the types of
     known ones widen as needed. A merge may be repeated, or started again after a crash, without harm.
+    The setting ``guessDates`` applies as it does to a full load.
     """
+    guess_dates = flag_setting(namespace.spark, "guessDates")
     targets = [_ArchiveTarget(namespace, dataset) for dataset in DATASETS]
     opens_have, receipts_have = side_by_side(namespace.spark, *[target.begin for target in targets])
-    with unpacked(without_archives(with_archive_path(archives), opens_have.intersect(receipts_have))) as delivery:
-        merges = [partial(target.merge, delivery) for target in targets]
-        side_by_side(namespace.spark, partial(_report_refusals, delivery, namespace), *merges)
+    new = without_archives(with_archive_path(archives), opens_have.intersect(receipts_have))
+    with unpacked(new, guess_dates=guess_dates) as delivery:
+        _extend_report(namespace, REFUSED, delivery.refused, delivery)
+        if guess_dates:
+            _extend_report(namespace, DATE_FORMATS, delivery.date_formats(), delivery)
+            for dataset in DATASETS:
+                _extend_report(namespace, dataset.rejects_name, delivery.rejects(dataset), delivery)
+        side_by_side(namespace.spark, *[partial(target.merge, delivery) for target in targets])
 
 
 def retract_archives(withdrawn: DataFrame, namespace: Namespace) -> None:
@@ -123,11 +131,10 @@ def _further_fields(versions: DataFrame, dataset: Dataset) -> DataFrame:
     return versions.select(F.lit(dataset.name).alias("dataset"), F.explode("further").alias("name", "value"))
 
 
-def _report_refusals(delivery: Delivery, namespace: Namespace) -> None:
-    """An archive that comes again is listed by its latest verdict."""
-    refused = delivery.refused
-    if namespace.has(REFUSED):
+def _extend_report(namespace: Namespace, name: str, rows: DataFrame, delivery: Delivery) -> None:
+    """Add a delivery's rows to a report, in place of any that its archives had there before."""
+    if namespace.has(name):
+        earlier = with_archive_path(namespace.table(name)) if name == REFUSED else namespace.table(name)
         judged = delivery.records.where(F.isnull("member_no")).select(*ARCHIVE)
-        earlier = without_archives(with_archive_path(namespace.table(REFUSED)), judged)
-        refused = refused.union(earlier.select(refused.columns))
-    namespace.replace(REFUSED, refused)
+        rows = rows.union(without_archives(earlier, judged).select(rows.columns))
+    namespace.replace(name, rows)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from openslip.datasets import ARCHIVE, DATASETS, OPENS, RECEIPTS, datasets_of
+from openslip.session import task_count
 from openslip.sources.csv_blocks import (
     BLOCK_COLUMNS,
     Unreadable,
@@ -92,6 +93,8 @@ def read_member_digests(archives: DataFrame) -> DataFrame:
 
 def _directories(archives: DataFrame, with_content: bool) -> DataFrame:
     needed = with_archive_path(archives).select(*ARCHIVE, *{"content", "uri"}.intersection(archives.columns))
+    if "uri" in archives.columns:
+        needed = needed.repartition(task_count(archives.sparkSession), "uri")
     schema = StructType.fromDDL(f"{_MEMBER_COLUMNS}, {_ENTRY_COLUMNS}")
     return expand_rows(needed, partial(_directory, with_content=with_content), schema)
 

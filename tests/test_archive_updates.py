@@ -4,9 +4,9 @@ import random
 from datetime import UTC, datetime, timedelta
 
 from openslip.datasets import DATASETS, RECEIPTS
-from openslip.loading.archive_load import DATE_FORMATS, load_archives
+from openslip.loading.archive_load import load_archives
 from openslip.loading.archive_updates import merge_archives, retract_archives
-from openslip.loading.delivery import REFUSED
+from openslip.loading.delivery import DATE_FORMATS, REFUSED
 from openslip.plans import loads
 from openslip.sinks.incremental import BatchLog
 from openslip.sinks.namespace import Namespace
@@ -102,6 +102,11 @@ def test_each_member_is_loaded_in_its_own_date_format(spark, configure, namespac
     assert namespace.table(DATE_FORMATS).where("archive_id = 4").first().date_format == "M-d-yyyy"
     assert rows_of(namespace.table(REFUSED).select("archive_id")) == [(99,)]
 
+    configure({"spark.openslip.guessDates": True})
+    merge_archives(spark.createDataFrame([(100, rows[1][3])], "archive_id long, content binary"), namespace)
+    assert namespace.table(RECEIPTS.history_name).where("archive_id = 100").count() == 21
+    assert namespace.table(RECEIPTS.rejects_name).count() == namespace.table(DATE_FORMATS).count() == len(FORMATS) + 1
+
 
 def test_the_partners_dates_fall_in_their_season(spark, sample_dir):
     in_season = "avg(int(date BETWEEN '2024-07-25' AND '2024-11-10'))"
