@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from openslip.datasets import ARCHIVE_ORIGIN, DATASETS, KNOWN_COLUMNS
 from openslip.errors import DeliveryError
-from openslip.operators.frames import stack
 from openslip.operators.joins import salted_join
 from openslip.session import side_by_side
 from openslip.sinks.namespace import Namespace

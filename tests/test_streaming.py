@@ -3,7 +3,6 @@
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import functions as F
 
 from openslip.datasets import OPENS
 from openslip.loading.delivery import REFUSED
