@@ -25,6 +25,7 @@ NEED_DELIVERIES = {
     "load_archive",
     "load_csv_files",
     "load_from_location",
+    "load_guessed_dates",
     "load_restart",
     "scan_zip_csv",
 }
