@@ -1,6 +1,6 @@
 """The corpus tables, and the steps that all operators on documents share."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from openslip.llm.words import even_ranges
 from openslip.session import preferring
-from openslip.workspace import Scratch, unique_name
+from openslip.workspace import Scratch
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -51,12 +51,6 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), whole_text().alias("text"))
 
 
-def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``row_key`` is no ``key`` of the unwanted rows."""
-    name = unique_name("key")
-    return docs.join(unwanted.select(F.col("key").alias(name)).distinct(), row_key() == F.col(name), "anti")
-
-
 def is_held_out(folds: int) -> Column:
     """Whether a document is in the one of so many folds that models do not learn from. Null ids are."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
@@ -80,7 +74,7 @@ class Workspace(Scratch):
             return super().keep(rows)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in blocks of about ``size`` bytes of ``text``."""
     for batch in batches:
         weights = np.maximum(pc.binary_length(batch["text"]).to_numpy(), _LEAST_BYTES_PER_ROW)
@@ -113,3 +107,13 @@ def measure_texts(
         return {**dict(zip(block.schema.names, block.columns, strict=True)), **measure(block["text"])}
 
     return map_blocks(rows, work, ", ".join([*carried, schema]), size)
+
+
+def text_column(measure: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
+    """What ``measure`` computes for many texts at once, as a column. A filter on it needs no join and no shuffle."""
+
+    @F.arrow_udf(data_type)
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([measure(block["text"]) for block in blocks([pa.record_batch({"text": texts})])])
+
+    return apply(whole_text())

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from openslip.llm.bm25 import Index, weigh_terms
-from openslip.llm.corpus import Workspace, keyed_texts, map_blocks, measure_texts, without_rows
+from openslip.llm.corpus import Workspace, keyed_texts, map_blocks, measure_texts, text_column
 from openslip.llm.words import (
     Words,
     bounds_of,
@@ -74,8 +74,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, matching: Matching = Matching(
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    return without_rows(docs, find_leaks(docs, items, matching).where("contaminated"))
+    """The rows in which ``find_leaks`` finds nothing, with all their columns. Texts are never shuffled."""
+
+    def are_clean(shelves: list[_Shelf], texts: pa.Array) -> pa.Array:
+        return pc.equal(_search(texts, shelves, matching)["leaks"].value_lengths(), 0)
+
+    spark, clean = docs.sparkSession, None
+    with Workspace(spark, "items") as workspace:
+        for shelves in _indexes(items, matching, workspace):
+            so_far = docs if clean is None else Workspace(spark, "clean").keep(clean)
+            clean = so_far.where(text_column(partial(are_clean, shelves), "boolean"))
+    return clean
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from openslip.llm.corpus import Workspace, keyed_texts, let, row_key
+from openslip.llm.corpus import Workspace, keyed_texts, let, row_key, whole_text
 from openslip.operators.joins import salted_join
 from openslip.operators.skew import find_hot_keys
 from openslip.workspace import unique_name
@@ -19,6 +19,8 @@ SEED_KINDS = ("email", "ip", "card", "phone")
 DISCOVERED_KINDS = tuple(f"like_{kind}" for kind in SEED_KINDS)
 
 _CANDIDATE = "candidate"
+# A text without any of these has no match of any pattern, and need be neither searched nor shuffled.
+_SIGNS = "[0-9@_]"
 # Each pattern, after a cheaper one without which it cannot match. They never backtrack into a run or start again
 # inside one that has failed, so time is linear and the stack stays flat on texts of any length.
 _PATTERNS = {
@@ -28,7 +30,7 @@ _PATTERNS = {
     "phone": (r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]"),
     # Any token with a digit, an at sign or an underscore, and the groups of digits that continue it.
     _CANDIDATE: (
-        "[0-9@_]",
+        _SIGNS,
         r"(?<![\p{L}0-9_.@+/-])(?=[\p{L}.+/-]*+[0-9@_])[+@]?[\p{L}0-9_]++"
         r"(?:(?:[.@+/-]|(?<=[0-9])\)? \(?(?=[0-9]))[\p{L}0-9_]++)*+",
     ),
@@ -69,9 +71,10 @@ def redact_personal_data(docs: DataFrame, bootstrapping: Bootstrapping = Bootstr
     Overlapping spans become one mark. Other texts, null ones too, stay as they are.
     """
     key, spans = unique_name("key"), unique_name("spans")
-    found = docs.join(_spans(docs, bootstrapping).toDF(key, spans), row_key() == F.col(key), "left")
+    is_suspect = whole_text().rlike(_SIGNS)
+    found = docs.where(is_suspect).join(_spans(docs, bootstrapping).toDF(key, spans), row_key() == F.col(key), "left")
     text = F.when(F.isnull(spans), F.col("text")).otherwise(_redacted(F.col("text"), F.col(spans)))
-    return found.withColumn("text", text).drop(key, spans)
+    return found.withColumn("text", text).drop(key, spans).union(docs.where(~is_suspect))
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         F.struct(F.lit(kind).alias("kind"), F.when(F.col("text").rlike(sign), _matches(pattern)).alias("matches"))
         for kind, (sign, pattern) in _PATTERNS.items()
     ]
-    searched = keyed_texts(docs).where(F.col("text").rlike("[0-9@_]")).select("key", F.inline(F.array(*searches)))
+    searched = keyed_texts(docs).where(F.col("text").rlike(_SIGNS)).select("key", F.inline(F.array(*searches)))
     matches = searched.select("key", "kind", F.posexplode("matches")).select("key", "kind", "pos", "col.*").distinct()
 
     so_far = Window.partitionBy("key", "kind").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)

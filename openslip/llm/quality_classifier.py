@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from openslip.llm.corpus import Workspace
 from openslip.llm.rule_ensemble import RuleEnsemble
-from openslip.llm.text_statistics import quality_labels, ratios, text_statistics
+from openslip.llm.text_statistics import COUNTS, quality_labels, ratios, text_statistics
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ def apply_rules(statistics: DataFrame, ensemble: RuleEnsemble) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    return ratios() | {
+    return ratios(F.struct(*COUNTS)) | {
         "words": F.col("n_words").cast("double"),
         "words_per_line": F.col("n_words") / F.greatest("n_lines", F.lit(1)),
         "digit_share": F.col("n_digits") / F.greatest("word_chars", F.lit(1)),

@@ -1,6 +1,5 @@
 """Rejecting documents that break two fixed rules, or whose statistics an isolation forest finds anomalous."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from openslip.llm.corpus import Workspace, without_rows
+from openslip.llm.corpus import Workspace
 from openslip.llm.isolation_forest import IsolationForest
-from openslip.llm.text_statistics import COUNTS, quality_labels, ratios, text_statistics
+from openslip.llm.text_statistics import COUNTS, quality_labels, ratios, text_counts, text_statistics
 
 # Thresholds are multiples of one over this.
 _SCORE_STEPS = 1000
@@ -35,35 +34,59 @@ class QualityRules:
     threshold_without_labels: float = 0.65
     seed: int = 0
 
+    def are_broken(self, counts: Column) -> Column:
+        """Whether a text with these counts is too short or too repetitive."""
+        too_repetitive = 100 * counts.n_repeat_words > self.max_repeated_percent * counts.n_words
+        return (counts.n_words < self.min_words) | too_repetitive
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """The rules with a forest and its threshold, which can judge any text by a struct of its counts."""
+
+    rules: QualityRules
+    forest: IsolationForest
+    threshold: float
+
+    def keeps(self, counts: Column) -> Column:
+        return ~self.rules.are_broken(counts) & (_anomaly_score(self.forest, counts) < self.threshold)
+
 
 def judge_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each row: ``key``, ``doc_id``, its counts, ``base_failed``, ``anomaly_score``, ``threshold``, ``kept``.
+    """For each row: ``doc_id``, its counts, ``base_failed``, ``anomaly_score`` and ``kept``.
 
     ``base_failed`` texts are too short, as empty and null ones are, or too repetitive. The others are kept if
     they score below the threshold that misjudges the fewest rows of ``labels`` (``doc_id``, ``quality``) while
     rejecting at most ``max_good_rejected`` of the good ones. Repeated rows get equal verdicts, and no rows none.
     """
-    spark = docs.sparkSession
-    too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
-    with Workspace(spark, "statistics") as workspace:
-        measured = workspace.keep(text_statistics(docs)).withColumns(
-            {
-                "doc_id": F.col("key.doc_id"),
-                "base_failed": (F.col("n_words") < rules.min_words) | too_repetitive,
-                "point": F.array(*_coordinates()),
-            }
-        )
-        scored = Workspace(spark, "anomalies").keep(_with_scores(measured, _grow_forest(measured, rules)))
-    threshold = calibrate_threshold(scored.where("NOT base_failed").join(quality_labels(labels), "doc_id"), rules)
-    kept = ~F.col("base_failed") & (F.col("anomaly_score") < threshold)
-    return scored.select("key", "doc_id", *COUNTS, "base_failed", "anomaly_score").withColumns(
-        {"threshold": F.lit(threshold), "kept": kept}
+    statistics, counts = Workspace(docs.sparkSession, "statistics").keep(text_statistics(docs)), F.struct(*COUNTS)
+    model = fit_quality_model(statistics, labels, rules)
+    return statistics.select(
+        "key.doc_id",
+        *COUNTS,
+        rules.are_broken(counts).alias("base_failed"),
+        _anomaly_score(model.forest, counts).alias("anomaly_score"),
+        model.keeps(counts).alias("kept"),
     )
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
-    return without_rows(docs, judge_quality(docs, labels, rules).where("NOT kept"))
+    """The rows that ``judge_quality`` keeps, with all their columns. Texts are measured twice, but never shuffled."""
+    with Workspace(docs.sparkSession, "statistics") as workspace:
+        model = fit_quality_model(workspace.keep(text_statistics(docs)), labels, rules)
+    return docs.where(model.keeps(text_counts()))
+
+
+def fit_quality_model(statistics: DataFrame, labels: DataFrame, rules: QualityRules) -> QualityModel:
+    """Grow a forest on those rows of ``text_statistics`` that pass the fixed rules, and calibrate it."""
+    counts = F.struct(*COUNTS)
+    passing = statistics.where(~rules.are_broken(counts))
+    lottery = passing.select(F.xxhash64("key", F.lit(rules.seed)).alias("lot"), *_coordinates(counts))
+    drawn = lottery.orderBy("lot").limit(rules.trees * rules.points_per_tree).toArrow().sort_by("lot")
+    forest = IsolationForest.fit(np.column_stack(drawn.columns[1:]), rules.trees, rules.points_per_tree, rules.seed)
+    labelled = passing.withColumn("doc_id", F.col("key.doc_id")).join(quality_labels(labels), "doc_id")
+    threshold = calibrate_threshold(labelled.withColumn("anomaly_score", _anomaly_score(forest, counts)), rules)
+    return QualityModel(rules, forest, threshold)
 
 
 def calibrate_threshold(labelled: DataFrame, rules: QualityRules) -> float:
@@ -84,26 +107,16 @@ def calibrate_threshold(labelled: DataFrame, rules: QualityRules) -> float:
     return int(best[len(best) // 2] if good_rejected[0] else best[-1]) / _SCORE_STEPS
 
 
-def _coordinates() -> list[Column]:
+def _coordinates(counts: Column) -> list[Column]:
     return [
-        F.greatest(value, F.lit(_HARMLESS_REPETITION)) if name.startswith("repeated") else value
-        for name, value in ratios().items()
+        (F.greatest(value, F.lit(_HARMLESS_REPETITION)) if name.startswith("repeated") else value).alias(name)
+        for name, value in ratios(counts).items()
     ]
 
 
-def _grow_forest(measured: DataFrame, rules: QualityRules) -> IsolationForest:
-    lottery = measured.where("NOT base_failed").select(F.xxhash64("key", F.lit(rules.seed)).alias("lot"), "point")
-    drawn = lottery.orderBy("lot").limit(rules.trees * rules.points_per_tree).toArrow().sort_by("lot")
-    points = drawn["point"].combine_chunks().flatten().to_numpy().reshape(-1, len(_coordinates()))
-    return IsolationForest.fit(points, rules.trees, rules.points_per_tree, rules.seed)
-
-
-def _with_scores(measured: DataFrame, forest: IsolationForest) -> DataFrame:
-    width = len(_coordinates())
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = forest.scores(batch["point"].flatten().to_numpy().reshape(-1, width))
-            yield batch.drop_columns("point").append_column("anomaly_score", pa.array(scores))
+def _anomaly_score(forest: IsolationForest, counts: Column) -> Column:
+    @F.arrow_udf("double")
+    def score(*coordinates: pa.Array) -> pa.Array:
+        return pa.array(forest.scores(np.column_stack(coordinates)))
 
-    return measured.mapInArrow(score, measured.drop("point").schema.toNullable().add("anomaly_score", "double"))
+    return score(*_coordinates(counts))

@@ -63,8 +63,8 @@ def drop_near_duplicates(
     """Exactly one row of each component of ``near_duplicates``, its first, with all its columns."""
     name = unique_name("key")
     firsts = near_duplicates(docs, shingle_words, max_distance).where("is_first").select(F.col("key").alias(name))
-    kept = docs.withColumn(name, row_key()).join(firsts.distinct(), name, "semi")
-    return kept.dropDuplicates([name]).drop(name)
+    # Repeats of a row are dropped within the join's own partitions, so the texts are shuffled once.
+    return docs.join(firsts.distinct(), row_key() == F.col(name)).dropDuplicates([name]).drop(name)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

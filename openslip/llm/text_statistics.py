@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from openslip.llm.corpus import keyed_texts, measure_texts
+from openslip.llm.corpus import keyed_texts, measure_texts, text_column
 from openslip.llm.words import Words, combine, covered_by, hash_spans, run_starts, segment_sums, window_hashes
 
 SYMBOLS = "#*$%&|<>"
@@ -24,6 +24,7 @@ COUNTS = (
     "n_marked_words",
 )
 
+_COUNT_COLUMNS = ", ".join(f"{name} long" for name in COUNTS)
 _REPEAT_WINDOW = 3
 _PLAIN, _CONTINUATION, _CAPITAL, _DIGIT, _SYMBOL, _MARK = _CLASSES = range(6)
 
@@ -36,24 +37,31 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     that the text has twice or more. ``n_marks`` is ASCII punctuation other than the ``SYMBOLS``, and
     ``n_marked_words`` end in either.
     """
-    return measure_texts(keyed_texts(docs), _count, ", ".join(f"{name} long" for name in COUNTS))
+    return measure_texts(keyed_texts(docs), _count, _COUNT_COLUMNS)
 
 
-def ratios() -> dict[str, Column]:
-    """The counts in proportion to the text's length, so that long and short texts compare."""
+def text_counts() -> Column:
+    """The same counts of a row's text, as a struct."""
+    return text_column(lambda texts: pa.record_batch(_count(texts)).to_struct_array(), _COUNT_COLUMNS)
 
-    def ratio(part: str, whole: str) -> Column:
-        return F.expr(part) / F.greatest(F.col(whole), F.lit(1))
 
+def ratios(counts: Column) -> dict[str, Column]:
+    """A struct of counts in proportion to the text's length, so that long and short texts compare."""
+
+    def ratio(part: Column, whole: str) -> Column:
+        return part / F.greatest(counts[whole], F.lit(1))
+
+    punctuation = counts.n_symbols + counts.n_marks
+    small_letters = counts.word_chars - counts.n_capitals - counts.n_digits - punctuation
     return {
-        "mean_word_length": ratio("word_chars", "n_words"),
-        "symbols_per_word": ratio("n_symbols", "n_words"),
-        "punctuation_share": ratio("n_symbols + n_marks", "word_chars"),
-        "capital_share": ratio("n_capitals", "word_chars"),
-        "small_letter_share": ratio("word_chars - n_capitals - n_digits - n_symbols - n_marks", "word_chars"),
-        "marked_word_share": ratio("n_marked_words", "n_words"),
-        "repeated_word_share": ratio("n_repeat_words", "n_words"),
-        "repeated_line_share": ratio("n_dup_lines", "n_lines"),
+        "mean_word_length": ratio(counts.word_chars, "n_words"),
+        "symbols_per_word": ratio(counts.n_symbols, "n_words"),
+        "punctuation_share": ratio(punctuation, "word_chars"),
+        "capital_share": ratio(counts.n_capitals, "word_chars"),
+        "small_letter_share": ratio(small_letters, "word_chars"),
+        "marked_word_share": ratio(counts.n_marked_words, "n_words"),
+        "repeated_word_share": ratio(counts.n_repeat_words, "n_words"),
+        "repeated_line_share": ratio(counts.n_dup_lines, "n_lines"),
     }
 
 

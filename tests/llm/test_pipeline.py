@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, and every query on tables without rows."""
 
 import inspect
+import re
 
 import pytest
 
@@ -8,7 +9,7 @@ import corpus_pipeline
 from openslip.llm import queries
 from openslip.llm.corpus import Workspace
 from tests.llm import made_up
-from tests.support.compare import rows_of
+from tests.support.compare import physical_plan, rows_of
 
 QUERIES = [
     function
@@ -22,7 +23,8 @@ def test_no_rows_give_no_rows(spark, empty_corpus_dir, query):
     assert rows_of(query(spark, empty_corpus_dir)) == []
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     item, long = made_up.prose(999, 30), made_up.prose(998, 3000)
     clean = [(number, made_up.prose(number + 100, 200)) for number in range(100)] + [(100, long)]
     # The address is made up for the test.
@@ -35,14 +37,17 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     rows = clean + planted + made_up.odd_rows()
     data_dir = made_up.write_corpus(tmp_path, rows, [(n, 1) for n in range(100)] + [(200, 0), (201, 0)], [(1, item)])
 
-    docs, removed = made_up.documents(spark, rows), []
+    docs, removed, text_shuffles = made_up.documents(spark, rows), [], []
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        kept = Workspace(spark, "test").keep(stage(spark, docs, data_dir))
+        planned = stage(spark, docs, data_dir)
+        text_shuffles.append(len(re.findall(r"\) Exchange\nInput .*\btext#", physical_plan(planned))))
+        kept = Workspace(spark, "test").keep(planned)
         assert kept.dtypes == docs.dtypes
         removed.append({row[0] for row in rows_of(docs.select("doc_id").exceptAll(kept.select("doc_id")))})
         docs = kept
     poor = {*range(200, 204), *range(10_000, 10_000 + len(made_up.ODD_TEXTS)), None}
     assert removed == [poor, {300, 20_001}, {400}, set()]
+    assert text_shuffles == [0, 1, 0, 1]
 
     encoded = rows_of(corpus_pipeline.run(spark, data_dir).select("doc_id", "decoded"))
     assert set(encoded) == set(rows_of(docs.select("doc_id", "text"))) and dict(encoded)[500].endswith(" [EMAIL]")
