@@ -1,6 +1,6 @@
 """The corpus tables, and the steps that all operators on documents share."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
 import numpy as np
@@ -74,10 +74,10 @@ class Workspace(Scratch):
             return super().keep(rows)
 
 
-def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterator[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in blocks of about ``size`` bytes of ``text``."""
     for batch in batches:
-        weights = np.maximum(pc.binary_length(batch["text"]).to_numpy(), _LEAST_BYTES_PER_ROW)
+        weights = np.maximum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), _LEAST_BYTES_PER_ROW)
         for start, end in even_ranges(weights, size):
             yield batch.slice(start, end - start)
 
@@ -109,11 +109,12 @@ def measure_texts(
     return map_blocks(rows, work, ", ".join([*carried, schema]), size)
 
 
-def text_column(measure: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
-    """What ``measure`` computes for many texts at once, as a column. A filter on it needs no join and no shuffle."""
+def filter_texts(docs: DataFrame, keeps: Callable[[pa.Array], Any]) -> DataFrame:
+    """The rows, with all their columns, whose texts ``keeps`` marks. Deciding in place spares a join and a shuffle."""
 
-    @F.arrow_udf(data_type)
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([measure(block["text"]) for block in blocks([pa.record_batch({"text": texts})])])
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            yield block.filter(keeps(block["text"].fill_null("")))
 
-    return apply(whole_text())
+    plain = docs.toDF(*(name if name == "text" else f"other_{place}" for place, name in enumerate(docs.columns)))
+    return plain.mapInArrow(apply, plain.schema).toDF(*docs.columns)

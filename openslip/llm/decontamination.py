@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from openslip.llm.bm25 import Index, weigh_terms
-from openslip.llm.corpus import Workspace, keyed_texts, map_blocks, measure_texts, text_column
+from openslip.llm.corpus import Workspace, filter_texts, keyed_texts, map_blocks, measure_texts
 from openslip.llm.words import (
     Words,
     bounds_of,
@@ -83,7 +83,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, matching: Matching = Ma
     with Workspace(spark, "items") as workspace:
         for shelves in _indexes(items, matching, workspace):
             so_far = docs if clean is None else Workspace(spark, "clean").keep(clean)
-            clean = so_far.where(text_column(partial(are_clean, shelves), "boolean"))
+            clean = filter_texts(so_far, partial(are_clean, shelves))
     return clean
 
 

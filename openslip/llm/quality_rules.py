@@ -1,15 +1,16 @@
 """Rejecting documents that break two fixed rules, or whose statistics an isolation forest finds anomalous."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from openslip.llm.corpus import Workspace
+from openslip.llm.corpus import Workspace, filter_texts
 from openslip.llm.isolation_forest import IsolationForest
-from openslip.llm.text_statistics import COUNTS, quality_labels, ratios, text_counts, text_statistics
+from openslip.llm.text_statistics import COUNTS, Counts, at_least, count_texts, quality_labels, ratios, text_statistics
 
 # Thresholds are multiples of one over this.
 _SCORE_STEPS = 1000
@@ -34,22 +35,35 @@ class QualityRules:
     threshold_without_labels: float = 0.65
     seed: int = 0
 
-    def are_broken(self, counts: Column) -> Column:
+    def are_broken(self, counts: Counts) -> Column | np.ndarray:
         """Whether a text with these counts is too short or too repetitive."""
-        too_repetitive = 100 * counts.n_repeat_words > self.max_repeated_percent * counts.n_words
-        return (counts.n_words < self.min_words) | too_repetitive
+        too_repetitive = 100 * counts["n_repeat_words"] > self.max_repeated_percent * counts["n_words"]
+        return (counts["n_words"] < self.min_words) | too_repetitive
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The rules with a forest and its threshold, which can judge any text by a struct of its counts."""
+    """The rules with a forest and its threshold, which can judge any text by its counts."""
 
     rules: QualityRules
     forest: IsolationForest
     threshold: float
 
-    def keeps(self, counts: Column) -> Column:
-        return ~self.rules.are_broken(counts) & (_anomaly_score(self.forest, counts) < self.threshold)
+    def judge(self, counts: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+        """The verdicts on a block of texts."""
+        failed, scores = self.rules.are_broken(counts), self.forest.scores(np.column_stack(_coordinates(counts)))
+        return {"base_failed": failed, "anomaly_score": scores, "kept": ~failed & (scores < self.threshold)}
+
+    def apply(self, statistics: DataFrame) -> DataFrame:
+        """Add the verdicts to rows that have the counts."""
+
+        def add_verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                verdicts = self.judge({name: batch[name].to_numpy() for name in COUNTS})
+                yield pa.record_batch([*batch.columns, *verdicts.values()], [*batch.schema.names, *verdicts])
+
+        schema = statistics.schema.toNullable().add("base_failed", "boolean").add("anomaly_score", "double")
+        return statistics.mapInArrow(add_verdicts, schema.add("kept", "boolean"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -59,22 +73,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = Qual
     they score below the threshold that misjudges the fewest rows of ``labels`` (``doc_id``, ``quality``) while
     rejecting at most ``max_good_rejected`` of the good ones. Repeated rows get equal verdicts, and no rows none.
     """
-    statistics, counts = Workspace(docs.sparkSession, "statistics").keep(text_statistics(docs)), F.struct(*COUNTS)
-    model = fit_quality_model(statistics, labels, rules)
-    return statistics.select(
-        "key.doc_id",
-        *COUNTS,
-        rules.are_broken(counts).alias("base_failed"),
-        _anomaly_score(model.forest, counts).alias("anomaly_score"),
-        model.keeps(counts).alias("kept"),
-    )
+    statistics = Workspace(docs.sparkSession, "statistics").keep(text_statistics(docs))
+    return fit_quality_model(statistics, labels, rules).apply(statistics.select("key.doc_id", *COUNTS))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns. Texts are measured twice, but never shuffled."""
     with Workspace(docs.sparkSession, "statistics") as workspace:
         model = fit_quality_model(workspace.keep(text_statistics(docs)), labels, rules)
-    return docs.where(model.keeps(text_counts()))
+    return filter_texts(docs, lambda texts: model.judge(count_texts(texts))["kept"])
 
 
 def fit_quality_model(statistics: DataFrame, labels: DataFrame, rules: QualityRules) -> QualityModel:
@@ -84,9 +91,9 @@ def fit_quality_model(statistics: DataFrame, labels: DataFrame, rules: QualityRu
     lottery = passing.select(F.xxhash64("key", F.lit(rules.seed)).alias("lot"), *_coordinates(counts))
     drawn = lottery.orderBy("lot").limit(rules.trees * rules.points_per_tree).toArrow().sort_by("lot")
     forest = IsolationForest.fit(np.column_stack(drawn.columns[1:]), rules.trees, rules.points_per_tree, rules.seed)
-    labelled = passing.withColumn("doc_id", F.col("key.doc_id")).join(quality_labels(labels), "doc_id")
-    threshold = calibrate_threshold(labelled.withColumn("anomaly_score", _anomaly_score(forest, counts)), rules)
-    return QualityModel(rules, forest, threshold)
+    labelled = passing.select("key.doc_id", *COUNTS).join(quality_labels(labels), "doc_id")
+    model = QualityModel(rules, forest, rules.threshold_without_labels)
+    return replace(model, threshold=calibrate_threshold(model.apply(labelled), rules))
 
 
 def calibrate_threshold(labelled: DataFrame, rules: QualityRules) -> float:
@@ -107,16 +114,8 @@ def calibrate_threshold(labelled: DataFrame, rules: QualityRules) -> float:
     return int(best[len(best) // 2] if good_rejected[0] else best[-1]) / _SCORE_STEPS
 
 
-def _coordinates(counts: Column) -> list[Column]:
+def _coordinates(counts: Counts) -> list[Column | np.ndarray]:
     return [
-        (F.greatest(value, F.lit(_HARMLESS_REPETITION)) if name.startswith("repeated") else value).alias(name)
+        at_least(value, _HARMLESS_REPETITION) if name.startswith("repeated") else value
         for name, value in ratios(counts).items()
     ]
-
-
-def _anomaly_score(forest: IsolationForest, counts: Column) -> Column:
-    @F.arrow_udf("double")
-    def score(*coordinates: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(np.column_stack(coordinates)))
-
-    return score(*_coordinates(counts))

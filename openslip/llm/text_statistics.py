@@ -1,13 +1,14 @@
 """The counts and ratios of a text that the quality rules and the quality classifier judge it by."""
 
 import string
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from openslip.llm.corpus import keyed_texts, measure_texts, text_column
+from openslip.llm.corpus import keyed_texts, measure_texts
 from openslip.llm.words import Words, combine, covered_by, hash_spans, run_starts, segment_sums, window_hashes
 
 SYMBOLS = "#*$%&|<>"
@@ -24,7 +25,9 @@ COUNTS = (
     "n_marked_words",
 )
 
-_COUNT_COLUMNS = ", ".join(f"{name} long" for name in COUNTS)
+# A struct column of the counts or, inside a task, their arrays.
+Counts = Column | Mapping[str, np.ndarray]
+
 _REPEAT_WINDOW = 3
 _PLAIN, _CONTINUATION, _CAPITAL, _DIGIT, _SYMBOL, _MARK = _CLASSES = range(6)
 
@@ -37,41 +40,39 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     that the text has twice or more. ``n_marks`` is ASCII punctuation other than the ``SYMBOLS``, and
     ``n_marked_words`` end in either.
     """
-    return measure_texts(keyed_texts(docs), _count, _COUNT_COLUMNS)
-
-
-def text_counts() -> Column:
-    """The same counts of a row's text, as a struct."""
-    return text_column(lambda texts: pa.record_batch(_count(texts)).to_struct_array(), _COUNT_COLUMNS)
-
+    return measure_texts(keyed_texts(docs), count_texts, ", ".join(f"{name} long" for name in COUNTS))
 
-def ratios(counts: Column) -> dict[str, Column]:
-    """A struct of counts in proportion to the text's length, so that long and short texts compare."""
 
-    def ratio(part: Column, whole: str) -> Column:
-        return part / F.greatest(counts[whole], F.lit(1))
-
-    punctuation = counts.n_symbols + counts.n_marks
-    small_letters = counts.word_chars - counts.n_capitals - counts.n_digits - punctuation
+def ratios(counts: Counts) -> dict[str, Column | np.ndarray]:
+    """The counts in proportion to the text's length, so that long and short texts compare."""
+    words, characters, lines = (at_least(counts[name], 1) for name in ("n_words", "word_chars", "n_lines"))
+    punctuation = counts["n_symbols"] + counts["n_marks"]
+    small_letters = counts["word_chars"] - counts["n_capitals"] - counts["n_digits"] - punctuation
     return {
-        "mean_word_length": ratio(counts.word_chars, "n_words"),
-        "symbols_per_word": ratio(counts.n_symbols, "n_words"),
-        "punctuation_share": ratio(punctuation, "word_chars"),
-        "capital_share": ratio(counts.n_capitals, "word_chars"),
-        "small_letter_share": ratio(small_letters, "word_chars"),
-        "marked_word_share": ratio(counts.n_marked_words, "n_words"),
-        "repeated_word_share": ratio(counts.n_repeat_words, "n_words"),
-        "repeated_line_share": ratio(counts.n_dup_lines, "n_lines"),
+        "mean_word_length": counts["word_chars"] / words,
+        "symbols_per_word": counts["n_symbols"] / words,
+        "punctuation_share": punctuation / characters,
+        "capital_share": counts["n_capitals"] / characters,
+        "small_letter_share": small_letters / characters,
+        "marked_word_share": counts["n_marked_words"] / words,
+        "repeated_word_share": counts["n_repeat_words"] / words,
+        "repeated_line_share": counts["n_dup_lines"] / lines,
     }
 
 
+def at_least(values: Column | np.ndarray, floor: float) -> Column | np.ndarray:
+    """The values, raised to a floor."""
+    return F.greatest(values, F.lit(floor)) if isinstance(values, Column) else np.maximum(values, floor)
+
+
 def quality_labels(labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``is_good``, once per id. Nulls say nothing, and of conflicting labels the worse counts."""
     known = labels.where(F.isnotnull("doc_id") & F.col("quality").isin(0, 1))
     return known.groupBy("doc_id").agg((F.min("quality") == 1).alias("is_good"))
 
 
-def _count(texts: pa.Array) -> dict[str, np.ndarray]:
+def count_texts(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The ``COUNTS`` of a block of texts."""
     words = Words.of(texts)
     classes = np.frombuffer(words.data.translate(_class_table()), np.uint8)
     special = np.flatnonzero(classes != _PLAIN)
