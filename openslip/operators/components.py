@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from openslip.errors import ConvergenceError
 from openslip.operators.joins import salted_join
+from openslip.operators.skew import HotKeys, find_hot_keys
 from openslip.workspace import Scratch
 
 _MAX_PASSES = 100
@@ -29,14 +30,15 @@ def connected_components(edges: DataFrame, scratch: Scratch | None = None) -> Da
     A component is named after its smallest node. An edge from a node to itself links nothing.
     The result is read from ``scratch``, or from a folder of its own.
     """
-    spark = edges.sparkSession
-    with Scratch(spark, "passes") as passes:
+    scratch = scratch or Scratch(edges.sparkSession, "components")
+    with Scratch(edges.sparkSession, "passes") as passes:
         links = passes.keep(_downhill(edges))
-        tasks = links.count() // _EDGES_PER_TASK + 1
+        count = links.count()
+        tasks = count // _EDGES_PER_TASK + 1
         for _ in range(_MAX_PASSES):
-            links = passes.keep(links.hint("rebalance", "parent").coalesce(tasks).mapInArrow(_collapse, links.schema))
+            links = scratch.keep(links.hint("rebalance", "parent").coalesce(tasks).mapInArrow(_collapse, links.schema))
             if _are_stars(links):
-                return _with_sizes((scratch or Scratch(spark, "components")).keep(links))
+                return _with_sizes(links, find_hot_keys(links, ["parent"], at_most=count))
             links = _small_star(passes.keep(_large_star(links)))
     raise ConvergenceError(f"The components did not settle in {_MAX_PASSES} passes.")
 
@@ -71,9 +73,9 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where("parents > 0 AND degree > 1").isEmpty()
 
 
-def _with_sizes(stars: DataFrame) -> DataFrame:
+def _with_sizes(stars: DataFrame, hot: HotKeys) -> DataFrame:
     sizes = stars.groupBy("parent").agg((F.count("*") + 1).alias("size"))
-    leaves = salted_join(stars, sizes, ["parent"], spread_by=["node"]).select("node", "parent", "size")
+    leaves = salted_join(stars, sizes, ["parent"], spread_by=["node"], hot=hot).select("node", "parent", "size")
     return leaves.union(sizes.select("parent", "parent", "size")).toDF("node", "component", "size")
 
 

@@ -1,7 +1,7 @@
 """A batch's keys as a few ranges, by which a Parquet scan can skip the row groups and pages that hold none of them."""
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Sequence
+from itertools import accumulate, pairwise
 from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
@@ -17,14 +17,14 @@ _CELLS = 2**16
 _COMPARED_BYTES = 6
 
 
-def near_batch(table: DataFrame, batch: DataFrame, key: str, table_bytes: int | None = None) -> DataFrame:
+def near_batch(table: DataFrame, batch: DataFrame, key: str, part_bytes: Iterable[int] | None = None) -> DataFrame:
     """The table's rows whose key is null or within a range of the batch's keys, at any size of batch.
 
     The ranges leave out the widest gaps, so one old id beside many new ones adds a point, and not all between.
-    A caller that knows the ``table_bytes`` to be few is spared the search for them.
+    If the sizes of the table's parts are given and add up to little, it is spared the search for them.
     """
     worthwhile = number_setting(table.sparkSession, "skippingBytes", DEFAULT_SKIPPING_BYTES, at_least=0)
-    if table_bytes is not None and table_bytes < worthwhile:
+    if part_bytes is not None and all(size < worthwhile for size in accumulate(part_bytes)):
         return table
     key_type = table.schema[key].dataType
     found = _ranges(batch.select(F.col(key).cast(key_type).alias("key")).dropna())

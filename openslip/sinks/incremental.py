@@ -109,8 +109,8 @@ class KeyedLog(BatchLog):
 
     def earlier_rows(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         """The rows of earlier batches that share their keys with some arrival, nulls being equal."""
-        size = sum(self.size_of(partition) for partition in self.partitions() if int(partition) < batch_id)
-        nearby = near_batch(self.before(batch_id), arrivals, self.keys[0], size)
+        sizes = (self.size_of(partition) for partition in self.partitions() if int(partition) < batch_id)
+        nearby = near_batch(self.before(batch_id), arrivals, self.keys[0], sizes)
         return nearby.join(self._distinct_keys(arrivals), _KEY, "semi")
 
     def note_folded(self, first: int, batch_id: int) -> None:
