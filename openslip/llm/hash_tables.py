@@ -1,11 +1,14 @@
 """Tables of counts by hash, as sorted arrays in files that tasks write in parallel and later map into memory.
 
-A key is a shard, a slot and a 32-bit remainder. Files hold the sorted remainders, where each slot begins, and a
-short code for each entry's counts: about six bytes an entry. In a shard of a million entries, an absent key is
-mistaken for a present one once in 280 million lookups.
+A key is a shard, a slot and a 32-bit remainder. The arrays hold the sorted remainders, where each slot ends, and a
+one-byte code for each entry's counts; rare counts are listed apart. That is under six bytes an entry. In a shard of a
+million entries, an absent key is mistaken for a present one once in 280 million lookups.
+
+Shards are as small as a task can sum in memory. They are then bound into volumes, so that a lookup visits few files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -13,12 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from openslip.llm.words import bounds_of, combine, factorize, lists_of, run_starts
+from openslip.llm.words import combine, factorize, run_starts
 from openslip.workspace import unique_name
 
 MAX_SHARDS = 2**16
 SHARD_SHIFT, SLOT_SHIFT = 48, 32
+
 _SLOTS = 2**16
+_RARE = 255
+_ARRAYS = {"slots": "<u4", "remainders": "<u4", "codes": "u1", "counts": "<i8", "rare": "<u4", "rare_counts": "<i8"}
 
 
 def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
@@ -36,38 +42,59 @@ def narrowed(column: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class HashTable:
-    """A table's name, its number of files, and how many counts an entry has."""
+    """A table's name, its number of shards, and how many counts an entry has."""
 
     name: str
     shards: int
     width: int
+    shards_per_volume: int
+
+    @property
+    def volumes(self) -> int:
+        return -(-self.shards // self.shards_per_volume)
 
     def keys(self, hashes: np.ndarray) -> np.ndarray:
         """The key under which each hash is filed."""
         slots = ((hashes >> 32) * np.uint64(self.shards)) >> 16
         return (slots << SLOT_SHIFT) | (hashes & 0xFFFFFFFF)
 
-    def file_name(self, shard: int) -> str:
-        return f"{self.name}-{shard:05}.arrow"
-
-    def write(self, folder: str, shard: int, keys: np.ndarray, counts: Sequence[np.ndarray]) -> None:
-        """Store the sorted, distinct keys of one shard. The file appears whole, and a task may write it again."""
-        kinds, codes = factorize(hash_rows(counts))
-        examples = np.zeros(len(kinds), np.intp)
-        examples[codes] = np.arange(len(codes))
-        slot_sizes = np.bincount((keys >> SLOT_SHIFT).astype(np.uint16), minlength=_SLOTS)
+    def write_shard(self, drafts: str, shard: int, keys: np.ndarray, counts: Sequence[np.ndarray]) -> None:
+        """Store the sorted, distinct keys of one shard in the folder ``drafts``."""
+        kinds = factorize(hash_rows(counts))[1]
+        ranks = np.argsort(np.argsort(-np.bincount(kinds), kind="stable"))
+        codes = np.minimum(ranks, _RARE).astype(np.uint8)[kinds]
+        rare, coded = np.flatnonzero(codes == _RARE), np.zeros((_RARE + 1, self.width), np.int64)
+        for place, column in enumerate(counts):
+            coded[codes, place] = column
         arrays = {
-            "slots": narrowed(bounds_of(slot_sizes)),
+            "slots": np.bincount((keys >> SLOT_SHIFT).astype(np.uint16), minlength=_SLOTS),
             "remainders": keys.astype(np.uint32),
-            "codes": narrowed(codes),
-            "counts": narrowed(np.column_stack([column[examples].astype(np.uint64) for column in counts]).ravel()),
+            "codes": codes,
+            "counts": coded,
+            "rare": rare,
+            "rare_counts": np.column_stack([column[rare].astype(np.int64) for column in counts]),
         }
-        content = pa.record_batch({name: lists_of(array, [len(array)]) for name, array in arrays.items()})
-        file_system, path = fs.FileSystem.from_uri(folder)
-        draft = f"{path}/_{unique_name('draft')}"
-        with file_system.open_output_stream(draft) as stream, pa.ipc.new_file(stream, content.schema) as writer:
-            writer.write(content)
-        file_system.move(draft, f"{path}/{self.file_name(shard)}")
+        with _whole_file(drafts, f"{self.name}-{shard}") as stream:
+            for name in _ARRAYS:
+                np.save(stream, narrowed(arrays[name]))
+
+    def bind(self, drafts: str, folder: str, volume: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Join shards into one volume. For each, yield the first counts that entries have, and how many have each."""
+        first, entries = volume * self.shards_per_volume, 0
+        file_system, path = fs.FileSystem.from_uri(drafts)
+        with ExitStack() as files:
+            streams = {name: files.enter_context(_whole_file(folder, f"{volume}.{name}")) for name in _ARRAYS}
+            streams["slots"].write(np.zeros(1, _ARRAYS["slots"]))
+            for shard in range(first, min(first + self.shards_per_volume, self.shards)):
+                with file_system.open_input_file(f"{path}/{self.name}-{shard}") as draft:
+                    arrays = {name: np.load(draft).astype(kind) for name, kind in _ARRAYS.items()}
+                arrays["slots"][:] = entries + np.cumsum(arrays["slots"])
+                arrays["rare"] += entries
+                entries += len(arrays["codes"])
+                for name, array in arrays.items():
+                    streams[name].write(array.tobytes())
+                yield arrays["counts"][:_RARE, 0], np.bincount(arrays["codes"], minlength=_RARE)[:_RARE]
+                yield np.unique(arrays["rare_counts"][:, 0], return_counts=True)
 
 
 @dataclass(frozen=True)
@@ -87,32 +114,48 @@ class MappedTable:
         places = np.empty(len(keys), np.intp)
         places[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(keys)))
         keys = keys[firsts]
+        volumes, slots = np.divmod((keys >> SLOT_SHIFT).view(np.int64), _SLOTS * self.table.shards_per_volume)
         counts = np.zeros((len(keys), self.table.width), np.int64)
-        for start, end in pairwise([*run_starts(keys >> SHARD_SHIFT).tolist(), len(keys)]):
-            counts[start:end] = self._search(keys[start:end])
+        for start, end in pairwise([*run_starts(volumes).tolist(), len(keys)]):
+            counts[start:end] = self._search(int(volumes[start]), slots[start:end], keys[start:end].astype(np.uint32))
         return counts.take(places, axis=0)
 
-    def count_frequencies(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first counts that entries of a shard have, and how many entries have each."""
-        _, _, codes, counts = self._shard(shard)
-        return counts[:: self.table.width].astype(np.int64), np.bincount(codes)
-
-    def _search(self, keys: np.ndarray) -> np.ndarray | int:
-        slots, remainders, codes, counts = self._shard(int(keys[0]) >> SHARD_SHIFT)
+    def _search(self, volume: int, slot: np.ndarray, wanted: np.ndarray) -> np.ndarray | int:
+        """One binary search within each slot, all in step."""
+        slots, remainders, codes, counts, rare, rare_counts = self._arrays(volume)
         if not len(remainders):
             return 0
-        slot, wanted = (keys >> SLOT_SHIFT).astype(np.uint16).astype(np.intp), keys.astype(np.uint32)
         place, last = slots.take(slot).astype(np.intp), slots.take(slot + 1).astype(np.intp) - 1
         is_filled = place <= last
         for power in reversed(range(int((last - place).max(initial=0)).bit_length())):
             probe = np.minimum(place + 2**power, last)
             place += (probe - place) * (remainders.take(probe) <= wanted)
         is_found = is_filled & (remainders.take(place, mode="clip") == wanted)
-        return counts.reshape(-1, self.table.width).take(codes.take(place, mode="clip"), axis=0) * is_found[:, None]
-
-    def _shard(self, shard: int) -> list[np.ndarray]:
-        if shard not in self._mapped:
-            with pa.memory_map(f"{self.path}/{self.table.file_name(shard)}") as file:
-                content = pa.ipc.open_file(file).get_batch(0)
-            self._mapped[shard] = [column.values.to_numpy() for column in content.columns]
-        return self._mapped[shard]
+
+        code = codes.take(place, mode="clip")
+        found = counts.reshape(-1, self.table.width).take(slot // _SLOTS * (_RARE + 1) + code, axis=0)
+        listed = np.flatnonzero(is_found & (code == _RARE))
+        rows = np.searchsorted(rare, place[listed].astype(rare.dtype))
+        found[listed] = rare_counts.reshape(-1, self.table.width)[rows]
+        found[~is_found] = 0
+        return found
+
+    def _arrays(self, volume: int) -> list[np.ndarray]:
+        if volume not in self._mapped:
+            self._mapped[volume] = [_mapped(f"{self.path}/{volume}.{name}", kind) for name, kind in _ARRAYS.items()]
+        return self._mapped[volume]
+
+
+def _mapped(path: str, kind: str) -> np.ndarray:
+    with pa.memory_map(path) as file:
+        return np.frombuffer(file.read_buffer(), kind)
+
+
+@contextmanager
+def _whole_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A file that appears only once it is complete, and that a repeated task may write again."""
+    file_system, path = fs.FileSystem.from_uri(folder)
+    unfinished = f"{path}/_{unique_name('unfinished')}"
+    with file_system.open_output_stream(unfinished) as stream:
+        yield stream
+    file_system.move(unfinished, f"{path}/{name}")

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from openslip.llm.corpus import Workspace, blocks, measure_texts, texts_of
@@ -25,6 +25,7 @@ from openslip.workspace import as_uri, make_folder, new_folder
 ORDER = 3
 # So much text, about a million tokens, is summed in memory at a time and makes one shard of the model.
 SHARD_TEXT_BYTES = 7 * 2**20
+SHARDS_PER_VOLUME = 64
 
 _BASE_SMOOTHING = 0.1
 _WORDS_PER_DISTINCT_WORD = 8
@@ -67,17 +68,24 @@ def train_language_model(
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     model = _new_model(spark, order, size // shard_text_bytes + 1)
     with Workspace(spark, "counting") as workspace:
+        drafts = as_uri(spark, make_folder(spark, workspace.new_path()))
         words = texts.mapInArrow(partial(_tally_words, model=model, size=shard_text_bytes), PARCELS)
-        workspace.keep(sum_shards(words, model.vocabulary, 1, 1, partial(_store_words, model=model)))
-        _hand_out(spark, model, [model.vocabulary])
+        workspace.keep(sum_shards(words, model.vocabulary, 1, 1, partial(_store_words, model, drafts)))
+        [vocabulary] = _bind(spark, model, drafts, [model.vocabulary])
 
         sent = texts.mapInArrow(partial(_tally_grams, model=model, size=shard_text_bytes), PARCELS)
         for length in range(order, 0, -1):
             table = model.grams[length - 1]
-            sent = sum_shards(sent, table, length, table.width, partial(_store_grams, model=model))
+            sent = sum_shards(sent, table, length, table.width, partial(_store_grams, model, drafts))
         workspace.keep(sent)
-        _hand_out(spark, model, model.grams)
-    return _with_constants(spark, model)
+        grams = _bind(spark, model, drafts, model.grams)
+    return replace(
+        model,
+        tokens=vocabulary.total,
+        distinct_tokens=sum(vocabulary.frequencies),
+        discounts=[estimate_discounts(summary.frequencies[:4]) for summary in grams],
+        followers_of_nothing=[grams[0].total, *grams[0].frequencies[:2], sum(grams[0].frequencies[2:])],
+    )
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -111,10 +119,10 @@ def _new_model(spark: SparkSession, order: int, shards: int) -> LanguageModel:
     name = folder.rpartition("/")[2]
     many, few = min(shards, MAX_SHARDS), min(shards // _WORDS_PER_DISTINCT_WORD + 1, MAX_SHARDS)
     grams = [
-        HashTable(f"{name}_{length}", many if length > 1 else few, _COUNT_AND_FOLLOWERS if length < order else 1)
-        for length in range(1, order + 1)
+        HashTable(f"{name}_{n}", many if n > 1 else few, _COUNT_AND_FOLLOWERS if n < order else 1, SHARDS_PER_VOLUME)
+        for n in range(1, order + 1)
     ]
-    model = LanguageModel(folder, HashTable(f"{name}_words", few, 2), grams)
+    model = LanguageModel(folder, HashTable(f"{name}_words", few, 2, SHARDS_PER_VOLUME), grams)
     for table in (model.vocabulary, *grams):
         make_folder(spark, f"{folder}/{table.name}")
     return model
@@ -124,10 +132,23 @@ def _is_mounted(folder: str) -> bool:
     return urlsplit(folder).scheme == "file"
 
 
-def _hand_out(spark: SparkSession, model: LanguageModel, tables: Sequence[HashTable]) -> None:
+def _bind(spark: SparkSession, model: LanguageModel, drafts: str, tables: Sequence[HashTable]) -> list[Row]:
+    """Make tables ready to map. Of each: its ``total`` count, and the ``frequencies`` of counts 1 to 4 and more."""
+    volumes = [(number, volume) for number, table in enumerate(tables) for volume in range(table.volumes)]
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, volume in (volumes[task] for batch in batches for task in batch["id"].to_pylist()):
+            for counts, entries in tables[number].bind(drafts, f"{model.folder}/{tables[number].name}", volume):
+                yield pa.record_batch({"table": np.full(len(counts), number), "count": counts, "entries": entries})
+
+    bound = spark.range(0, len(volumes), 1, len(volumes)).mapInArrow(bind, "table long, count long, entries long")
+    frequencies = F.array(*(F.expr(f"sum(if(least(count, 5) = {count}, entries, 0))") for count in range(1, 6)))
+    summaries = bound.groupBy("table").agg(F.expr("sum(count * entries) AS total"), frequencies.alias("frequencies"))
+    summaries = sorted(summaries.collect())
     if not _is_mounted(model.folder):
         for table in tables:
             spark.sparkContext.addFile(f"{model.folder}/{table.name}", recursive=True)
+    return summaries
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -163,12 +184,12 @@ def _tally_words(batches: Iterator[pa.RecordBatch], model: LanguageModel, size:
         yield from parcels(model.vocabulary, Tally([words], [np.bincount(which)])).to_batches()
 
 
-def _store_words(shard: int, keys: np.ndarray, tally: Tally, model: LanguageModel) -> pa.Table:
+def _store_words(model: LanguageModel, drafts: str, shard: int, keys: np.ndarray, tally: Tally) -> pa.Table:
     """Give each word an id, the frequent ones small ids, which take the fewest bytes in a shuffle."""
     counts, table = tally.counts[0], model.vocabulary
     ids = np.empty(len(keys), np.uint64)
     ids[np.argsort(counts, kind="stable")[::-1]] = np.arange(len(keys)) * table.shards + shard + 1
-    table.write(f"{model.folder}/{table.name}", shard, keys, [counts, ids])
+    table.write_shard(drafts, shard, keys, [counts, ids])
     return parcels()
 
 
@@ -181,11 +202,11 @@ def _tally_grams(batches: Iterator[pa.RecordBatch], model: LanguageModel, size:
         yield from parcels(model.grams[-1], Tally(grams, [np.ones(len(places), np.uint8)])).to_batches()
 
 
-def _store_grams(shard: int, keys: np.ndarray, tally: Tally, model: LanguageModel) -> pa.Table:
+def _store_grams(model: LanguageModel, drafts: str, shard: int, keys: np.ndarray, tally: Tally) -> pa.Table:
     """Write a shard. Each n-gram then counts once for its last words, and as a follower of its first ones."""
     length = len(tally.names)
     table = model.grams[length - 1]
-    table.write(f"{model.folder}/{table.name}", shard, keys, tally.counts)
+    table.write_shard(drafts, shard, keys, tally.counts)
     if length == 1:
         return parcels()
     is_seen = tally.counts[0] > 0
@@ -196,32 +217,6 @@ def _store_grams(shard: int, keys: np.ndarray, tally: Tally, model: LanguageMode
     return parcels(model.grams[length - 2], continuations, contexts)
 
 
-def _with_constants(spark: SparkSession, model: LanguageModel) -> LanguageModel:
-    tables = [model.vocabulary, *model.grams]
-
-    def read_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
-            for length, table in enumerate(tables):
-                if shard < table.shards:
-                    counts, entries = model.open(table).count_frequencies(shard)
-                    yield pa.record_batch({"length": np.full(len(counts), length), "count": counts, "entries": entries})
-
-    shards = spark.range(max(table.shards for table in tables))
-    found = shards.mapInArrow(read_frequencies, "length long, count long, entries long")
-    summary = found.groupBy("length", F.least("count", F.lit(5))).agg(F.sum("entries"), F.expr("sum(count * entries)"))
-    frequencies, totals = [[0] * 6 for _ in tables], [0] * len(tables)
-    for length, count, entries, total in summary.collect():
-        frequencies[length][count] = entries
-        totals[length] += total
-    return replace(
-        model,
-        tokens=totals[0],
-        distinct_tokens=sum(frequencies[0]),
-        discounts=[estimate_discounts(row[1:5]) for row in frequencies[1:]],
-        followers_of_nothing=[totals[1], *frequencies[1][1:3], sum(frequencies[1][3:])],
-    )
-
-
 def _score(texts: pa.Array, model: LanguageModel, tables: dict[HashTable, MappedTable]) -> dict[str, np.ndarray]:
     tokens, lengths = _tokens(texts)
     words, which = factorize(tokens)

@@ -1,7 +1,8 @@
 """Summing counts per n-gram across Spark, with each task's sums for a shard packed into one row of the shuffle.
 
 A row per n-gram would cost five times the bytes. Shards go by the hash of the whole n-gram, and tasks sum before
-they send, so no word or phrase is hot however often it occurs.
+they send, so no word or phrase is hot however often it occurs. A task packs at most ``FAN_OUT`` parcels, which keeps
+them large: more shards than that are reached in several hops, each of which sums again.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -18,6 +19,7 @@ from openslip.llm.hash_tables import SHARD_SHIFT, SLOT_SHIFT, HashTable, hash_ro
 from openslip.llm.words import run_starts
 
 PARCELS = "shard int, parcel binary"
+FAN_OUT = 1024
 
 _ARROW_PARCELS = pa.schema({"shard": pa.int32(), "parcel": pa.binary()})
 # From this length on, a byte of a column is worth a code table of its own.
@@ -31,9 +33,9 @@ class Tally(NamedTuple):
     counts: Sequence[np.ndarray]
 
 
-def parcels(table: HashTable | None = None, *tallies: Tally) -> pa.Table:
-    """The tallies, summed and packed for the shards of a table."""
-    packed = [parcel for tally in tallies for parcel in _pack(table, tally)]
+def parcels(table: HashTable | None = None, *tallies: Tally, hop: int = 0) -> pa.Table:
+    """The tallies, summed and packed for their way to the shards of a table."""
+    packed = [parcel for tally in tallies for parcel in _pack(table, tally, _spans(table)[hop])]
     return pa.table([[shard for shard, _ in packed], [parcel for _, parcel in packed]], _ARROW_PARCELS)
 
 
@@ -46,14 +48,33 @@ def sum_shards(
 ) -> DataFrame:
     """Call ``finish`` with the number, sorted keys and sums of every shard, even an empty one, for new parcels."""
 
-    def receive(group: tuple, rows: pa.Table) -> pa.Table:
+    def opened(rows: pa.Table) -> Tally:
         columns = _unpack(rows["parcel"].drop_null().to_pylist(), names + counts)
-        keys = table.keys(hash_rows(columns[:names]))
-        return finish(group[0].as_py(), *_summed(Tally(columns[:names], columns[names:]), keys, np.argsort(keys)))
+        return Tally(columns[:names], columns[names:])
+
+    def forward(hop: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda rows: parcels(table, opened(rows), hop=hop)
+
+    def receive(group: tuple, rows: pa.Table) -> pa.Table:
+        tally = opened(rows)
+        keys = table.keys(hash_rows(tally.names))
+        return finish(group[0].as_py(), *_summed(tally, keys, np.argsort(keys)))
 
+    def deliver(rows: DataFrame, handle: Callable) -> DataFrame:
+        return rows.repartitionById(table.shards, "shard").groupBy("shard").applyInArrow(handle, PARCELS)
+
+    for hop in range(1, len(_spans(table))):
+        sent = deliver(sent, forward(hop))
     every_shard = sent.sparkSession.range(0, table.shards, 1, 1).select(F.col("id").cast("int"), F.lit(None))
-    dealt = sent.union(every_shard).repartitionById(table.shards, "shard")
-    return dealt.groupBy("shard").applyInArrow(receive, PARCELS)
+    return deliver(sent.union(every_shard), receive)
+
+
+def _spans(table: HashTable) -> list[int]:
+    """For each hop, how many neighbouring shards share a parcel. It goes to any one of them."""
+    spans = [1]
+    while spans[0] * FAN_OUT < table.shards:
+        spans.insert(0, spans[0] * FAN_OUT)
+    return spans
 
 
 def _summed(tally: Tally, keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, Tally]:
@@ -64,7 +85,7 @@ def _summed(tally: Tally, keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarr
     return keys.take(examples), Tally([column.take(examples) for column in tally.names], sums)
 
 
-def _pack(table: HashTable, tally: Tally) -> Iterator[tuple[int, bytes]]:
+def _pack(table: HashTable, tally: Tally, span: int) -> Iterator[tuple[int, bytes]]:
     """Each byte of each column is stored by itself, in the order of the first column, which compresses well."""
     keys = table.keys(hash_rows(tally.names))
     leading = tally.names[0].astype(np.uint16).astype(np.uint64) << SLOT_SHIFT
@@ -77,13 +98,14 @@ def _pack(table: HashTable, tally: Tally) -> Iterator[tuple[int, bytes]]:
         for byte in range(width)
     ]
     compressor = zstandard.ZstdCompressor(level=1)
-    for start, end in pairwise([*run_starts(keys >> SHARD_SHIFT).tolist(), len(keys)]):
+    for start, end in pairwise([*run_starts((keys >> SHARD_SHIFT) // span).tolist(), len(keys)]):
         stream, parts = compressor.compressobj(len(planes) * (end - start)), [bytes(widths)]
         for plane in planes:
             parts.append(stream.compress(plane[start:end]))
             if end - start >= _LONG_PLANE:
                 parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-        yield int(keys[start]) >> SHARD_SHIFT, b"".join([*parts, stream.flush()])
+        first, lot = (int(keys[start]) >> SHARD_SHIFT) // span * span, int(keys[start:end].sum())
+        yield first + lot % min(span, table.shards - first), b"".join([*parts, stream.flush()])
 
 
 def _unpack(packed: Sequence[bytes], columns: int) -> list[np.ndarray]:

@@ -7,7 +7,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from openslip.llm import language_model, queries
+from openslip.llm import language_model, queries, tallies
 from openslip.llm.hash_tables import HashTable, MappedTable
 from openslip.llm.language_model import estimate_discounts, score_texts, train_language_model
 from tests.llm import made_up
@@ -62,7 +62,9 @@ def test_scores_equal_the_plain_model_and_beat_unigrams_on_held_out_texts(spark,
 
 
 @pytest.mark.parametrize("order", [1, 2, 4])
-def test_other_orders_in_many_shards(spark, configure, order):
+def test_other_orders_in_many_shards_volumes_and_hops(spark, configure, monkeypatch, order):
+    monkeypatch.setattr(tallies, "FAN_OUT", 3)
+    monkeypatch.setattr(language_model, "SHARDS_PER_VOLUME", 4)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     rows = [(number, made_up.prose(number % 50, 150)) for number in range(60)] + list(enumerate(made_up.ODD_TEXTS[:7]))
     unseen = [(number, made_up.prose(number) + " unheard-of") for number in range(100, 110)]
@@ -97,10 +99,11 @@ def test_a_model_of_nothing_gives_every_token_probability_one(spark):
 
 
 def test_a_shard_may_be_written_twice_and_holds_large_counts(tmp_path):
-    table, hashes = HashTable("table", 1, 2), np.random.default_rng(0).integers(0, 2**64, 600_000, np.uint64)
+    table, hashes = HashTable("table", 1, 2, 1), np.random.default_rng(0).integers(0, 2**64, 600_000, np.uint64)
     present = hashes[:500_000][np.argsort(table.keys(hashes[:500_000]))]
-    counts = [present % 7 + 1, present % 3 << 40]
+    counts = [present % 700 + 1, present % 3 << 40]
     for _ in range(2):
-        table.write(str(tmp_path), 0, table.keys(present), counts)
+        table.write_shard(str(tmp_path), 0, table.keys(present), counts)
+        assert sum(entries.sum() for _, entries in table.bind(str(tmp_path), str(tmp_path), 0)) == len(present)
     mapped = MappedTable(table, str(tmp_path))
     assert (mapped.lookup(present) == np.column_stack(counts)).all() and not mapped.lookup(hashes[500_000:]).any()
