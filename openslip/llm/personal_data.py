@@ -1,7 +1,8 @@
-"""Finding personal data: fixed patterns give seeds, and the words around those reveal identifiers of other forms.
+"""Finding personal data: fixed rules give seeds, and the patterns that those induce reveal further identifiers.
 
-This is the bootstrapping of Agichtein and Gravano's Snowball (2000), on a graph of contexts and the values seen in
-them. It runs in DataFrame functions alone.
+This is the bootstrapping of Agichtein and Gravano's Snowball (2000), on a graph of patterns and the values that fit
+them. A pattern is the words around a value, which lead to values of new forms, or its form, which leads to values in
+new surroundings. It runs in DataFrame functions alone.
 """
 
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from openslip.operators.skew import find_hot_keys
 from openslip.workspace import unique_name
 
 SEED_KINDS = ("email", "ip", "card", "phone")
-# Discovered spans are named for the seeds whose contexts they share.
+# Discovered spans are named for the seeds whose patterns they share.
 DISCOVERED_KINDS = tuple(f"like_{kind}" for kind in SEED_KINDS)
 
 _CANDIDATE = "candidate"
@@ -28,11 +29,12 @@ _PATTERNS = {
     "ip": (r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": (r"[0-9][ -]?[0-9]", r"[0-9](?:[ -]?[0-9])++"),
     "phone": (r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]"),
-    # Any token with a digit, an at sign or an underscore, and the groups of digits that continue it.
+    # Any token with a digit, an at sign or an underscore. A blank continues it only between short groups of digits,
+    # so a long or dotted number stays apart from its neighbours.
     _CANDIDATE: (
         _SIGNS,
         r"(?<![\p{L}0-9_.@+/-])(?=[\p{L}.+/-]*+[0-9@_])[+@]?[\p{L}0-9_]++"
-        r"(?:(?:[.@+/-]|(?<=[0-9])\)? \(?(?=[0-9]))[\p{L}0-9_]++)*+",
+        r"(?:(?:[.@+/-]|(?<=[0-9])(?<![0-9]{9}|\.[0-9]{1,3})\)? \(?(?=[0-9]{1,8}+(?![0-9@]|\.[0-9])))[\p{L}0-9_]++)*+",
     ),
 }
 _LEAST_IDENTIFIER_LENGTH = 6
@@ -44,8 +46,8 @@ _SPANS = "array<struct<kind string, start long, end long, confidence double>>"
 class Bootstrapping:
     """How far trust spreads from the seeds.
 
-    A context's confidence for a kind is the summed confidence of its values of that kind, over the number of all its
-    values plus ``doubt``. Contexts from ``min_pattern_confidence`` up vouch for their other values.
+    A pattern's confidence for a kind is the summed confidence of its values of that kind, over the number of all its
+    values plus ``doubt``. Patterns from ``min_pattern_confidence`` up vouch for their other values.
     """
 
     iterations: int = 3
@@ -78,7 +80,7 @@ def redact_personal_data(docs: DataFrame, bootstrapping: Bootstrapping = Bootstr
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
-    """Every seed, and every other candidate that touches no seed, with its span, ``value`` and ``patterns``."""
+    """Every seed, and every candidate that no seed covers, with its span, ``value`` and ``patterns``."""
     searches = [
         F.struct(F.lit(kind).alias("kind"), F.when(F.col("text").rlike(sign), _matches(pattern)).alias("matches"))
         for kind, (sign, pattern) in _PATTERNS.items()
@@ -90,15 +92,14 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     placed = matches.repartition("key").withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far))
     valid = placed.withColumn("start", F.col("end") - F.length("value")).where(_is_valid(F.col("kind"), F.col("value")))
 
-    is_seed, in_text = F.col("kind") != _CANDIDATE, Window.partitionBy("key")
-    seed_before = F.max(F.when(is_seed, F.col("end"))).over(in_text.orderBy("start")) > F.col("start")
-    seed_after = F.min(F.when(is_seed, F.col("start"))).over(in_text.orderBy(F.desc("start"))) < F.col("end")
-    apart = valid.withColumn("stays", is_seed | ~F.coalesce(seed_before | seed_after, F.lit(False))).where("stays")
+    is_seed = F.col("kind") != _CANDIDATE
+    seeds_reach = F.max(F.when(is_seed, F.col("end")).otherwise(0)).over(Window.partitionBy("key").orderBy("start"))
+    apart = valid.withColumn("stays", is_seed | (seeds_reach < F.col("end"))).where("stays")
     return apart.select("key", "kind", "start", "end", F.lower("value").alias("value"), _patterns().alias("patterns"))
 
 
 def discover_values(mentions: DataFrame, bootstrapping: Bootstrapping, workspace: Workspace) -> DataFrame:
-    """``value``, ``kind`` and ``confidence`` of the seeds and of all that trusted contexts vouch for."""
+    """``value``, ``kind`` and ``confidence`` of the seeds and of all that trusted patterns vouch for."""
     edges = workspace.keep(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
     hot = {end: find_hot_keys(edges, [end]) for end in ("pattern", "value")}
     seeds = mentions.where(F.col("kind") != _CANDIDATE).groupBy("value").agg(F.min("kind").alias("kind"))
@@ -163,8 +164,14 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(weighted, F.lit(0), lambda total, term: total + term % 10 + (term > 9).cast("int")) % 10 == 0
 
 
+def _form(value: Column) -> Column:
+    """A value with ``a`` for each word and ``9`` for each digit, and the checks that tell seeds from look-alikes."""
+    shape = F.regexp_replace(F.regexp_replace(value, r"\p{L}+", "a"), "[0-9]", "9")
+    return F.concat_ws(" ", shape, *(F.when(_is_valid(F.lit(kind), value), kind) for kind in ("ip", "card")))
+
+
 def _patterns() -> Column:
-    """The contexts of a mention: the word before it, the two before, the two after, and one on each side."""
+    """A mention's form, the word before it, the two before, the two after, and one on each side."""
 
     def words(text: Column) -> Column:
         return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
@@ -172,6 +179,7 @@ def _patterns() -> Column:
     before, after, blank, slot = F.reverse(words(F.col("before"))), words(F.col("after")), F.lit(" "), F.lit("_")
     return F.array_compact(
         F.array(
+            _form(F.col("value")),
             F.concat(F.get(before, 0), blank, slot),
             F.concat(F.get(before, 1), blank, F.get(before, 0), blank, slot),
             F.concat(slot, blank, F.get(after, 0), blank, F.get(after, 1)),
@@ -198,7 +206,7 @@ def _score_patterns(edges: DataFrame, bootstrapping: Bootstrapping) -> DataFrame
 
 
 def _score_values(edges: DataFrame, bootstrapping: Bootstrapping) -> DataFrame:
-    """A value is of a kind unless all the contexts that say so are wrong."""
+    """A value is of a kind unless all the patterns that say so are wrong."""
     wrong = F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-9)))
     chances = {kind: 1 - F.exp(_exact_sum(F.when(F.col("kind") == kind, wrong))) for kind in SEED_KINDS}
     return _likeliest(edges, "value", chances, bootstrapping.min_value_confidence)

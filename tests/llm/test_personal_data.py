@@ -88,3 +88,18 @@ def test_redaction_merges_overlaps_and_leaves_the_rest(spark):
     assert redacted.columns == docs.columns
     assert_same_rows(redacted.select("text", "spans"), [(expected, "extra") for _, expected in cases])
     assert not re.search("Python|Arrow|Pandas", physical_plan(find_mentions(docs)) + physical_plan(redacted))
+
+
+def test_the_forms_of_seeds_reveal_identifiers_that_the_fixed_patterns_lose(spark):
+    numbers = [f"4000000000000{number:03}" for number in range(200)]
+    cards, others = [n for n in numbers if is_card(n)], [n for n in numbers if not is_card(n)]
+    seeds = [f"+1 (202) 555-01{n}; {cards[n]}; 192.0.2.1{n}; ann.{n}@host.example" for n in range(10, 20)]
+    cases = [
+        ("+1 (202) 555-0177 192.0.2.200", "[PHONE] [IP]"),
+        (f"{cards[0]} {others[0]}", f"[CARD] {others[0]}"),
+        ("zoë.77@host.example", "[EMAIL]"),
+        *((text, "[PHONE]; [CARD]; [IP]; [EMAIL]") for text in seeds),
+        *((text, text) for text in ["999.0.2.300", *others]),
+    ]
+    redacted = redact_personal_data(made_up.documents(spark, list(enumerate(text for text, _ in cases))))
+    assert_same_rows(redacted.select("doc_id", "text"), enumerate(expected for _, expected in cases))
