@@ -4,6 +4,7 @@ import base64
 import json
 from collections.abc import Callable, Mapping
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +12,15 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openslip.errors import PublishError, SettingsError
+from openslip.errors import ExpiredError, PublishError, SettingsError
 from openslip.llm.corpus import Workspace, measure_texts, whole_text
 from openslip.llm.pieces import BLOCK_BYTES, PieceModel
-from openslip.operators.joins import join_groups, narrow_to_batch
-from openslip.workspace import file_names, read_text, unique_name, write_text_once
+from openslip.operators.joins import narrow_to_batch
+from openslip.workspace import file_names, read_text, stored_bytes, unique_name, write_text_once
 
 GROUPS = ("source", "lang", "tokenizer")
 BYTES_PER_TOKEN = 4
+MAX_PARTS = 32
 
 # How byte-level BPE vocabularies split a text. Blanks go by the 99, or a long run of them would overflow the stack.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{99})*\s{1,99}(?!\S)|\s+"""
@@ -48,24 +50,41 @@ def estimate_tokens(docs: DataFrame, versions: list[str]) -> DataFrame:
     return _per_tokenizer(_described(docs), dict.fromkeys(versions, estimate))
 
 
+class _Record(NamedTuple):
+    """The folder of each committed batch, oldest first, and a few folders whose entries add up to those of all."""
+
+    batches: dict[str, str]
+    parts: list[str]
+
+
 class TokenLedger:
     """A folder of signed entries per document, and of the totals after each batch of them.
 
     A batch takes effect when its numbered record appears, which is the last step. So after a crash it has happened
     wholly or not at all, and may be committed again. There must be one writer at a time.
+
+    A batch looks its documents up in at most ``max_parts`` tables, however many batches came before. Beyond that the
+    smaller ones are netted into one, and the large ones are left alone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, max_parts: int = MAX_PARTS):
         self._spark = spark
         self._folder = folder.rstrip("/")
+        self._max_parts = max_parts
+
+    def totals(self, after: str | None = None) -> DataFrame:
+        """``n_docs`` and ``n_tokens`` for each of the ``GROUPS`` that has documents. Null is a source or language.
 
-    def totals(self) -> DataFrame:
-        """``n_docs`` and ``n_tokens`` for each of the ``GROUPS`` that has documents. Null is a source or language."""
-        return self._read("totals", _TOTALS, list(self._batches().values())[-1:])
+        They are the latest, or those right ``after`` the batch of that name.
+        """
+        batches = self._record().batches
+        if after is not None and str(after) not in batches:
+            raise ExpiredError(f"{self._folder} does not hold batch {after}.")
+        return self._read("totals", _TOTALS, list(batches.values())[-1:] if after is None else [batches[str(after)]])
 
     def entries(self) -> DataFrame:
         """Every signed change so far, by ``doc_id``. They add up to the totals."""
-        return self._read("entries", _ENTRIES, list(self._batches().values()))
+        return self._read("entries", _ENTRIES, list(self._record().batches.values()))
 
     def commit(self, batch_id: str, counts: DataFrame | None = None, deleted: DataFrame | None = None) -> bool:
         """Book a batch, unless one of that name has been booked before. Returns whether it was new.
@@ -74,7 +93,7 @@ class TokenLedger:
         source and language included. ``deleted`` ids lose all they had before this batch; unknown ones are ignored.
         Rows of a batch that repeat an id each count as a document, null ids are one id, and a null count is 0.
         """
-        batches = self._batches()
+        batches, parts = self._record()
         if str(batch_id) in batches:
             return False
         counts = self._read("entries", _ENTRIES, []) if counts is None else counts
@@ -82,28 +101,42 @@ class TokenLedger:
         name = unique_name("batch")
         with Workspace(self._spark, "counts") as workspace:
             credits = workspace.keep(_credits(counts))
-            debits = self._debits(credits, deleted.select(F.col("doc_id").cast("long")))
+            debits = self._debits(parts, credits, deleted.select(F.col("doc_id").cast("long")))
             changes = _netted(credits.union(debits), "doc_id", *GROUPS)
             changes.sortWithinPartitions("doc_id").write.parquet(f"{self._folder}/{name}/entries")
         changes = self._read("entries", _ENTRIES, [name]).drop("doc_id")
         _netted(self.totals().union(changes), *GROUPS).write.parquet(f"{self._folder}/{name}/totals")
-        record = f"{self._folder}/commits/{len(batches):012}.json"
-        if not write_text_once(self._spark, record, json.dumps(batches | {str(batch_id): name})):
+        record = json.dumps(_Record(batches | {str(batch_id): name}, self._folded([*parts, name]))._asdict())
+        if not write_text_once(self._spark, f"{self._folder}/commits/{len(batches):012}.json", record):
             raise PublishError(f"Another batch was committed to {self._folder} meanwhile. Commit {batch_id} again.")
         return True
 
-    def _debits(self, credits: DataFrame, deleted: DataFrame) -> DataFrame:
+    def _debits(self, parts: list[str], credits: DataFrame, deleted: DataFrame) -> DataFrame:
         """The earlier entries of the documents that a batch revises or deletes, with the opposite sign."""
-        earlier = narrow_to_batch(self.entries(), credits.select("doc_id").union(deleted), "doc_id")
-        gone = join_groups(earlier, deleted.distinct(), ["doc_id"], "semi")
-        left = join_groups(earlier, deleted.distinct(), ["doc_id"], "anti")
-        revised = join_groups(left, credits.select("doc_id", "tokenizer").distinct(), ["doc_id", "tokenizer"], "semi")
-        return gone.union(revised).withColumns({"n_docs": -F.col("n_docs"), "n_tokens": -F.col("n_tokens")})
-
-    def _batches(self) -> dict[str, str]:
-        """The folder of each committed batch, oldest first."""
+        earlier = self._read("entries", _ENTRIES, parts)
+        if not parts:
+            return earlier
+        revisions = credits.selectExpr("doc_id AS id", "tokenizer AS version", "false AS is_deleted")
+        touched = revisions.union(deleted.selectExpr("doc_id", "null", "true")).distinct()
+        nearby = narrow_to_batch(earlier, credits.select("doc_id").union(deleted), "doc_id")
+        void = nearby.join(touched, F.expr("doc_id <=> id AND (is_deleted OR tokenizer <=> version)"), "semi")
+        return void.withColumns({"n_docs": -F.col("n_docs"), "n_tokens": -F.col("n_tokens")})
+
+    def _folded(self, parts: list[str]) -> list[str]:
+        """At most ``max_parts`` parts with the same sums. Entries only add up, so any parts may be netted together."""
+        if len(parts) <= self._max_parts:
+            return parts
+        by_size = sorted(parts, key=lambda part: -stored_bytes(self._spark, f"{self._folder}/{part}/entries"))
+        large, name = by_size[: self._max_parts // 2], unique_name("folded")
+        netted = _netted(self._read("entries", _ENTRIES, by_size[len(large) :]), "doc_id", *GROUPS)
+        netted.sortWithinPartitions("doc_id").write.parquet(f"{self._folder}/{name}/entries")
+        return [*large, name]
+
+    def _record(self) -> _Record:
         records = [name for name in file_names(self._spark, f"{self._folder}/commits") if name.endswith(".json")]
-        return json.loads(read_text(self._spark, f"{self._folder}/commits/{records[-1]}")) if records else {}
+        if not records:
+            return _Record({}, [])
+        return _Record(**json.loads(read_text(self._spark, f"{self._folder}/commits/{records[-1]}")))
 
     def _read(self, table: str, schema: str, batches: list[str]) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*(f"{self._folder}/{batch}/{table}" for batch in batches))

@@ -1,6 +1,7 @@
 """SentencePiece against the library, and the ledger of token counts against recounts."""
 
 import hashlib
+import json
 import random
 from collections import Counter
 
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from openslip.errors import PublishError
+from openslip.errors import ExpiredError, PublishError
 from openslip.llm import queries, token_counts
 from openslip.llm.pieces import DEFAULT_MODEL, PieceModel, decode_ids, encode_texts, tokenizer_path
 from openslip.llm.token_counts import TokenLedger
@@ -103,6 +104,26 @@ def test_inserts_revisions_and_deletes_change_the_totals_once(spark, tmp_path):
     assert_same_rows(ledger.totals(), expected)
 
 
+def test_totals_stay_right_while_old_batches_are_folded(spark, tmp_path):
+    ledger, draw, held, expected = TokenLedger(spark, str(tmp_path), max_parts=2), random.Random(0), {}, {}
+    for batch_id in "abcde":
+        deleted = draw.sample(range(12), 3)
+        counts = {n: (draw.choice(["web", None]), draw.randrange(99)) for n in draw.sample(range(12), 6)}
+        held = {n: entry for n, entry in held.items() if n not in deleted} | counts
+        ledger.commit(
+            batch_id,
+            spark.createDataFrame([(n, source, "en", "v1", size) for n, (source, size) in counts.items()], COUNTS),
+            spark.createDataFrame([(n,) for n in deleted], "doc_id long"),
+        )
+        sizes = {source: [size for other, size in held.values() if other == source] for source, _ in held.values()}
+        expected[batch_id] = [(source, "en", "v1", len(found), sum(found)) for source, found in sizes.items()]
+    for batch_id, totals in expected.items():
+        assert_same_rows(ledger.totals(after=batch_id), totals)
+    assert max(len(json.loads(path.read_text())["parts"]) for path in tmp_path.glob("commits/*.json")) == 2
+    with pytest.raises(ExpiredError):
+        ledger.totals(after="unknown")
+
+
 def test_a_batch_that_fails_to_commit_leaves_no_trace_and_can_be_repeated(spark, tmp_path, monkeypatch):
     ledger, counts = TokenLedger(spark, str(tmp_path)), spark.createDataFrame([(1, "web", "en", "v1", 10)], COUNTS)
     with monkeypatch.context() as patch, pytest.raises(PublishError):
