@@ -4,8 +4,9 @@ Spark counts the vocabulary and the longest n-grams, and derives each shorter or
 pruned or sampled. The driver sees only the few totals that fix the discounts.
 """
 
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from urllib.parse import unquote, urlsplit
 
@@ -16,17 +17,19 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from openslip.errors import PublishError, SettingsError
 from openslip.llm.corpus import Workspace, blocks, measure_texts, texts_of
 from openslip.llm.hash_tables import MAX_SHARDS, HashTable, MappedTable, hash_rows, narrowed
 from openslip.llm.tallies import PARCELS, Tally, parcels, sum_shards
 from openslip.llm.words import Words, bounds_of, combine, factorize, ranges, segment_sums
-from openslip.workspace import as_uri, make_folder, new_folder
+from openslip.workspace import as_uri, file_names, make_folder, new_folder, read_text, unique_name, write_text_once
 
 ORDER = 3
 # So much text, about a million tokens, is summed in memory at a time and makes one shard of the model.
 SHARD_TEXT_BYTES = 7 * 2**20
 SHARDS_PER_VOLUME = 64
 
+_MANIFEST = "model.json"
 _BASE_SMOOTHING = 0.1
 _WORDS_PER_DISTINCT_WORD = 8
 _END_HASH = 0
@@ -57,16 +60,19 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, order: int = ORDER, shard_text_bytes: int = SHARD_TEXT_BYTES
+    docs: DataFrame, order: int = ORDER, shard_text_bytes: int = SHARD_TEXT_BYTES, folder: str | None = None
 ) -> LanguageModel:
-    """Count a model over all the documents, into a new folder inside the shared one.
+    """Count a model over all the documents, into a ``folder`` that has none yet, or a new one inside the shared one.
 
     Tokens are the words between ASCII blanks, A to Z lower-cased, and one end token per row; an empty or null
     text has only that. Repeated rows count each time. With no rows, every token has probability 1.
     """
     spark, texts = docs.sparkSession, texts_of(docs).select("text")
+    folder = as_uri(spark, folder or new_folder(spark, "model"))
+    if _MANIFEST in file_names(spark, folder):
+        raise SettingsError(f"{folder} holds a model already.")
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    model = _new_model(spark, order, size // shard_text_bytes + 1)
+    model = _new_model(spark, folder, order, size // shard_text_bytes + 1)
     with Workspace(spark, "counting") as workspace:
         drafts = as_uri(spark, make_folder(spark, workspace.new_path()))
         words = texts.mapInArrow(partial(_tally_words, model=model, size=shard_text_bytes), PARCELS)
@@ -79,13 +85,28 @@ def train_language_model(
             sent = sum_shards(sent, table, length, table.width, partial(_store_grams, model, drafts))
         workspace.keep(sent)
         grams = _bind(spark, model, drafts, model.grams)
-    return replace(
+    model = replace(
         model,
         tokens=vocabulary.total,
         distinct_tokens=sum(vocabulary.frequencies),
         discounts=[estimate_discounts(summary.frequencies[:4]) for summary in grams],
         followers_of_nothing=[grams[0].total, *grams[0].frequencies[:2], sum(grams[0].frequencies[2:])],
     )
+    # The manifest comes last, so an interrupted training leaves no model and can be repeated.
+    if not write_text_once(spark, f"{folder}/{_MANIFEST}", json.dumps(asdict(model))):
+        raise PublishError(f"Another model was stored in {folder} meanwhile.")
+    return model
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that an earlier session trained into a folder, which may have been copied elsewhere since."""
+    if _MANIFEST not in file_names(spark, folder):
+        raise SettingsError(f"{folder} holds no finished model.")
+    stored = LanguageModel(**json.loads(read_text(spark, f"{folder}/{_MANIFEST}")))
+    vocabulary, *grams = (HashTable(**table) for table in (stored.vocabulary, *stored.grams))
+    model = replace(stored, folder=as_uri(spark, folder), vocabulary=vocabulary, grams=grams)
+    _hand_out(spark, model, [vocabulary, *grams])
+    return model
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -114,9 +135,8 @@ def estimate_discounts(frequencies: Sequence[int]) -> tuple[float, ...]:
     return (0.0, *found) if min(found) > 0 else _USUAL_DISCOUNTS
 
 
-def _new_model(spark: SparkSession, order: int, shards: int) -> LanguageModel:
-    folder = as_uri(spark, new_folder(spark, "model"))
-    name = folder.rpartition("/")[2]
+def _new_model(spark: SparkSession, folder: str, order: int, shards: int) -> LanguageModel:
+    name = unique_name("table")
     many, few = min(shards, MAX_SHARDS), min(shards // _WORDS_PER_DISTINCT_WORD + 1, MAX_SHARDS)
     grams = [
         HashTable(f"{name}_{n}", many if n > 1 else few, _COUNT_AND_FOLLOWERS if n < order else 1, SHARDS_PER_VOLUME)
@@ -132,6 +152,12 @@ def _is_mounted(folder: str) -> bool:
     return urlsplit(folder).scheme == "file"
 
 
+def _hand_out(spark: SparkSession, model: LanguageModel, tables: Sequence[HashTable]) -> None:
+    if not _is_mounted(model.folder):
+        for table in tables:
+            spark.sparkContext.addFile(f"{model.folder}/{table.name}", recursive=True)
+
+
 def _bind(spark: SparkSession, model: LanguageModel, drafts: str, tables: Sequence[HashTable]) -> list[Row]:
     """Make tables ready to map. Of each: its ``total`` count, and the ``frequencies`` of counts 1 to 4 and more."""
     volumes = [(number, volume) for number, table in enumerate(tables) for volume in range(table.volumes)]
@@ -145,9 +171,7 @@ def _bind(spark: SparkSession, model: LanguageModel, drafts: str, tables: Sequen
     frequencies = F.array(*(F.expr(f"sum(if(least(count, 5) = {count}, entries, 0))") for count in range(1, 6)))
     summaries = bound.groupBy("table").agg(F.expr("sum(count * entries) AS total"), frequencies.alias("frequencies"))
     summaries = sorted(summaries.collect())
-    if not _is_mounted(model.folder):
-        for table in tables:
-            spark.sparkContext.addFile(f"{model.folder}/{table.name}", recursive=True)
+    _hand_out(spark, model, tables)
     return summaries
 
 

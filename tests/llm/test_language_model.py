@@ -1,5 +1,6 @@
 """The Kneser-Ney model against one counted in dictionaries."""
 
+import shutil
 import zlib
 from collections import Counter, defaultdict
 from math import log10
@@ -7,9 +8,10 @@ from math import log10
 import numpy as np
 import pytest
 
+from openslip.errors import SettingsError
 from openslip.llm import language_model, queries, tallies
 from openslip.llm.hash_tables import HashTable, MappedTable
-from openslip.llm.language_model import estimate_discounts, score_texts, train_language_model
+from openslip.llm.language_model import estimate_discounts, load_language_model, score_texts, train_language_model
 from tests.llm import made_up
 from tests.support.compare import assert_same_rows, physical_plan, rows_of
 
@@ -82,6 +84,19 @@ def test_a_model_in_a_folder_that_cannot_be_mapped_is_handed_out_by_spark(spark,
     assert_same_rows(score_texts(docs, train_language_model(docs)).drop("perplexity"), expected)
 
 
+def test_a_stored_model_scores_alike_from_a_copy_and_is_never_overwritten(spark, tmp_path):
+    rows = [(number, made_up.prose(number)) for number in range(5)]
+    docs, folder = made_up.documents(spark, rows), str(tmp_path / "trained")
+    with pytest.raises(SettingsError):
+        load_language_model(spark, folder)
+    train_language_model(docs, folder=folder)
+    with pytest.raises(SettingsError):
+        train_language_model(docs.limit(1), folder=folder)
+    model = load_language_model(spark, shutil.copytree(folder, str(tmp_path / "copy")))
+    assert model.folder.endswith("copy")
+    assert_same_rows(score_texts(docs, model).drop("perplexity"), PlainModel([t for _, t in rows], 3).scores(rows))
+
+
 def test_the_plain_model_is_a_distribution():
     plain = PlainModel([made_up.prose(seed, 400) for seed in range(40)], 3)
     for context in [(START, START), ("ka", "lo"), ("unheard", "ka"), ("ka", "unheard")]:
