@@ -1,7 +1,8 @@
 """Finding training documents that contain the items of a test set.
 
 Every passage of every document is a query against a BM25 index of the items. Passages overlap by at least an item's
-length, so a leaked item lies whole in one of them. What is retrieved is then compared word by word.
+length, so a leaked item lies whole in one of them. Question and answer are indexed apart, so that a long one does not
+hide the other. What is retrieved is then compared word by word.
 """
 
 import string
@@ -45,8 +46,9 @@ _WIDE_PUNCTUATION = (0xE280, 0xE281, 0xE380)
 class Matching:
     """When an item counts as leaked into a passage.
 
-    The passage must score ``min_score`` of what the item itself would. Then ``min_overlap`` of the words of the
-    question, of the answer or of both together must recur in runs of ``run_words``, and be ``min_words`` at least.
+    The passage must score ``min_score`` of what the question or the answer itself would; if one of these has under
+    ``min_words``, they are scored as one. Then ``min_overlap`` of the words of the question, of the answer or of both
+    together must recur in runs of ``run_words``, and be ``min_words`` at least.
     An index holds about ``index_words``; a larger test set takes one pass over the documents for each so many.
     """
 
@@ -123,6 +125,7 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _item_terms(items: DataFrame, matching: Matching) -> DataFrame:
+    """The entries of the index: the terms by which each is ``found``, beside all ``terms`` of its item."""
     if "text" in items.columns:
         text = F.coalesce("text", F.lit(""))
         question = F.coalesce(F.regexp_substr(text, F.lit(r"(?s)^.*[.?!:\n](?=\s++\S)")), text)
@@ -136,19 +139,24 @@ def _item_terms(items: DataFrame, matching: Matching) -> DataFrame:
 
     parts = items.select(F.col("item_id").cast("long"), text.alias("text"), question.alias("question"))
     terms = map_blocks(parts, split, "item_id long, terms array<long>, question_words long")
-    usable = terms.where(F.size("terms") >= max(matching.min_words, 1)).distinct()
+    least, asked = max(matching.min_words, 1), F.col("question_words").cast("int")
+    halves = F.array(F.slice("terms", 1, asked), F.slice("terms", asked + 1, F.size("terms")))
+    entries = F.when(F.least(asked, F.size("terms") - asked) >= least, halves).otherwise(F.array("terms"))
+    usable = terms.where(F.size("terms") >= least).withColumn("found", F.explode(entries)).distinct()
     return usable.withColumn("item", F.xxhash64(*usable.columns))
 
 
 def _indexes(items: DataFrame, matching: Matching, workspace: Workspace) -> Iterator[list[_Shelf]]:
     """The test set, weighed as a whole in Spark and fetched in parts of a bounded size."""
     terms = workspace.keep(_item_terms(items, matching))
-    weights = weigh_terms(terms).groupBy("item").agg(F.collect_list(F.struct("term", "weight")).alias("weights"))
+    postings = weigh_terms(terms.select("item", F.col("found").alias("terms")))
+    weights = postings.groupBy("item").agg(F.collect_list(F.struct("term", "weight")).alias("weights"))
     parts = (terms.agg(F.sum(F.size("terms"))).first()[0] or 0) // matching.index_words + 1
     stride = F.pow(4, F.ceil(F.log2(F.greatest(F.size("terms"), F.lit(_SHORTEST_STRIDE))) / 2)).cast("long")
     weighed = workspace.keep(terms.join(weights, "item").withColumn("stride", stride))
     for part in range(parts):
-        some = weighed.where(F.pmod("item", F.lit(parts)) == part).toArrow().sort_by("item")
+        # A question and its answer share a part, so that their item is reported once.
+        some = weighed.where(F.pmod(F.xxhash64("item_id", "terms"), F.lit(parts)) == part).toArrow().sort_by("item")
         yield [
             _Shelf.of(stride, some.filter(pc.field("stride") == stride).combine_chunks().to_batches()[0])
             for stride in some["stride"].unique().to_pylist()

@@ -74,3 +74,12 @@ def test_question_and_answer_are_verified_apart(spark):
     clean = drop_contaminated(docs, items)
     assert clean.columns == docs.columns and sorted(row[0] for row in rows_of(clean)) == [4, 5]
     assert drop_contaminated(docs, items.limit(0)).count() == 5
+
+
+def test_a_leaked_question_or_answer_is_found_however_long_the_other_is(spark):
+    short, long = ([made_up.prose(length + n, length) for n in range(6)] for length in (15, 300))
+    items = [(n, short[n], long[n]) if n % 2 else (n, long[n], short[n]) for n in range(6)]
+    items = spark.createDataFrame(items, "item_id long, question string, answer string")
+    docs = made_up.documents(spark, [(n, f"{made_up.prose(n, 30)} {short[n]}") for n in (1, 2)])
+    found = find_leaks(docs, items).select("doc_id", "leaks.item_id", "leaks.question_overlap", "leaks.answer_overlap")
+    assert_same_rows(found, [(1, [1], [1.0], [0.0]), (2, [2], [0.0], [1.0])])
