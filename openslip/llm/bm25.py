@@ -19,7 +19,8 @@ from openslip.operators.joins import salted_join
 from openslip.operators.skew import find_hot_keys
 
 K1, B = 1.2, 0.75
-BLOCK_ITEMS = 8
+# Any size gives the same hits. Short items have heavy terms, so the maxima of larger blocks would rule out little.
+BLOCK_ITEMS = 4
 
 _CELLS_AT_A_TIME = 2**19
 # Sums of the same weights in another order may differ by this much.
