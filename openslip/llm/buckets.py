@@ -39,7 +39,9 @@ def cluster_buckets(
 
     ``members`` has distinct rows of ``bucket``, ``node`` and ``weight``, the places that a node takes in a tile.
     """
-    colliding = workspace.keep(salted_join(members, _shared_buckets(members, tile_size), ["bucket"], ["node"]))
+    # Spark sizes exploded rows by the file they came from, and without the hint would broadcast millions of members.
+    shared = _shared_buckets(members, tile_size).hint("merge")
+    colliding = workspace.keep(salted_join(members, shared, ["bucket"], ["node"]))
     home = _place("tiles")
     overlaps = (F.col("tiles") > 1) & (F.pmod(F.hash("node"), _OVERLAP) == 0)
     homes = F.when(overlaps, F.array(home, (home + 1) % F.col("tiles"))).otherwise(F.array(home))
@@ -74,7 +76,8 @@ def _tiles_for_outsiders(oversized: DataFrame, clusters: DataFrame, tile_size: i
         F.max(F.struct("weight", "component")).component.alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile_size).alias("rows"),
     )
-    members = salted_join(placed, grids.where("rows > 0"), ["bucket"], ["node"])
+    # Once written, the grids are known to be the small side, so it is not the members that Spark broadcasts.
+    members = salted_join(placed, workspace.keep(grids.where("rows > 0")), ["bucket"], ["node"])
 
     def every(count: str) -> Column:
         return F.sequence(F.lit(0), F.col(count) - 1)

@@ -47,8 +47,9 @@ def near_duplicates(
             distinct.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
         )
         firsts = placed.groupBy("component").agg(F.min("first").key.alias("first"))
-        named = results.keep(salted_join(placed.drop("first"), firsts, ["component"], ["fingerprint"]))
-    return salted_join(prints, named, ["fingerprint"], ["key"]).select(
+        # Both sides of these joins grow with the corpus, and take far more room in a broadcast than in their files.
+        named = results.keep(salted_join(placed.drop("first"), firsts.hint("merge"), ["component"], ["fingerprint"]))
+    return salted_join(prints, named.hint("merge"), ["fingerprint"], ["key"]).select(
         "key",
         "key.doc_id",
         "fingerprint",

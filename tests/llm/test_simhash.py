@@ -8,8 +8,9 @@ import pytest
 import xxhash
 
 from openslip.llm import queries
+from openslip.llm.buckets import Comparison, cluster_buckets
 from openslip.llm.corpus import Workspace
-from openslip.llm.simhash import covering_masks, drop_near_duplicates, link_fingerprints
+from openslip.llm.simhash import covering_masks, drop_near_duplicates, link_fingerprints, near_duplicates
 from tests.llm import made_up
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -57,6 +58,33 @@ def test_no_link_is_lost_in_buckets_of_many_tiles(spark, strained):
     assert {bits: found.get(bits, bits) for bits in prints} == expected
 
 
+def test_fingerprints_in_a_small_file_are_linked_without_a_large_broadcast(spark, configure):
+    configure({"spark.sql.maxBroadcastTableSize": "2m"})
+    draw, workspace = random.Random(0), Workspace(spark, "test")
+    apart = [draw.getrandbits(59) << 4 for _ in range(10_000)]
+    expected = {bits | low: bits for bits in apart[:100] for low in (0, 0b1111)}
+    distinct = workspace.keep(spark.createDataFrame([(bits,) for bits in {*apart, *expected}], "fingerprint long"))
+    assert dict(rows_of(link_fingerprints(distinct, 4, workspace))) == expected
+
+
+def test_no_table_with_a_row_per_document_is_broadcast(spark, configure):
+    configure({"spark.sql.maxBroadcastTableSize": "2m"})
+    docs = spark.range(50_000).selectExpr("id AS doc_id", "concat('word', id % 40000) AS text")
+    groups = near_duplicates(docs).select("doc_id", "component_id")
+    assert_same_rows(groups, [(doc_id, doc_id % 40_000) for doc_id in range(50_000)])
+
+
+def test_the_members_of_oversized_buckets_are_not_broadcast(spark, configure):
+    configure({"spark.sql.maxBroadcastTableSize": "2m"})
+    members = spark.range(60_000).selectExpr("id DIV 600 AS bucket", "id AS node", "1 AS weight")
+    only_first_two = Comparison(
+        lambda rows: rows.selectExpr("*", "greatest(node, 1) AS payload"),
+        lambda payloads: np.equal.outer(payloads.to_numpy(), payloads.to_numpy()),
+    )
+    clusters = cluster_buckets(members, only_first_two, Workspace(spark, "test"), tile_size=300)
+    assert_same_rows(clusters, [(0, 0), (1, 0)])
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text, other = made_up.prose(1, 3000), made_up.prose(2)
     rows = [(7, text), (7, text), (None, text), (9, made_up.edited(text, 0)), (None, other), (4, None), (5, "")]
